@@ -130,10 +130,10 @@ def _number(column: str) -> str:
 
     `1e-999999999` is a valid zero, but expanding it digit by digit would stall the task.
     """
-    as_measure = f"try_cast({column} AS {MEASURE_TYPE.simpleString()})"
     return rf"""
-        CASE
-            WHEN {column} RLIKE r'^ *+{_MANTISSA} *+\z' THEN {as_measure}
-            WHEN {column} RLIKE r'^ *+{_MANTISSA}{_EXPONENT} *+\z'
-                THEN IF(abs(try_cast({column} AS double)) < 1e-7, 0, {as_measure})
-        END"""
+        try_cast(
+            CASE
+                WHEN {column} RLIKE r'^ *+{_MANTISSA} *+\z' THEN {column}
+                WHEN {column} RLIKE r'^ *+{_MANTISSA}{_EXPONENT} *+\z'
+                    THEN IF(abs(try_cast({column} AS double)) < 1e-7, '0', {column})
+            END AS {MEASURE_TYPE.simpleString()})"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import parsing
 from carelake.ingest.cleaning import NUMERIC_FIELDS, type_weekly
-from carelake.operators.projection import rows_where
+from carelake.operators.projection import row_per_case
 from carelake.schema import (
     HOSPITAL,
     HOSPITALS,
@@ -41,11 +41,11 @@ def row_violations(rows: DataFrame, feed: Feed, today: date) -> DataFrame:
         ]
     else:
         rules = [("not_future", "release_date", F.col("release_date") > today)]
-    violations = rows_where(
+    violations = (
         (broken, F.expr(f"struct('{rule}' AS rule_name, '{name}' AS column_name)"))
         for rule, name, broken in rules
     )
-    return rows.select("row_id", violations)
+    return row_per_case(rows, ["row_id"], violations)
 
 
 def type_violations(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -63,10 +63,10 @@ def type_violations(rows: DataFrame, feed: Feed) -> DataFrame:
             for name, problem in problems.items()
         ]
     finding = "struct('{0}' AS column_name, {0} AS raw_value, '{1}' AS problem)"
-    violations = rows_where(
+    violations = (
         (broken, F.expr(finding.format(name, problem))) for problem, name, broken in rules
     )
-    return rows.select("row_id", violations)
+    return row_per_case(rows, ["row_id"], violations)
 
 
 def key_violations(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ rows one by one in that order, so it does not matter how they are cut into loads
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.operators.keyed import first_unseen, last_per_key, upsert
+from carelake.operators.keyed import first_per_key, last_per_key, unseen, upsert
 from carelake.schema import DESCRIPTION, GEOGRAPHY, HOSPITAL, HOSPITALS, RELEASE, Layout
 
 
@@ -18,7 +18,8 @@ def new_rows(
 
     Later rows of a key are ignored, even where the first has nulls.
     """
-    return first_unseen(cleaned.select(order, *layout.columns), stored, layout.key, order)
+    firsts = first_per_key(cleaned.select(order, *layout.columns), layout.key, order)
+    return unseen(firsts, stored, layout.key)
 
 
 def changed_hospitals(quality_rows: DataFrame, hospitals: DataFrame) -> DataFrame:

@@ -1,15 +1,14 @@
 """Scans, cleaning, checks and reconciliation over the tables of a data folder."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carelake.defaults import TODAY
 from carelake.ingest import checks, merging, reconciling
-from carelake.ingest.cleaning import accepted, screen
-from carelake.schema import FEEDS, QUALITY_FEED, WEEKLY_FEED, Feed
+from carelake.ingest.cleaning import screen
+from carelake.ingest.feeds import cleaned_feed, for_both_feeds
+from carelake.schema import QUALITY_FEED, WEEKLY_FEED, Feed
 from carelake.sources import csv_files
 from carelake.sources.data_folder import read_csv_lines, read_feed, read_table, read_tables
 
@@ -118,18 +117,5 @@ def weekly_totals_as_known(spark: SparkSession, data_dir: str, today: date = TOD
     return reconciling.totals_as_known(cleaned_feed(spark, data_dir, WEEKLY_FEED, today))
 
 
-def cleaned_feed(spark: SparkSession, data_dir: str, feed: Feed, today: date) -> DataFrame:
-    """The accepted, cleaned rows of a landed feed, with their row id, load and day of receipt."""
-    return accepted(screen(read_feed(spark, data_dir, feed), feed, today))
-
-
-def for_both_feeds(result_of: Callable[[Feed], DataFrame]) -> DataFrame:
-    """The results of both feeds as one, told apart by a first column `feed`."""
-    weekly, quality = (
-        result_of(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS
-    )
-    return weekly.unionByName(quality)
-
-
 def _scan(spark: SparkSession, data_dir: str, feed: Feed, today: date) -> csv_files.CsvScan:
     return csv_files.scan(read_csv_lines(spark, data_dir, feed), feed, today)

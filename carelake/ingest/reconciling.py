@@ -1,13 +1,13 @@
 """Accounting for what the feeds delivered: what was kept, what was ignored and what conflicts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import parsing
 from carelake.functions.measures import as_double, ratio
 from carelake.functions.text import plain
 from carelake.ingest.merging import latest_descriptions, new_rows
-from carelake.operators.projection import rows_where
+from carelake.operators.projection import row_per_case
 from carelake.schema import COVID_BEDS, DESCRIPTION, HOSPITAL, LOGISTICS, MEASURES, WEEK, Layout
 from carelake.sources.scratch import checkpoint
 
@@ -72,21 +72,14 @@ def ignored_corrections(weekly_rows: DataFrame, logistics: DataFrame) -> DataFra
     """
     offered = checkpoint(weekly_rows.select("row_id", *LOGISTICS.columns))
     kept = logistics.unionByName(new_rows(offered, logistics, LOGISTICS).drop("row_id"))
-    differences = rows_where(
-        (
-            F.expr(f"{name} IS DISTINCT FROM kept.{name}"),
-            F.expr(
-                f"struct('{name}' AS column_name, kept.{name} AS kept_value,"
-                f" {name} AS offered_value)"
-            ),
-        )
-        for name in MEASURES
+    key = list(LOGISTICS.key)
+    compared = (
+        offered.select("row_id", *key, F.struct(*MEASURES).alias("offered"))
+        .join(kept.select(*key, F.struct(*MEASURES).alias("kept")), key)
+        .where("kept != offered")
     )
-    return (
-        offered.join(kept.select(HOSPITAL, WEEK, F.struct(*MEASURES).alias("kept")), [HOSPITAL, WEEK])
-        .where(F.struct(*MEASURES) != F.col("kept"))
-        .select("row_id", HOSPITAL, WEEK, differences)
-        .select("row_id", "column_name", HOSPITAL, WEEK, "kept_value", "offered_value")
+    return _differences(compared, ["row_id", *key], "kept", "offered").select(
+        "row_id", "column_name", *key, "kept_value", "offered_value"
     )
 
 
@@ -96,22 +89,13 @@ def disagreements(weekly_rows: DataFrame, quality_rows: DataFrame) -> DataFrame:
         latest_descriptions(rows).select(HOSPITAL, F.struct(*DESCRIPTION).alias(name))
         for name, rows in (("weekly", weekly_rows), ("quality", quality_rows))
     )
-    differences = rows_where(
-        (
-            F.expr(f"weekly.{name} IS DISTINCT FROM quality.{name}"),
-            F.expr(
-                f"struct('{name}' AS column_name, weekly.{name} AS weekly_value,"
-                f" quality.{name} AS quality_value)"
-            ),
-        )
-        for name in DESCRIPTION
-    )
     kind = (
         F.when(F.isnull("weekly_value") | F.isnull("quality_value"), "one_missing")
         .when(plain("weekly_value") == plain("quality_value"), "spelling")
         .otherwise("different")
     )
-    return weekly.join(quality, HOSPITAL).select(HOSPITAL, differences).withColumn("kind", kind)
+    compared = weekly.join(quality, HOSPITAL)
+    return _differences(compared, [HOSPITAL], "weekly", "quality").withColumn("kind", kind)
 
 
 def totals_as_known(weekly_rows: DataFrame) -> DataFrame:
@@ -139,3 +123,14 @@ def totals_as_known(weekly_rows: DataFrame) -> DataFrame:
             as_double(F.sum("change").over(by_week)).alias("covid_beds"),
         )
     )
+
+
+def _differences(rows: DataFrame, keep: list[str], left: str, right: str) -> DataFrame:
+    """A row for each field in which two struct columns differ, with its name and both values."""
+
+    def case(name: str) -> tuple[Column, Column]:
+        values = ", ".join(f"{side}.{name} AS {side}_value" for side in (left, right))
+        differs = F.expr(f"{left}.{name} IS DISTINCT FROM {right}.{name}")
+        return differs, F.expr(f"struct('{name}' AS column_name, {values})")
+
+    return row_per_case(rows, keep, map(case, rows.schema[left].dataType.fieldNames()))

@@ -1,10 +1,10 @@
 """Models of what kind of hospital each one is: its likely rating and its peer group."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.concurrency import run_together
@@ -73,17 +73,18 @@ def predict_rating(logistics: DataFrame, quality: DataFrame, folds: int = 5) ->
     )
     rated = rows.where(F.col("latest_rating").between(WORST_RATING, BEST_RATING))
 
-    def estimate_for(fold: int) -> Column:
+    def scored(fold: int) -> DataFrame:
         others, middle = rated.where(F.col("fold") != fold), (WORST_RATING + BEST_RATING) / 2
         estimate = fit_linear(others, list(features), "latest_rating", untrained=F.lit(middle))
-        return F.when(F.col("fold") == fold, estimate)
+        within_scale = clamp(F.col("estimate"), WORST_RATING, BEST_RATING)
+        return (
+            rows.where(F.col("fold") == fold)
+            .withColumn("estimate", estimate)
+            .select(HOSPITAL, "latest_rating", within_scale.alias("estimated_rating"))
+        )
 
-    estimates = run_together(rows.sparkSession, *(partial(estimate_for, n) for n in range(folds)))
-    return rows.withColumn("estimate", F.coalesce(*estimates)).select(
-        HOSPITAL,
-        "latest_rating",
-        clamp(F.col("estimate"), WORST_RATING, BEST_RATING).alias("estimated_rating"),
-    )
+    by_fold = run_together(rows.sparkSession, *(partial(scored, fold) for fold in range(folds)))
+    return reduce(DataFrame.union, by_fold)
 
 
 def cluster_hospitals(logistics: DataFrame, groups: int = 6, seed: int = 0) -> DataFrame:

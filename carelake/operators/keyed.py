@@ -22,10 +22,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return top_per_group(rows, key, [F.desc(order)], 1, "_place").drop("_place")
 
 
-def first_unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """The rows that first-write-wins adds: the first of each key that `stored` lacks."""
-    firsts = first_per_key(rows, key, order)
-    return firsts.join(stored.select(*key), list(key), "left_anti").select(rows.columns)
+def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key `stored` lacks."""
+    return rows.join(stored.select(*key), list(key), "left_anti").select(rows.columns)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

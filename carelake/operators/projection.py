@@ -1,6 +1,6 @@
 """Projections with a shape that Catalyst would not choose by itself."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,13 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
-def rows_where(cases: Iterable[tuple[Column, Column]]) -> Column:
-    """A generator with one row for each (condition, struct) whose condition is true."""
-    return F.inline(F.array_compact(F.array(*(F.when(holds, row) for holds, row in cases))))
+def row_per_case(
+    rows: DataFrame, keep: Sequence[str], cases: Iterable[tuple[Column, Column]]
+) -> DataFrame:
+    """For each (condition, struct) that holds of a row: its `keep` columns and the struct's."""
+    outcomes = F.array(*(F.when(holds, finding) for holds, finding in cases))
+    return (
+        rows.select(*keep, F.explode(outcomes).alias("_case"))
+        .where(F.isnotnull("_case"))
+        .select(*keep, "_case.*")
+    )

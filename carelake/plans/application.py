@@ -1,13 +1,14 @@
 """The whole application in one run: from delivered files to published reports."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from carelake.ingest.checks import audit_tables
 from carelake.plans.dashboard import publish_dashboard
-from carelake.plans.loading import Batch, file_batches, load
+from carelake.plans.loading import Batch, LoadCounts, file_batches, load
 from carelake.sources.store import Store, create_tables
 
 
@@ -15,6 +16,13 @@ class BrokenStore(RuntimeError):
     """Stored rows break a key, reference or value rule."""
 
 
+@dataclass(frozen=True)
+class Outcome:
+    counts: list[LoadCounts]
+    # The week whose reports were published; None if the store has no weekly record.
+    week: date | None
+
+
 def report_on_files(
     spark: SparkSession,
     weekly: Sequence[str],
@@ -22,7 +30,7 @@ def report_on_files(
     store_root: str,
     output: str,
     today: date,
-) -> date | None:
+) -> Outcome:
     """`report_on_batches` for weekly CSV paths, and quality CSV paths with their release dates."""
     batches = file_batches(spark, today, weekly, quality)
     return report_on_batches(spark, batches, store_root, output, today)
@@ -30,12 +38,12 @@ def report_on_files(
 
 def report_on_batches(
     spark: SparkSession, batches: Sequence[Batch], store_root: str, output: str, today: date
-) -> date | None:
-    """Create the tables, load, verify, and publish the newest week, which is returned."""
+) -> Outcome:
+    """Create the tables, load, verify, and publish the reports of the newest week."""
     store = create_tables(spark, store_root)
-    load(store, batches, today)
+    counts = load(store, batches, today)
     verify(store, today)
-    return publish_dashboard(store, output)
+    return Outcome(counts, publish_dashboard(store, output))
 
 
 def verify(store: Store, today: date) -> None:

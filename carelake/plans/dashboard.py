@@ -46,6 +46,9 @@ class Report:
     date_column: str | None = None
     label_column: str | None = None
 
+    def of(self, tables: dict[str, DataFrame], week: date) -> DataFrame:
+        return self.build(*(tables[name] for name in self.tables), week)
+
     def order(self) -> Column:
         return F.desc(self.sorted_by) if self.descending else F.asc_nulls_last(self.sorted_by)
 
@@ -99,7 +102,7 @@ def publish_dashboard(store: Store, output: str, week: date | None = None) -> da
     number, run = versions.newest() + 1, f"run-{uuid4().hex}"
 
     def write(name: str, report: Report) -> dict:
-        rows = report.build(*(tables[table] for table in report.tables), week)
+        rows = report.of(tables, week)
         rows.write.parquet(f"{folder}/{run}/{name}")
         return rows.schema.jsonValue()
 

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from carelake.concurrency import run_together
 from carelake.ingest import merging
 from carelake.ingest.cleaning import accepted, rejected, screen
+from carelake.operators.keyed import unseen
 from carelake.schema import FEEDS, HOSPITALS, QUALITY_FEED, WEEKLY_FEED, Feed
 from carelake.sources import csv_files
+from carelake.sources.lines import read_dated_lines, read_lines
 from carelake.sources.scratch import checkpoint
 from carelake.sources.store import Store
 
@@ -73,6 +75,13 @@ class LoadCounts:
     rows_inserted: int
     files_refused: int
 
+    def __str__(self) -> str:
+        return (
+            f"{self.feed}: {self.rows_read} rows read, {self.rows_rejected} rejected, "
+            f"{self.rows_skipped} skipped, {self.rows_inserted} inserted; "
+            f"{self.files_refused} files refused"
+        )
+
 
 def load_weekly_files(store: Store, paths: Sequence[str], today: date) -> LoadCounts:
     """Load weekly capacity CSV files, in the order of their names."""
@@ -100,9 +109,9 @@ def file_batches(
     """A batch for each feed that has files."""
     lines = {}
     if weekly:
-        lines[WEEKLY_FEED] = csv_files.read_lines(spark, weekly)
+        lines[WEEKLY_FEED] = read_lines(spark, weekly)
     if quality:
-        lines[QUALITY_FEED] = csv_files.read_dated_lines(spark, quality)
+        lines[QUALITY_FEED] = read_dated_lines(spark, quality)
     return [Batch.of_csv_lines(feed, text, today) for feed, text in lines.items()]
 
 
@@ -133,7 +142,7 @@ def quarantine(store: Store, feed: Feed, screened: DataFrame) -> None:
     table = store.quarantine(feed)
     key = list(table.layout.key)
     rows = rejected(screened).select(*key, "detail", "raw.*").dropDuplicates(key)
-    table.append(rows.join(table.read(), key, "left_anti"))
+    table.append(unseen(rows, table.read(), key))
 
 
 @dataclass(frozen=True)
@@ -190,4 +199,4 @@ def _append_facts(store: Store, batch: _Staged) -> int:
     table = store.table(batch.feed.facts)
     stored = table.read_dates(batch.accepted_on)
     added = merging.new_rows(accepted(batch.screened), stored, table.layout, ARRIVAL)
-    return table.append(added).count()
+    return table.append(added)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from carelake.concurrency import run_together
 from carelake.defaults import TODAY
 from carelake.ingest.cleaning import accepted, screen_weekly
-from carelake.ingest.queries import clean_quality, clean_weekly, for_both_feeds
+from carelake.ingest.feeds import for_both_feeds
+from carelake.ingest.queries import clean_quality, clean_weekly
 from carelake.operators.slicing import ascending_slices
 from carelake.plans import application, dashboard, exports, loading, summaries, upkeep, views
 from carelake.plans.drills import Stop, load_with_stops
@@ -88,8 +89,8 @@ def files_to_dashboard(spark: SparkSession, data_dir: str, today: date = TODAY)
     """Load all CSV files of both feeds into empty tables; the newest week's reports."""
     batches = run_together(spark, *(partial(_csv_batch, spark, data_dir, f, today) for f in FEEDS))
     root, output = new_folder(spark, "store"), new_folder(spark, "dashboard")
-    week = application.report_on_batches(spark, batches, root, output, today)
-    return dashboard.read_as_one_table(spark, output, week)
+    outcome = application.report_on_batches(spark, batches, root, output, today)
+    return dashboard.read_as_one_table(spark, output, outcome.week)
 
 
 def replay_loads(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType
 
 from carelake.functions.dates import on_dates
 from carelake.ingest import merging
-from carelake.operators.keyed import last_per_key, upsert
+from carelake.operators.keyed import first_per_key, last_per_key, unseen, upsert
 from carelake.schema import DESCRIPTION, HOSPITAL, LOGISTICS, WEEK, Layout, struct_of
 from carelake.sources.scratch import checkpoint
 from carelake.sources.store import Store
@@ -34,11 +34,12 @@ def append_new(table: Table, cleaned: DataFrame) -> DataFrame:
     Of a partitioned table only the dates that occur among the rows are read.
     """
     layout = table.layout
-    offered, stored = cleaned.select("row_id", *layout.columns), table.read()
+    offered = cleaned.select("row_id", *layout.columns)
+    firsts = checkpoint(first_per_key(offered, layout.key, "row_id"))
+    stored = table.read()
     if layout.partitioned:
-        offered = checkpoint(offered)
-        stored = stored.where(on_dates(layout.date_column, dates_of(offered, layout.date_column)))
-    added = checkpoint(merging.new_rows(offered, stored, layout))
+        stored = stored.where(on_dates(layout.date_column, dates_of(firsts, layout.date_column)))
+    added = unseen(firsts, stored, layout.key)
     table.append(added)
     return added
 

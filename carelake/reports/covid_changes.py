@@ -8,7 +8,7 @@ covers every week at once, under a leading `week` column.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import on_dates, week_before
@@ -34,14 +34,24 @@ def county_pair_increases(
     of the week before, so the result is exact without pairing every county with every other.
     """
     placed = hospitals.where(F.isnotnull("fips_code"))
-    totals = _weekly_totals(logistics, placed, ["state", "fips_code"], week).select(
-        "week", county_prefix("fips_code").alias("state"), "beds"
+    roles = F.expr("stack(2, week, false, date_add(week, 7), true) AS (week, is_baseline)")
+    totals = (
+        _weekly_totals(logistics, placed, ["state", "fips_code"], week)
+        .select(county_prefix("fips_code").alias("state"), "beds", roles)
+        .where("NOT is_baseline OR beds != 0")
     )
-    prefix = ["week", "state"]
-    highest = top_per_group(_as_this_week(totals), prefix, [F.desc(THIS_WEEK)], k).drop("row_no")
-    lowest = top_per_group(_as_last_week(totals), prefix, [F.asc(LAST_WEEK)], k).drop("row_no")
-    pairs = highest.join(lowest, prefix).withColumn(INCREASE, _change())
-    return _largest(pairs, "state", INCREASE, week, k)
+    most_promising = F.expr("IF(is_baseline, beds, -beds)")
+    pairs = (
+        top_per_group(totals, ["week", "state", "is_baseline"], [most_promising], k)
+        .groupBy("week", "state")
+        .agg(
+            F.expr("collect_list(beds) FILTER (WHERE NOT is_baseline)").alias("highest"),
+            F.expr("collect_list(beds) FILTER (WHERE is_baseline)").alias("lowest"),
+        )
+        .withColumn(THIS_WEEK, F.explode("highest"))
+        .withColumn(LAST_WEEK, F.explode("lowest"))
+    )
+    return _largest(pairs.withColumn(INCREASE, _change()), "state", INCREASE, week, k)
 
 
 def state_increases(
@@ -76,7 +86,7 @@ def _weekly_totals(
     if week is not None:
         logistics = logistics.where(on_dates(WEEK, [week, week_before(week)]))
     return (
-        logistics.where(F.isnotnull(COVID_BEDS) & F.isnotnull(WEEK))
+        logistics.where(F.isnotnull(COVID_BEDS))
         .join(hospitals, HOSPITAL)
         .groupBy(F.col(WEEK).alias("week"), *group)
         .agg(F.sum(COVID_BEDS).alias("beds"))
@@ -86,18 +96,15 @@ def _weekly_totals(
 def _same_group_changes(
     logistics: DataFrame, hospitals: DataFrame, group: list[str], week: date | None
 ) -> DataFrame:
-    totals = _weekly_totals(logistics, hospitals.dropna(subset=group), group, week)
-    return _as_this_week(totals).join(_as_last_week(totals), ["week", *group])
-
-
-def _as_this_week(totals: DataFrame) -> DataFrame:
-    return totals.withColumnRenamed("beds", THIS_WEEK)
-
-
-def _as_last_week(totals: DataFrame) -> DataFrame:
-    """The totals that can serve as a baseline, filed under the week that follows them."""
-    baselines = totals.where("beds != 0").withColumnRenamed("beds", LAST_WEEK)
-    return baselines.withColumn("week", F.date_add("week", 7))
+    """Each group's total beside its own of seven days before, whatever was reported in between."""
+    by_week = Window.partitionBy(*group, F.weekday("week")).orderBy("week")
+    return (
+        _weekly_totals(logistics, hospitals.dropna(subset=group), group, week)
+        .withColumnRenamed("beds", THIS_WEEK)
+        .withColumn(LAST_WEEK, F.lag(THIS_WEEK).over(by_week))
+        .withColumn("days_apart", F.datediff("week", F.lag("week").over(by_week)))
+        .where(f"days_apart = 7 AND {LAST_WEEK} != 0")
+    )
 
 
 def _change() -> Column:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.defaults import TODAY
-from carelake.ingest.queries import cleaned_feed
+from carelake.ingest.feeds import cleaned_feed
 from carelake.schema import WEEKLY_FEED
 from carelake.sketches import estimates, sampling
 from carelake.sources.data_folder import read_feed, read_table, read_tables

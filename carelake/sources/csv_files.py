@@ -1,44 +1,25 @@
 """Reading delivered CSV files whose layouts differ, by header name and with each row's place.
 
 The scan works on lines (`file_name`, `line_no`, `line_text`, and for a dated feed `release_date` as
-the caller typed it), so one large file is spread over many tasks like any other input.
+the caller typed it), so one large file is spread over many tasks like any other input. The lines
+come from a table, or from files by way of `carelake.sources.lines`.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import csv_line, parsing
 from carelake.operators.projection import with_computed_once
 from carelake.schema import Feed
-from carelake.sources.scratch import checkpoint, materialize
+from carelake.sources.scratch import materialize
 
 ACCEPTED_FILE = "ok"
 REFUSALS = ("missing_column", "bad_release_date", "future_release_date")
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The numbered lines of CSV files, given as files, folders or patterns."""
-    return _number_lines(_read_text(spark, paths))
-
-
-def read_dated_lines(spark: SparkSession, release_dates: Mapping[str, str]) -> DataFrame:
-    """As `read_lines`, from a mapping of each path to its release date."""
-    paths = defaultdict(list)
-    for path, release_date in release_dates.items():
-        paths[str(release_date)].append(path)
-    releases = (
-        _read_text(spark, files).withColumn("release_date", F.lit(release_date))
-        for release_date, files in paths.items()
-    )
-    return _number_lines(reduce(DataFrame.union, releases))
-
-
 @dataclass(frozen=True)
 class CsvScan:
     """The delivered files of one feed, sorted into usable rows and what must be set aside."""
@@ -159,41 +140,3 @@ def _describe_files(lines: DataFrame, feed: Feed, today: date) -> DataFrame:
 
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(names), "|")
-
-
-def _read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Lines with the split they were read from, and an id that counts up within the split."""
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.text([str(path) for path in paths], lineSep="\n").select(
-        file_name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number each file's lines from 1 by adding up the line counts of its splits.
-
-    The checkpoint fixes the splits, which a second scan on a resized cluster might cut elsewhere.
-    """
-    names = Counter(path.rpartition("/")[2] for path in text.inputFiles())
-    repeated = sorted(name for name, count in names.items() if count > 1)
-    if repeated:
-        raise ValueError(f"files loaded together need different names: {', '.join(repeated)}")
-    text = checkpoint(text)
-    up_to_here = Window.partitionBy("file_name").orderBy("split_start")
-    splits = (
-        text.groupBy("file_name", "split_start")
-        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-        .select(
-            "file_name",
-            "split_start",
-            (F.sum("lines").over(up_to_here) - F.col("last_id")).alias("shift"),
-        )
-    )
-    return (
-        text.join(materialize(splits), ["file_name", "split_start"])
-        .withColumn("line_no", F.col("line_id") + F.col("shift"))
-        .drop("split_start", "line_id", "shift")
-    )

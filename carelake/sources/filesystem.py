@@ -20,6 +20,11 @@ class Files:
             return []
         return [status.getPath().getName() for status in system.listStatus(path)]
 
+    def size_of(self, location: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, path = self._locate(location)
+        return system.getContentSummary(path).getLength()
+
     def absolute(self, location: str) -> str:
         """The location with its scheme and full path."""
         system, path = self._locate(location)

@@ -25,6 +25,10 @@ def quarantine_layout(feed: Feed) -> Layout:
     return Layout(f"{feed.name}_quarantine", schema, key=("delivery", "place", "reject_reason"))
 
 
+# The tables that loads write, hospitals first.
+LOADED_LAYOUTS = (HOSPITALS, LOGISTICS, QUALITY, *map(quarantine_layout, FEEDS))
+
+
 class Store:
     """The tables under the folder `root`."""
 
@@ -63,8 +67,7 @@ def create_tables(spark: SparkSession, root: str, reset: bool = False) -> Store:
     A reset empties the facts first, so that none is ever readable without its hospital.
     """
     store = Store(spark, root)
-    layouts = (HOSPITALS, LOGISTICS, QUALITY, *map(quarantine_layout, FEEDS))
-    tables = [store.create(layout) for layout in layouts]
+    tables = [store.create(layout) for layout in LOADED_LAYOUTS]
     if reset:
         for table in reversed(tables):
             table.clear()

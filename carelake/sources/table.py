@@ -85,14 +85,14 @@ class Table:
         self._conform(self.spark.read.parquet(parquet_path))
         self._commit(self.version(), {self._files.absolute(parquet_path): []})
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows, and return them as written."""
+    def append(self, rows: DataFrame) -> int:
+        """Add the rows and return their number. No rows make no new version."""
         base = self.version()
         folder = self._write(rows)
-        dates = self._dates_in(folder)
-        if dates != [] or base.number == 0:
-            self._commit(base, {**base.folders, folder: []}, dates)
-        return self._scan(self.layout.schema, [folder])
+        added = self._scan(self.layout.schema, [folder], own=True, replaced=()).count()
+        if added:
+            self._commit(base, {**base.folders, folder: []}, self._dates_in(folder))
+        return added
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
         """Make the rows the table's whole content. They may be derived from the table itself."""
@@ -154,7 +154,7 @@ class Table:
         return rows.select(self.layout.columns)
 
     def _scan(
-        self, schema: StructType, folders: list[str], own: bool = True, replaced: tuple = ()
+        self, schema: StructType, folders: list[str], own: bool, replaced: tuple[str, ...]
     ) -> DataFrame:
         reader = self.spark.read.schema(schema)
         if own:
