@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from carelake.catalogue import QUERIES
 from carelake.ingest.checks import audit_tables
 from carelake.plans import application, dashboard, exports, loading, summaries
 from carelake.reports.volumes import available_weeks
@@ -20,6 +21,11 @@ from carelake.streaming.running import Run
 
 SUCCESS, FAILURE = 0, 1
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 # Problems that the user can put right, and that need a message rather than a traceback.
 _MISTAKES = (
     AmbiguousFiles,
@@ -107,6 +113,16 @@ def watch(store: Store, args: Arguments) -> int:
     return SUCCESS
 
 
+def run_query(spark: SparkSession, args: Arguments) -> int:
+    """Run a ready-made query on a data folder."""
+    result = QUERIES[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+    return SUCCESS
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("carelake", description="Hospital capacity and quality data.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -115,7 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.add_argument("store", help="the folder that holds the tables")
         options.add_argument("--today", type=date.fromisoformat, help="later dates are refused")
-        options.set_defaults(action=action)
+        options.set_defaults(run=lambda spark, args: action(Store(spark, args.store), args))
         return options
 
     def with_reports(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -156,6 +172,12 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("landing", help="the folder in which deliveries appear")
     options.add_argument("progress", help="the folder in which the stream saves its progress")
     options.add_argument("--every", help="such as '10 minutes'; by default, stop when caught up")
+
+    options = commands.add_parser("query", help=run_query.__doc__, description=run_query.__doc__)
+    options.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    options.add_argument("data_dir", help="a folder with a <table>.parquet for each table read")
+    options.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    options.set_defaults(run=run_query)
     return parser
 
 
@@ -163,9 +185,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command on the session that `spark-submit` describes, or else on a local one."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    spark = SparkSession.builder.appName("carelake").config("spark.ui.enabled", False).getOrCreate()
+    spark = SparkSession.builder.appName("carelake").config(map=_SETTINGS).getOrCreate()
     try:
-        return args.action(Store(spark, args.store), args)
+        return args.run(spark, args)
     except _MISTAKES as problem:
         print(f"carelake: {problem}", file=sys.stderr)
         return FAILURE
@@ -179,7 +201,7 @@ def _report_counts(outcomes: Sequence[loading.LoadCounts]) -> int:
     """Rejected rows are routine, but a refused file needs someone's attention."""
     for counts in outcomes:
         print(counts)
-    return FAILURE if any(counts.files_refused for counts in outcomes) else SUCCESS
+    return FAILURE if any(counts.refused_files for counts in outcomes) else SUCCESS
 
 
 def _show_dashboard(store: Store, args: Arguments, week: date | None) -> int:

@@ -17,7 +17,7 @@ def without_line_end(line: Column) -> Column:
 
 
 def without_byte_order_mark(line: Column) -> Column:
-    return F.regexp_replace(line, r"\A﻿", "")
+    return F.regexp_replace(line, r"\A\x{FEFF}", "")
 
 
 def split_fields(line: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.keyed import first_per_key, last_per_key, unseen, upsert
+from carelake.operators.skew import salted_join
 from carelake.schema import DESCRIPTION, GEOGRAPHY, HOSPITAL, HOSPITALS, RELEASE, Layout
 
 
@@ -30,7 +31,7 @@ def changed_hospitals(quality_rows: DataFrame, hospitals: DataFrame) -> DataFram
         for name in sorted(DESCRIPTION)
     )
     return (
-        quality_rows.join(stored, HOSPITAL)
+        salted_join(quality_rows.select("row_id", HOSPITAL, *DESCRIPTION), stored, [HOSPITAL])
         .withColumn("changed_columns", F.concat_ws(",", *differing))
         .where("changed_columns != ''")
         .select("row_id", HOSPITAL, *DESCRIPTION, "changed_columns")
@@ -80,13 +81,14 @@ def backfill_geography(
         return F.min_by(name, F.when(F.isnotnull(name), F.col(order))).alias(f"found_{name}")
 
     found = weekly_rows.groupBy(HOSPITAL).agg(*map(first_known, GEOGRAPHY))
+    no_point = "longitude IS NULL OR latitude IS NULL"
     flag_of = {"fips_code": "fips_filled", "longitude": "point_filled", "latitude": "point_filled"}
     return (
         hospitals.join(found, HOSPITAL, "left")
         .selectExpr(
             "*",
             "fips_code IS NULL AND found_fips_code IS NOT NULL AS fips_filled",
-            "(longitude IS NULL OR latitude IS NULL) AND found_latitude IS NOT NULL AS point_filled",
+            f"({no_point}) AND found_latitude IS NOT NULL AS point_filled",
         )
         .withColumns(
             {name: F.expr(f"IF({flag}, found_{name}, {name})") for name, flag in flag_of.items()}

@@ -105,6 +105,18 @@ def ignored_corrections(spark: SparkSession, data_dir: str, today: date = TODAY)
     )
 
 
+def lost_reports(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The hospital weeks that the store lacks because every row sent for them was rejected."""
+    screened = screen(read_feed(spark, data_dir, WEEKLY_FEED), WEEKLY_FEED, today)
+    return reconciling.lost_reports(screened, read_table(spark, data_dir, "logistics"), today)
+
+
+def delivery_delays(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """How long weekly reports take to arrive, by state and month."""
+    weekly_rows = cleaned_feed(spark, data_dir, WEEKLY_FEED, today)
+    return reconciling.delivery_delays(weekly_rows, read_table(spark, data_dir, "hospitals"))
+
+
 def feed_disagreements(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Where the two feeds' latest descriptions of the same hospital differ."""
     return reconciling.disagreements(

@@ -1,5 +1,7 @@
 """Accounting for what the feeds delivered: what was kept, what was ignored and what conflicts."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from carelake.functions import parsing
 from carelake.functions.measures import as_double, ratio
 from carelake.functions.text import plain
 from carelake.ingest.merging import latest_descriptions, new_rows
+from carelake.operators.keyed import unseen
 from carelake.operators.projection import row_per_case
+from carelake.operators.skew import salted_join
 from carelake.schema import COVID_BEDS, DESCRIPTION, HOSPITAL, LOGISTICS, MEASURES, WEEK, Layout
 from carelake.sources.scratch import checkpoint
 
@@ -65,24 +69,57 @@ def measure_profile(weekly_feed: DataFrame) -> DataFrame:
 
 
 def ignored_corrections(weekly_rows: DataFrame, logistics: DataFrame) -> DataFrame:
-    """Every cleaned figure that differs from the one that first-write-wins keeps for its key.
-
-    The kept rows reach the join through a union, hence through a shuffle of their own, which lets
-    adaptive execution split the partition of a key that was sent very often.
-    """
+    """Every cleaned figure that differs from the one that first-write-wins keeps for its key."""
+    key = list(LOGISTICS.key)
     offered = checkpoint(weekly_rows.select("row_id", *LOGISTICS.columns))
     kept = logistics.unionByName(new_rows(offered, logistics, LOGISTICS).drop("row_id"))
-    key = list(LOGISTICS.key)
-    compared = (
-        offered.select("row_id", *key, F.struct(*MEASURES).alias("offered"))
-        .join(kept.select(*key, F.struct(*MEASURES).alias("kept")), key)
-        .where("kept != offered")
-    )
+    compared = salted_join(
+        offered.select("row_id", *key, F.struct(*MEASURES).alias("offered")),
+        kept.select(*key, F.struct(*MEASURES).alias("kept")),
+        key,
+    ).where("kept != offered")
     return _differences(compared, ["row_id", *key], "kept", "offered").select(
         "row_id", "column_name", *key, "kept_value", "offered_value"
     )
 
 
+def lost_reports(screened_weekly: DataFrame, logistics: DataFrame, today: date) -> DataFrame:
+    """The hospital weeks that were sent, but only ever in rejected rows, and are not stored.
+
+    These are the reports worth asking for again. Rows without a usable key or week name none.
+    """
+    reason = F.col("reject_reason")
+    return (
+        screened_weekly.where(~reason.eqNullSafe("bad_key") & (F.col(WEEK) <= today))
+        .groupBy(HOSPITAL, WEEK)
+        .agg(
+            F.bool_and(reason.isNotNull()).alias("all_rejected"),
+            F.count("*").alias("num_attempts"),
+            F.max("received_on").alias("last_received"),
+            F.max_by(reason, "row_id").alias("last_reason"),
+        )
+        .where("all_rejected")
+        .drop("all_rejected")
+        .transform(unseen, logistics, LOGISTICS.key)
+    )
+
+
+def delivery_delays(weekly_rows: DataFrame, hospitals: DataFrame, due_days: int = 7) -> DataFrame:
+    """By state and month, how many days after its week a report's first usable row arrived."""
+    return (
+        weekly_rows.groupBy(HOSPITAL, WEEK)
+        .agg(F.datediff(F.min("received_on"), WEEK).alias("delay"))
+        .join(hospitals.select(HOSPITAL, "state"), HOSPITAL, "left")
+        .groupBy("state", F.trunc(WEEK, "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("num_reports"),
+            F.count_if(F.col("delay") > due_days).alias("num_late"),
+            F.avg("delay").alias("mean_days"),
+            F.max("delay").alias("longest_days"),
+        )
+    )
+
+
 def disagreements(weekly_rows: DataFrame, quality_rows: DataFrame) -> DataFrame:
     """Where the two feeds' latest descriptions of a hospital differ, and if only in spelling."""
     weekly, quality = (

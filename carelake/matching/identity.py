@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carelake.functions.text import plain
 from carelake.operators.components import with_component
 from carelake.operators.similarity import close_pairs
-from carelake.operators.skew import tiled_join, with_group_totals
+from carelake.operators.skew import MANY_TO_MANY, salted_join, with_group_totals
 from carelake.schema import HOSPITAL
 from carelake.sources.scratch import checkpoint
 
@@ -21,11 +21,12 @@ def duplicate_pairs(hospitals: DataFrame, edits: int = 3) -> DataFrame:
         HOSPITAL, F.col("zip").alias("block"), plain("hospital_name").alias("text")
     ).where("block != '' AND text != ''")
     names = checkpoint(members.groupBy("block", "text").count())
-    namesakes = names.where("count > 1").selectExpr("block", "text", "text AS other", "0 AS distance")
-    matches = close_pairs(names.drop("count"), edits).union(namesakes)
+    shared = names.where("count > 1").selectExpr("block", "text", "text AS other", "0 AS distance")
     partners = members.selectExpr("block", "text AS other", f"{HOSPITAL} AS partner")
+    matches = close_pairs(names.drop("count"), edits).union(shared)
+    matches = matches.join(partners, ["block", "other"])
     return (
-        tiled_join(members, matches.join(partners, ["block", "other"]), ["block", "text"])
+        salted_join(members, matches, ["block", "text"], MANY_TO_MANY)
         .where(f"distance > 0 OR {HOSPITAL} < partner")
         .select(
             F.least(HOSPITAL, "partner").alias("hospital_pk_a"),

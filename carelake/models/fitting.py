@@ -4,7 +4,8 @@ Features are named, non-null double columns. A fit also answers when there is no
 from, as in the first weeks of a new store.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -12,30 +13,56 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.concurrency import run_together
 from carelake.functions.measures import as_double
 
 # Just enough of a penalty to settle features that are constant or repeat one another.
 _RIDGE = 1e-4
+# For relative errors: beds added to every level, and how many levels a label may be at most.
+_SMALL_LEVEL = 10.0
+_WILD_FACTOR = 3.0
 
 
 def fit_linear(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    untrained: Column,
-    weight: Column | None = None,
+    rows: DataFrame, features: Sequence[str], label: str, untrained: Column, relative: bool = False
 ) -> Column:
-    """The least-squares estimate of `label`, or `untrained` if no row has a label."""
-    examples = _examples(rows, features, label, F.lit(1.0) if weight is None else weight)
+    """The least-squares estimate of `label`, or `untrained` if no row has a label.
+
+    Ask for `relative` errors where the label and the features are all bed counts. Errors then
+    count against the row's own level and wild labels are reined in, so that neither the largest
+    hospitals nor a few slipped decimal points decide the fit.
+    """
+    examples = _examples(rows, features, label).withColumn("weight", F.lit(1.0))
+    if relative:
+        level = F.array_max(F.array(*map(F.abs, features))) + _SMALL_LEVEL
+        reined_in = clamp(F.col("label"), -_WILD_FACTOR * level, _WILD_FACTOR * level)
+        examples = examples.withColumns({"label": reined_in, "weight": level**-2})
     if examples.isEmpty():
         return untrained
     model = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(examples)
     return weighted_sum(features, model.coefficients, model.intercept)
 
 
+def cross_fitted(
+    rows: DataFrame, folds: int, fit: Callable[[DataFrame], Column], name: str
+) -> DataFrame:
+    """Add an estimate to each `fold` (from 0) by a model that has seen only the other folds."""
+
+    def scored(fold: int) -> DataFrame:
+        estimate = fit(rows.where(F.col("fold") != fold))
+        return rows.where(F.col("fold") == fold).withColumn(name, estimate)
+
+    by_fold = run_together(rows.sparkSession, *(partial(scored, fold) for fold in range(folds)))
+    return reduce(DataFrame.union, by_fold)
+
+
+def fold_of(key: str, folds: int) -> Column:
+    return F.pmod(F.xxhash64(key), folds)
+
+
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, untrained: Column) -> Column:
     """The chance that the boolean `label` is true, or `untrained` unless both outcomes occur."""
-    examples = _examples(rows, features, label, F.lit(1.0))
+    examples = _examples(rows, features, label)
     if examples.select("label").distinct().count() < 2:
         return untrained
     model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples)
@@ -47,14 +74,11 @@ def weighted_sum(columns: Sequence[str], weights: Sequence[float], constant: flo
     return F.expr(" + ".join([f"{float(constant)}D", *terms]))
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """The value held within the bounds; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str, weight: Column) -> DataFrame:
-    return rows.where(F.isnotnull(label)).select(
-        array_to_vector(F.array(*features)).alias("features"),
-        as_double(label).alias("label"),
-        weight.alias("weight"),
-    )
+def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    example = {"features": array_to_vector(F.array(*features)), "label": as_double(label)}
+    return rows.where(F.isnotnull(label)).withColumns(example)

@@ -1,63 +1,73 @@
 """Estimates for withheld and missing COVID bed figures, so that totals no longer undercount."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import days_back
 from carelake.functions.measures import as_double
-from carelake.models.fitting import fit_linear
+from carelake.models.fitting import cross_fitted, fit_linear, fold_of
 from carelake.schema import ADULT_USED, COVID_BEDS, COVID_ICU, HOSPITAL, WEEK
 from carelake.sources.scratch import checkpoint
 
+_REPORTED = "reported_beds"
+# From the closest evidence to the coarsest: the record's own COVID ICU patients, the hospital's
+# figures within one week, three weeks and ever, and other hospitals' COVID share in that week.
+_GUESSES = ("by_icu", "adjacent", "nearby", "usual", "by_week")
+
 
-def impute_covid_beds(logistics: DataFrame) -> DataFrame:
+def impute_covid_beds(logistics: DataFrame, folds: int = 2) -> DataFrame:
     """Every record with an estimate of its COVID beds, and the estimate where it reported none.
 
-    The model blends several guesses, none of which sees the record's own figure: the hospital's
-    figures in nearby weeks and in all others, its COVID ICU patients, and the week's COVID share
-    of occupied beds in other hospitals. A guess that cannot be made falls back on a coarser one.
+    The estimate blends several guesses, none of which sees the record's own figure. The blend is
+    learned from the hospitals of the other folds, so that figure is not among its labels either.
     """
     records = logistics.select(
         HOSPITAL,
         WEEK,
-        as_double(COVID_BEDS).alias("reported_beds"),
+        fold_of(HOSPITAL, folds).alias("fold"),
+        as_double(COVID_BEDS).alias(_REPORTED),
         as_double(COVID_ICU).alias("icu"),
         as_double(ADULT_USED).alias("used"),
     )
-    reported = F.col("reported_beds")
-    covid_of_used, used_of_covid = _paired("reported_beds", "used"), _paired("used", "reported_beds")
-    weeks = records.groupBy(WEEK).agg(
-        F.sum(covid_of_used).alias("week_covid"), F.sum(used_of_covid).alias("week_used")
+    fit = partial(
+        fit_linear, features=_GUESSES, label=_REPORTED, untrained=F.col("adjacent"), relative=True
+    )
+    estimate = F.greatest("blend", F.lit(0.0))
+    return cross_fitted(checkpoint(_with_guesses(records)), folds, fit, "blend").select(
+        HOSPITAL,
+        WEEK,
+        _REPORTED,
+        estimate.alias("estimated_beds"),
+        F.coalesce(_REPORTED, estimate).alias("filled_beds"),
     )
-    week_share = (F.col("week_covid") - covid_of_used) / (F.col("week_used") - used_of_covid + 1)
+
+
+def _with_guesses(records: DataFrame) -> DataFrame:
+    """A guess that cannot be made falls back on the next. Only sums per date are broadcast."""
+    covid, used = _paired(_REPORTED, "used"), _paired("used", _REPORTED)
+    weeks = records.groupBy(WEEK, "fold").agg(
+        F.sum(covid).alias("week_covid"), F.sum(used).alias("week_used")
+    )
+    share_elsewhere = (F.col("week_covid") - covid) / (F.col("week_used") - used + 1)
     ever = days_back(None, None)
-    per_icu_patient = _sum_of_others(_paired("reported_beds", "icu"), ever) / (
-        _sum_of_others(_paired("icu", "reported_beds"), ever) + 1
+    beds_per_icu_patient = _sum_of_others(_paired(_REPORTED, "icu"), ever) / (
+        _sum_of_others(_paired("icu", _REPORTED), ever) + 1
     )
     guesses = {
-        "by_icu": F.col("icu") * F.nullif(per_icu_patient, F.lit(0.0)),
-        "adjacent": _mean_of_others(reported, days_back(7, -7)),
-        "nearby": _mean_of_others(reported, days_back(21, -21)),
-        "usual": _mean_of_others(reported, ever),
-        "by_week": F.coalesce("used", F.avg("used").over(ever)) * week_share,
+        "by_icu": F.col("icu") * F.nullif(beds_per_icu_patient, F.lit(0.0)),
+        "adjacent": _mean_of_others(F.col(_REPORTED), days_back(7, -7)),
+        "nearby": _mean_of_others(F.col(_REPORTED), days_back(21, -21)),
+        "usual": _mean_of_others(F.col(_REPORTED), ever),
+        "by_week": F.coalesce("used", F.avg("used").over(ever)) * share_elsewhere,
     }
-    names = list(guesses)
-    rows = checkpoint(
-        records.join(F.broadcast(weeks), WEEK)
-        .withColumns(guesses)
-        .select(
-            HOSPITAL,
-            WEEK,
-            reported,
-            *(F.coalesce(*names[at:], F.lit(0.0)).alias(name) for at, name in enumerate(names)),
-        )
-    )
-    weight = 1 / (1 + F.abs("nearby"))
-    estimate = fit_linear(rows, names, "reported_beds", untrained=F.lit(0.0), weight=weight)
+    fallbacks = {name: F.coalesce(*_GUESSES[at:], F.lit(0.0)) for at, name in enumerate(_GUESSES)}
     return (
-        rows.withColumn("estimated_beds", F.greatest(estimate, F.lit(0.0)))
-        .withColumn("filled_beds", F.coalesce(reported, "estimated_beds"))
-        .drop(*names)
+        records.join(F.broadcast(weeks), [WEEK, "fold"])
+        .withColumns(guesses)
+        .withColumns(fallbacks)
+        .select(HOSPITAL, WEEK, "fold", _REPORTED, *_GUESSES)
     )
 
 

@@ -22,12 +22,10 @@ from carelake.sources.scratch import checkpoint
 _STEADYING_BEDS = 50.0
 
 
-def forecast_covid_beds(logistics: DataFrame, hospitals: DataFrame, training_end: date) -> DataFrame:
-    """Each hospital's COVID beds next week, from its recent levels and its state's growth.
-
-    Errors grow with a hospital's level, so examples are weighted against it; otherwise the largest
-    hospitals would decide the fit.
-    """
+def forecast_covid_beds(
+    logistics: DataFrame, hospitals: DataFrame, training_end: date
+) -> DataFrame:
+    """Each hospital's COVID beds next week, from its recent levels and its state's growth."""
     levels = {f"mean_{weeks}_weeks": days_back(7 * weeks - 1, 0) for weeks in (2, 4, 8)}
     known = logistics.where(F.isnotnull(COVID_BEDS))
     series = (
@@ -48,7 +46,7 @@ def forecast_covid_beds(logistics: DataFrame, hospitals: DataFrame, training_end
         ["covid_beds", *levels, *(f"drift_{level}" for level in levels)],
         "next_covid_beds",
         untrained=F.col("covid_beds"),
-        weight=1 / (1 + F.abs("mean_4_weeks")),
+        relative=True,
     )
     return rows.where(F.col(WEEK) >= training_end).select(
         HOSPITAL,

@@ -1,16 +1,13 @@
 """Models of what kind of hospital each one is: its likely rating and its peer group."""
 
-from functools import partial, reduce
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.concurrency import run_together
 from carelake.functions.measures import has_adult_usage, ratio, total_or_zero
 from carelake.functions.text import plain
-from carelake.models.fitting import clamp, fit_linear
+from carelake.models.fitting import clamp, cross_fitted, fit_linear, fold_of
 from carelake.operators.keyed import last_per_key
 from carelake.schema import (
     ADULT_BEDS,
@@ -67,24 +64,21 @@ def predict_rating(logistics: DataFrame, quality: DataFrame, folds: int = 5) ->
         .selectExpr(
             HOSPITAL,
             f"{RATING} AS latest_rating",
-            f"pmod(xxhash64({HOSPITAL}), {folds}) AS fold",
             *(f"{value} AS {name}" for name, value in features.items()),
         )
+        .withColumn("fold", fold_of(HOSPITAL, folds))
     )
-    rated = rows.where(F.col("latest_rating").between(WORST_RATING, BEST_RATING))
 
-    def scored(fold: int) -> DataFrame:
-        others, middle = rated.where(F.col("fold") != fold), (WORST_RATING + BEST_RATING) / 2
-        estimate = fit_linear(others, list(features), "latest_rating", untrained=F.lit(middle))
-        within_scale = clamp(F.col("estimate"), WORST_RATING, BEST_RATING)
-        return (
-            rows.where(F.col("fold") == fold)
-            .withColumn("estimate", estimate)
-            .select(HOSPITAL, "latest_rating", within_scale.alias("estimated_rating"))
-        )
+    def fit(others: DataFrame) -> Column:
+        rated = others.where(F.col("latest_rating").between(WORST_RATING, BEST_RATING))
+        middle = F.lit((WORST_RATING + BEST_RATING) / 2)
+        return fit_linear(rated, list(features), "latest_rating", untrained=middle)
 
-    by_fold = run_together(rows.sparkSession, *(partial(scored, fold) for fold in range(folds)))
-    return reduce(DataFrame.union, by_fold)
+    return cross_fitted(rows, folds, fit, "estimate").select(
+        HOSPITAL,
+        "latest_rating",
+        clamp(F.col("estimate"), WORST_RATING, BEST_RATING).alias("estimated_rating"),
+    )
 
 
 def cluster_hospitals(logistics: DataFrame, groups: int = 6, seed: int = 0) -> DataFrame:

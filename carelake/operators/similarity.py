@@ -9,7 +9,7 @@ together, and only texts that contain one of those pieces are compared with it,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.skew import tiled_join
+from carelake.operators.skew import MANY_TO_MANY, salted_join
 from carelake.sources.scratch import checkpoint
 
 # A text is cut into `edits + 1` pieces times each of these, and uses the cut that serves it best.
@@ -26,7 +26,7 @@ def close_pairs(texts: DataFrame, edits: int) -> DataFrame:
     cuts = filed.select("block", "size", "start", "width").distinct()
     found = _pieces_at(cuts, texts.withColumnRenamed("text", "other"), edits)
     return (
-        tiled_join(filed.select("block", "piece", "text"), found, ["block", "piece"])
+        salted_join(filed.select("block", "piece", "text"), found, ["block", "piece"], MANY_TO_MANY)
         .where("longer_by > 0 OR text < other")
         .select("block", "text", "other", F.levenshtein("text", "other", edits).alias("distance"))
         .where("distance > 0")

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.sources.scratch import materialize
+from carelake.sources.scratch import checkpoint, materialize
+
+# For joins in which both sides repeat keys, so that a part's work is this many rows times many.
+MANY_TO_MANY = 256
+
+_MOST_HEAVY_KEYS = 10_000
+_SALTS_PER_TASK = 4
 
 
 def with_group_totals(rows: DataFrame, group: str, *aggregates: Column) -> DataFrame:
@@ -17,27 +23,30 @@ def with_group_totals(rows: DataFrame, group: str, *aggregates: Column) -> DataF
     return rows.join(materialize(rows.groupBy(group).agg(*aggregates)), group)
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = 256
+def salted_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_salt: int = 10_000
 ) -> DataFrame:
-    """An inner many-to-many join that spreads the matches of a heavy key over many tasks.
+    """An inner join that spreads the matches of a heavy key over many tasks.
+
+    The left rows of such a key are dealt into parts of about `rows_per_salt`, and its right rows
+    are sent to every part. Give a small number where the right side repeats keys too: adaptive
+    execution judges skew by a join's input, and so misses keys whose output explodes.
 
-    Adaptive execution judges skew by the size of a join's input and so misses keys whose output
-    explodes. Here the left rows of such a key are dealt into tiles of about `tile_rows`, and its
-    right rows are sent to every tile. `left` is read twice.
+    Only the list of the heaviest keys is broadcast; all other keys are joined unsalted. The left
+    side is read twice, and its salt is a hash of the row, so a retried task deals the same way.
     """
-    heavy = (
-        left.groupBy(*key)
-        .agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-        .where("_tiles > 1")
-    )
-    tiles = F.coalesce("_tiles", F.lit(1))
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(tasks * _SALTS_PER_TASK))
+    counts = left.groupBy(*key).count().where(F.col("count") > rows_per_salt)
+    heavy = checkpoint(
+        counts.orderBy(F.desc("count")).limit(_MOST_HEAVY_KEYS).select(*key, salts.alias("_salts"))
+    )
+    salts_of_key = F.coalesce("_salts", F.lit(1))
 
-    def dealt(rows: DataFrame, tile: Column) -> DataFrame:
-        tiled = rows.join(heavy, list(key), "left").withColumn("_tile", tile).drop("_tiles")
-        return tiled.repartition(tasks, *key, "_tile")
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        rows = rows.join(F.broadcast(heavy), list(key), "left").withColumn("_salt", salt)
+        return rows.drop("_salts").repartition(tasks, *key, "_salt")
 
-    one_tile = F.pmod(F.xxhash64(*left.columns), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    return dealt(left, one_tile).join(dealt(right, every_tile), [*key, "_tile"]).drop("_tile")
+    one_salt = F.pmod(F.xxhash64(*left.columns), salts_of_key)
+    every_salt = F.explode(F.sequence(F.lit(0), salts_of_key - 1))
+    return salted(left, one_salt).join(salted(right, every_salt), [*key, "_salt"]).drop("_salt")

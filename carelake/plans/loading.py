@@ -7,7 +7,7 @@ finished by running it again, and a load that is repeated changes nothing.
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
@@ -73,13 +73,14 @@ class LoadCounts:
     rows_rejected: int
     rows_skipped: int
     rows_inserted: int
-    files_refused: int
+    # What is wrong with each file from which no row was read, by file name.
+    refused_files: dict[str, str] = field(default_factory=dict)
 
     def __str__(self) -> str:
+        refusals = (f"; refused {name} ({why})" for name, why in sorted(self.refused_files.items()))
         return (
             f"{self.feed}: {self.rows_read} rows read, {self.rows_rejected} rejected, "
-            f"{self.rows_skipped} skipped, {self.rows_inserted} inserted; "
-            f"{self.files_refused} files refused"
+            f"{self.rows_skipped} skipped, {self.rows_inserted} inserted{''.join(refusals)}"
         )
 
 
@@ -128,12 +129,12 @@ def load(store: Store, batches: Sequence[Batch], today: date) -> list[LoadCounts
     cleaned = {batch.feed: accepted(batch.screened) for batch in staged if batch.accepted_on}
     together(
         partial(_write_hospitals, store, cleaned.get(WEEKLY_FEED), cleaned.get(QUALITY_FEED)),
-        *(partial(quarantine, store, b.feed, b.screened) for b in staged if b.rejected_for),
+        *(partial(quarantine, store, b.feed, b.screened) for b in staged if b.has_faults),
     )
     inserted = together(*(partial(_append_facts, store, batch) for batch in staged))
     counts = [batch.counts(rows) for batch, rows in zip(staged, inserted)]
     for outcome in counts:
-        log.log(logging.WARNING if outcome.files_refused else logging.INFO, "%s", outcome)
+        log.log(logging.WARNING if outcome.refused_files else logging.INFO, "%s", outcome)
     return counts
 
 
@@ -152,32 +153,39 @@ class _Staged:
     feed: Feed
     screened: DataFrame
     accepted_on: dict[date, int]
-    rejected_for: dict[str, int]
+    rows_rejected: int
+    refused_files: dict[str, str]
 
     @classmethod
     def of(cls, batch: Batch, today: date) -> "_Staged":
-        """Only a tally is collected: one row for each date and for each reason."""
+        """Only a tally is collected: a row for each date, each refused file, and the rejects."""
         screened = checkpoint(batch.screened(today))
-        day = F.when(F.isnull("reject_reason"), F.col(batch.feed.facts.date_column))
-        tally = screened.groupBy("reject_reason", day).count().collect()
+        reason = F.col("reject_reason")
+        day = F.when(reason.isNull(), F.col(batch.feed.facts.date_column))
+        complaint = F.struct("delivery", F.concat_ws(": ", reason, "detail"))
+        refusal = F.when(reason.isin(*csv_files.REFUSALS), complaint)
+        tally = screened.groupBy(day.alias("day"), refusal.alias("refusal")).count().collect()
         return cls(
             batch.feed,
             screened,
-            accepted_on={day: rows for reason, day, rows in tally if reason is None},
-            rejected_for={reason: rows for reason, _, rows in tally if reason is not None},
+            accepted_on={row.day: row["count"] for row in tally if row.day},
+            rows_rejected=sum(row["count"] for row in tally if not row.day and not row.refusal),
+            refused_files=dict(row.refusal for row in tally if row.refusal),
         )
 
+    @property
+    def has_faults(self) -> bool:
+        return bool(self.rows_rejected or self.refused_files)
+
     def counts(self, inserted: int) -> LoadCounts:
-        refused = sum(self.rejected_for.get(reason, 0) for reason in csv_files.REFUSALS)
-        faulty = sum(self.rejected_for.values()) - refused
-        sound = sum(self.accepted_on.values())
+        rows_accepted = sum(self.accepted_on.values())
         return LoadCounts(
             self.feed.name,
-            rows_read=sound + faulty,
-            rows_rejected=faulty,
-            rows_skipped=sound - inserted,
+            rows_read=rows_accepted + self.rows_rejected,
+            rows_rejected=self.rows_rejected,
+            rows_skipped=rows_accepted - inserted,
             rows_inserted=inserted,
-            files_refused=refused,
+            refused_files=self.refused_files,
         )
 
 

@@ -1,9 +1,13 @@
-"""Mergeable sketches. Each task shuffles one fixed-size sketch per group instead of its rows."""
+"""Mergeable sketches. Each task shuffles one fixed-size sketch per group instead of its rows.
+
+A group that occurs in all of a million input splits would still send a million sketches to one
+task, so the larger sketches are merged in two steps: within a few lanes, and then across them.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import parsing
@@ -14,6 +18,8 @@ from carelake.schema import ADULT_BEDS, ADULT_USED, HOSPITAL, WEEK
 FLOOD_COLUMNS = (HOSPITAL, "hospital_name", "city", "state")
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_LANES = 256
+
 
 def reporting_hospitals(weekly_rows: DataFrame, log_size: int = 14) -> DataFrame:
     """How many different hospitals sent rows, per state and month, per state, and in all.
@@ -28,7 +34,7 @@ def reporting_hospitals(weekly_rows: DataFrame, log_size: int = 14) -> DataFrame
         .otherwise("state_month")
     )
     return (
-        weekly_rows.groupBy("state", F.trunc(WEEK, "month").alias("month_start"))
+        weekly_rows.groupBy("state", F.trunc(WEEK, "month").alias("month_start"), _lane())
         .agg(F.count("*").alias("rows"), F.theta_sketch_agg(HOSPITAL, log_size).alias("sketch"))
         .rollup("state", "month_start")
         .agg(
@@ -61,12 +67,16 @@ def frequent_values(
     tenth of the share, so cutting at three quarters of it errs on neither side.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    sketches = ", ".join(f"'{name}', approx_top_k({name}, {listed}, {tracked})" for name in columns)
+    sketches = (F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns)
+    commonest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     return (
         rows.select(*(parsing.present(name).alias(name) for name in columns))
-        .selectExpr("count(*) AS all_rows", f"map({sketches}) AS commonest")
-        .select("all_rows", F.explode("commonest").alias("column_name", "items"))
-        .select("all_rows", "column_name", F.inline("items"))
+        .groupBy(_lane())
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("all_rows"), commonest.alias("commonest"))
+        .select("column_name", "all_rows", F.inline("commonest"))
         .where(F.isnotnull("item") & (F.col("count") >= F.col("all_rows") * (0.75 * share)))
         .selectExpr("column_name", "item AS raw_value", "count AS approx_rows")
     )
@@ -79,7 +89,12 @@ def load_overlap(weekly_rows: DataFrame, log_size: int = 12) -> DataFrame:
     numbered and joined to the numbers before its own.
     """
     key = F.xxhash64(HOSPITAL, WEEK)
-    sketches = weekly_rows.groupBy("load_id").agg(F.theta_sketch_agg(key, log_size).alias("keys"))
+    sketches = (
+        weekly_rows.groupBy("load_id", _lane())
+        .agg(F.theta_sketch_agg(key, log_size).alias("keys"))
+        .groupBy("load_id")
+        .agg(F.theta_union_agg("keys", log_size).alias("keys"))
+    )
     loads = number_rows(sketches, ["load_id"])
     earlier = loads.selectExpr("row_no", "load_id AS load_id_a", "keys AS keys_a")
     later = loads.where("row_no > 1").selectExpr(
@@ -93,3 +108,7 @@ def load_overlap(weekly_rows: DataFrame, log_size: int = 12) -> DataFrame:
         .withColumn("either", F.theta_union("keys_a", "keys_b", log_size))
         .select("load_id_a", "load_id_b", overlap.alias("approx_overlap"))
     )
+
+
+def _lane() -> Column:
+    return F.pmod(F.spark_partition_id(), _LANES).alias("lane")

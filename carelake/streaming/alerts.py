@@ -91,7 +91,11 @@ def start_reject_monitor(
         .agg(F.count("*").alias("num_rows"))
     )
     share = F.col("num_rows") / F.sum("num_rows").over(Window.partitionBy("feed", "received_on"))
-    return run.start(counts, lambda rows: table.replace(rows.withColumn("share", share)), "complete")
+
+    def publish(counts: DataFrame) -> None:
+        table.replace(counts.withColumn("share", share))
+
+    return run.start(counts, publish, "complete")
 
 
 def start_silence_alerts(

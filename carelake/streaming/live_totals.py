@@ -90,7 +90,8 @@ def start_trailing_usage(store: Store, landing: str, run: Run, weeks: int = 4) -
         dates = dates_of(changed, "window_end")
         if dates:
             same_key = F.expr("old.window_end = new.window_end AND old.state <=> new.state")
-            others = table.read_dates(dates).alias("old").join(changed.alias("new"), same_key, "anti")
+            published = table.read_dates(dates).alias("old")
+            others = published.join(changed.alias("new"), same_key, "left_anti")
             table.replace_dates(others.union(changed), dates)
 
     return run.start(windows, publish, "update")

@@ -37,7 +37,7 @@ class Run:
 
 
 def watch(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear under a folder. Move a delivery's folder in when it is whole."""
+    """The Parquet files that appear under a folder. Move a delivery in once it is complete."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing)
 
 

@@ -125,7 +125,9 @@ def csv_lines(feed: Feed, rows: Iterable[dict | str], columns: Iterable[str] = (
     return [header, *(r if isinstance(r, str) else csv_line(map(r.get, columns)) for r in rows)]
 
 
-def write_csv(path: Path, feed: Feed, rows: Iterable[dict | str], columns: Iterable[str] = ()) -> str:
+def write_csv(
+    path: Path, feed: Feed, rows: Iterable[dict | str], columns: Iterable[str] = ()
+) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(f"{line}\n" for line in csv_lines(feed, rows, columns)).encode())
     return str(path)

@@ -34,6 +34,7 @@ WEEKS = [
 ]
 RELEASES = [date(2021, 7, 1), friday(0), friday(3), date(2023, 6, 30), date(2023, 7, 1)]
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _NUMBERS = ["0", "5", "5.0", " 5 ", "+10", "1e1", ".5", "7.", "-999999", "-9.99999e5", "-1", "NA"]
 _ODD_NUMBERS = [
     *("0.0000005", "-0.0000004", "999999999999.9999995", "1e12", "1e-30", "1,5", "5d", "0x10"),
@@ -155,6 +156,7 @@ def _landed(dice: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _files(dice: random.Random, feed: Feed, make) -> list[dict]:
+    """Eleven files with shuffled columns, most with a quirk of their own."""
     release_dates = ["2022-1-5", "2022-10-28", "2021-07-01", " 2022-01-01", "2023-07-01"]
     lines = []
     for number in range(11):
@@ -163,10 +165,11 @@ def _files(dice: random.Random, feed: Feed, make) -> list[dict]:
             columns.append("city")
         if number == 6:
             columns.remove("city")
-        rows = [make(dice) for _ in range(0 if number == 7 else 60)]
-        texts = [csv_line([feed.headers.get(name, name) for name in columns], number == 2)]
-        texts += [_damaged(dice, csv_line(map(r.get, columns), number == 2), texts[0]) for r in rows]
-        texts[0] = {2: "﻿", 9: '"', 10: "﻿"}.get(number, "") + texts[0]
+        quote_all = number == 2
+        rows = [map(make(dice).get, columns) for _ in range(0 if number == 7 else 60)]
+        texts = [csv_line([feed.headers.get(name, name) for name in columns], quote_all)]
+        texts += [_damaged(dice, csv_line(fields, quote_all), texts[0]) for fields in rows]
+        texts[0] = {2: _BYTE_ORDER_MARK, 9: '"', 10: _BYTE_ORDER_MARK}.get(number, "") + texts[0]
         lines += (
             {
                 "file_name": f"file-{number}.csv",
@@ -181,5 +184,5 @@ def _files(dice: random.Random, feed: Feed, make) -> list[dict]:
 
 def _damaged(dice: random.Random, line: str, header: str) -> str:
     cut = line[: dice.randrange(len(line))]
-    damaged = ["", " ", cut, f"{line},", f'{cut}"', f'"a"b{line}', f"﻿{line}", header]
+    damaged = ["", " ", cut, f"{line},", f'{cut}"', f'"a"b{line}', _BYTE_ORDER_MARK + line, header]
     return _mostly(dice, [line], damaged, 0.2)

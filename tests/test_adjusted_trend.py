@@ -41,7 +41,7 @@ def test_weeks_joined_by_a_thin_chain_of_very_unequal_hospitals(spark):
 
 
 def test_agrees_with_alternating_scaling(spark, data_dir):
-    records = f"SELECT {HOSPITAL}, {WEEK}, {ADULT_USED}::DOUBLE AS used FROM logistics WHERE used > 0"
+    records = f"SELECT *, {ADULT_USED}::DOUBLE AS used FROM logistics WHERE used > 0"
     table = run_sql(data_dir, records).df().pivot(index=HOSPITAL, columns=WEEK, values="used")
     beds, present = table.fillna(0).to_numpy(), table.notna().to_numpy()
     weeks = np.ones(beds.shape[1])

@@ -57,7 +57,8 @@ def test_weekly_text_stays_as_written(spark):
 
 def test_rejected_row_keeps_every_field_as_delivered(spark):
     raw = weekly_row(pk="NA", beds=" 1e1", name="")
-    assert rejected(screen_weekly(build.weekly_feed(spark, [raw]), TODAY)).first().raw.asDict() == raw
+    screened = screen_weekly(build.weekly_feed(spark, [raw]), TODAY)
+    assert rejected(screened).first().raw.asDict() == raw
 
 
 def test_quality_row_is_rejected_for_the_first_reason_that_applies(spark):

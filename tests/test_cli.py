@@ -37,7 +37,7 @@ def test_commands_one_by_one(spark, carelake, tmp_path, weekly_file, quality_fil
     assert carelake("create-tables") == (0, "")
     assert carelake("load-weekly", weekly_file) == (
         0,
-        "weekly: 3 rows read, 1 rejected, 0 skipped, 2 inserted; 0 files refused\n",
+        "weekly: 3 rows read, 1 rejected, 0 skipped, 2 inserted\n",
     )
     assert carelake("load-quality", "2022-01-01", quality_file)[0] == 0
     assert carelake("compact")[0] == 0
@@ -79,8 +79,8 @@ def test_mistakes_end_with_a_message_and_a_failure_code(carelake, tmp_path, qual
 
     assert "create it first" in failure("weeks")
     carelake("create-tables")
-    assert "1 files refused" in failure("load-quality", "2022-02-30", quality_file)
-    assert "1 files refused" in failure("load-weekly", quality_file)
+    assert "2-quality.csv (bad_release_date" in failure("load-quality", "2022-02-30", quality_file)
+    assert "2-quality.csv (missing_column" in failure("load-weekly", quality_file)
     assert "nowhere.csv" in failure("load-weekly", tmp_path / "nowhere.csv")
     assert "no weekly records" in failure("dashboard", tmp_path / "reports")
     assert "2022-10-07" in failure("dashboard", tmp_path / "reports", "--week", "2022-10-07")
@@ -90,3 +90,9 @@ def test_watch_loads_what_has_landed(spark, store, carelake, tmp_path):
     build.weekly_feed(spark, [weekly_row()]).write.parquet(str(tmp_path / "landing" / "first"))
     assert carelake("watch", "weekly", tmp_path / "landing", tmp_path / "progress")[0] == 0
     assert store.logistics.read().count() == 1
+
+
+def test_query_writes_its_whole_result(spark, data_dir, tmp_path):
+    output = str(tmp_path / "result")
+    assert main(["query", "audit_stored_tables", data_dir, "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 10

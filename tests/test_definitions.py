@@ -1,22 +1,15 @@
 """Every exact query returns what its SQL definition states: on usual, on odd and on no data."""
 
-import inspect
-from importlib import import_module
-
 import pytest
 
 from carelake import definitions
-from tests.comparing import assert_as_defined
+from carelake.catalogue import QUERIES
+from carelake.defaults import TODAY
+from carelake.plans.application import report_on_files
+from carelake.plans.dashboard import read_as_one_table
+from tests.comparing import assert_as_defined, run_sql
 from tests.odd_tables import write_odd_tables, write_tables
 
-PACKAGES = "ingest reports plans analytics matching streaming sketches models".split()
-
-QUERIES = {
-    name: function
-    for module in (import_module(f"carelake.{package}.queries") for package in PACKAGES)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 DEFINED = sorted(QUERIES.keys() & definitions.names())
 OTHERS = sorted(QUERIES.keys() - definitions.names())
 
@@ -39,3 +32,21 @@ def test_query_returns_what_its_definition_states(spark, folders, data, name):
 @pytest.mark.parametrize("name", OTHERS)
 def test_estimate_of_empty_tables_is_empty(spark, folders, name):
     assert QUERIES[name](spark, folders["empty"]).collect() == []
+
+
+def test_real_files_give_the_same_dashboard_as_their_lines_every_time(spark, data_dir, tmp_path):
+    def written(table: str, release_date: str) -> dict[str, str]:
+        files = f"""
+            SELECT file_name, {release_date}, string_agg(line_text, chr(10) ORDER BY line_no)
+            FROM {table} GROUP BY ALL"""
+        release_dates = {}
+        for name, release, text in run_sql(data_dir, files).fetchall():
+            (tmp_path / name).write_bytes(text.encode())
+            release_dates[str(tmp_path / name)] = release
+        return release_dates
+
+    weekly, quality = list(written("weekly_csv", "NULL")), written("quality_csv", "release_date")
+    store, output = tmp_path / "store", tmp_path / "reports"
+    for _ in range(2):
+        week = report_on_files(spark, weekly, quality, store, output, TODAY).week
+        assert_as_defined(read_as_one_table(spark, output, week), "files_to_dashboard", data_dir)

@@ -47,8 +47,8 @@ def test_sequence_of_weekly_and_quality_files(store, tmp_path):
         return stored(store.hospitals, HOSPITAL, "hospital_name", "address", "fips_code")
 
     first = [weekly_row(beds="100"), weekly_row(name="Other", beds="999")]
-    assert weekly("1.csv", *first) == LoadCounts("weekly", 2, 0, 1, 1, 0)
-    assert weekly("1.csv", *first) == LoadCounts("weekly", 2, 0, 2, 0, 0)
+    assert weekly("1.csv", *first) == LoadCounts("weekly", 2, 0, 1, 1)
+    assert weekly("1.csv", *first) == LoadCounts("weekly", 2, 0, 2, 0)
     weekly("2.csv", weekly_row(beds="120"), weekly_row(name="New", week="10/14/2022", beds="110"))
     assert stored(store.logistics, ADULT_BEDS) == [(100,), (110,)]
     assert hospitals() == [(A, "Alpha", "1 Main St", 1069)]
@@ -71,10 +71,11 @@ def test_whatever_is_not_loaded_is_quarantined_once(store, tmp_path):
         write_csv(tmp_path / "a.csv", WEEKLY_FEED, lines),
         write_csv(tmp_path / "b.csv", WEEKLY_FEED, [weekly_row()], list(WEEKLY_FEED.headers)[1:]),
     ]
-    assert load_weekly_files(store, files, TODAY) == LoadCounts("weekly", 3, 2, 0, 1, 1)
+    refused = {"b.csv": "missing_column: hospital_pk"}
+    assert load_weekly_files(store, files, TODAY) == LoadCounts("weekly", 3, 2, 0, 1, refused)
     after_first = everything_in(store)
     versions = [store.table(layout).version() for layout in LOADED_LAYOUTS]
-    assert load_weekly_files(store, files, TODAY) == LoadCounts("weekly", 3, 2, 1, 0, 1)
+    assert load_weekly_files(store, files, TODAY) == LoadCounts("weekly", 3, 2, 1, 0, refused)
 
     assert everything_in(store) == after_first
     assert [store.table(layout).version() for layout in LOADED_LAYOUTS] == versions
@@ -88,7 +89,8 @@ def test_whatever_is_not_loaded_is_quarantined_once(store, tmp_path):
 
 def test_release_dated_in_the_future_writes_no_hospital_and_no_snapshot(store, tmp_path):
     files = {write_csv(tmp_path / "a.csv", QUALITY_FEED, [quality_row()]): "2023-07-01"}
-    assert load_quality_files(store, files, TODAY) == LoadCounts("quality", 0, 0, 0, 0, 1)
+    refused = {"a.csv": "future_release_date: 2023-07-01"}
+    assert load_quality_files(store, files, TODAY) == LoadCounts("quality", 0, 0, 0, 0, refused)
     assert stored(store.hospitals) == stored(store.quality) == []
 
 
@@ -108,10 +110,11 @@ def backlog(seed: int) -> list[tuple]:
 
 
 def batches_of(spark, rows: list[tuple]) -> list[Batch]:
-    return [
-        Batch.of_landed_rows(feed, landed(spark, feed, [raw for of, raw in rows[::-1] if of is feed]))
-        for feed in (WEEKLY_FEED, QUALITY_FEED)
-    ]
+    def batch(feed) -> Batch:
+        backwards = [raw for source, raw in reversed(rows) if source is feed]
+        return Batch.of_landed_rows(feed, landed(spark, feed, backwards))
+
+    return [batch(WEEKLY_FEED), batch(QUALITY_FEED)]
 
 
 def apply_one_by_one(rows: list[tuple]) -> list[list[tuple]]:

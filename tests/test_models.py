@@ -92,8 +92,8 @@ def test_outcomes_are_those_of_exactly_seven_days_later(spark, tmp_path):
 
     sunday = friday(1) + timedelta(days=2)
     records = [record("a", friday(0), 1, 1), record("a", friday(1), 2, 8.999999)]
-    records += [record("a", sunday, 3, 9), record("a", friday(2), 4, 9), row(pk="b", week=friday(3))]
-    folder = write_tables(tmp_path, {"logistics": records})
+    records += [record("a", sunday, 3, 9), record("a", friday(2), 4, 9)]
+    folder = write_tables(tmp_path, {"logistics": [*records, row(pk="b", week=friday(3))]})
 
     assert_same_rows(
         queries.forecast_covid_beds(spark, folder).drop(HOSPITAL, "forecast_beds"),
@@ -125,7 +125,8 @@ def test_later_records_do_not_change_a_prediction(tables, predict):
         result = predict(records, hospitals).where(F.col(WEEK) == TRAINING_END)
         return result.select(HOSPITAL, result.columns[-1])
 
-    assert_same_rows(predictions(logistics.where(F.col(WEEK) <= TRAINING_END)), predictions(logistics))
+    known_then = logistics.where(F.col(WEEK) <= TRAINING_END)
+    assert_same_rows(predictions(known_then), predictions(logistics))
 
 
 def test_estimated_ratings_beat_the_mean_rating(spark, large):
@@ -166,10 +167,11 @@ def with_one_figure_changed(logistics, measure: str, factor: int):
 def test_records_own_figure_is_no_input_to_its_estimate(tables):
     changed, chosen = with_one_figure_changed(tables[0], COVID_BEDS, 3)
     before, after = (
-        imputation.impute_covid_beds(records).where(chosen).first() for records in (tables[0], changed)
+        imputation.impute_covid_beds(records).where(chosen).first()
+        for records in (tables[0], changed)
     )
     assert after.reported_beds == pytest.approx(3 * before.reported_beds)
-    assert after.estimated_beds == pytest.approx(before.estimated_beds, rel=0.01)
+    assert after.estimated_beds == pytest.approx(before.estimated_beds, rel=1e-9)
 
 
 def test_slipped_decimal_point_scores_among_the_most_unusual(tables):

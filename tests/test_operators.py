@@ -15,7 +15,7 @@ from carelake.operators.asof import asof_join
 from carelake.operators.components import with_component
 from carelake.operators.ranking import aggregate_with_median, number_rows
 from carelake.operators.similarity import close_pairs
-from carelake.operators.skew import tiled_join
+from carelake.operators.skew import salted_join
 from carelake.operators.slicing import ascending_slices
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -69,7 +69,8 @@ def test_median_is_exact_for_groups_of_any_size(spark, dice, many_partitions):
 
 def test_asof_join_takes_the_whole_version_in_force(spark):
     rows = frame(spark, [("a", t) for t in (1, 2, 3, 5, 9)] + [("b", 5)], "key string, at int")
-    versions = frame(spark, [("a", 2, 7), ("a", 5, None), ("c", 1, 8)], "key string, since int, v int")
+    changes = [("a", 2, 7), ("a", 5, None), ("c", 1, 8)]
+    versions = frame(spark, changes, "key string, since int, v int")
     assert_same_rows(
         asof_join(rows, versions, "key", "at", "since"),
         [
@@ -90,10 +91,10 @@ def test_slices_hold_every_row_once_and_ascend(spark, values):
     assert [n for part in slices for (n,) in sorted(rows_of(part))] == values
 
 
-def test_tiled_join_equals_a_plain_join_and_spreads_a_hot_key(spark):
+def test_salted_join_equals_a_plain_join_and_spreads_a_hot_key(spark):
     left = spark.range(600).selectExpr("IF(id < 400, 0, id) AS key", "id AS a")
     right = spark.range(350, 450).selectExpr("IF(id < 400, 0, id) AS key", "id AS b")
-    joined = tiled_join(left, right, ["key"], tile_rows=10)
+    joined = salted_join(left, right, ["key"], rows_per_salt=10)
 
     assert_same_rows(joined, left.join(right, "key"))
     per_task = [rows for _, rows in rows_of(joined.groupBy(F.spark_partition_id()).count())]
@@ -156,8 +157,10 @@ def places(dice) -> list[tuple]:
     """A dense town, open country, a pile on one spot, the date line and a pole."""
 
     def scattered(count: int, longitude: float, latitude: float, spread: float) -> list[tuple]:
-        moved = ((dice.gauss(longitude, spread), dice.gauss(latitude, spread)) for _ in range(count))
-        return [((east + 180) % 360 - 180, north) for east, north in moved]
+        return [
+            ((dice.gauss(longitude, spread) + 180) % 360 - 180, dice.gauss(latitude, spread))
+            for _ in range(count)
+        ]
 
     polar = [(dice.uniform(-180, 180), dice.uniform(89.6, 90)) for _ in range(50)]
     places = [*scattered(150, 8, 50, 0.01), *scattered(100, 8.2, 50, 0.01), *[(0.0, 0.0)] * 30]

@@ -127,7 +127,8 @@ def test_run_that_fails_leaves_the_published_reports_in_place(spark, store, outp
         raise OSError("out of space")
 
     store.logistics.append(build.logistics(spark, [row(pk="a", week=WEEK)]))
-    monkeypatch.setitem(REPORTS, "usage_by_rating", replace(REPORTS["usage_by_rating"], build=failing))
+    broken = replace(REPORTS["usage_by_rating"], build=failing)
+    monkeypatch.setitem(REPORTS, "usage_by_rating", broken)
     with pytest.raises(OSError):
         publish_dashboard(store, output, WEEK)
 
@@ -164,5 +165,6 @@ def test_corrected_reports_compute_what_their_titles_say(filled):
         [(1, "PA", 15.5, 6, 9.5), (2, "AL", 17, 14, 3)],
     )
     assert_same_rows(
-        absences.missing_in_week(logistics, hospitals, WEEK), [("390005", "Foxtrot", friday(-2), 28)]
+        absences.missing_in_week(logistics, hospitals, WEEK),
+        [("390005", "Foxtrot", friday(-2), 28)],
     )

@@ -65,12 +65,13 @@ def test_frequent_values_stand_out_from_a_long_tail(spark):
     exact = Counter(city for city, _ in rows_of(rows))
 
     assert sorted(rows_of(estimates.frequent_values(rows, ["city", "state"]))) == [
-        ("city", city, pytest.approx(exact[city], abs=1000)) for city in ("flood", "one in a hundred")
+        ("city", city, pytest.approx(exact[city], abs=1000))
+        for city in ("flood", "one in a hundred")
     ]
 
 
 def test_overlap_of_every_two_loads_is_close(spark):
-    loads = {3: (0, 90_000), 5: (0, 90_000), 8: (30_000, 120_000), 9: (0, 100), -1: (10**6, 10**6 + 5)}
+    loads = {3: (0, 90_000), 5: (0, 90_000), 8: (30_000, 120_000), 9: (0, 100), -1: (-5, 0)}
     rows = keyed(spark, 0, 20_000).withColumn("load_id", F.lit(3))
     for load_id, bounds in loads.items():
         rows = rows.union(keyed(spark, *bounds).withColumn("load_id", F.lit(load_id)))

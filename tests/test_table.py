@@ -77,7 +77,8 @@ def test_replacing_dates_changes_no_file_and_no_other_date(spark, store, tmp_pat
     table.replace_dates(records(spark, ("c", 1, 3)), [friday(1), friday(2)])
     table.append(records(spark, ("d", 1, 4), ("d", 5, 4)))
 
-    assert content(table.read()) == [("a", 0, 1), ("b", 0, 2), ("c", 1, 3), ("d", 1, 4), ("d", 5, 4)]
+    untouched = [("a", 0, 1), ("b", 0, 2)]
+    assert content(table.read()) == [*untouched, ("c", 1, 3), ("d", 1, 4), ("d", 5, 4)]
     assert files.items() <= files_under(tmp_path).items()
     assert table.dates_changed(version, version + 2) == {friday(1), friday(2), friday(5)}
 

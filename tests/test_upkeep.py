@@ -22,9 +22,12 @@ def in_week(number: int, **changes: object) -> dict:
 
 
 def test_corrections_rewrite_only_the_weeks_that_change(spark, store):
-    upkeep.append_new(store.logistics, weekly(spark, in_week(0), in_week(1), in_week(1, pk="000002")))
+    stored = weekly(spark, in_week(0), in_week(1), in_week(1, pk="000002"))
+    upkeep.append_new(store.logistics, stored)
     version = store.logistics.version().number
-    corrections = weekly(spark, in_week(0), in_week(1, covid="9"), in_week(1, covid="NA"), in_week(2))
+    corrections = weekly(
+        spark, in_week(0), in_week(1, covid="9"), in_week(1, covid="NA"), in_week(2)
+    )
 
     changes = upkeep.apply_corrections(store, corrections)
 
@@ -46,7 +49,9 @@ def test_second_append_upsert_and_backfill_change_nothing(spark, store):
     filled = [upkeep.backfill_geography(store, placed).first()[-2:] for _ in range(2)]
     added = [upkeep.append_new(store.logistics, placed).count() for _ in range(2)]
 
-    assert (actions, filled, added) == (["inserted", "unchanged"], [(True,) * 2, (False,) * 2], [1, 0])
+    assert actions == ["inserted", "unchanged"]
+    assert filled == [(True, True), (False, False)]
+    assert added == [1, 0]
     assert rows_of(store.hospitals.read(), "hospital_name", "fips_code", "longitude") == [
         ("Renamed", 7, -85.36)
     ]
