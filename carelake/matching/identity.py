@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carelake.functions.text import plain
 from carelake.operators.components import with_component
 from carelake.operators.similarity import close_pairs
-from carelake.operators.skew import MANY_TO_MANY, salted_join, with_group_totals
+from carelake.operators.skew import MANY_TO_MANY, Lookup, salted_join, with_group_totals
 from carelake.schema import HOSPITAL
 from carelake.sources.scratch import checkpoint
 
@@ -17,9 +17,8 @@ def duplicate_pairs(hospitals: DataFrame, edits: int = 3) -> DataFrame:
     Names are matched once per spelling, however many hospitals bear it, and only the matches are
     expanded to hospitals.
     """
-    members = hospitals.select(
-        HOSPITAL, F.col("zip").alias("block"), plain("hospital_name").alias("text")
-    ).where("block != '' AND text != ''")
+    named = hospitals.withColumns({"block": F.col("zip"), "text": plain("hospital_name")})
+    members = checkpoint(named.select(HOSPITAL, "block", "text")).where("'' NOT IN (block, text)")
     names = checkpoint(members.groupBy("block", "text").count())
     shared = names.where("count > 1").selectExpr("block", "text", "text AS other", "0 AS distance")
     partners = members.selectExpr("block", "text AS other", f"{HOSPITAL} AS partner")
@@ -44,20 +43,18 @@ def identity_groups(hospitals: DataFrame) -> DataFrame:
     same plain name or address, through chains of any length. Those sharing a trait are each linked
     to one of them, not to each other, so the links stay as few as the hospitals.
     """
-
-    def trait(kind: str, scope: Column, text: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), scope.alias("scope"), text.alias("text"))
-
-    traits = F.array(
-        trait("key", F.lit(""), F.ltrim(HOSPITAL, F.lit("0"))),
-        trait("name", F.col("zip"), plain("hospital_name")),
-        trait("address", F.col("zip"), plain("address")),
-    )
-    bearers = hospitals.select(F.col(HOSPITAL).alias("a"), F.explode(traits).alias("trait")).where(
-        "trait.kind = 'key' OR (trait.scope != '' AND trait.text != '')"
-    )
-    links = with_group_totals(bearers, "trait", F.min("a").alias("b"))
+    short_key = F.concat(F.lit("key:"), F.ltrim(HOSPITAL, F.lit("0")))
+    traits = F.array(short_key, _within_zip("hospital_name"), _within_zip("address"))
+    bearers = hospitals.select(F.col(HOSPITAL).alias("a"), F.explode(traits).alias("trait"))
+    hubs = bearers.dropna().groupBy("trait").agg(F.min("a").alias("b"), F.count("*").alias("size"))
+    links = Lookup(hubs.where("size > 1"), "trait").attach_to(bearers)
     grouped = checkpoint(with_component(hospitals.select(HOSPITAL), HOSPITAL, links))
     return with_group_totals(
         grouped, "component", F.min(HOSPITAL).alias("group_pk"), F.count("*").alias("group_size")
     ).drop("component")
+
+
+def _within_zip(column: str) -> Column:
+    """A zip and a column's plain form as one unambiguous text; null if either is null or empty."""
+    zip_code, text = (F.nullif(part, F.lit("")) for part in (F.col("zip"), plain(column)))
+    return F.concat(F.length("zip").cast("string"), F.lit(":"), zip_code, F.lit(column), text)

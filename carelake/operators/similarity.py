@@ -14,6 +14,8 @@ from carelake.sources.scratch import checkpoint
 
 # A text is cut into `edits + 1` pieces times each of these, and uses the cut that serves it best.
 _FINENESS = (1, 2, 4)
+# Up to this many texts of one block and size, the coarsest cut will do without counting anything.
+_FEW_TEXTS = 16
 
 
 def close_pairs(texts: DataFrame, edits: int) -> DataFrame:
@@ -22,7 +24,7 @@ def close_pairs(texts: DataFrame, edits: int) -> DataFrame:
     Takes distinct, non-null (`block`, `text`) rows and returns each pair once, as `block`, `text`,
     `other` and `distance`. An edit inserts, deletes or replaces one code point.
     """
-    filed = checkpoint(_rarest_pieces(texts, edits + 1))
+    filed = checkpoint(_filed_pieces(texts, edits + 1))
     cuts = filed.select("block", "size", "start", "width").distinct()
     found = _pieces_at(cuts, texts.withColumnRenamed("text", "other"), edits)
     return (
@@ -34,16 +36,30 @@ def close_pairs(texts: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def _rarest_pieces(texts: DataFrame, count: int) -> DataFrame:
-    """For each text, `count` disjoint pieces that few other texts of its block and size share."""
-    pieces = (
-        texts.withColumn("size", F.length("text").cast("long"))
-        .withColumn("parts", F.explode(F.lit([count * fineness for fineness in _FINENESS])))
+def _filed_pieces(texts: DataFrame, count: int) -> DataFrame:
+    """The `count` disjoint pieces under which each text is filed."""
+    sized, alike = texts.withColumn("size", F.length("text").cast("long")), ["block", "size"]
+    crowds = sized.groupBy(alike).count().where(F.col("count") > _FEW_TEXTS)
+    columns = ["block", "text", "size", "start", "width", "piece"]
+    coarse = _pieces(sized.join(crowds, alike, "left_anti"), [count])
+    rarest = _rarest_pieces(sized.join(crowds, alike, "left_semi"), count)
+    return coarse.select(columns).union(rarest.select(columns))
+
+
+def _pieces(texts: DataFrame, numbers_of_parts: list[int]) -> DataFrame:
+    """Each text cut into that many equal parts, some of which are empty if it is short."""
+    return (
+        texts.withColumn("parts", F.explode(F.lit(numbers_of_parts)))
         .withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
         .withColumn("start", F.expr("part * size DIV parts"))
         .withColumn("width", F.expr("(part + 1) * size DIV parts - start"))
         .withColumn("piece", _piece("text", "start"))
     )
+
+
+def _rarest_pieces(texts: DataFrame, count: int) -> DataFrame:
+    """For each text, `count` pieces of one cut that the fewest other texts share."""
+    pieces = _pieces(texts, [count * fineness for fineness in _FINENESS])
     shared = pieces.groupBy("piece").agg((F.count("*") - 1).alias("others")).where("others > 0")
     by_rarity = F.expr("struct(nvl(others, 0) AS others, -width AS brevity, start, width, piece)")
     company = F.expr("aggregate(rarest.others, 0L, (so_far, others) -> so_far + others)")

@@ -5,32 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.sources.scratch import checkpoint, materialize
+from carelake.sources.scratch import checkpoint, materialize_measured
 
-# For joins in which both sides repeat keys, so that a part's work is this many rows times many.
+# The most bytes of Parquet that a lookup table may have if it is to be broadcast.
+BROADCAST_BYTES = 8 * 2**20
+# Rows per salt for joins in which both sides repeat keys, so that each row has many matches.
 MANY_TO_MANY = 256
 
 _MOST_HEAVY_KEYS = 10_000
 _SALTS_PER_TASK = 4
 
 
-def with_group_totals(rows: DataFrame, group: str, *aggregates: Column) -> DataFrame:
-    """Give each row the aggregates of its non-null group.
+class Lookup:
+    """A derived table with one row per key, computed once and measured before it is joined."""
 
-    A window would put a whole group into one task. The totals are written out instead, so that
-    Spark can broadcast them if they are few, and otherwise split the join's skewed partitions.
-    """
-    return rows.join(materialize(rows.groupBy(group).agg(*aggregates)), group)
+    def __init__(self, rows: DataFrame, *key: str):
+        self.key = list(key)
+        self.rows, self.size = materialize_measured(rows)
+
+    def attach_to(self, rows: DataFrame) -> DataFrame:
+        """An inner join: by broadcast if the table is small, and salted if it is not."""
+        if self.size <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.rows), self.key)
+        return salted_join(rows, self.rows, self.key)
+
+
+def with_group_totals(rows: DataFrame, group: str, *aggregates: Column) -> DataFrame:
+    """Give each row the aggregates of its non-null group, without a window's one task per group."""
+    return Lookup(rows.groupBy(group).agg(*aggregates), group).attach_to(rows)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_salt: int = 10_000
+    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_salt: int = 2000
 ) -> DataFrame:
     """An inner join that spreads the matches of a heavy key over many tasks.
 
-    The left rows of such a key are dealt into parts of about `rows_per_salt`, and its right rows
-    are sent to every part. Give a small number where the right side repeats keys too: adaptive
-    execution judges skew by a join's input, and so misses keys whose output explodes.
+    The left rows of such a key are dealt into parts of about `rows_per_salt`, up to a few for each
+    task, and its right rows are sent to every part. This also helps where a key's output explodes,
+    which adaptive execution misses because it judges skew by a join's input.
 
     Only the list of the heaviest keys is broadcast; all other keys are joined unsalted. The left
     side is read twice, and its salt is a hash of the row, so a retried task deals the same way.

@@ -21,7 +21,7 @@ from carelake.operators.keyed import unseen
 from carelake.schema import FEEDS, HOSPITALS, QUALITY_FEED, WEEKLY_FEED, Feed
 from carelake.sources import csv_files
 from carelake.sources.lines import read_dated_lines, read_lines
-from carelake.sources.scratch import checkpoint
+from carelake.sources.scratch import staging
 from carelake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -31,37 +31,40 @@ ARRIVAL = "arrival"
 
 @dataclass(frozen=True)
 class Batch:
-    """Raw rows of one feed, each with its `delivery`, its `place` in it and its `arrival`."""
+    """Raw rows of one feed, each with its `delivery`, its `place` in it and its `arrival`.
+
+    A row with a `detail` stands for a malformed line, and that is its text.
+    """
 
     feed: Feed
     rows: DataFrame
-    # Refused files and malformed lines, which never became rows.
-    unread: DataFrame | None = None
+    refused_files: DataFrame | None = None
 
     @classmethod
     def of_landed_rows(cls, feed: Feed, rows: DataFrame) -> "Batch":
         """Rows that arrive in ascending `row_id`."""
-        origin = ("string(load_id) AS delivery", "row_id AS place", f"row_id AS {ARRIVAL}")
-        return cls(feed, rows.selectExpr(*origin, *feed.raw_types))
+        origin = ("string(load_id) AS delivery", "row_id AS place", "string(NULL) AS detail")
+        return cls(feed, rows.selectExpr(*origin, f"row_id AS {ARRIVAL}", *feed.raw_types))
 
     @classmethod
     def of_csv_lines(cls, feed: Feed, lines: DataFrame, today: date) -> "Batch":
         """Files that arrive in ascending name, the weekly one first if both feeds share a name."""
         scan = csv_files.scan(lines, feed, today)
-        origin = {"file_name": "delivery", "line_no": "place"}
+        origin = {"file_name": "delivery", "line_no": "place", "malformed_line": "detail"}
         arrival = F.struct("file_name", F.lit(FEEDS.index(feed)).alias("feed"), "line_no")
         return cls(
             feed,
-            scan.rows().withColumn(ARRIVAL, arrival).withColumnsRenamed(origin),
-            scan.refused_files().union(scan.malformed_lines()).withColumnsRenamed(origin),
+            scan.records().withColumn(ARRIVAL, arrival).withColumnsRenamed(origin),
+            scan.refused_files().withColumnsRenamed(origin),
         )
 
     def screened(self, today: date) -> DataFrame:
         """Everything delivered, with a `reject_reason` on whatever must not be loaded."""
-        screened = screen(self.rows, self.feed, today)
-        if self.unread is None:
-            return screened.withColumn("detail", F.lit(None).cast("string"))
-        return screened.unionByName(self.unread, allowMissingColumns=True)
+        reason = F.expr("IF(detail IS NULL, reject_reason, 'malformed_line')")
+        screened = screen(self.rows, self.feed, today).withColumn("reject_reason", reason)
+        if self.refused_files is None:
+            return screened
+        return screened.unionByName(self.refused_files, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -124,15 +127,13 @@ def load(store: Store, batches: Sequence[Batch], today: date) -> list[LoadCounts
     """
     if not batches or len({batch.feed for batch in batches}) < len(batches):
         raise ValueError("a load takes one batch for each feed that it loads")
-    together = partial(run_together, store.spark)
-    staged = together(*(partial(_Staged.of, batch, today) for batch in batches))
-    cleaned = {batch.feed: accepted(batch.screened) for batch in staged if batch.accepted_on}
-    together(
-        partial(_write_hospitals, store, cleaned.get(WEEKLY_FEED), cleaned.get(QUALITY_FEED)),
-        *(partial(quarantine, store, b.feed, b.screened) for b in staged if b.has_faults),
-    )
-    inserted = together(*(partial(_append_facts, store, batch) for batch in staged))
-    counts = [batch.counts(rows) for batch, rows in zip(staged, inserted)]
+    with staging(store.spark) as stage:
+
+        def screen_once(batch: Batch) -> _Staged:
+            return _Staged.of(batch.feed, stage(batch.screened(today)))
+
+        staged = run_together(store.spark, *(partial(screen_once, batch) for batch in batches))
+        counts = _write(store, staged)
     for outcome in counts:
         log.log(logging.WARNING if outcome.refused_files else logging.INFO, "%s", outcome)
     return counts
@@ -157,26 +158,21 @@ class _Staged:
     refused_files: dict[str, str]
 
     @classmethod
-    def of(cls, batch: Batch, today: date) -> "_Staged":
+    def of(cls, feed: Feed, screened: DataFrame) -> "_Staged":
         """Only a tally is collected: a row for each date, each refused file, and the rejects."""
-        screened = checkpoint(batch.screened(today))
         reason = F.col("reject_reason")
-        day = F.when(reason.isNull(), F.col(batch.feed.facts.date_column))
+        day = F.when(reason.isNull(), F.col(feed.facts.date_column))
         complaint = F.struct("delivery", F.concat_ws(": ", reason, "detail"))
         refusal = F.when(reason.isin(*csv_files.REFUSALS), complaint)
         tally = screened.groupBy(day.alias("day"), refusal.alias("refusal")).count().collect()
         return cls(
-            batch.feed,
+            feed,
             screened,
             accepted_on={row.day: row["count"] for row in tally if row.day},
             rows_rejected=sum(row["count"] for row in tally if not row.day and not row.refusal),
             refused_files=dict(row.refusal for row in tally if row.refusal),
         )
 
-    @property
-    def has_faults(self) -> bool:
-        return bool(self.rows_rejected or self.refused_files)
-
     def counts(self, inserted: int) -> LoadCounts:
         rows_accepted = sum(self.accepted_on.values())
         return LoadCounts(
@@ -189,6 +185,19 @@ class _Staged:
         )
 
 
+def _write(store: Store, staged: Sequence[_Staged]) -> list[LoadCounts]:
+    """Write the hospitals and the quarantines, and once they are all done, the facts."""
+    cleaned = {batch.feed: accepted(batch.screened) for batch in staged if batch.accepted_on}
+    faulty = [batch for batch in staged if batch.rows_rejected or batch.refused_files]
+    run_together(
+        store.spark,
+        partial(_write_hospitals, store, cleaned.get(WEEKLY_FEED), cleaned.get(QUALITY_FEED)),
+        *(partial(quarantine, store, batch.feed, batch.screened) for batch in faulty),
+    )
+    inserted = run_together(store.spark, *(partial(_append_facts, store, b) for b in staged))
+    return [batch.counts(rows) for batch, rows in zip(staged, inserted)]
+
+
 def _write_hospitals(store: Store, weekly: DataFrame | None, quality: DataFrame | None) -> None:
     """Weekly rows alone only append; quality rows need the table rewritten."""
     table = store.hospitals

@@ -30,9 +30,6 @@ STATE_SUMMARY = Layout(
     date_column=WEEK,
 )
 
-# Every refresh adds a folder to a summary; beyond this many they are rewritten as one.
-_MOST_FOLDERS = 16
-
 
 def summarize_by_state(logistics: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Records and bed totals by week and state, with null counted as 0."""
@@ -74,6 +71,4 @@ def refresh(
         summary.replace(summarize(facts.read(current)), current.number)
     elif weeks:
         summary.replace_dates(summarize(facts.read_dates(weeks, current)), weeks, current.number)
-        if len(summary.version().folders) > _MOST_FOLDERS:
-            summary.compact()
     return weeks

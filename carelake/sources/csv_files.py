@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import csv_line, parsing
+from carelake.operators.keyed import first_per_key
 from carelake.operators.projection import with_computed_once
+from carelake.operators.skew import Lookup
 from carelake.schema import Feed
-from carelake.sources.scratch import materialize
 
 ACCEPTED_FILE = "ok"
 REFUSALS = ("missing_column", "bad_release_date", "future_release_date")
@@ -30,24 +31,32 @@ class CsvScan:
     # One row per non-empty data line: its file's details, its `fields`, and `malformed`.
     data_lines: DataFrame
 
-    def rows(self) -> DataFrame:
-        """The well-formed lines of accepted files as feed columns, exactly as written."""
-        values = F.transform("positions", lambda at: csv_line.unquote(F.get("fields", at)))
+    def records(self) -> DataFrame:
+        """The data lines of accepted files as feed columns, exactly as written.
+
+        A line with broken quoting, or with more fields than its header, has nulls there and its
+        text in `malformed_line`.
+        """
+        cells = F.transform("positions", lambda at: csv_line.unquote(F.get("fields", at)))
         return (
-            self._accepted_lines()
-            .where("NOT malformed")
-            .withColumn("cells", values)
+            self.data_lines.where(F.col("status") == ACCEPTED_FILE)
+            .withColumn("cells", F.when(~F.col("malformed"), cells))
             .selectExpr(
                 "file_name",
                 "line_no",
+                "IF(malformed, line_text, NULL) AS malformed_line",
                 *(["release_date"] if self.feed.dated else []),
                 *(f"cells[{at}] AS {name}" for at, name in enumerate(self.feed.headers)),
             )
         )
 
     def values(self) -> DataFrame:
-        """As `rows`, with missing fields as nulls."""
-        return self.rows().withColumns({name: parsing.present(name) for name in self.feed.headers})
+        """The well-formed records, with missing fields as nulls."""
+        sound = self.records().where(F.isnull("malformed_line")).drop("malformed_line")
+        return sound.withColumns({name: parsing.present(name) for name in self.feed.headers})
+
+    def malformed_lines(self) -> DataFrame:
+        return self.records().select("file_name", "line_no", "malformed_line").dropna()
 
     def refused_files(self) -> DataFrame:
         """Each refused file with its reason, and the columns it lacks or the date it was given."""
@@ -59,16 +68,6 @@ class CsvScan:
             detail.alias("detail"),
         )
 
-    def malformed_lines(self) -> DataFrame:
-        """The lines of accepted files with broken quoting or more fields than their header."""
-        return (
-            self._accepted_lines()
-            .where("malformed")
-            .selectExpr(
-                "file_name", "line_no", "'malformed_line' AS reject_reason", "line_text AS detail"
-            )
-        )
-
     def audit(self) -> DataFrame:
         """One row per file, refused or not: header drift, line counts and status."""
         counts = self.data_lines.groupBy("file_name").agg(
@@ -83,34 +82,40 @@ class CsvScan:
             "status",
         )
 
-    def _accepted_lines(self) -> DataFrame:
-        return self.data_lines.where(F.col("status") == ACCEPTED_FILE)
-
 
 def scan(lines: DataFrame, feed: Feed, today: date) -> CsvScan:
     """Match every line with the header of its own file.
 
-    The headers are written out first, so that Spark knows their size and can send them to the
-    lines. The lines are shuffled only if there are too many files for that.
+    The headers are sent to the lines, which are shuffled only if there are too many files for that.
     """
-    files = materialize(_describe_files(lines, feed, today))
+    files = Lookup(_describe_files(_first_lines(lines, feed), feed, today), "file_name")
+    text = csv_line.without_line_end(F.col("line_text")).alias("line_text")
     data_lines = (
-        lines.select(
-            "file_name", "line_no", csv_line.without_line_end(F.col("line_text")).alias("line_text")
-        )
-        .join(files, "file_name")
+        files.attach_to(lines.select("file_name", "line_no", text))
         .where("line_no > header_no AND line_text != ''")
         .transform(with_computed_once, "fields", csv_line.split_fields(F.col("line_text")))
         .withColumn("malformed", F.expr("fields IS NULL OR size(fields) > width"))
     )
-    return CsvScan(feed, files, data_lines)
+    return CsvScan(feed, files.rows, data_lines)
+
+
+def _first_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Each file's line with the lowest number.
+
+    How high such a number can be is found from the numbers alone, which spares sorting the text of
+    all other lines.
+    """
+    lowest = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    given_date = "release_date" if feed.dated else "string(NULL)"
+    candidates = lines.where(F.col("line_no") <= lowest.select(F.max("line_no")).scalar())
+    return first_per_key(candidates, ["file_name"], "line_no").selectExpr(
+        "file_name", "line_no AS header_no", "line_text", f"{given_date} AS given_date"
+    )
 
 
-def _describe_files(lines: DataFrame, feed: Feed, today: date) -> DataFrame:
+def _describe_files(first_lines: DataFrame, feed: Feed, today: date) -> DataFrame:
     """Read each file's first line as its header. A malformed header names no column."""
-    given_date = F.col("release_date") if feed.dated else F.lit(None).cast("string")
-    first_line = F.struct("line_no", "line_text", given_date.alias("given_date"))
-    header = csv_line.without_byte_order_mark(csv_line.without_line_end(F.col("first.line_text")))
+    header = csv_line.without_byte_order_mark(csv_line.without_line_end(F.col("line_text")))
     names = F.coalesce(F.transform(csv_line.split_fields(header), csv_line.unquote), F.array())
     required = F.lit(list(feed.headers.values()))
     positions = F.transform(required, lambda name: F.array_position("names", name).cast("int") - 1)
@@ -121,12 +126,10 @@ def _describe_files(lines: DataFrame, feed: Feed, today: date) -> DataFrame:
         .otherwise(ACCEPTED_FILE)
     )
     return (
-        lines.groupBy("file_name")
-        .agg(F.min_by(first_line, "line_no").alias("first"))
-        .select("file_name", "first.line_no", "first.given_date", names.alias("names"))
+        first_lines.withColumn("names", names)
         .select(
             "file_name",
-            F.col("line_no").alias("header_no"),
+            "header_no",
             "given_date",
             parsing.parse_release_date("given_date").alias("release_date"),
             F.size("names").alias("width"),

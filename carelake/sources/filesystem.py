@@ -1,6 +1,8 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -59,6 +61,17 @@ class Files:
         if not system.rename(self._path(source), path):
             raise OSError(f"could not move {source} to {target}")
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new, random name, and remove just that folder afterwards."""
+        folder = f"{parent}/staging-{uuid4().hex}"
+        system, path = self._locate(folder)
+        system.mkdirs(path)
+        try:
+            yield folder
+        finally:
+            system.delete(path, True)
+
     def _locate(self, location: str):
         path = self._path(location)
         return path.getFileSystem(self._conf), path

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.sources.scratch import checkpoint, materialize
+from carelake.operators.skew import Lookup
+from carelake.sources.scratch import checkpoint
 
 
 class AmbiguousFiles(ValueError):
@@ -33,14 +34,16 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
         )
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    splits = materialize(
+    splits = Lookup(
         lines.groupBy("file_name", "split_start")
         .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-        .withColumn("shift", lines_so_far - F.col("last_id"))
+        .withColumn("shift", lines_so_far - F.col("last_id")),
+        "file_name",
+        "split_start",
     )
-    blank = _local_rows(spark, file_name=names).join(splits, "file_name", "left_anti")
+    blank = _local_rows(spark, file_name=names).join(splits.rows, "file_name", "left_anti")
     return (
-        lines.join(splits, ["file_name", "split_start"])
+        splits.attach_to(lines)
         .selectExpr("file_name", "line_id + shift AS line_no", "line_text")
         .union(blank.selectExpr("file_name", "1L", "''"))
     )

@@ -1,14 +1,18 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-What is kept there outlives any executor. Results are read from it lazily, so nothing is removed
-here: give the folder an expiry rule.
+What is kept there outlives any executor. A lazy result may go on reading from it after the function
+that made it has returned, so the folder needs an expiry rule.
 """
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.sources.filesystem import Files
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -42,7 +46,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result has a true size in the plan. Spark broadcasts it in a join only
     if that size is under its threshold, and otherwise shuffles it and splits skewed partitions.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
+    return _through_parquet(rows, new_folder(rows.sparkSession, "rows"))
+
+
+def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """As `materialize`, together with the size of the files in bytes."""
+    folder = new_folder(rows.sparkSession, "rows")
+    return _through_parquet(rows, folder), Files(rows.sparkSession).size_of(folder)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for rows that are needed only within the block, and removed at its end."""
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        yield lambda rows: _through_parquet(rows, f"{folder}/{uuid4().hex}")
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -26,6 +26,8 @@ from carelake.schema import Layout
 from carelake.sources.filesystem import Files, VersionFiles
 
 _OWN_FOLDER = "write="
+# A table too small to be partitioned is compacted once replaced dates have left this many folders.
+_MOST_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -107,6 +109,8 @@ class Table:
         dates = sorted(day.isoformat() for day in dates)
         kept = {folder: sorted({*replaced, *dates}) for folder, replaced in base.folders.items()}
         self._commit(base, {**kept, self._write(rows): []}, dates, progress)
+        if not self.layout.partitioned and len(kept) >= _MOST_FOLDERS:
+            self.compact()
 
     def compact(self) -> None:
         """Rewrite the folders that many small loads have left as one."""

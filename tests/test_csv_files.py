@@ -47,7 +47,7 @@ def test_malformed_lines_are_set_aside_with_their_numbers(spark, tmp_path):
     )
     assert_same_rows(
         scan.malformed_lines(),
-        [("a.csv", number, "malformed_line", lines[number - 2]) for number in (3, 5, 6, 7)],
+        [("a.csv", number, lines[number - 2]) for number in (3, 5, 6, 7)],
     )
     assert rows_of(scan.audit()) == [("a.csv", "", "", 7, 4, "ok")]
 

@@ -1,9 +1,12 @@
 """Every exact query returns what its SQL definition states: on usual, on odd and on no data."""
 
+from functools import partial
+
 import pytest
 
 from carelake import definitions
 from carelake.catalogue import QUERIES
+from carelake.concurrency import run_together
 from carelake.defaults import TODAY
 from carelake.plans.application import report_on_files
 from carelake.plans.dashboard import read_as_one_table
@@ -24,9 +27,14 @@ def folders(spark, data_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("data", ["usual", "odd", "empty"])
-def test_query_returns_what_its_definition_states(spark, folders, data, name):
-    assert_as_defined(QUERIES[name](spark, folders[data]), name, folders[data])
+def test_query_returns_what_its_definition_states(spark, folders, name):
+    def check(data: str) -> None:
+        try:
+            assert_as_defined(QUERIES[name](spark, folders[data]), name, folders[data])
+        except AssertionError as difference:
+            raise AssertionError(f"on the {data} tables: {difference}") from difference
+
+    run_together(spark, *(partial(check, data) for data in folders))
 
 
 @pytest.mark.parametrize("name", OTHERS)

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,7 @@ from carelake.schema import (
     WEEK,
     WEEKLY_FEED,
 )
+from carelake.sources.scratch import shared_folder
 from carelake.sources.store import LOADED_LAYOUTS, create_tables, quarantine_layout
 from tests.building import friday, landed, quality_row, weekly_row, write_csv
 from tests.comparing import rows_of
@@ -173,6 +175,7 @@ def test_stopped_load_ends_as_an_undisturbed_one(spark, store, tmp_path):
 
     load(store, batches, TODAY)
     assert everything_in(store) == everything_in(undisturbed)
+    assert list(Path(shared_folder(spark)).glob("staging-*")) == []
 
 
 def test_load_takes_one_batch_per_feed(spark, store):

@@ -1,11 +1,13 @@
 """The models: accuracy on held-out records, no use of what they must not see, and odd inputs."""
 
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.concurrency import run_together
 from carelake.defaults import TRAINING_END
 from carelake.models import anomalies, imputation, next_week, profiles, queries
 from carelake.schema import COVID_BEDS, HOSPITAL, ICU_BEDS, MEASURE_TYPE, RATING, WEEK
@@ -53,12 +55,13 @@ def root_mean_square(errors) -> float:
     return float(np.sqrt(np.mean(np.square(errors))))
 
 
-@pytest.mark.parametrize("data", ["odd", "constant", "one row"])
 @pytest.mark.parametrize("query", ESTIMATES)
-def test_every_row_gets_a_finite_estimate_in_range(spark, awkward, query, data):
+def test_every_row_gets_a_finite_estimate_in_range(spark, awkward, query):
     column, low, high = ESTIMATES[query]
-    values = query(spark, awkward[data]).toPandas()[column]
-    assert len(values) and np.isfinite(values).all() and values.between(low, high).all()
+    results = run_together(spark, *(partial(query, spark, folder) for folder in awkward.values()))
+    for data, result in zip(awkward, results):
+        values = result.toPandas()[column]
+        assert len(values) and np.isfinite(values).all() and values.between(low, high).all(), data
 
 
 def test_forecast_beats_repeating_this_weeks_figure(spark, large):

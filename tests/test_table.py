@@ -1,6 +1,7 @@
 """Tables: every write is visible whole or not at all, and no file is ever changed."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -120,3 +121,13 @@ def test_copy_of_a_store_stands_alone(spark, store, tmp_path):
 
     assert content(copy) == [("a", 0, 1)]
     assert all("/copy/" in path for path in copy.inputFiles())
+
+
+def test_small_table_compacts_itself_and_keeps_its_progress(spark, store, monkeypatch):
+    monkeypatch.setattr("carelake.sources.table._MOST_FOLDERS", 2)
+    table = store.create(replace(LOGISTICS, name="small", partitioned=False))
+    for step in range(3):
+        table.replace_dates(records(spark, ("a", step % 2, step)), [friday(step % 2)], step)
+
+    assert content(table.read()) == [("a", 0, 2), ("a", 1, 1)]
+    assert (len(table.version().folders), table.version().progress) == (1, 2)
