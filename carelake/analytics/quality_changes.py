@@ -9,14 +9,16 @@ from carelake.schema import HOSPITAL, RATING, RELEASE, SNAPSHOT
 def release_changes(quality: DataFrame) -> DataFrame:
     """The hospitals that each release added, dropped or changed against the release before it.
 
-    A hospital that skips a release is dropped and then added. The list of releases has one row per
-    date, so it is ordered in one window and broadcast.
+    A hospital that skips a release is dropped and then added. Only the list of release dates is
+    broadcast.
     """
     steps = F.broadcast(
         quality.select(RELEASE)
         .distinct()
-        .withColumn("previous_release", F.lag(RELEASE).over(Window.orderBy(RELEASE)))
-        .where(F.isnotnull("previous_release"))
+        .agg(F.sort_array(F.collect_list(RELEASE)).alias("dates"))
+        .select("dates", F.posexplode("dates").alias("at", RELEASE))
+        .where("at > 0")
+        .selectExpr(RELEASE, "get(dates, at - 1) AS previous_release")
     )
 
     def side(name: str, release: str) -> DataFrame:

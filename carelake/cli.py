@@ -1,8 +1,8 @@
 """The command line: `python -m carelake <command> ...`."""
 
-import argparse
 import logging
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -14,7 +14,8 @@ from carelake.ingest.checks import audit_tables
 from carelake.plans import application, dashboard, exports, loading, summaries
 from carelake.reports.volumes import available_weeks
 from carelake.schema import FEEDS
-from carelake.sources.lines import AmbiguousFiles
+from carelake.sources import csv_files
+from carelake.sources.lines import AmbiguousFiles, read_feed_lines
 from carelake.sources.store import LOADED_LAYOUTS, Store, create_tables
 from carelake.streaming.loaders import start_loader
 from carelake.streaming.running import Run
@@ -23,6 +24,7 @@ SUCCESS, FAILURE = 0, 1
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -35,85 +37,95 @@ _MISTAKES = (
     dashboard.WeekNotLoaded,
 )
 
-Arguments = argparse.Namespace
 
-
-def set_up(store: Store, args: Arguments) -> int:
+def set_up(spark: SparkSession, args: Namespace) -> int:
     """Create the tables that the store lacks."""
-    create_tables(store.spark, store.root, args.reset)
+    create_tables(spark, args.store, args.reset)
     return SUCCESS
 
 
-def load_weekly(store: Store, args: Arguments) -> int:
+def check_files(spark: SparkSession, args: Namespace) -> int:
+    """Check delivered CSV files without loading them."""
+    statuses = set()
+    for feed, lines in read_feed_lines(spark, args.weekly, _release_dates(args)).items():
+        for file in csv_files.scan(lines, feed, _today(args)).audit().sort("file_name").collect():
+            print(", ".join(f"{name}={value}" for name, value in file.asDict().items()))
+            statuses.add(file.status)
+    return SUCCESS if statuses == {csv_files.ACCEPTED_FILE} else FAILURE
+
+
+def load_weekly(spark: SparkSession, args: Namespace) -> int:
     """Load weekly capacity CSV files."""
-    return _report_counts([loading.load_weekly_files(store, args.files, _today(args))])
+    counts = loading.load_weekly_files(Store(spark, args.store), args.files, _today(args))
+    return _report_counts([counts])
 
 
-def load_quality(store: Store, args: Arguments) -> int:
+def load_quality(spark: SparkSession, args: Namespace) -> int:
     """Load the CSV files of one quality release."""
     files = dict.fromkeys(args.files, args.release_date)
-    return _report_counts([loading.load_quality_files(store, files, _today(args))])
+    counts = loading.load_quality_files(Store(spark, args.store), files, _today(args))
+    return _report_counts([counts])
 
 
-def list_weeks(store: Store, args: Arguments) -> int:
+def list_weeks(spark: SparkSession, args: Namespace) -> int:
     """List the loaded weeks, newest first."""
-    for row in available_weeks(store.logistics.read()).collect():
+    for row in available_weeks(Store(spark, args.store).logistics.read()).collect():
         print(row.week)
     return SUCCESS
 
 
-def publish_dashboard(store: Store, args: Arguments) -> int:
+def publish_dashboard(spark: SparkSession, args: Namespace) -> int:
     """Publish the seven reports of a week and show their first rows."""
-    return _show_dashboard(store, args, dashboard.publish_dashboard(store, args.output, args.week))
+    week = dashboard.publish_dashboard(Store(spark, args.store), args.output, args.week)
+    return _show_dashboard(spark, args, week)
 
 
-def run_all(store: Store, args: Arguments) -> int:
+def run_all(spark: SparkSession, args: Namespace) -> int:
     """Create the tables, load files of both feeds, verify the store and publish the reports."""
-    quality = {path: release_date for release_date, path in args.quality}
     outcome = application.report_on_files(
-        store.spark, args.weekly, quality, store.root, args.output, _today(args)
+        spark, args.weekly, _release_dates(args), args.store, args.output, _today(args)
     )
-    return max(_report_counts(outcome.counts), _show_dashboard(store, args, outcome.week))
+    return max(_report_counts(outcome.counts), _show_dashboard(spark, args, outcome.week))
 
 
-def audit(store: Store, args: Arguments) -> int:
+def audit(spark: SparkSession, args: Namespace) -> int:
     """Check the stored tables' keys, references and value rules."""
-    findings = audit_tables(**store.snapshot(), today=_today(args)).collect()
+    findings = audit_tables(**Store(spark, args.store).snapshot(), today=_today(args)).collect()
     for row in findings:
         print(f"{row.table_name}.{row.rule_name}: {row.violations} of {row.rows_checked} rows")
     return SUCCESS if all(row.passed for row in findings) else FAILURE
 
 
-def refresh_summary(store: Store, args: Arguments) -> int:
+def refresh_summary(spark: SparkSession, args: Namespace) -> int:
     """Bring the summary by week and state up to date."""
-    summaries.refresh_state_summary(store, args.rebuild)
+    summaries.refresh_state_summary(Store(spark, args.store), args.rebuild)
     return SUCCESS
 
 
-def export(store: Store, args: Arguments) -> int:
+def export(spark: SparkSession, args: Namespace) -> int:
     """Write the wide table of weekly records for analysts."""
-    exports.export_hospital_weeks(**store.snapshot(), output=args.output)
+    exports.export_hospital_weeks(**Store(spark, args.store).snapshot(), output=args.output)
     return SUCCESS
 
 
-def compact(store: Store, args: Arguments) -> int:
+def compact(spark: SparkSession, args: Namespace) -> int:
     """Rewrite each table as one folder, and list the folders that are no longer in use."""
-    for table in map(store.table, LOADED_LAYOUTS):
+    for table in map(Store(spark, args.store).table, LOADED_LAYOUTS):
         table.compact()
         for folder in table.unused_folders():
             print(folder)
     return SUCCESS
 
 
-def watch(store: Store, args: Arguments) -> int:
+def watch(spark: SparkSession, args: Namespace) -> int:
     """Load the Parquet deliveries of a feed as they land in a folder."""
     feed = next(feed for feed in FEEDS if feed.name == args.feed)
     run = Run(args.progress, args.every)
-    start_loader(store, feed, args.landing, run, args.today).awaitTermination()
+    start_loader(Store(spark, args.store), feed, args.landing, run, args.today).awaitTermination()
     return SUCCESS
 
 
-def run_query(spark: SparkSession, args: Arguments) -> int:
+def run_query(spark: SparkSession, args: Namespace) -> int:
     """Run a ready-made query on a data folder."""
     result = QUERIES[args.name](spark, args.data_dir)
     if args.output:
@@ -123,67 +135,71 @@ def run_query(spark: SparkSession, args: Arguments) -> int:
     return SUCCESS
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("carelake", description="Hospital capacity and quality data.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+def build_parser() -> ArgumentParser:
+    store, today, files, reports = (ArgumentParser(add_help=False) for _ in range(4))
+    store.add_argument("store", help="the folder that holds the tables")
+    today.add_argument("--today", type=date.fromisoformat, help="later dates are in the future")
+    files.add_argument("--weekly", nargs="+", default=[], metavar="PATH")
+    files.add_argument("--quality", nargs=2, action="append", default=[], metavar=("DATE", "PATH"))
+    reports.add_argument("output", help="the folder in which the reports are published")
+    reports.add_argument("--show", type=int, default=20, help="rows to print of each report")
 
-    def command(name: str, action: Callable[[Store, Arguments], int]) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        options.add_argument("store", help="the folder that holds the tables")
-        options.add_argument("--today", type=date.fromisoformat, help="later dates are refused")
-        options.set_defaults(run=lambda spark, args: action(Store(spark, args.store), args))
-        return options
+    parser = ArgumentParser("carelake", description="Hospital capacity and quality data.")
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def with_reports(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        options.add_argument("output", help="the folder in which the reports are published")
-        options.add_argument("--show", type=int, default=20, help="rows to print of each report")
+    def command(name: str, run: Callable[..., int], *shared: ArgumentParser) -> ArgumentParser:
+        about = run.__doc__
+        options = commands.add_parser(name, help=about, description=about, parents=shared)
+        options.set_defaults(run=run)
         return options
 
-    options = command("create-tables", set_up)
+    options = command("create-tables", set_up, store)
     options.add_argument("--reset", action="store_true", help="empty the tables that exist")
 
-    options = command("load-weekly", load_weekly)
+    command("check-files", check_files, files, today)
+
+    options = command("load-weekly", load_weekly, store, today)
     options.add_argument("files", nargs="+", help="files, folders or patterns")
 
-    options = command("load-quality", load_quality)
+    options = command("load-quality", load_quality, store, today)
     options.add_argument("release_date", help="year-month-day")
     options.add_argument("files", nargs="+", help="files, folders or patterns")
 
-    command("weeks", list_weeks)
+    command("weeks", list_weeks, store)
 
-    options = with_reports(command("dashboard", publish_dashboard))
+    options = command("dashboard", publish_dashboard, store, reports)
     options.add_argument("--week", type=date.fromisoformat, help="by default the newest")
 
-    options = with_reports(command("run", run_all))
-    options.add_argument("--weekly", nargs="+", required=True, metavar="FILE")
-    options.add_argument("--quality", nargs=2, action="append", default=[], metavar=("DAY", "FILE"))
+    command("run", run_all, store, reports, files, today)
 
-    command("audit", audit)
+    command("audit", audit, store, today)
 
-    options = command("refresh-summary", refresh_summary)
+    options = command("refresh-summary", refresh_summary, store)
     options.add_argument("--rebuild", action="store_true", help="summarise all weeks again")
 
-    command("export", export).add_argument("output", help="the folder of the export")
+    command("export", export, store).add_argument("output", help="the folder of the export")
 
-    command("compact", compact)
+    command("compact", compact, store)
 
-    options = command("watch", watch)
+    options = command("watch", watch, store, today)
     options.add_argument("feed", choices=[feed.name for feed in FEEDS])
     options.add_argument("landing", help="the folder in which deliveries appear")
     options.add_argument("progress", help="the folder in which the stream saves its progress")
     options.add_argument("--every", help="such as '10 minutes'; by default, stop when caught up")
 
-    options = commands.add_parser("query", help=run_query.__doc__, description=run_query.__doc__)
+    options = command("query", run_query)
     options.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     options.add_argument("data_dir", help="a folder with a <table>.parquet for each table read")
     options.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    options.set_defaults(run=run_query)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command on the session that `spark-submit` describes, or else on a local one."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "weekly" in args and not (args.weekly or args.quality):
+        parser.error("name files with --weekly, --quality or both")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName("carelake").config(map=_SETTINGS).getOrCreate()
     try:
@@ -193,10 +209,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return FAILURE
 
 
-def _today(args: Arguments) -> date:
+def _today(args: Namespace) -> date:
     return args.today or date.today()
 
 
+def _release_dates(args: Namespace) -> dict[str, str]:
+    return {path: release_date for release_date, path in args.quality}
+
+
 def _report_counts(outcomes: Sequence[loading.LoadCounts]) -> int:
     """Rejected rows are routine, but a refused file needs someone's attention."""
     for counts in outcomes:
@@ -204,10 +224,10 @@ def _report_counts(outcomes: Sequence[loading.LoadCounts]) -> int:
     return FAILURE if any(counts.refused_files for counts in outcomes) else SUCCESS
 
 
-def _show_dashboard(store: Store, args: Arguments, week: date | None) -> int:
+def _show_dashboard(spark: SparkSession, args: Namespace, week: date | None) -> int:
     if week is None:
         raise dashboard.WeekNotLoaded("no weekly records are loaded yet")
-    for name, report in dashboard.read_dashboard(store.spark, args.output, week).items():
+    for name, report in dashboard.read_dashboard(spark, args.output, week).items():
         print(f"{name} for {week}")
         report.show(args.show, truncate=60)
     return SUCCESS

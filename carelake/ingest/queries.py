@@ -11,16 +11,17 @@ from carelake.ingest.feeds import cleaned_feed, for_both_feeds
 from carelake.schema import QUALITY_FEED, WEEKLY_FEED, Feed
 from carelake.sources import csv_files
 from carelake.sources.data_folder import read_csv_lines, read_feed, read_table, read_tables
+from carelake.sources.scratch import new_folder
 
 
 def scan_weekly_csv(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The 17 feed columns of every usable weekly CSV line, as text, with file and line number."""
-    return _scan(spark, data_dir, WEEKLY_FEED, today).values()
+    return _usable_lines(spark, data_dir, WEEKLY_FEED, today)
 
 
 def scan_quality_csv(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The nine feed columns of every usable quality CSV line, stamped with its release date."""
-    return _scan(spark, data_dir, QUALITY_FEED, today).values()
+    return _usable_lines(spark, data_dir, QUALITY_FEED, today)
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -131,3 +132,9 @@ def weekly_totals_as_known(spark: SparkSession, data_dir: str, today: date = TOD
 
 def _scan(spark: SparkSession, data_dir: str, feed: Feed, today: date) -> csv_files.CsvScan:
     return csv_files.scan(read_csv_lines(spark, data_dir, feed), feed, today)
+
+
+def _usable_lines(spark: SparkSession, data_dir: str, feed: Feed, today: date) -> DataFrame:
+    scan = _scan(spark, data_dir, feed, today)
+    scan.set_aside(new_folder(spark, "unread"))
+    return scan.values()

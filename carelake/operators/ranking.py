@@ -1,6 +1,7 @@
 """Ranks and order statistics that never put a whole group into one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +14,6 @@ Order = Sequence[Column | str]
 _ROW_BITS = 33
 
 
-def top(rows: DataFrame, order: Order, k: int, rank: str = "row_no") -> DataFrame:
-    """The first `k` rows in order, numbered from 1. Only `k` rows leave each task."""
-    place = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return rows.orderBy(*order).limit(k).withColumn(rank, place)
-
-
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str = "row_no"
 ) -> DataFrame:
@@ -36,17 +31,14 @@ def number_rows(rows: DataFrame, order: Order, rank: str = "row_no") -> DataFram
     """Number all rows from 1, without gaps, by a distributed sort.
 
     End `order` with a unique column, so that the sort can split a long run of equal values. The
-    checkpoint fixes the sampled ranges; only one count per sorted partition is broadcast.
+    checkpoint fixes the sampled ranges, and only one count per sorted partition is collected.
     """
     ordered = checkpoint(rows.orderBy(*order).withColumn(rank, F.monotonically_increasing_id()))
-    ordered = ordered.withColumn("_range", F.shiftright(rank, _ROW_BITS))
-    ranges = ordered.groupBy("_range").agg(F.count("*").alias("rows"), F.max(rank).alias("last"))
-    shift = F.sum("rows").over(Window.orderBy("_range")) - F.col("last")
-    return (
-        ordered.join(F.broadcast(ranges.select("_range", shift.alias("_shift"))), "_range")
-        .withColumn(rank, F.col(rank) + F.col("_shift"))
-        .drop("_range", "_shift")
-    )
+    partition, place = f"int(shiftright({rank}, {_ROW_BITS}))", f"({rank} & {2**_ROW_BITS - 1})"
+    sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
+    starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
+    listed = ", ".join(f"{start}L" for start in starts)
+    return ordered.withColumn(rank, F.expr(f"array({listed})[{partition}] + {place}"))
 
 
 def aggregate_with_median(

@@ -1,4 +1,6 @@
-"""Cutting a table into consecutive ranges, to apply a backlog step by step."""
+"""Cutting a table into ranges or dates, so that a step of work touches only its own part."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,3 +21,8 @@ def ascending_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame
     value = F.col(column)
     inner = ((value > low) & (value <= high) for low, high in zip(cuts, cuts[1:]))
     return [rows.where(bounds) for bounds in (value <= cuts[0], *inner, value > cuts[-1])]
+
+
+def dates_of(rows: DataFrame, column: str) -> set[date]:
+    """The distinct dates of a column. The calendar bounds their number, whatever the row count."""
+    return {row[column] for row in rows.select(column).distinct().collect()}

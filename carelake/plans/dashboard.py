@@ -11,7 +11,7 @@ from datetime import date
 from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
@@ -41,41 +41,38 @@ class Report:
 
     build: Callable[..., DataFrame]
     tables: tuple[str, ...]
-    sorted_by: str = "row_no"
-    descending: bool = False
+    # A whole number by which the rows ascend, with null last.
+    order: str = "row_no"
     date_column: str | None = None
     label_column: str | None = None
 
     def of(self, tables: dict[str, DataFrame], week: date) -> DataFrame:
         return self.build(*(tables[name] for name in self.tables), week)
 
-    def order(self) -> Column:
-        return F.desc(self.sorted_by) if self.descending else F.asc_nulls_last(self.sorted_by)
 
+_RECORDS = ("logistics",)
+_WITH_HOSPITALS = ("logistics", "hospitals")
+_OLDEST_FIRST, _NEWEST_FIRST = "unix_date(week)", "-unix_date(week)"
 
 REPORTS = {
-    "records_loaded": Report(
-        volumes.records_loaded, ("logistics",), "week", descending=True, date_column="week"
-    ),
-    "bed_utilization": Report(
-        volumes.bed_utilization, ("logistics",), "week", descending=True, date_column="week"
-    ),
+    "records_loaded": Report(volumes.records_loaded, _RECORDS, _NEWEST_FIRST, date_column="week"),
+    "bed_utilization": Report(volumes.bed_utilization, _RECORDS, _NEWEST_FIRST, date_column="week"),
     "usage_by_rating": Report(
         ratings.usage_by_rating,
         ("logistics", "quality"),
-        "quality_rating",
+        order="quality_rating",
         label_column="quality_rating",
     ),
-    "beds_used_trend": Report(volumes.beds_used_trend, ("logistics",), "week", date_column="week"),
+    "beds_used_trend": Report(volumes.beds_used_trend, _RECORDS, _OLDEST_FIRST, date_column="week"),
     "state_covid_increase": Report(
-        covid_changes.county_pair_increases, ("logistics", "hospitals"), label_column="state"
+        covid_changes.county_pair_increases, _WITH_HOSPITALS, label_column="state"
     ),
     "hospital_covid_change": Report(
-        covid_changes.hospital_changes, ("logistics", "hospitals"), label_column="hospital_name"
+        covid_changes.hospital_changes, _WITH_HOSPITALS, label_column="hospital_name"
     ),
     "non_reporting_hospitals": Report(
         absences.non_reporting_hospitals,
-        ("logistics", "hospitals"),
+        _WITH_HOSPITALS,
         date_column=absences.LAST_REPORTED,
         label_column="hospital_name",
     ),
@@ -114,7 +111,10 @@ def publish_dashboard(store: Store, output: str, week: date | None = None) -> da
 def read_dashboard(spark: SparkSession, output: str, week: date) -> dict[str, DataFrame]:
     """The published reports of a week by name, each with its own columns and in its own order."""
     published = _read_reports(spark, output, week)
-    return {name: rows.orderBy(REPORTS[name].order()) for name, rows in published.items()}
+    return {
+        name: rows.orderBy(F.expr(REPORTS[name].order).asc_nulls_last())
+        for name, rows in published.items()
+    }
 
 
 def read_as_one_table(spark: SparkSession, output: str, week: date | None) -> DataFrame:
@@ -124,8 +124,13 @@ def read_as_one_table(spark: SparkSession, output: str, week: date | None) -> Da
     """
     if week is None:
         return empty_rows(spark, _ONE_TABLE)
-    published = _read_reports(spark, output, week)
-    return reduce(DataFrame.union, (_long_form(name, published[name], week) for name in REPORTS))
+    numbered, unnumbered = [], []
+    for name, rows in _read_reports(spark, output, week).items():
+        (numbered if "row_no" in rows.columns else unnumbered).append(_long_form(name, rows, week))
+    # The reports that come without numbers have only a row per week or per rating.
+    place = F.row_number().over(Window.partitionBy("report").orderBy(F.asc_nulls_last("row_no")))
+    short = reduce(DataFrame.union, unnumbered).withColumn("row_no", place.cast("long"))
+    return reduce(DataFrame.union, numbered, short)
 
 
 def _week_folder(spark: SparkSession, output: str, week: date) -> tuple[str, VersionFiles]:
@@ -147,11 +152,9 @@ def _read_reports(spark: SparkSession, output: str, week: date) -> dict[str, Dat
 
 
 def _long_form(name: str, rows: DataFrame, week: date) -> DataFrame:
-    """Reports without a `row_no` have a row per week or rating, few enough for one window."""
+    """A report in the columns of the long table, with its sort key in `row_no`."""
     report = REPORTS[name]
-    if "row_no" not in rows.columns:
-        rows = rows.withColumn("row_no", F.row_number().over(Window.orderBy(report.order())))
-    roles = {"row_no": "row_no", "week": report.date_column, "label": report.label_column}
+    roles = {"row_no": report.order, "week": report.date_column, "label": report.label_column}
     figures = [column for column in rows.columns if column not in roles.values()]
     sources = {
         "report": f"'{name}'",

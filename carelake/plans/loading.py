@@ -20,7 +20,7 @@ from carelake.ingest.cleaning import accepted, rejected, screen
 from carelake.operators.keyed import unseen
 from carelake.schema import FEEDS, HOSPITALS, QUALITY_FEED, WEEKLY_FEED, Feed
 from carelake.sources import csv_files
-from carelake.sources.lines import read_dated_lines, read_lines
+from carelake.sources.lines import read_feed_lines
 from carelake.sources.scratch import staging
 from carelake.sources.store import Store
 
@@ -50,7 +50,7 @@ class Batch:
     def of_csv_lines(cls, feed: Feed, lines: DataFrame, today: date) -> "Batch":
         """Files that arrive in ascending name, the weekly one first if both feeds share a name."""
         scan = csv_files.scan(lines, feed, today)
-        origin = {"file_name": "delivery", "line_no": "place", "malformed_line": "detail"}
+        origin = {"file_name": "delivery", "line_no": "place"}
         arrival = F.struct("file_name", F.lit(FEEDS.index(feed)).alias("feed"), "line_no")
         return cls(
             feed,
@@ -60,7 +60,7 @@ class Batch:
 
     def screened(self, today: date) -> DataFrame:
         """Everything delivered, with a `reject_reason` on whatever must not be loaded."""
-        reason = F.expr("IF(detail IS NULL, reject_reason, 'malformed_line')")
+        reason = F.expr(f"IF(detail IS NULL, reject_reason, '{csv_files.MALFORMED_LINE}')")
         screened = screen(self.rows, self.feed, today).withColumn("reject_reason", reason)
         if self.refused_files is None:
             return screened
@@ -111,11 +111,7 @@ def file_batches(
     quality: Mapping[str, str] | None = None,
 ) -> list[Batch]:
     """A batch for each feed that has files."""
-    lines = {}
-    if weekly:
-        lines[WEEKLY_FEED] = read_lines(spark, weekly)
-    if quality:
-        lines[QUALITY_FEED] = read_dated_lines(spark, quality)
+    lines = read_feed_lines(spark, weekly, quality)
     return [Batch.of_csv_lines(feed, text, today) for feed, text in lines.items()]
 
 

@@ -1,13 +1,12 @@
 """Single changes to a store, outside the regular load. Each takes cleaned rows with a `row_id`."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, IntegerType, StringType
 
 from carelake.functions.dates import on_dates
 from carelake.ingest import merging
 from carelake.operators.keyed import first_per_key, last_per_key, unseen, upsert
+from carelake.operators.slicing import dates_of
 from carelake.schema import DESCRIPTION, HOSPITAL, LOGISTICS, WEEK, Layout, struct_of
 from carelake.sources.scratch import checkpoint
 from carelake.sources.store import Store
@@ -79,11 +78,6 @@ def apply_corrections(store: Store, weekly_rows: DataFrame) -> DataFrame:
     return changes
 
 
-def dates_of(rows: DataFrame, column: str) -> set[date]:
-    """The distinct dates of a column. The calendar bounds their number, whatever the row count."""
-    return {row[column] for row in rows.select(column).distinct().collect()}
-
-
 def _replace(table: Table, rows: DataFrame) -> DataFrame:
     rows = checkpoint(rows)
     table.replace(rows)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.dates import on_dates, week_before
 from carelake.functions.measures import as_double
-from carelake.operators.ranking import top, top_per_group
+from carelake.operators.ranking import top_per_group
 from carelake.schema import COVID_BEDS, HOSPITAL, WEEK
 
 THIS_WEEK = "covid_cases_this_week"
@@ -115,6 +115,6 @@ def _largest(changes: DataFrame, label: str, change: str, week: date | None, k:
     """Rank by the exact change, breaking ties by the other columns shown."""
     order = [F.desc(change), label, THIS_WEEK, LAST_WEEK]
     figures = [as_double(name).alias(name) for name in (THIS_WEEK, LAST_WEEK, change)]
-    if week is None:
-        return top_per_group(changes, ["week"], order, k).select("week", "row_no", label, *figures)
-    return top(changes, order, k).select("row_no", label, *figures)
+    contenders = changes if week is None else changes.orderBy(*order).limit(k)
+    ranked = top_per_group(contenders, ["week"], order, k).select("week", "row_no", label, *figures)
+    return ranked if week is None else ranked.drop("week").orderBy("row_no")

@@ -5,6 +5,7 @@ the caller typed it), so one large file is spread over many tasks like any other
 come from a table, or from files by way of `carelake.sources.lines`.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,7 +18,10 @@ from carelake.operators.projection import with_computed_once
 from carelake.operators.skew import Lookup
 from carelake.schema import Feed
 
+log = logging.getLogger(__name__)
+
 ACCEPTED_FILE = "ok"
+MALFORMED_LINE = "malformed_line"
 REFUSALS = ("missing_column", "bad_release_date", "future_release_date")
 
 
@@ -35,7 +39,7 @@ class CsvScan:
         """The data lines of accepted files as feed columns, exactly as written.
 
         A line with broken quoting, or with more fields than its header, has nulls there and its
-        text in `malformed_line`.
+        text in `detail`.
         """
         cells = F.transform("positions", lambda at: csv_line.unquote(F.get("fields", at)))
         return (
@@ -44,7 +48,7 @@ class CsvScan:
             .selectExpr(
                 "file_name",
                 "line_no",
-                "IF(malformed, line_text, NULL) AS malformed_line",
+                "IF(malformed, line_text, NULL) AS detail",
                 *(["release_date"] if self.feed.dated else []),
                 *(f"cells[{at}] AS {name}" for at, name in enumerate(self.feed.headers)),
             )
@@ -52,11 +56,13 @@ class CsvScan:
 
     def values(self) -> DataFrame:
         """The well-formed records, with missing fields as nulls."""
-        sound = self.records().where(F.isnull("malformed_line")).drop("malformed_line")
+        sound = self.records().where(F.isnull("detail")).drop("detail")
         return sound.withColumns({name: parsing.present(name) for name in self.feed.headers})
 
     def malformed_lines(self) -> DataFrame:
-        return self.records().select("file_name", "line_no", "malformed_line").dropna()
+        """The malformed lines of accepted files, with the same columns as `refused_files`."""
+        reason = F.lit(MALFORMED_LINE).alias("reject_reason")
+        return self.records().select("file_name", "line_no", reason, "detail").dropna()
 
     def refused_files(self) -> DataFrame:
         """Each refused file with its reason, and the columns it lacks or the date it was given."""
@@ -68,6 +74,13 @@ class CsvScan:
             detail.alias("detail"),
         )
 
+    def set_aside(self, folder: str) -> None:
+        """Log each refused file, and write those and the malformed lines to a new folder."""
+        for file in self.refused_files().collect():
+            log.warning("refused %s (%s: %s)", file.file_name, file.reject_reason, file.detail)
+        self.refused_files().union(self.malformed_lines()).write.parquet(folder)
+        log.info("what could not be read of the %s files is in %s", self.feed.name, folder)
+
     def audit(self) -> DataFrame:
         """One row per file, refused or not: header drift, line counts and status."""
         counts = self.data_lines.groupBy("file_name").agg(

@@ -1,7 +1,7 @@
 """Text files as numbered lines: `file_name`, `line_no` from 1, and `line_text`."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.skew import Lookup
+from carelake.schema import QUALITY_FEED, WEEKLY_FEED, Feed
 from carelake.sources.scratch import checkpoint
 
 
@@ -64,6 +65,18 @@ def read_dated_lines(spark: SparkSession, release_dates: Mapping[str, str]) -> D
     return read_lines(spark, release_dates).join(stamps, "file_name")
 
 
+def read_feed_lines(
+    spark: SparkSession, weekly: Sequence[str], quality: Mapping[str, str] | None
+) -> dict[Feed, DataFrame]:
+    """The lines of each feed that has files: weekly paths, and quality paths with their dates."""
+    lines = {}
+    if weekly:
+        lines[WEEKLY_FEED] = read_lines(spark, weekly)
+    if quality:
+        lines[QUALITY_FEED] = read_dated_lines(spark, quality)
+    return lines
+
+
 def _read_text(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return spark.read.text([str(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
 

@@ -1,18 +1,19 @@
 """Watching the feeds for trouble: rejected rows, hospitals gone silent, and sudden changes."""
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
-from carelake.functions.dates import on_dates, week_before
+from carelake.functions.dates import on_dates
 from carelake.functions.measures import as_double
 from carelake.ingest.cleaning import screen
-from carelake.plans.upkeep import dates_of
+from carelake.operators.keyed import unseen
+from carelake.operators.slicing import dates_of
 from carelake.reports.covid_changes import LAST_WEEK, THIS_WEEK
 from carelake.schema import (
     COVID_BEDS,
@@ -149,24 +150,25 @@ def start_covid_change_alerts(
         weeks = dates_of(rows, WEEK)
         if not weeks:
             return
-        readings.append(rows.dropDuplicates(key).join(readings.read_dates(weeks), key, "anti"))
-        weeks |= {week + timedelta(weeks=1) for week in weeks}
-        changes = _large_changes(readings.read(), weeks, least_change)
-        alerts.append(changes.join(alerts.read_dates(weeks), key, "anti"))
+        readings.append(unseen(rows.dropDuplicates(key), readings.read_dates(weeks), key))
+        affected = on_dates(WEEK, weeks) | on_dates(f"date_sub({WEEK}, 7)", weeks)
+        changes = _large_changes(readings.read(), affected, least_change)
+        alerts.append(unseen(changes, alerts.read().where(affected), key))
 
     records = watch(store.spark, landing, COVID_READINGS.schema).where(F.isnotnull(COVID_BEDS))
     return run.start(records, alert_on_batch)
 
 
-def _large_changes(readings: DataFrame, weeks: set[date], least_change: int) -> DataFrame:
+def _large_changes(readings: DataFrame, in_weeks: Column, least_change: int) -> DataFrame:
     baselines = (
-        readings.where(on_dates(WEEK, map(week_before, weeks)) & (F.col(COVID_BEDS) != 0))
+        readings.where(F.col(COVID_BEDS) != 0)
         .withColumn(WEEK, F.date_add(WEEK, 7))
         .withColumnRenamed(COVID_BEDS, "baseline")
+        .where(in_weeks)
     )
     change = F.col(COVID_BEDS) - F.col("baseline")
     return (
-        readings.where(on_dates(WEEK, weeks))
+        readings.where(in_weeks)
         .join(baselines, [HOSPITAL, WEEK])
         .where(F.abs(change) >= least_change)
         .select(

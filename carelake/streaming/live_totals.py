@@ -11,8 +11,9 @@ from carelake.analytics.enriching import with_hospital
 from carelake.functions.dates import friday_from
 from carelake.functions.measures import ratio, total
 from carelake.ingest.cleaning import accepted, screen_weekly
+from carelake.operators.slicing import dates_of
 from carelake.plans import summaries
-from carelake.plans.upkeep import append_new, dates_of
+from carelake.plans.upkeep import append_new
 from carelake.reports.volumes import BED_TOTALS, bed_totals
 from carelake.schema import ADULT_BEDS, ADULT_USED, LOGISTICS, WEEK, WEEKLY_FEED, Layout, struct_of
 from carelake.sources.scratch import checkpoint

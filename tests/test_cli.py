@@ -96,3 +96,10 @@ def test_query_writes_its_whole_result(spark, data_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "audit_stored_tables", data_dir, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 10
+
+
+def test_files_can_be_checked_without_a_store(spark, capsys, weekly_file, quality_file):
+    assert main(["check-files", "--weekly", weekly_file]) == 0
+    assert "data_lines=3, malformed_lines=0, status=ok" in capsys.readouterr().out
+    assert main(["check-files", "--quality", "2022-13-01", quality_file]) == 1
+    assert "status=bad_release_date" in capsys.readouterr().out

@@ -45,9 +45,10 @@ def test_malformed_lines_are_set_aside_with_their_numbers(spark, tmp_path):
             (9, "010003", None, None),
         ],
     )
+    scan.set_aside(str(tmp_path / "unread"))
     assert_same_rows(
-        scan.malformed_lines(),
-        [("a.csv", number, lines[number - 2]) for number in (3, 5, 6, 7)],
+        spark.read.parquet(str(tmp_path / "unread")),
+        [("a.csv", number, "malformed_line", lines[number - 2]) for number in (3, 5, 6, 7)],
     )
     assert rows_of(scan.audit()) == [("a.csv", "", "", 7, 4, "ok")]
 
