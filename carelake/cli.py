@@ -109,7 +109,7 @@ def export(spark: SparkSession, args: Namespace) -> int:
 
 
 def compact(spark: SparkSession, args: Namespace) -> int:
-    """Rewrite each table as one folder, and list the folders that are no longer in use."""
+    """Merge what many small loads have scattered, and list the folders no longer in use."""
     for table in map(Store(spark, args.store).table, LOADED_LAYOUTS):
         table.compact()
         for folder in table.unused_folders():

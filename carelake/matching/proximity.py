@@ -30,7 +30,8 @@ def nearest_free_icu(
 
     One without any such neighbour within the radius still gets a row, with nulls.
     """
-    records = logistics.where(F.col(WEEK) == week).join(_sites(hospitals), HOSPITAL)
+    icus = logistics.where(F.col(WEEK) == week).select(HOSPITAL, ICU_BEDS, ICU_USED)
+    records = checkpoint(icus.join(_sites(hospitals), HOSPITAL))
     free = F.col(ICU_BEDS) - F.col(ICU_USED)
     strained = records.where(icu_strained(strain)).select(F.col(HOSPITAL).alias("source"), "site")
     with_room = records.where(free >= free_beds).select(

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NoReturn
 
 from pyspark.sql import DataFrame
 
@@ -59,7 +60,7 @@ class _StoppingTable(Table):
         super().__init__(table.spark, table.path, table.layout)
         self._midway = midway
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame) -> NoReturn:
         """Leave behind what a killed job would: files with only some of the rows."""
         if self._midway:
             super()._write(rows.sample(0.5, seed=0))

@@ -27,9 +27,14 @@ BED_TOTALS = {
 
 def available_weeks(logistics: DataFrame) -> DataFrame:
     """The loaded weeks, newest first. The newest is the default for every report."""
-    weeks = logistics.select(_week()).distinct()
-    newest = weeks.select(F.max("week")).scalar()
-    return weeks.withColumn("is_default", F.col("week") == newest).orderBy(F.desc("week"))
+    return (
+        logistics.select(WEEK)
+        .distinct()
+        .agg(F.sort_array(F.collect_list(WEEK), asc=False).alias("weeks"))
+        .select(F.posexplode("weeks").alias("place", "week"))
+        .selectExpr("week", "place = 0 AS is_default")
+        .orderBy(F.desc("week"))
+    )
 
 
 def records_loaded(logistics: DataFrame, week: date) -> DataFrame:

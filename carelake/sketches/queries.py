@@ -8,7 +8,7 @@ from carelake.defaults import TODAY
 from carelake.ingest.feeds import cleaned_feed
 from carelake.schema import WEEKLY_FEED
 from carelake.sketches import estimates, sampling
-from carelake.sources.data_folder import read_feed, read_table, read_tables
+from carelake.sources.data_folder import read_table, read_tables
 
 
 def approx_reporting_hospitals(
@@ -25,7 +25,7 @@ def approx_occupancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys, names, cities and states that flood the raw weekly feed."""
-    return estimates.frequent_values(read_feed(spark, data_dir, WEEKLY_FEED))
+    return estimates.frequent_values(read_table(spark, data_dir, "weekly_feed"))
 
 
 def approx_load_overlap(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

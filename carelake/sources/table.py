@@ -11,11 +11,12 @@ Files are never changed or removed, so a DataFrame keeps reading the version it
 table has one writer at a time.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,18 +27,27 @@ from carelake.schema import Layout
 from carelake.sources.filesystem import Files, VersionFiles
 
 _OWN_FOLDER = "write="
-# A table too small to be partitioned is compacted once replaced dates have left this many folders.
+# A table too small to be partitioned is compacted when replaced dates leave more folders than this.
 _MOST_FOLDERS = 16
 
 
+class Folder(NamedTuple):
+    """Parquet files of a table."""
+
+    path: str
+    # The one date that the folder holds, if it is a partition.
+    day: str | None = None
+    # If it is not, the dates for which a later folder stands in.
+    replaced: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table."""
 
     number: int = 0
     schema: dict | None = None
-    # Each folder in force, with the dates for which a later folder stands in.
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: Sequence[Folder] = ()
     # The dates that may differ from the version before; None stands for all of them.
     changed_dates: list[str] | None = None
     # How far the writer had read its own source, if the table is derived from one.
@@ -57,7 +67,10 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the newest. A table that does not exist is at 0."""
         number = self._versions.newest() if number is None else number
-        return Version(**self._versions.read(number)) if number else Version()
+        if number == 0:
+            return Version()
+        note = self._versions.read(number)
+        return Version(**note | {"folders": [Folder(*folder) for folder in note["folders"]]})
 
     def exists(self) -> bool:
         return self._versions.newest() > 0
@@ -65,57 +78,62 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Date filters prune partitions."""
         version = version or self.version()
-        if version.number == 0:
-            raise FileNotFoundError(f"no table at {self.path}; create it first")
-        schema = StructType.fromJson(version.schema)
-        alike = defaultdict(list)
-        for folder, replaced in version.folders.items():
-            alike[folder.startswith(_OWN_FOLDER), tuple(replaced)].append(folder)
-        scans = [self._scan(schema, folders, *kind) for kind, folders in alike.items()]
-        return reduce(DataFrame.union, scans) if scans else empty_rows(self.spark, schema)
+        return self._read_folders(self._schema_of(version), version.folders)
 
     def read_dates(self, dates: Iterable[date], version: Version | None = None) -> DataFrame:
-        """The rows of some dates only."""
-        return self.read(version).where(on_dates(self.layout.date_column, dates))
+        """The rows of some dates only. The partitions of other dates are not even listed."""
+        version, days = version or self.version(), set(map(str, dates))
+        folders = [folder for folder in version.folders if not folder.day or folder.day in days]
+        rows = self._read_folders(self._schema_of(version), folders)
+        return rows.where(on_dates(self.layout.date_column, days))
 
     def clear(self) -> None:
         """Make the table empty, creating it if need be."""
-        self._commit(self.version(), {})
+        self._commit(self.version(), [])
 
     def start_from(self, parquet_path: str) -> None:
         """Make existing Parquet files the table's content, without copying or changing them."""
         self._conform(self.spark.read.parquet(parquet_path))
-        self._commit(self.version(), {self._files.absolute(parquet_path): []})
+        self._commit(self.version(), [Folder(self._files.absolute(parquet_path))])
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows and return their number. No rows make no new version."""
         base = self.version()
-        folder = self._write(rows)
-        added = self._scan(self.layout.schema, [folder], own=True, replaced=()).count()
+        written = self._write(rows)
+        added = self._read_folders(self.layout.schema, written).count()
         if added:
-            self._commit(base, {**base.folders, folder: []}, self._dates_in(folder))
+            days = [folder.day for folder in written] if self.layout.partitioned else None
+            self._commit(base, [*base.folders, *written], days)
         return added
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
         """Make the rows the table's whole content. They may be derived from the table itself."""
         base = self.version()
-        self._commit(base, {self._write(rows): []}, progress=progress)
+        self._commit(base, self._write(rows), progress=progress)
 
     def replace_dates(
         self, rows: DataFrame, dates: Iterable[date], progress: int | None = None
     ) -> None:
         """Make the rows the whole content of those dates, and leave the others untouched."""
-        base = self.version()
-        dates = sorted(day.isoformat() for day in dates)
-        kept = {folder: sorted({*replaced, *dates}) for folder, replaced in base.folders.items()}
-        self._commit(base, {**kept, self._write(rows): []}, dates, progress)
+        base, days = self.version(), set(map(str, dates))
+        kept = [
+            folder if folder.day else Folder(folder.path, None, sorted(days.union(folder.replaced)))
+            for folder in base.folders
+            if folder.day not in days
+        ]
+        self._commit(base, kept + self._write(rows), sorted(days), progress)
         if not self.layout.partitioned and len(kept) >= _MOST_FOLDERS:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the folders that many small loads have left as one."""
+        """Rewrite the dates that several writes have left in several folders, and only those."""
         base = self.version()
-        self._commit(base, {self._write(self.read(base)): []}, [], base.progress)
+        pieces = Counter(folder.day for folder in base.folders)
+        whole = [folder for folder in base.folders if pieces[folder.day] == 1]
+        scattered = [folder for folder in base.folders if pieces[folder.day] > 1]
+        if scattered:
+            rewritten = self._write(self._read_folders(self._schema_of(base), scattered))
+            self._commit(base, whole + rewritten, [], base.progress)
 
     def dates_changed(self, after: int, up_to: int) -> set[date] | None:
         """The dates that may differ between two versions; None stands for all of them."""
@@ -125,23 +143,33 @@ class Table:
         return {date.fromisoformat(day) for days in changes for day in days}
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes, for the owner's retention job."""
-        in_force = self.version().folders
-        own = (name for name in self._files.names_in(self.path) if name.startswith(_OWN_FOLDER))
-        return sorted(f"{self.path}/{name}" for name in own if name not in in_force)
-
-    def _write(self, rows: DataFrame) -> str:
-        """Write a new folder. Rebalancing joins small dates into few files and splits big ones."""
-        folder = f"{_OWN_FOLDER}{uuid4()}"
+        """Folders of earlier versions and failed writes, for the owner's retention job.
+
+        A write that is still running looks like a failed one, so ask between writes.
+        """
+        in_force = {folder.path for folder in self.version().folders}
+        writes = (name for name in self._files.names_in(self.path) if name.startswith(_OWN_FOLDER))
+        found = (folder.path for write in writes for folder in self._folders_of(write))
+        return sorted(f"{self.path}/{path}" for path in found if path not in in_force)
+
+    def _write(self, rows: DataFrame) -> list[Folder]:
+        """Write new folders. Rebalancing joins small dates into few files and splits big ones."""
+        write = f"{_OWN_FOLDER}{uuid4()}"
         by_date = [self.layout.date_column] if self.layout.partitioned else []
         balanced = self._conform(rows).hint("rebalance", *by_date)
-        balanced.write.partitionBy(*by_date).parquet(f"{self.path}/{folder}")
-        return folder
+        balanced.write.partitionBy(*by_date).parquet(f"{self.path}/{write}")
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> list[Folder]:
+        if not self.layout.partitioned:
+            return [Folder(write)]
+        names = sorted(name for name in self._files.names_in(f"{self.path}/{write}") if "=" in name)
+        return [Folder(f"{write}/{name}", day=name.partition("=")[2]) for name in names]
 
     def _commit(
         self,
         base: Version,
-        folders: dict[str, list[str]],
+        folders: list[Folder],
         changed_dates: list[str] | None = None,
         progress: int | None = None,
     ) -> None:
@@ -157,21 +185,26 @@ class Table:
             raise ValueError(f"rows for {self.layout.name} lack {', '.join(wrong)}")
         return rows.select(self.layout.columns)
 
-    def _scan(
-        self, schema: StructType, folders: list[str], own: bool, replaced: tuple[str, ...]
-    ) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if own:
-            reader = reader.option("basePath", self.path)
-            folders = [f"{self.path}/{folder}" for folder in folders]
-        rows = reader.parquet(*folders).select(schema.fieldNames())
-        return rows.where(~on_dates(self.layout.date_column, replaced)) if replaced else rows
-
-    def _dates_in(self, folder: str) -> list[str] | None:
-        if not self.layout.partitioned:
-            return None
-        names = self._files.names_in(f"{self.path}/{folder}")
-        return sorted(name.partition("=")[2] for name in names if "=" in name)
+    def _schema_of(self, version: Version) -> StructType:
+        if version.number == 0:
+            raise FileNotFoundError(f"no table at {self.path}; create it first")
+        return StructType.fromJson(version.schema)
+
+    def _read_folders(self, schema: StructType, folders: Sequence[Folder]) -> DataFrame:
+        """One scan for all folders that can be read in the same way."""
+        alike = defaultdict(list)
+        for folder in folders:
+            own = folder.path.startswith(_OWN_FOLDER)
+            location = f"{self.path}/{folder.path}" if own else folder.path
+            alike[own, tuple(folder.replaced)].append(location)
+        scans = []
+        for (own, replaced), locations in alike.items():
+            options = {"basePath": self.path} if own else {}
+            rows = self.spark.read.schema(schema).options(**options).parquet(*locations)
+            if replaced:
+                rows = rows.where(~on_dates(self.layout.date_column, replaced))
+            scans.append(rows.select(schema.fieldNames()))
+        return reduce(DataFrame.union, scans) if scans else empty_rows(self.spark, schema)
 
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:

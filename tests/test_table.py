@@ -84,16 +84,19 @@ def test_replacing_dates_changes_no_file_and_no_other_date(spark, store, tmp_pat
     assert table.dates_changed(version, version + 2) == {friday(1), friday(2), friday(5)}
 
 
-def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, store):
+def test_compaction_rewrites_only_scattered_dates_and_frees_their_folders(spark, store):
     table = store.logistics
     table.append(records(spark, ("a", 0, 1), ("a", 1, 1)))
-    table.replace_dates(records(spark, ("b", 1, 2)), [friday(1)])
+    table.append(records(spark, ("b", 1, 2)))
+    whole_week = table.read_dates([friday(0)]).inputFiles()
     assert table.unused_folders() == []
 
     table.compact()
 
-    assert content(table.read()) == [("a", 0, 1), ("b", 1, 2)]
-    assert (len(table.version().folders), len(table.unused_folders())) == (1, 2)
+    assert content(table.read()) == [("a", 0, 1), ("a", 1, 1), ("b", 1, 2)]
+    assert table.read_dates([friday(0)]).inputFiles() == whole_week
+    assert len(table.read_dates([friday(1)]).inputFiles()) == 1
+    assert [folder.endswith(str(friday(1))) for folder in table.unused_folders()] == [True, True]
 
 
 def test_second_writer_fails_instead_of_undoing_the_first(spark, store, monkeypatch):
