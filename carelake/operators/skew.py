@@ -47,7 +47,7 @@ def salted_join(
     Only the list of the heaviest keys is broadcast; all other keys are joined unsalted. The left
     side is read twice, and its salt is a hash of the row, so a retried task deals the same way.
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(left)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(tasks * _SALTS_PER_TASK))
     counts = left.groupBy(*key).count().where(F.col("count") > rows_per_salt)
     heavy = checkpoint(
@@ -62,3 +62,12 @@ def salted_join(
     one_salt = F.pmod(F.xxhash64(*left.columns), salts_of_key)
     every_salt = F.explode(F.sequence(F.lit(0), salts_of_key - 1))
     return salted(left, one_salt).join(salted(right, every_salt), [*key, "_salt"]).drop("_salt")
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Asking for it by number stops adaptive execution from merging partitions that are small now but
+    about to be multiplied by a join.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,9 +8,10 @@ Rows carry their place in a `site` struct of `longitude` and `latitude`.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from carelake.functions import geo
 from carelake.operators.components import with_component
 from carelake.operators.ranking import top_per_group
+from carelake.operators.skew import shuffle_tasks
 from carelake.sources.scratch import checkpoint, materialize
 
 CELL_CAPACITY = 64
@@ -43,9 +45,9 @@ def nearest(
     reach = geo.chord_km(radius_km) + _MARGIN_KM
     contenders = top_per_group(targets, ["site"], ["target"], enough).drop("row_no")
     side = 2 * (reach + _MARGIN_KM)
-    grid = _Grid.of(contenders, side, capacity)
     around = [_cell(0, side, shift) for shift in product((-reach, reach), repeat=3)]
-    search = sources.withColumns(geo.in_space("site")).select(
+    spread = sources.repartition(shuffle_tasks(sources), "source")
+    search = spread.withColumns(geo.in_space("site")).select(
         "source",
         F.col("site").alias("source_site"),
         geo.point_box().alias("source_box"),
@@ -54,8 +56,8 @@ def nearest(
     )
     sure_within = F.when(F.col("size") >= enough, geo.greatest_distance("source_box", "box"))
     shrunk = F.least("reach", F.min(sure_within).over(Window.partitionBy("source")) + _MARGIN_KM)
-    for depth, cells in enumerate(grid.levels):
-        search = _step_down(search, cells) if depth else search.join(cells.drop("parent"), "cell")
+    for depth, grid in enumerate(_ever_finer_grids(contenders, side, capacity)):
+        search = _step_down(search, grid.cells) if depth else search.join(grid.cells, "cell")
         search = search.withColumn("reach", shrunk)
         search = search.where(geo.least_distance("source_box", "box") <= F.col("reach"))
     candidates = (
@@ -73,61 +75,74 @@ def with_cluster(rows: DataFrame, radius_km: float, capacity: int = CELL_CAPACIT
     The top cells are so small that all sites in one are linked, so the graph has a node per cell
     and needs only one linked pair of sites for an edge.
     """
-    reach = geo.chord_km(radius_km)
-    side = (reach - _MARGIN_KM) / math.sqrt(3)
-    if side <= _MARGIN_KM * 10:
+    side = (geo.chord_km(radius_km) - _MARGIN_KM) / math.sqrt(3)
+    if side <= _MARGIN_KM:
         raise ValueError(f"a radius of {radius_km} km is too small to search with")
-    grid = _Grid.of(rows.select("site").distinct(), side, capacity)
-    undecided, edges = _neighbouring_cells(grid.levels[0]), []
-    for depth, cells in enumerate(grid.levels):
-        if depth:
-            undecided = _step_down(_step_down(undecided, cells), cells, "other_")
+    edges = _linked_cells(rows.select("site").distinct(), side, radius_km, capacity)
+    placed = rows.withColumns(geo.in_space("site")).withColumn("cell", _cell(0, side))
+    return with_component(placed, "cell", edges).select(*rows.columns, "component")
+
+
+def _linked_cells(sites: DataFrame, side: float, radius_km: float, capacity: int) -> DataFrame:
+    """The pairs (`a`, `b`) of top cells that have a site each within the radius of the other.
+
+    Boxes settle most pairs. Crowded cells are cut only while a pair that involves one is open.
+    """
+    reach = geo.chord_km(radius_km)
+    edges = []
+    for depth, grid in enumerate(_ever_finer_grids(sites, side, capacity)):
+        if depth == 0:
+            undecided = _neighbouring_cells(grid.cells)
+        else:
+            undecided = _step_down(_step_down(undecided, grid.cells), grid.cells, "other_")
         near = checkpoint(
             undecided.where(geo.least_distance("box", "other_box") <= reach + _MARGIN_KM)
         )
         linked = near.where(geo.greatest_distance("box", "other_box") <= reach - _MARGIN_KM)
         edges.append(linked.select("a", "b").distinct())
         undecided = near.join(edges[-1], ["a", "b"], "left_anti")
+        if undecided.where(F.greatest("size", "other_size") > capacity).isEmpty():
+            break
     measured = (
         undecided.join(grid.sites.withColumn("spot", geo.point_box()), "cell")
         .where(geo.least_distance("spot", "other_box") <= reach + _MARGIN_KM)
         .join(grid.sites.selectExpr("cell AS other_cell", "site AS other_site"), "other_cell")
         .where(geo.distance_km("site", "other_site") <= radius_km)
     )
-    all_edges = reduce(DataFrame.union, edges, measured.select("a", "b"))
-    placed = rows.withColumns(geo.in_space("site")).withColumn("cell", _cell(0, side))
-    return with_component(placed, "cell", all_edges).select(*rows.columns, "component")
+    return reduce(DataFrame.union, edges, measured.select("a", "b"))
 
 
 @dataclass(frozen=True)
 class _Grid:
-    # For each depth, its occupied cells: `parent`, `cell`, `size` and `box`.
-    levels: list[DataFrame]
-    # The rows, each with its point in space and the finest `cell` that it is in.
+    # The occupied cells of this depth: `parent`, `cell`, `size` and `box`.
+    cells: DataFrame
+    # All rows, each with its point in space and the finest `cell` that it is in so far.
     sites: DataFrame
 
-    @classmethod
-    def of(cls, rows: DataFrame, side: float, capacity: int) -> "_Grid":
-        """Cut cells of the given side for as long as they hold more than `capacity` rows."""
-        top = _cell(0, side)
-        rest = rows.withColumns(geo.in_space("site")).withColumns({"parent": top, "cell": top})
-        levels, settled = [], []
-        while True:
-            rest = checkpoint(rest)
-            cells = rest.groupBy("parent", "cell").agg(
+
+def _ever_finer_grids(rows: DataFrame, side: float, capacity: int) -> Iterator[_Grid]:
+    """Cells of the given side, then the parts of those over `capacity`, until there are none."""
+    top = _cell(0, side)
+    rest = rows.withColumns(geo.in_space("site")).withColumns({"parent": top, "cell": top})
+    settled = []
+    for next_depth in count(1):
+        rest = checkpoint(rest)
+        cells = materialize(
+            rest.groupBy("parent", "cell").agg(
                 F.count("*").alias("size"), geo.bounding_box().alias("box")
             )
-            levels.append(materialize(cells))
-            crowded = levels[-1].where(F.col("size") > capacity).select("cell")
-            side /= _CUTS_PER_AXIS
-            if side < _MARGIN_KM or crowded.isEmpty():
-                return cls(levels, reduce(DataFrame.unionByName, settled, rest).drop("parent"))
-            settled.append(rest.join(crowded, "cell", "left_anti"))
-            rest = (
-                rest.join(crowded, "cell", "left_semi")
-                .withColumn("parent", F.col("cell"))
-                .withColumn("cell", _cell(len(levels), side))
-            )
+        )
+        yield _Grid(cells, reduce(DataFrame.unionByName, settled, rest).drop("parent"))
+        crowded = cells.where(F.col("size") > capacity).select("cell")
+        side /= _CUTS_PER_AXIS
+        if side < _MARGIN_KM or crowded.isEmpty():
+            return
+        settled.append(rest.join(crowded, "cell", "left_anti"))
+        rest = (
+            rest.join(crowded, "cell", "left_semi")
+            .withColumn("parent", F.col("cell"))
+            .withColumn("cell", _cell(next_depth, side))
+        )
 
 
 def _cell(depth: int, side: float, shift: tuple[float, ...] = (0.0, 0.0, 0.0)) -> Column:

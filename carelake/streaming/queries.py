@@ -72,7 +72,7 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str, today: date = TODA
     store = scratch_store(spark, data_dir)
     landings = {feed: new_folder(spark, "landing") for feed in FEEDS}
     deliveries = {landings[feed]: _feed_deliveries(spark, data_dir, feed) for feed in FEEDS}
-    run = Run(new_folder(spark, "progress"))
+    run = _new_run(spark)
     replay(spark, deliveries, partial(alerts.start_reject_monitor, store, landings, run, today))
     return store.table(alerts.DAILY_OUTCOMES).read()
 
@@ -109,5 +109,10 @@ def _replay(
     deliveries: Sequence[DataFrame],
     start: Callable[[str, Run], StreamingQuery],
 ) -> None:
-    landing, run = new_folder(spark, "landing"), Run(new_folder(spark, "progress"))
+    landing, run = new_folder(spark, "landing"), _new_run(spark)
     replay(spark, {landing: deliveries}, partial(start, landing, run))
+
+
+def _new_run(spark: SparkSession) -> Run:
+    cores = spark.sparkContext.defaultParallelism
+    return Run(new_folder(spark, "progress"), state_partitions=cores)

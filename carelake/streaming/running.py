@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,29 +12,41 @@ from pyspark.sql.types import StructType
 from carelake.concurrency import run_together
 from carelake.sources.filesystem import Files
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Run:
-    """Where a stream saves its progress, and how often it looks for files.
-
-    Without an `interval` (such as "10 minutes") it works off what has landed and then stops.
-    """
+    """How a stream is run."""
 
     progress_folder: str
+    # Such as "10 minutes". Without one, the stream works off what has landed and then stops.
     interval: str | None = None
+    # By default as many as the session has shuffle partitions. Each writes files for every batch,
+    # and the first run fixes their number for good, so about one per core is usually better.
+    state_partitions: int | None = None
 
     def start(
         self, stream: DataFrame, apply: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
         """Call `apply` on each batch. After a failure it sees a batch again, and must bear that."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(lambda batch, _: apply(batch))
             .option("checkpointLocation", self.progress_folder)
             .trigger(**trigger)
-            .start()
         )
+        # A stream takes its own copy of the session's settings as it starts.
+        settings = stream.sparkSession.conf
+        with _starting:
+            usual = settings.get(_SHUFFLE_PARTITIONS)
+            settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                settings.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def watch(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:

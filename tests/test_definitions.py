@@ -58,3 +58,12 @@ def test_real_files_give_the_same_dashboard_as_their_lines_every_time(spark, dat
     for _ in range(2):
         week = report_on_files(spark, weekly, quality, store, output, TODAY).week
         assert_as_defined(read_as_one_table(spark, output, week), "files_to_dashboard", data_dir)
+
+
+@pytest.mark.parametrize("name", ["load_quality", "audit_csv_files", "hospital_identity_groups"])
+def test_result_is_the_same_when_nothing_is_small_enough_to_broadcast(
+    spark, folders, configure, monkeypatch, name
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("carelake.operators.skew.BROADCAST_BYTES", 0)
+    assert_as_defined(QUERIES[name](spark, folders["odd"]), name, folders["odd"])

@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelake import definitions
 from carelake.concurrency import run_together
 from carelake.defaults import TRAINING_END
 from carelake.models import anomalies, imputation, next_week, profiles, queries
 from carelake.schema import COVID_BEDS, HOSPITAL, ICU_BEDS, MEASURE_TYPE, RATING, WEEK
 from carelake.sources.data_folder import read_tables
 from tests.building import friday, row
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import write_odd_tables, write_tables
 
 # Each model with the column that it adds and the range of that column.
@@ -27,6 +28,35 @@ ESTIMATES = {
     queries.unusual_report_scores: ("score", 0, np.inf),
 }
 
+_WITH_NEXT_WEEK = f"""
+    FROM figures a LEFT JOIN figures b ON b.hospital_pk = a.hospital_pk AND b.week = a.week + 7
+    WHERE a.week >= DATE '{TRAINING_END}'"""
+
+# Each model's leading columns, which involve no learning.
+KNOWN_COLUMNS = {
+    queries.forecast_covid_beds: f"""
+        SELECT a.hospital_pk, a.week, a.covid_beds::DOUBLE, b.covid_beds::DOUBLE
+        {_WITH_NEXT_WEEK} AND a.covid_beds IS NOT NULL""",
+    queries.predict_icu_strain: f"""
+        SELECT a.hospital_pk, a.week, a.icu_used >= 0.9 * a.icu_beds,
+            if(b.icu_beds > 0, b.icu_used >= 0.9 * b.icu_beds, NULL)
+        {_WITH_NEXT_WEEK} AND a.icu_beds > 0 AND a.icu_used IS NOT NULL""",
+    queries.predict_non_reporting: f"""
+        SELECT a.hospital_pk, a.week,
+            if(a.week + 7 > (SELECT max(week) FROM figures), NULL, b.week IS NULL)
+        {_WITH_NEXT_WEEK}""",
+    queries.predict_rating: """
+        SELECT hospital_pk, first(hospital_overall_rating ORDER BY last_updated DESC)
+        FROM figures LEFT JOIN quality USING (hospital_pk) GROUP BY ALL""",
+    queries.impute_covid_beds: "SELECT hospital_pk, week, covid_beds::DOUBLE FROM figures",
+    queries.cluster_hospitals: """
+        SELECT hospital_pk, avg(adult_beds), sum(adult_used) / sum(adult_beds),
+            ifnull(sum(icu_beds), 0) / sum(adult_beds), ifnull(sum(covid_beds), 0) / sum(adult_beds)
+        FROM figures WHERE adult_beds > 0 AND adult_used IS NOT NULL GROUP BY ALL""",
+    queries.unusual_report_scores: """
+        SELECT hospital_pk, week, state FROM figures LEFT JOIN hospitals USING (hospital_pk)""",
+}
+
 
 @pytest.fixture(scope="module")
 def large(test_data) -> str:
@@ -64,6 +94,14 @@ def test_every_row_gets_a_finite_estimate_in_range(spark, awkward, query):
         assert len(values) and np.isfinite(values).all() and values.between(low, high).all(), data
 
 
+@pytest.mark.parametrize("query", KNOWN_COLUMNS)
+def test_rows_and_all_that_is_not_estimated_are_as_sql_states(spark, awkward, query):
+    figures = definitions.sql_of("weekly_figures")
+    stated = run_sql(awkward["odd"], f"WITH figures AS ({figures}) {KNOWN_COLUMNS[query]}")
+    result = query(spark, awkward["odd"])
+    assert_same_rows(result.select(result.columns[: len(stated.description)]), stated.fetchall())
+
+
 def test_forecast_beats_repeating_this_weeks_figure(spark, large):
     backtest = queries.forecast_covid_beds(spark, large).dropna().toPandas()
     error, naive_error = (

@@ -145,3 +145,15 @@ def test_change_is_appended_once_whichever_week_comes_first(spark, store, delive
     assert_same_rows(alerts_after((0, 5), (2, 0), (3, 50)), [])
     assert_same_rows(alerts_after((1, 15), crash=True), both)
     assert_same_rows(alerts_after((1, 15), (4, 59)), both)
+
+
+def test_state_partitions_are_the_streams_own(spark, store, tmp_path):
+    build.weekly_feed(spark, [weekly_row()]).write.parquet(str(tmp_path / "landing"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    run = Run(str(tmp_path / "progress"), state_partitions=2)
+
+    stream = alerts.start_reject_monitor(store, {WEEKLY_FEED: str(tmp_path / "landing")}, run)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    stream.awaitTermination()
+
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 2
