@@ -8,7 +8,8 @@ any length takes a logarithmic number of passes, each over fewer edges, and a st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.sources.scratch import checkpoint, materialize
+from carelake.operators.skew import Lookup
+from carelake.sources.scratch import checkpoint
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     merges = []
     edges = checkpoint(_simplified(edges))
     while not edges.isEmpty():
-        merge = materialize(_merge_neighbours(edges, seed=len(merges)))
+        merge = Lookup(_merge_neighbours(edges, seed=len(merges)), "node")
         merges.append(merge)
         edges = checkpoint(_simplified(_renamed(_renamed(edges, "a", merge), "b", merge)))
     labelled = rows.withColumn("component", F.col(node))
@@ -27,31 +28,32 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         return labelled
     final_names = merges.pop()
     for merge in reversed(merges):
-        final_names = _renamed(merge, "merged_into", final_names)
+        final_names = Lookup(_renamed(merge.rows, "merged_into", final_names), "node")
     return _renamed(labelled, "component", final_names)
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Merge each node into the earlier of its first neighbour and that neighbour's first."""
-    first_neighbours = (
+    first_neighbours = Lookup(
         edges.selectExpr("stack(2, a, b, b, a) AS (origin, node)")
         .groupBy("origin")
-        .agg(F.expr(f"min(struct(xxhash64({seed}, node) AS turn, node))").alias("near"))
+        .agg(F.expr(f"min(struct(xxhash64({seed}, node) AS turn, node))").alias("first")),
+        "origin",
     )
-    onward = first_neighbours.selectExpr("origin AS via", "near AS far")
-    return (
-        first_neighbours.withColumn("via", F.col("near.node"))
-        .join(onward, "via")
-        .selectExpr("origin AS node", "least(near, far).node AS merged_into")
+    one_step = first_neighbours.rows.selectExpr(
+        "origin AS node", "first AS near", "first.node AS origin"
     )
+    two_steps = first_neighbours.attach_to(one_step)
+    return two_steps.selectExpr("node", "least(near, first).node AS merged_into")
 
 
-def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    names = merge.selectExpr(f"node AS {column}", "merged_into AS _new_name")
+def _renamed(rows: DataFrame, column: str, merge: Lookup) -> DataFrame:
+    """Put the nodes that they were merged into, if any, in the place of a column's nodes."""
+    packed = rows.select(F.struct("*").alias("row"), F.col(column).alias("node"))
     return (
-        rows.join(names, column, "left")
-        .withColumn(column, F.coalesce("_new_name", column))
-        .drop("_new_name")
+        merge.attach_to(packed, "left")
+        .select(F.col("row").withField(column, F.coalesce("merged_into", "node")).alias("row"))
+        .select("row.*")
     )
 
 

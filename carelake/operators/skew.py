@@ -1,12 +1,15 @@
 """Joins and group totals for data in which one key may hold a large share of all rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.sources.scratch import checkpoint, materialize_measured
 
+JoinKind = Literal["inner", "left"]
+
 # The most bytes of Parquet that a lookup table may have if it is to be broadcast.
 BROADCAST_BYTES = 8 * 2**20
 # Rows per salt for joins in which both sides repeat keys, so that each row has many matches.
@@ -23,11 +26,11 @@ class Lookup:
         self.key = list(key)
         self.rows, self.size = materialize_measured(rows)
 
-    def attach_to(self, rows: DataFrame) -> DataFrame:
-        """An inner join: by broadcast if the table is small, and salted if it is not."""
+    def attach_to(self, rows: DataFrame, how: JoinKind = "inner") -> DataFrame:
+        """Join it to the rows: by broadcast if it is small, and salted if it is not."""
         if self.size <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(self.rows), self.key)
-        return salted_join(rows, self.rows, self.key)
+            return rows.join(F.broadcast(self.rows), self.key, how)
+        return salted_join(rows, self.rows, self.key, how=how)
 
 
 def with_group_totals(rows: DataFrame, group: str, *aggregates: Column) -> DataFrame:
@@ -36,9 +39,13 @@ def with_group_totals(rows: DataFrame, group: str, *aggregates: Column) -> DataF
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_salt: int = 2000
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    rows_per_salt: int = 2000,
+    how: JoinKind = "inner",
 ) -> DataFrame:
-    """An inner join that spreads the matches of a heavy key over many tasks.
+    """A join that spreads the matches of a heavy key over many tasks.
 
     The left rows of such a key are dealt into parts of about `rows_per_salt`, up to a few for each
     task, and its right rows are sent to every part. This also helps where a key's output explodes,
@@ -61,7 +68,8 @@ def salted_join(
 
     one_salt = F.pmod(F.xxhash64(*left.columns), salts_of_key)
     every_salt = F.explode(F.sequence(F.lit(0), salts_of_key - 1))
-    return salted(left, one_salt).join(salted(right, every_salt), [*key, "_salt"]).drop("_salt")
+    joined = salted(left, one_salt).join(salted(right, every_salt), [*key, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

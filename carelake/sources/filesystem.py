@@ -15,6 +15,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def exists(self, location: str) -> bool:
+        system, path = self._locate(location)
+        return system.exists(path)
+
     def names_in(self, folder: str) -> list[str]:
         """The names in a folder; none if it does not exist."""
         system, path = self._locate(folder)
@@ -83,11 +87,18 @@ class VersionFiles:
     def __init__(self, files: Files, folder: str):
         self._files = files
         self._folder = f"{folder}/_versions"
+        self._known = 0
 
     def newest(self) -> int:
-        """The highest number, or 0 if there is no version yet."""
-        names = self._files.names_in(self._folder)
-        return max((int(name.split(".")[0]) for name in names if name.endswith(".json")), default=0)
+        """The highest number, or 0 if there is none. After one listing it only looks ahead."""
+        if not self._known:
+            notes = (name for name in self._files.names_in(self._folder) if name.endswith(".json"))
+            self._known = max((int(name.removesuffix(".json")) for name in notes), default=0)
+        number = self._known
+        while self._files.exists(self._file(number + 1)):
+            number += 1
+        self._known = number
+        return number
 
     def read(self, number: int) -> dict:
         return json.loads(self._files.read_text(self._file(number)))

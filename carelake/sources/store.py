@@ -35,12 +35,15 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._tables: dict[str, Table] = {}
         self.hospitals = self.table(HOSPITALS)
         self.logistics = self.table(LOGISTICS)
         self.quality = self.table(QUALITY)
 
     def table(self, layout: Layout) -> Table:
-        return Table(self.spark, f"{self.root}/{layout.name}", layout)
+        if layout.name not in self._tables:
+            self._tables[layout.name] = Table(self.spark, f"{self.root}/{layout.name}", layout)
+        return self._tables[layout.name]
 
     def create(self, layout: Layout) -> Table:
         """The table, which is created empty unless it exists."""

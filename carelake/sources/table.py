@@ -27,8 +27,9 @@ from carelake.schema import Layout
 from carelake.sources.filesystem import Files, VersionFiles
 
 _OWN_FOLDER = "write="
-# A table too small to be partitioned is compacted when replaced dates leave more folders than this.
-_MOST_FOLDERS = 16
+# A date, or a table without partitions, that is spread over more folders than this is compacted by
+# the write that gets it there. So a stream can run for years without slowing its readers down.
+_MOST_FOLDERS = 32
 
 
 class Folder(NamedTuple):
@@ -104,6 +105,7 @@ class Table:
         if added:
             days = [folder.day for folder in written] if self.layout.partitioned else None
             self._commit(base, [*base.folders, *written], days)
+            self.compact(_MOST_FOLDERS)
         return added
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
@@ -122,15 +124,14 @@ class Table:
             if folder.day not in days
         ]
         self._commit(base, kept + self._write(rows), sorted(days), progress)
-        if not self.layout.partitioned and len(kept) >= _MOST_FOLDERS:
-            self.compact()
+        self.compact(_MOST_FOLDERS)
 
-    def compact(self) -> None:
-        """Rewrite the dates that several writes have left in several folders, and only those."""
+    def compact(self, most_folders: int = 1) -> None:
+        """Rewrite the dates that are spread over more folders than that, and only those."""
         base = self.version()
         pieces = Counter(folder.day for folder in base.folders)
-        whole = [folder for folder in base.folders if pieces[folder.day] == 1]
-        scattered = [folder for folder in base.folders if pieces[folder.day] > 1]
+        whole = [folder for folder in base.folders if pieces[folder.day] <= most_folders]
+        scattered = [folder for folder in base.folders if pieces[folder.day] > most_folders]
         if scattered:
             rewritten = self._write(self._read_folders(self._schema_of(base), scattered))
             self._commit(base, whole + rewritten, [], base.progress)

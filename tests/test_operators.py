@@ -101,7 +101,9 @@ def test_salted_join_equals_a_plain_join_and_spreads_a_hot_key(spark):
     assert max(per_task) < sum(per_task) / 3
 
 
-def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark, dice):
+def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark, dice, monkeypatch):
+    # The early passes are then salted, and the late ones broadcast.
+    monkeypatch.setattr("carelake.operators.skew.BROADCAST_BYTES", 8000)
     edges = [
         *((n, n + 1) for n in range(1500)),
         *((2000, n) for n in range(2000, 3000)),

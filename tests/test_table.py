@@ -100,7 +100,7 @@ def test_compaction_rewrites_only_scattered_dates_and_frees_their_folders(spark,
 
 
 def test_second_writer_fails_instead_of_undoing_the_first(spark, store, monkeypatch):
-    slow = store.table(LOGISTICS)
+    slow = Store(spark, store.root).logistics
     write = slow._write
 
     def overtaken(rows):
@@ -126,7 +126,7 @@ def test_copy_of_a_store_stands_alone(spark, store, tmp_path):
     assert all("/copy/" in path for path in copy.inputFiles())
 
 
-def test_small_table_compacts_itself_and_keeps_its_progress(spark, store, monkeypatch):
+def test_table_compacts_itself_and_keeps_its_progress(spark, store, monkeypatch):
     monkeypatch.setattr("carelake.sources.table._MOST_FOLDERS", 2)
     table = store.create(replace(LOGISTICS, name="small", partitioned=False))
     for step in range(3):
