@@ -18,12 +18,13 @@ def duplicate_pairs(hospitals: DataFrame, edits: int = 3) -> DataFrame:
     expanded to hospitals.
     """
     named = hospitals.withColumns({"block": F.col("zip"), "text": plain("hospital_name")})
-    members = checkpoint(named.select(HOSPITAL, "block", "text")).where("'' NOT IN (block, text)")
+    named = checkpoint(named.select(HOSPITAL, "block", "text"))
+    members = named.where("block != '' AND text != ''")
     names = checkpoint(members.groupBy("block", "text").count())
     shared = names.where("count > 1").selectExpr("block", "text", "text AS other", "0 AS distance")
     partners = members.selectExpr("block", "text AS other", f"{HOSPITAL} AS partner")
     matches = close_pairs(names.drop("count"), edits).union(shared)
-    matches = matches.join(partners, ["block", "other"])
+    matches = salted_join(partners, matches, ["block", "other"], MANY_TO_MANY)
     return (
         salted_join(members, matches, ["block", "text"], MANY_TO_MANY)
         .where(f"distance > 0 OR {HOSPITAL} < partner")

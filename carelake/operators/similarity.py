@@ -9,7 +9,7 @@ together, and only texts that contain one of those pieces are compared with it,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.skew import MANY_TO_MANY, salted_join
+from carelake.operators.skew import MANY_TO_MANY, Lookup, salted_join, shuffle_tasks
 from carelake.sources.scratch import checkpoint
 
 # A text is cut into `edits + 1` pieces times each of these, and uses the cut that serves it best.
@@ -38,12 +38,15 @@ def close_pairs(texts: DataFrame, edits: int) -> DataFrame:
 
 def _filed_pieces(texts: DataFrame, count: int) -> DataFrame:
     """The `count` disjoint pieces under which each text is filed."""
-    sized, alike = texts.withColumn("size", F.length("text").cast("long")), ["block", "size"]
-    crowds = sized.groupBy(alike).count().where(F.col("count") > _FEW_TEXTS)
+    sized = texts.withColumn("size", F.length("text").cast("long"))
+    crowds = sized.groupBy("block", "size").count().where(F.col("count") > _FEW_TEXTS)
+    crowds = Lookup(crowds, "block", "size")
+    sized = crowds.attach_to(sized, "left")
     columns = ["block", "text", "size", "start", "width", "piece"]
-    coarse = _pieces(sized.join(crowds, alike, "left_anti"), [count])
-    rarest = _rarest_pieces(sized.join(crowds, alike, "left_semi"), count)
-    return coarse.select(columns).union(rarest.select(columns))
+    coarse = _pieces(sized.where(F.isnull("count")), [count]).select(columns)
+    if crowds.rows.isEmpty():
+        return coarse
+    return coarse.union(_rarest_pieces(sized.where(F.isnotnull("count")), count).select(columns))
 
 
 def _pieces(texts: DataFrame, numbers_of_parts: list[int]) -> DataFrame:
@@ -59,12 +62,14 @@ def _pieces(texts: DataFrame, numbers_of_parts: list[int]) -> DataFrame:
 
 def _rarest_pieces(texts: DataFrame, count: int) -> DataFrame:
     """For each text, `count` pieces of one cut that the fewest other texts share."""
+    texts = texts.repartition(shuffle_tasks(texts), "block", "text")
     pieces = _pieces(texts, [count * fineness for fineness in _FINENESS])
     shared = pieces.groupBy("piece").agg((F.count("*") - 1).alias("others")).where("others > 0")
     by_rarity = F.expr("struct(nvl(others, 0) AS others, -width AS brevity, start, width, piece)")
     company = F.expr("aggregate(rarest.others, 0L, (so_far, others) -> so_far + others)")
     return (
-        pieces.join(shared, "piece", "left")
+        Lookup(shared, "piece")
+        .attach_to(pieces, "left")
         .groupBy("block", "text", "size", "parts")
         .agg(F.slice(F.sort_array(F.collect_list(by_rarity)), 1, count).alias("rarest"))
         .groupBy("block", "text", "size")
@@ -80,10 +85,10 @@ def _pieces_at(cuts: DataFrame, others: DataFrame, edits: int) -> DataFrame:
     difference in length takes as many after it.
     """
     slack = f"({edits} - longer_by) DIV 2"
+    others = others.withColumn("longer_by", F.explode(F.lit(list(range(edits + 1)))))
+    others = others.withColumn("size", F.expr("bigint(length(other) - longer_by)"))
     return (
-        others.withColumn("longer_by", F.explode(F.lit(list(range(edits + 1)))))
-        .withColumn("size", F.expr("bigint(length(other) - longer_by)"))
-        .join(cuts, ["block", "size"])
+        salted_join(others, cuts, ["block", "size"], MANY_TO_MANY)
         .withColumn("shift", F.explode(F.expr(f"sequence(-({slack}), longer_by + {slack})")))
         .where("start + shift >= 0 AND start + shift + width <= size + longer_by")
         .select("block", "other", "longer_by", _piece("other", "start + shift").alias("piece"))

@@ -60,6 +60,8 @@ def salted_join(
     heavy = checkpoint(
         counts.orderBy(F.desc("count")).limit(_MOST_HEAVY_KEYS).select(*key, salts.alias("_salts"))
     )
+    if heavy.isEmpty():
+        return left.join(right, list(key), how)
     salts_of_key = F.coalesce("_salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:

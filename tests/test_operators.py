@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.functions import geo
+from carelake.matching.identity import duplicate_pairs
 from carelake.operators import spatial
 from carelake.operators.asof import asof_join
 from carelake.operators.components import with_component
@@ -17,7 +18,8 @@ from carelake.operators.ranking import aggregate_with_median, number_rows
 from carelake.operators.similarity import close_pairs
 from carelake.operators.skew import salted_join
 from carelake.operators.slicing import ascending_slices
-from tests.building import frame
+from tests import building as build
+from tests.building import frame, row
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -196,3 +198,16 @@ def test_clusters_are_exact(spark, places, capacity):
     links = [(a, b) for a, b in pairs if km_between(places[a], places[b]) <= 7]
     clustered = spatial.with_cluster(sites_of(spark, places), 7, capacity)
     assert groups_of(clustered) == groups_by_hand(range(len(places)), links)
+
+
+def test_large_group_of_namesakes_gives_each_pair_once(spark):
+    names = ["Mercy"] * 600 + ["MERCY."] * 100 + ["Merci"] * 300 + ["Elsewhere"]
+    hospitals = [row(pk=f"{n:04d}", name=name, zip="02134") for n, name in enumerate(names)]
+    pairs = duplicate_pairs(build.hospitals(spark, hospitals))
+
+    assert_same_rows(
+        pairs.where("hospital_pk_a < hospital_pk_b")
+        .groupBy("name_distance")
+        .agg(F.count("*"), F.count_distinct("hospital_pk_a", "hospital_pk_b")),
+        [(0, *[math.comb(700, 2) + math.comb(300, 2)] * 2), (1, *[700 * 300] * 2)],
+    )
