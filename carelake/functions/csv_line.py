@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+'
 
 
 def without_line_end(line: Column) -> Column:
@@ -21,14 +22,13 @@ def without_byte_order_mark(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The line's fields without their outer quotes; null if its quoting is broken."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_CONTENT},"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted_fields
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text that a well-formed field stands for."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """The text that a split field stands for. It is done last, for the wanted fields only."""
+    return F.replace(field, F.lit('""'), F.lit('"'))

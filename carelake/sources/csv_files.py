@@ -41,16 +41,20 @@ class CsvScan:
         A line with broken quoting, or with more fields than its header, has nulls there and its
         text in `detail`.
         """
-        cells = F.transform("positions", lambda at: csv_line.unquote(F.get("fields", at)))
+        cells = (
+            csv_line.unescape(F.expr(f"get(fields, get(positions, {at}))")).alias(name)
+            for at, name in enumerate(self.feed.headers)
+        )
         return (
             self.data_lines.where(F.col("status") == ACCEPTED_FILE)
-            .withColumn("cells", F.when(~F.col("malformed"), cells))
+            .withColumn("fields", F.expr("IF(malformed, NULL, fields)"))
+            .transform(with_computed_once, "cells", F.struct(*cells))
             .selectExpr(
                 "file_name",
                 "line_no",
                 "IF(malformed, line_text, NULL) AS detail",
                 *(["release_date"] if self.feed.dated else []),
-                *(f"cells[{at}] AS {name}" for at, name in enumerate(self.feed.headers)),
+                "cells.*",
             )
         )
 
@@ -129,7 +133,7 @@ def _first_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 def _describe_files(first_lines: DataFrame, feed: Feed, today: date) -> DataFrame:
     """Read each file's first line as its header. A malformed header names no column."""
     header = csv_line.without_byte_order_mark(csv_line.without_line_end(F.col("line_text")))
-    names = F.coalesce(F.transform(csv_line.split_fields(header), csv_line.unquote), F.array())
+    names = F.coalesce(F.transform(csv_line.split_fields(header), csv_line.unescape), F.array())
     required = F.lit(list(feed.headers.values()))
     positions = F.transform(required, lambda name: F.array_position("names", name).cast("int") - 1)
     status = (

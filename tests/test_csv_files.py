@@ -2,14 +2,17 @@
 
 import gzip
 from datetime import date
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.defaults import TODAY
+from carelake.functions.csv_line import split_fields, unescape
 from carelake.schema import QUALITY_FEED, WEEKLY_FEED
 from carelake.sources import csv_files
 from carelake.sources.lines import AmbiguousFiles, read_dated_lines, read_lines
-from tests.building import csv_line, csv_lines, quality_row, weekly_row, write_csv
+from tests.building import csv_line, csv_lines, frame, quality_row, weekly_row, write_csv
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -109,3 +112,23 @@ def test_file_cannot_have_two_release_dates(spark, tmp_path):
     path = write_csv(tmp_path / "a.csv", QUALITY_FEED, [quality_row()])
     with pytest.raises(AmbiguousFiles, match="a.csv"):
         read_dated_lines(spark, {path: "2022-01-01", tmp_path: "2022-07-01"})
+
+
+def fields_by_hand(line: str) -> list[str] | None:
+    """Cut at the commas outside quotes; each piece must be exactly how its text is written."""
+    pieces = [""]
+    for character in line:
+        if character == "," and pieces[-1].count('"') % 2 == 0:
+            pieces.append("")
+        else:
+            pieces[-1] += character
+    texts = [piece[1:-1].replace('""', '"') if '"' in piece else piece for piece in pieces]
+    written = [csv_line([text], '"' in piece) for text, piece in zip(texts, pieces)]
+    return texts if written == pieces else None
+
+
+def test_every_short_line_is_split_as_by_hand(spark):
+    lines = ["".join(line) for size in range(9) for line in product('é,"', repeat=size)]
+    fields = F.transform(split_fields(F.col("line")), unescape)
+    split = frame(spark, [(line,) for line in lines], "line string").select("line", fields)
+    assert dict(rows_of(split)) == {line: fields_by_hand(line) for line in lines}
