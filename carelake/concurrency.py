@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,10 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """The actions' results in order. If one fails, the others finish before the error is raised.
 
-    The actions keep the caller's job group and scheduler pool, so they can be cancelled with it.
+    The actions keep the caller's context variables, job group and scheduler pool, so they stage
+    rows where it does and can be cancelled with it.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [action.result() for action in running]

@@ -6,16 +6,17 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.sources.scratch import checkpoint, materialize_measured
+from carelake.sources.scratch import checkpoint, materialize_measured, quoted
 
 JoinKind = Literal["inner", "left"]
 
-# The most bytes of Parquet that a lookup table may have if it is to be broadcast.
-BROADCAST_BYTES = 8 * 2**20
+# The most bytes, uncompressed, that a lookup table may have if it is to be broadcast.
+BROADCAST_BYTES = 16 * 2**20
 # Rows per salt for joins in which both sides repeat keys, so that each row has many matches.
 MANY_TO_MANY = 256
 
-_MOST_HEAVY_KEYS = 10_000
+# A heavy key has more than this share of all rows, so there are fewer than 10,000 of them.
+_HEAVY_SHARE = 1e-4
 _SALTS_PER_TASK = 4
 
 
@@ -24,7 +25,7 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, *key: str):
         self.key = list(key)
-        self.rows, self.size = materialize_measured(rows)
+        self.rows, self.count, self.size = materialize_measured(rows)
 
     def attach_to(self, rows: DataFrame, how: JoinKind = "inner") -> DataFrame:
         """Join it to the rows: by broadcast if it is small, and salted if it is not."""
@@ -51,15 +52,15 @@ def salted_join(
     task, and its right rows are sent to every part. This also helps where a key's output explodes,
     which adaptive execution misses because it judges skew by a join's input.
 
-    Only the list of the heaviest keys is broadcast; all other keys are joined unsalted. The left
+    Only the list of the heavy keys is broadcast; all other keys are joined unsalted. The left
     side is read twice, and its salt is a hash of the row, so a retried task deals the same way.
     """
     tasks = shuffle_tasks(left)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(tasks * _SALTS_PER_TASK))
-    counts = left.groupBy(*key).count().where(F.col("count") > rows_per_salt)
-    heavy = checkpoint(
-        counts.orderBy(F.desc("count")).limit(_MOST_HEAVY_KEYS).select(*key, salts.alias("_salts"))
-    )
+    counts = left.groupBy(*key).count()
+    least_heavy = F.greatest(F.sum("count") * _HEAVY_SHARE, F.lit(rows_per_salt))
+    is_heavy = F.col("count") > counts.select(least_heavy).scalar()
+    heavy = checkpoint(counts.where(is_heavy).select(*key, salts.alias("_salts")))
     if heavy.isEmpty():
         return left.join(right, list(key), how)
     salts_of_key = F.coalesce("_salts", F.lit(1))
@@ -68,7 +69,8 @@ def salted_join(
         rows = rows.join(F.broadcast(heavy), list(key), "left").withColumn("_salt", salt)
         return rows.drop("_salts").repartition(tasks, *key, "_salt")
 
-    one_salt = F.pmod(F.xxhash64(*left.columns), salts_of_key)
+    hashable = (quoted(name) for name, kind in left.dtypes if "map<" not in kind)
+    one_salt = F.pmod(F.xxhash64(*hashable), salts_of_key)
     every_salt = F.explode(F.sequence(F.lit(0), salts_of_key - 1))
     joined = salted(left, one_salt).join(salted(right, every_salt), [*key, "_salt"], how)
     return joined.drop("_salt")

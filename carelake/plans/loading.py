@@ -21,7 +21,7 @@ from carelake.operators.keyed import unseen
 from carelake.schema import FEEDS, HOSPITALS, QUALITY_FEED, WEEKLY_FEED, Feed
 from carelake.sources import csv_files
 from carelake.sources.lines import read_feed_lines
-from carelake.sources.scratch import staging
+from carelake.sources.scratch import materialize, staging
 from carelake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -123,10 +123,10 @@ def load(store: Store, batches: Sequence[Batch], today: date) -> list[LoadCounts
     """
     if not batches or len({batch.feed for batch in batches}) < len(batches):
         raise ValueError("a load takes one batch for each feed that it loads")
-    with staging(store.spark) as stage:
+    with staging(store.spark):
 
         def screen_once(batch: Batch) -> _Staged:
-            return _Staged.of(batch.feed, stage(batch.screened(today)))
+            return _Staged.of(batch.feed, materialize(batch.screened(today)))
 
         staged = run_together(store.spark, *(partial(screen_once, batch) for batch in batches))
         counts = _write(store, staged)

@@ -5,16 +5,29 @@ that made it has returned, so the folder needs an expiry rule.
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from carelake.sources.filesystem import Files
 
 SETTING = "spark.checkpoint.dir"
 
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
+
+class Measured(NamedTuple):
+    rows: DataFrame
+    count: int
+    # About how many bytes the rows take in memory, uncompressed.
+    size: int
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back on a temporary one."""
@@ -46,22 +59,48 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result has a true size in the plan. Spark broadcasts it in a join only
     if that size is under its threshold, and otherwise shuffles it and splits skewed partitions.
     """
-    return _through_parquet(rows, new_folder(rows.sparkSession, "rows"))
+    spark = rows.sparkSession
+    folder = f"{_staging_folder.get() or shared_folder(spark)}/rows-{uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """As `materialize`, together with the size of the files in bytes."""
-    folder = new_folder(rows.sparkSession, "rows")
-    return _through_parquet(rows, folder), Files(rows.sparkSession).size_of(folder)
+def materialize_measured(rows: DataFrame) -> Measured:
+    """As `materialize`, measuring the rows while they are written."""
+    width = " + ".join(_width(quoted(column.name), column.dataType) for column in rows.schema)
+    totals = Observation()
+    measures = F.expr("count(*) AS count"), F.expr(f"zeroifnull(sum({width})) AS size")
+    return Measured(materialize(rows.observe(totals, *measures)), **totals.get)
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `materialize` for rows that are needed only within the block, and removed at its end."""
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Whatever is materialized within the block is needed only there, and removed at its end."""
     with Files(spark).temporary_folder(shared_folder(spark)) as folder:
-        yield lambda rows: _through_parquet(rows, f"{folder}/{uuid4().hex}")
-
-
-def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        outer = _staging_folder.set(folder)
+        try:
+            yield
+        finally:
+            _staging_folder.reset(outer)
+
+
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _width(value: str, kind: DataType) -> str:
+    """SQL for the bytes of a value: eight, and the content of a string or container."""
+    match kind:
+        case StringType() | BinaryType():
+            content = [f"octet_length({value})"]
+        case StructType():
+            content = [_width(f"{value}.{quoted(part.name)}", part.dataType) for part in kind]
+        case ArrayType(elementType=element):
+            content = [f"aggregate({value}, 0L, (n, item) -> n + {_width('item', element)})"]
+        case MapType():
+            sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+            content = [_width(f"{side}({value})", ArrayType(of)) for side, of in sides.items()]
+        case _:
+            content = []
+    return " + ".join(["8L", *(f"zeroifnull({part})" for part in content)])
