@@ -7,27 +7,22 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from carelake.catalogue import QUERIES
 from carelake.ingest.checks import audit_tables
 from carelake.plans import application, dashboard, exports, loading, summaries
-from carelake.reports.volumes import available_weeks
 from carelake.schema import FEEDS
+from carelake.session import session_builder
 from carelake.sources import csv_files
-from carelake.sources.lines import AmbiguousFiles, read_feed_lines
-from carelake.sources.store import LOADED_LAYOUTS, Store, create_tables
+from carelake.sources.lines import AmbiguousFiles, one_date_each, read_feed_lines
+from carelake.sources.scratch import staging
+from carelake.sources.store import STORE_LAYOUTS, Store, create_tables
 from carelake.streaming.loaders import start_loader
 from carelake.streaming.running import Run
 
 SUCCESS, FAILURE = 0, 1
 
-_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-}
-
 # Problems that the user can put right, and that need a message rather than a traceback.
 _MISTAKES = (
     AmbiguousFiles,
@@ -47,10 +42,12 @@ def set_up(spark: SparkSession, args: Namespace) -> int:
 def check_files(spark: SparkSession, args: Namespace) -> int:
     """Check delivered CSV files without loading them."""
     statuses = set()
-    for feed, lines in read_feed_lines(spark, args.weekly, _release_dates(args)).items():
-        for file in csv_files.scan(lines, feed, _today(args)).audit().sort("file_name").collect():
-            print(", ".join(f"{name}={value}" for name, value in file.asDict().items()))
-            statuses.add(file.status)
+    with staging(spark):
+        for feed, lines in read_feed_lines(spark, args.weekly, _release_dates(args)).items():
+            files = csv_files.scan(lines, feed, _today(args)).audit()
+            for file in files.sort("file_name").toLocalIterator():
+                print(_described(file))
+                statuses.add(file.status)
     return SUCCESS if statuses == {csv_files.ACCEPTED_FILE} else FAILURE
 
 
@@ -69,8 +66,17 @@ def load_quality(spark: SparkSession, args: Namespace) -> int:
 
 def list_weeks(spark: SparkSession, args: Namespace) -> int:
     """List the loaded weeks, newest first."""
-    for row in available_weeks(Store(spark, args.store).logistics.read()).collect():
-        print(row.week)
+    for week in sorted(Store(spark, args.store).logistics.dates(), reverse=True):
+        print(week)
+    return SUCCESS
+
+
+def list_loads(spark: SparkSession, args: Namespace) -> int:
+    """List what every load, and every batch of a stream, has read, rejected and inserted."""
+    for feed in FEEDS:
+        loads = Store(spark, args.store).history(feed).read().drop("digest")
+        for load in loads.sort("load_no").toLocalIterator():
+            print(f"{feed.name}: {_described(load)}")
     return SUCCESS
 
 
@@ -110,7 +116,7 @@ def export(spark: SparkSession, args: Namespace) -> int:
 
 def compact(spark: SparkSession, args: Namespace) -> int:
     """Merge what many small loads have scattered, and list the folders no longer in use."""
-    for table in map(Store(spark, args.store).table, LOADED_LAYOUTS):
+    for table in map(Store(spark, args.store).table, STORE_LAYOUTS):
         table.compact()
         for folder in table.unused_folders():
             print(folder)
@@ -121,6 +127,7 @@ def watch(spark: SparkSession, args: Namespace) -> int:
     """Load the Parquet deliveries of a feed as they land in a folder."""
     feed = next(feed for feed in FEEDS if feed.name == args.feed)
     run = Run(args.progress, args.every)
+    loading.log.setLevel(logging.INFO)
     start_loader(Store(spark, args.store), feed, args.landing, run, args.today).awaitTermination()
     return SUCCESS
 
@@ -167,6 +174,8 @@ def build_parser() -> ArgumentParser:
 
     command("weeks", list_weeks, store)
 
+    command("loads", list_loads, store)
+
     options = command("dashboard", publish_dashboard, store, reports)
     options.add_argument("--week", type=date.fromisoformat, help="by default the newest")
 
@@ -201,7 +210,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if "weekly" in args and not (args.weekly or args.quality):
         parser.error("name files with --weekly, --quality or both")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    spark = SparkSession.builder.appName("carelake").config(map=_SETTINGS).getOrCreate()
+    spark = session_builder().getOrCreate()
     try:
         return args.run(spark, args)
     except _MISTAKES as problem:
@@ -214,7 +223,11 @@ def _today(args: Namespace) -> date:
 
 
 def _release_dates(args: Namespace) -> dict[str, str]:
-    return {path: release_date for release_date, path in args.quality}
+    return one_date_each((path, release_date) for release_date, path in args.quality)
+
+
+def _described(row: Row) -> str:
+    return ", ".join(f"{name}={value}" for name, value in row.asDict().items())
 
 
 def _report_counts(outcomes: Sequence[loading.LoadCounts]) -> int:

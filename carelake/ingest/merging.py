@@ -55,13 +55,21 @@ def upsert_hospitals(
     return upsert(hospitals, latest_descriptions(quality_rows, order), [HOSPITAL])
 
 
-def merge_hospitals(
-    hospitals: DataFrame, weekly_rows: DataFrame, quality_rows: DataFrame, order: str = "row_id"
+def hospital_changes(
+    hospitals: DataFrame,
+    quality_rows: DataFrame,
+    weekly_rows: DataFrame | None = None,
+    order: str = "row_id",
 ) -> DataFrame:
-    """All hospitals after rows of both feeds, the weekly one going first on a tie.
+    """The hospitals that the rows add or alter, as they end up, each with the `action` taken.
 
-    A weekly row only ever adds a hospital, so it counts only if no quality row came before it.
+    A weekly row only ever adds a hospital, so it counts only if no quality row came before it. It
+    goes first on a tie.
     """
+    described = latest_descriptions(quality_rows, order)
+    merged = upsert(hospitals, described, [HOSPITAL], only_incoming=True)
+    if weekly_rows is None:
+        return merged.where("action != 'unchanged'")
     first_quality = quality_rows.groupBy(HOSPITAL).agg(F.min(order).alias("first_quality"))
     added = (
         new_rows(weekly_rows, hospitals, HOSPITALS, order)
@@ -69,7 +77,9 @@ def merge_hospitals(
         .where(f"first_quality IS NULL OR {order} <= first_quality")
         .select(HOSPITALS.columns)
     )
-    return upsert_hospitals(hospitals.unionByName(added), quality_rows, order).drop("action")
+    inserted = upsert(added, unseen(described, hospitals, [HOSPITAL]), [HOSPITAL])
+    updated = merged.where("action = 'updated'")
+    return updated.union(inserted.withColumn("action", F.lit("inserted")))
 
 
 def backfill_geography(

@@ -27,11 +27,14 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(stored.select(*key), list(key), "left_anti").select(rows.columns)
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], only_incoming: bool = False
+) -> DataFrame:
     """Overwrite the columns that `incoming` has, nulls included, and insert its unknown keys.
 
     Both inputs hold a key at most once. Other columns stay, and are null for a new key. The added
-    `action` is 'inserted', 'updated' or 'unchanged', where null equals null.
+    `action` is 'inserted', 'updated' or 'unchanged', where null equals null. With `only_incoming`,
+    the other stored rows are left out.
     """
     offered = [name for name in incoming.columns if name not in key]
     values = [name for name in stored.columns if name not in key]
@@ -41,7 +44,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     merged = {name: f"old.{name}" for name in values} | {
         name: f"IF(new IS NULL, old.{name}, new.{name})" for name in offered
     }
-    return old.join(new, list(key), "full").selectExpr(
+    return old.join(new, list(key), "right" if only_incoming else "full").selectExpr(
         *(f"{merged.get(name, name)} AS {name}" for name in stored.columns),
         f"""CASE
             WHEN old IS NULL THEN 'inserted'

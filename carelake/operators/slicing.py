@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.dates import on_dates
+
 
 def ascending_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     """`count` slices of about equal size, in ascending order of a never-null number or date.
@@ -25,4 +27,9 @@ def ascending_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame
 
 def dates_of(rows: DataFrame, column: str) -> set[date]:
     """The distinct dates of a column. The calendar bounds their number, whatever the row count."""
-    return {row[column] for row in rows.select(column).distinct().collect()}
+    return {row[column] for row in rows.select(column).dropna().distinct().collect()}
+
+
+def on_dates_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The stored rows on the dates that occur in `rows`, by a filter that reaches the scan."""
+    return stored.where(on_dates(column, dates_of(rows, column)))

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from carelake.ingest.checks import audit_tables
 from carelake.plans.dashboard import publish_dashboard
 from carelake.plans.loading import Batch, LoadCounts, file_batches, load
+from carelake.sources.scratch import staging
 from carelake.sources.store import Store, create_tables
 
 
@@ -32,8 +33,9 @@ def report_on_files(
     today: date,
 ) -> Outcome:
     """`report_on_batches` for weekly CSV paths, and quality CSV paths with their release dates."""
-    batches = file_batches(spark, today, weekly, quality)
-    return report_on_batches(spark, batches, store_root, output, today)
+    with staging(spark):
+        batches = file_batches(spark, today, weekly, quality)
+        return report_on_batches(spark, batches, store_root, output, today)
 
 
 def report_on_batches(

@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from carelake.concurrency import run_together
 from carelake.reports import absences, covid_changes, ratings, volumes
-from carelake.schema import WEEK, struct_of
+from carelake.schema import struct_of
 from carelake.sources.filesystem import Files, VersionFiles
 from carelake.sources.store import Store
 from carelake.sources.table import empty_rows
@@ -88,8 +88,7 @@ def publish_dashboard(store: Store, output: str, week: date | None = None) -> da
 
     Returns the week, or None if none was asked for and the store has no weekly record yet.
     """
-    tables = store.snapshot()
-    loaded = {row[WEEK] for row in tables["logistics"].select(WEEK).distinct().collect()}
+    loaded, tables = store.logistics.dates(), store.snapshot()
     if week is not None and week not in loaded:
         raise WeekNotLoaded(f"no records are loaded for {week}")
     if not loaded:

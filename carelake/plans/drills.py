@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NoReturn
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from carelake.plans.loading import Batch, LoadCounts, load
 from carelake.schema import Layout
@@ -60,7 +60,7 @@ class _StoppingTable(Table):
         super().__init__(table.spark, table.path, table.layout)
         self._midway = midway
 
-    def _write(self, rows: DataFrame) -> NoReturn:
+    def _write(self, rows: DataFrame, counter: Observation | None = None) -> NoReturn:
         """Leave behind what a killed job would: files with only some of the rows."""
         if self._midway:
             super()._write(rows.sample(0.5, seed=0))

@@ -1,8 +1,9 @@
 """Loading either feed, or both at once, into a store.
 
-A load screens its rows once, quarantines the faulty ones, writes the hospitals, and only then
-appends the facts. Every step adds just what the store lacks, so a load that stopped anywhere is
-finished by running it again, and a load that is repeated changes nothing.
+A load screens its rows once, quarantines the faulty ones, writes the hospitals, only then appends
+the facts, and last records its counts. Every step adds just what the store lacks, so a load that
+stopped anywhere is finished by running it again, and a load that is repeated changes nothing. Each
+step reads only the stored partitions that the delivered rows belong to.
 """
 
 import logging
@@ -11,6 +12,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ from carelake.concurrency import run_together
 from carelake.ingest import merging
 from carelake.ingest.cleaning import accepted, rejected, screen
 from carelake.operators.keyed import unseen
-from carelake.schema import FEEDS, HOSPITALS, QUALITY_FEED, WEEKLY_FEED, Feed
+from carelake.schema import FEEDS, HOSPITAL, HOSPITALS, QUALITY_FEED, WEEKLY_FEED, Feed
 from carelake.sources import csv_files
-from carelake.sources.lines import read_feed_lines
+from carelake.sources.lines import TextFiles, read_feed_lines
 from carelake.sources.scratch import materialize, staging
 from carelake.sources.store import Store
 
@@ -43,18 +45,19 @@ class Batch:
     @classmethod
     def of_landed_rows(cls, feed: Feed, rows: DataFrame) -> "Batch":
         """Rows that arrive in ascending `row_id`."""
-        origin = ("string(load_id) AS delivery", "row_id AS place", "string(NULL) AS detail")
-        return cls(feed, rows.selectExpr(*origin, f"row_id AS {ARRIVAL}", *feed.raw_types))
+        origin = ("string(load_id) AS delivery", "row_id AS place", f"row_id AS {ARRIVAL}")
+        absent = ("string(NULL) AS path", "string(NULL) AS detail")
+        return cls(feed, rows.selectExpr(*origin, *absent, *feed.raw_types))
 
     @classmethod
-    def of_csv_lines(cls, feed: Feed, lines: DataFrame, today: date) -> "Batch":
-        """Files that arrive in ascending name, the weekly one first if both feeds share a name."""
+    def of_csv_lines(cls, feed: Feed, lines: TextFiles, today: date) -> "Batch":
+        """Files that arrive in ascending name; of one name the weekly ones first, and by path."""
         scan = csv_files.scan(lines, feed, today)
         origin = {"file_name": "delivery", "line_no": "place"}
-        arrival = F.struct("file_name", F.lit(FEEDS.index(feed)).alias("feed"), "line_no")
+        arrival = F.expr(f"struct(file_name, {FEEDS.index(feed)} AS feed, file_no, line_no)")
         return cls(
             feed,
-            scan.records().withColumn(ARRIVAL, arrival).withColumnsRenamed(origin),
+            scan.records.withColumn(ARRIVAL, arrival).drop("file_no").withColumnsRenamed(origin),
             scan.refused_files().withColumnsRenamed(origin),
         )
 
@@ -76,7 +79,7 @@ class LoadCounts:
     rows_rejected: int
     rows_skipped: int
     rows_inserted: int
-    # What is wrong with each file from which no row was read, by file name.
+    # What is wrong with each file from which no row was read, by its path or else its name.
     refused_files: dict[str, str] = field(default_factory=dict)
 
     def __str__(self) -> str:
@@ -101,7 +104,8 @@ def load_files(
     store: Store, today: date, weekly: Sequence[str] = (), quality: Mapping[str, str] | None = None
 ) -> list[LoadCounts]:
     """Load CSV files of both feeds as one sequence, in the order of their names."""
-    return load(store, file_batches(store.spark, today, weekly, quality), today)
+    with staging(store.spark):
+        return load(store, file_batches(store.spark, today, weekly, quality), today)
 
 
 def file_batches(
@@ -129,18 +133,25 @@ def load(store: Store, batches: Sequence[Batch], today: date) -> list[LoadCounts
             return _Staged.of(batch.feed, materialize(batch.screened(today)))
 
         staged = run_together(store.spark, *(partial(screen_once, batch) for batch in batches))
-        counts = _write(store, staged)
+        counts = _write(store, staged, today)
     for outcome in counts:
         log.log(logging.WARNING if outcome.refused_files else logging.INFO, "%s", outcome)
     return counts
 
 
 def quarantine(store: Store, feed: Feed, screened: DataFrame) -> None:
-    """Add to the feed's quarantine whatever was rejected and is not there yet."""
+    """Add to the feed's quarantine whatever was rejected and is not there yet.
+
+    Only the buckets of these deliveries are listed, and within them Parquet's statistics skip the
+    files of earlier and later ones.
+    """
     table = store.quarantine(feed)
-    key = list(table.layout.key)
-    rows = rejected(screened).select(*key, "detail", "raw.*").dropDuplicates(key)
-    table.append(unseen(rows, table.read(), key))
+    origin = [name for name in table.layout.columns if name not in feed.raw_types]
+    rows = rejected(screened).select(*origin, "raw.*")
+    reach = (f"collect_set({table.layout.bucket})", "min(delivery)", "max(delivery)")
+    buckets, first, last = rows.selectExpr(*reach).first()
+    stored = table.read_buckets(buckets).where(F.col("delivery").between(first, last))
+    table.append(rows.subtract(stored))
 
 
 @dataclass(frozen=True)
@@ -149,67 +160,102 @@ class _Staged:
 
     feed: Feed
     screened: DataFrame
-    accepted_on: dict[date, int]
+    rows_accepted: int
     rows_rejected: int
     refused_files: dict[str, str]
+    dates: list[date]
+    hospital_buckets: list[int]
+    first_delivery: str | None
+    last_delivery: str | None
+    digest: int | None
 
     @classmethod
     def of(cls, feed: Feed, screened: DataFrame) -> "_Staged":
-        """Only a tally is collected: a row for each date, each refused file, and the rejects."""
-        reason = F.col("reject_reason")
-        day = F.when(reason.isNull(), F.col(feed.facts.date_column))
-        complaint = F.struct("delivery", F.concat_ws(": ", reason, "detail"))
-        refusal = F.when(reason.isin(*csv_files.REFUSALS), complaint)
-        tally = screened.groupBy(day.alias("day"), refusal.alias("refusal")).count().collect()
-        return cls(
-            feed,
-            screened,
-            accepted_on={row.day: row["count"] for row in tally if row.day},
-            rows_rejected=sum(row["count"] for row in tally if not row.day and not row.refusal),
-            refused_files=dict(row.refusal for row in tally if row.refusal),
+        """Only a one-row summary is collected."""
+        is_accepted, is_refusal = "reject_reason IS NULL", f"reject_reason IN {csv_files.REFUSALS}"
+        complaint = "struct(nvl(path, delivery), concat_ws(': ', reject_reason, detail))"
+        day = feed.facts.date_column
+        summary = screened.selectExpr(
+            f"count_if({is_accepted}) AS rows_accepted",
+            f"count_if(NOT {is_refusal}) AS rows_rejected",
+            f"map_from_entries(collect_set(IF({is_refusal}, {complaint}, NULL))) AS refused_files",
+            f"collect_set(IF({is_accepted}, {day}, NULL)) AS dates",
+            f"collect_set(IF({is_accepted}, {HOSPITALS.bucket}, NULL)) AS hospital_buckets",
+            "min(delivery) AS first_delivery",
+            "max(delivery) AS last_delivery",
+            f"bit_xor(xxhash64(delivery, path, place, reject_reason, {HOSPITAL}, {day})) AS digest",
         )
+        return cls(feed, screened, **summary.first().asDict())
 
     def counts(self, inserted: int) -> LoadCounts:
-        rows_accepted = sum(self.accepted_on.values())
         return LoadCounts(
             self.feed.name,
-            rows_read=rows_accepted + self.rows_rejected,
+            rows_read=self.rows_accepted + self.rows_rejected,
             rows_rejected=self.rows_rejected,
-            rows_skipped=rows_accepted - inserted,
+            rows_skipped=self.rows_accepted - inserted,
             rows_inserted=inserted,
             refused_files=self.refused_files,
         )
 
 
-def _write(store: Store, staged: Sequence[_Staged]) -> list[LoadCounts]:
+def _write(store: Store, staged: Sequence[_Staged], today: date) -> list[LoadCounts]:
     """Write the hospitals and the quarantines, and once they are all done, the facts."""
-    cleaned = {batch.feed: accepted(batch.screened) for batch in staged if batch.accepted_on}
     faulty = [batch for batch in staged if batch.rows_rejected or batch.refused_files]
     run_together(
         store.spark,
-        partial(_write_hospitals, store, cleaned.get(WEEKLY_FEED), cleaned.get(QUALITY_FEED)),
+        partial(_write_hospitals, store, [batch for batch in staged if batch.rows_accepted]),
         *(partial(quarantine, store, batch.feed, batch.screened) for batch in faulty),
     )
-    inserted = run_together(store.spark, *(partial(_append_facts, store, b) for b in staged))
-    return [batch.counts(rows) for batch, rows in zip(staged, inserted)]
 
-
-def _write_hospitals(store: Store, weekly: DataFrame | None, quality: DataFrame | None) -> None:
-    """Weekly rows alone only append; quality rows need the table rewritten."""
-    table = store.hospitals
-    if weekly is not None and quality is not None:
-        table.replace(merging.merge_hospitals(table.read(), weekly, quality, ARRIVAL))
-    elif quality is not None:
-        table.replace(merging.upsert_hospitals(table.read(), quality, ARRIVAL))
+    def finish(batch: _Staged) -> LoadCounts:
+        counts = batch.counts(_append_facts(store, batch))
+        _record(store, batch, counts, today)
+        return counts
+
+    return run_together(store.spark, *(partial(finish, batch) for batch in staged))
+
+
+def _write_hospitals(store: Store, staged: Sequence[_Staged]) -> None:
+    """New hospitals are appended, and only the buckets in which one has changed are rewritten."""
+    table, cleaned = store.hospitals, {batch.feed: accepted(batch.screened) for batch in staged}
+    weekly, quality = cleaned.get(WEEKLY_FEED), cleaned.get(QUALITY_FEED)
+    stored = table.read_buckets(bucket for batch in staged for bucket in batch.hospital_buckets)
+    if quality is not None:
+        changes = materialize(merging.hospital_changes(stored, quality, weekly, ARRIVAL))
+        updated = f"collect_set(IF(action = 'updated', {HOSPITALS.bucket}, NULL))"
+        changed, stale = changes.selectExpr("count(*)", updated).first()
+        if changed:
+            others = unseen(table.read_buckets(stale), changes, HOSPITALS.key)
+            table.replace_buckets(others.union(changes.drop("action")), stale)
     elif weekly is not None:
-        table.append(merging.new_rows(weekly, table.read(), HOSPITALS, ARRIVAL))
+        table.append(merging.new_rows(weekly, stored, HOSPITALS, ARRIVAL))
 
 
 def _append_facts(store: Store, batch: _Staged) -> int:
-    """Only the stored partitions of the incoming dates are read, however long the history."""
-    if not batch.accepted_on:
+    if not batch.rows_accepted:
         return 0
     table = store.table(batch.feed.facts)
-    stored = table.read_dates(batch.accepted_on)
-    added = merging.new_rows(accepted(batch.screened), stored, table.layout, ARRIVAL)
-    return table.append(added)
+    stored = table.read_dates(batch.dates)
+    return table.append(merging.new_rows(accepted(batch.screened), stored, table.layout, ARRIVAL))
+
+
+def _record(store: Store, batch: _Staged, counts: LoadCounts, today: date) -> None:
+    """Add the batch to the feed's history, unless it is empty or was finished before.
+
+    If a run died between its facts and this step, the run that finishes it counts them as skipped.
+    """
+    if batch.digest is None:
+        return
+    table = store.history(batch.feed)
+    entry = {
+        "load_no": table.version().number,
+        "loaded_on": today,
+        "first_delivery": batch.first_delivery,
+        "last_delivery": batch.last_delivery,
+        **{name: count for name, count in vars(counts).items() if name.startswith("rows_")},
+        "files_refused": len(counts.refused_files),
+        "digest": batch.digest,
+    }
+    row = store.spark.createDataFrame(pa.Table.from_pylist([entry]))
+    earlier = table.read_buckets(row.selectExpr(table.layout.bucket).first())
+    table.append(unseen(row, earlier, table.layout.key))

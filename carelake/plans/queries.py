@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.concurrency import run_together
 from carelake.defaults import TODAY
-from carelake.ingest.cleaning import accepted, screen_weekly
+from carelake.ingest.cleaning import accepted, rejected, screen_weekly
 from carelake.ingest.feeds import for_both_feeds
 from carelake.ingest.queries import clean_quality, clean_weekly
 from carelake.operators.slicing import ascending_slices
@@ -32,7 +32,7 @@ from carelake.schema import (
 )
 from carelake.sources import store as stores
 from carelake.sources.data_folder import read_csv_lines, read_feed, read_table, read_tables
-from carelake.sources.scratch import new_folder
+from carelake.sources.scratch import materialize, new_folder, staging
 from carelake.sources.store import scratch_store
 
 
@@ -123,7 +123,9 @@ def rejected_rows(spark: SparkSession, data_dir: str, today: date = TODAY) -> Da
     store = scratch_store(spark, data_dir)
 
     def set_aside(feed: Feed) -> None:
-        loading.quarantine(store, feed, _landed_batch(spark, data_dir, feed).screened(today))
+        with staging(spark):
+            screened = _landed_batch(spark, data_dir, feed).screened(today)
+            loading.quarantine(store, feed, materialize(rejected(screened)))
 
     def read_back(feed: Feed) -> DataFrame:
         quarantined = store.quarantine(feed).read()

@@ -28,6 +28,7 @@ STATE_SUMMARY = Layout(
     ),
     key=(WEEK, "state"),
     date_column=WEEK,
+    partitioned=True,
 )
 
 

@@ -35,9 +35,10 @@ def append_new(table: Table, cleaned: DataFrame) -> DataFrame:
     layout = table.layout
     offered = cleaned.select("row_id", *layout.columns)
     firsts = checkpoint(first_per_key(offered, layout.key, "row_id"))
-    stored = table.read()
     if layout.partitioned:
-        stored = stored.where(on_dates(layout.date_column, dates_of(firsts, layout.date_column)))
+        stored = table.read_dates(dates_of(firsts, layout.date_column))
+    else:
+        stored = table.read()
     added = unseen(firsts, stored, layout.key)
     table.append(added)
     return added

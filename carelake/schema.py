@@ -59,15 +59,23 @@ def struct_of(columns: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def hash_bucket(column: str) -> str:
+    return f"pmod(hash({column}), 16)"
+
+
 @dataclass(frozen=True)
 class Layout:
-    """What a stored table looks like. A large table is partitioned by its date column."""
+    """What a stored table looks like.
+
+    A large table is `partitioned` by its date column, or else by the SQL expression `bucket`.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     date_column: str | None = None
     partitioned: bool = False
+    bucket: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -91,6 +99,7 @@ HOSPITALS = Layout(
         }
     ),
     key=(HOSPITAL,),
+    bucket=hash_bucket(HOSPITAL),
 )
 
 LOGISTICS = Layout(

@@ -1,28 +1,28 @@
 """Reading delivered CSV files whose layouts differ, by header name and with each row's place.
 
-The scan works on lines (`file_name`, `line_no`, `line_text`, and for a dated feed `release_date` as
-the caller typed it), so one large file is spread over many tasks like any other input. The lines
-come from a table, or from files by way of `carelake.sources.lines`.
+The scan works on the lines that `carelake.sources.lines` gives, so one large file is spread over
+many tasks like any other input.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import csv_line, parsing
-from carelake.operators.keyed import first_per_key
 from carelake.operators.projection import with_computed_once
 from carelake.operators.skew import Lookup
 from carelake.schema import Feed
+from carelake.sources.lines import TextFiles
+from carelake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 ACCEPTED_FILE = "ok"
 MALFORMED_LINE = "malformed_line"
-REFUSALS = ("missing_column", "bad_release_date", "future_release_date")
+REFUSALS = ("hidden_name", "missing_column", "bad_release_date", "future_release_date")
 
 
 @dataclass(frozen=True)
@@ -34,63 +34,53 @@ class CsvScan:
     files: DataFrame
     # One row per non-empty data line: its file's details, its `fields`, and `malformed`.
     data_lines: DataFrame
+    # The data lines of accepted files as feed columns, exactly as written. A line with broken
+    # quoting, or with more fields than its header, has nulls there and its text in `detail`.
+    records: DataFrame
 
-    def records(self) -> DataFrame:
-        """The data lines of accepted files as feed columns, exactly as written.
-
-        A line with broken quoting, or with more fields than its header, has nulls there and its
-        text in `detail`.
-        """
-        cells = (
-            csv_line.unescape(F.expr(f"get(fields, get(positions, {at}))")).alias(name)
-            for at, name in enumerate(self.feed.headers)
-        )
-        return (
-            self.data_lines.where(F.col("status") == ACCEPTED_FILE)
-            .withColumn("fields", F.expr("IF(malformed, NULL, fields)"))
-            .transform(with_computed_once, "cells", F.struct(*cells))
-            .selectExpr(
-                "file_name",
-                "line_no",
-                "IF(malformed, line_text, NULL) AS detail",
-                *(["release_date"] if self.feed.dated else []),
-                "cells.*",
-            )
-        )
+    def parsed_once(self) -> "CsvScan":
+        """The same scan with its records stored, for a caller that wants both kinds of them."""
+        return replace(self, records=materialize(self.records))
 
     def values(self) -> DataFrame:
         """The well-formed records, with missing fields as nulls."""
-        sound = self.records().where(F.isnull("detail")).drop("detail")
+        sound = self.records.where(F.isnull("detail")).drop("detail", "path", "file_no")
         return sound.withColumns({name: parsing.present(name) for name in self.feed.headers})
 
     def malformed_lines(self) -> DataFrame:
         """The malformed lines of accepted files, with the same columns as `refused_files`."""
         reason = F.lit(MALFORMED_LINE).alias("reject_reason")
-        return self.records().select("file_name", "line_no", reason, "detail").dropna()
+        malformed = self.records.where(F.isnotnull("detail"))
+        return malformed.select("file_name", "line_no", reason, "detail", "path")
 
     def refused_files(self) -> DataFrame:
         """Each refused file with its reason, and the columns it lacks or the date it was given."""
-        detail = F.coalesce(F.nullif("missing_columns", F.lit("")), "given_date")
+        detail = F.coalesce(
+            F.when(F.col("hidden"), "a name must not start with _ or ."),
+            F.nullif("missing_columns", F.lit("")),
+            "given_date",
+        )
         return self.files.where(F.col("status") != ACCEPTED_FILE).select(
             "file_name",
             F.col("header_no").alias("line_no"),
             F.col("status").alias("reject_reason"),
             detail.alias("detail"),
+            "path",
         )
 
     def set_aside(self, folder: str) -> None:
         """Log each refused file, and write those and the malformed lines to a new folder."""
-        for file in self.refused_files().collect():
-            log.warning("refused %s (%s: %s)", file.file_name, file.reject_reason, file.detail)
+        for name, _, reason, detail, path in self.refused_files().toLocalIterator():
+            log.warning("refused %s (%s: %s)", path or name, reason, detail)
         self.refused_files().union(self.malformed_lines()).write.parquet(folder)
         log.info("what could not be read of the %s files is in %s", self.feed.name, folder)
 
     def audit(self) -> DataFrame:
         """One row per file, refused or not: header drift, line counts and status."""
-        counts = self.data_lines.groupBy("file_name").agg(
+        counts = self.data_lines.groupBy("file").agg(
             F.count("*").alias("data_lines"), F.count_if("malformed").alias("malformed_lines")
         )
-        return self.files.join(counts, "file_name", "left").select(
+        return self.files.join(counts, "file", "left").select(
             "file_name",
             "missing_columns",
             "extra_columns",
@@ -100,54 +90,60 @@ class CsvScan:
         )
 
 
-def scan(lines: DataFrame, feed: Feed, today: date) -> CsvScan:
+def scan(delivered: TextFiles, feed: Feed, today: date) -> CsvScan:
     """Match every line with the header of its own file.
 
     The headers are sent to the lines, which are shuffled only if there are too many files for that.
     """
-    files = Lookup(_describe_files(_first_lines(lines, feed), feed, today), "file_name")
-    text = csv_line.without_line_end(F.col("line_text")).alias("line_text")
+    files = Lookup(_describe_files(delivered.files, feed, today), "file")
+    text = csv_line.without_line_end(F.col("line_text"))
     data_lines = (
-        files.attach_to(lines.select("file_name", "line_no", text))
+        files.attach_to(delivered.lines.withColumn("line_text", text))
         .where("line_no > header_no AND line_text != ''")
         .transform(with_computed_once, "fields", csv_line.split_fields(F.col("line_text")))
         .withColumn("malformed", F.expr("fields IS NULL OR size(fields) > width"))
     )
-    return CsvScan(feed, files.rows, data_lines)
-
+    return CsvScan(feed, files.rows, data_lines, _records(data_lines, feed))
 
-def _first_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Each file's line with the lowest number.
 
-    How high such a number can be is found from the numbers alone, which spares sorting the text of
-    all other lines.
-    """
-    lowest = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    given_date = "release_date" if feed.dated else "string(NULL)"
-    candidates = lines.where(F.col("line_no") <= lowest.select(F.max("line_no")).scalar())
-    return first_per_key(candidates, ["file_name"], "line_no").selectExpr(
-        "file_name", "line_no AS header_no", "line_text", f"{given_date} AS given_date"
+def _records(data_lines: DataFrame, feed: Feed) -> DataFrame:
+    cells = (
+        csv_line.unescape(F.expr(f"get(fields, get(positions, {at}))")).alias(name)
+        for at, name in enumerate(feed.headers)
+    )
+    return (
+        data_lines.where(F.col("status") == ACCEPTED_FILE)
+        .withColumn("fields", F.expr("IF(malformed, NULL, fields)"))
+        .transform(with_computed_once, "cells", F.struct(*cells))
+        .selectExpr(
+            "file_name",
+            "path",
+            "file_no",
+            "line_no",
+            "IF(malformed, line_text, NULL) AS detail",
+            *(["release_date"] if feed.dated else []),
+            "cells.*",
+        )
     )
 
 
-def _describe_files(first_lines: DataFrame, feed: Feed, today: date) -> DataFrame:
-    """Read each file's first line as its header. A malformed header names no column."""
-    header = csv_line.without_byte_order_mark(csv_line.without_line_end(F.col("line_text")))
+def _describe_files(files: DataFrame, feed: Feed, today: date) -> DataFrame:
+    """Read each file's header. A malformed header names no column."""
+    header = csv_line.without_byte_order_mark(csv_line.without_line_end(F.col("header")))
     names = F.coalesce(F.transform(csv_line.split_fields(header), csv_line.unescape), F.array())
     required = F.lit(list(feed.headers.values()))
     positions = F.transform(required, lambda name: F.array_position("names", name).cast("int") - 1)
     status = (
-        F.when(F.col("missing_columns") != "", "missing_column")
+        F.when(F.col("hidden"), "hidden_name")
+        .when(F.col("missing_columns") != "", "missing_column")
         .when(F.isnotnull("given_date") & F.isnull("release_date"), "bad_release_date")
         .when(F.col("release_date") > today, "future_release_date")
         .otherwise(ACCEPTED_FILE)
     )
     return (
-        first_lines.withColumn("names", names)
+        files.withColumn("names", names)
         .select(
-            "file_name",
-            "header_no",
-            "given_date",
+            *files.drop("header").columns,
             parsing.parse_release_date("given_date").alias("release_date"),
             F.size("names").alias("width"),
             positions.alias("positions"),

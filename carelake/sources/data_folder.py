@@ -7,7 +7,7 @@ lines of delivered CSV files (`weekly_csv`). Schemas are declared, so opening on
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.schema import HOSPITALS, LOGISTICS, QUALITY, QUALITY_FEED, WEEKLY_FEED, Feed
-from carelake.sources.filesystem import Files
+from carelake.sources.lines import TextFiles, files_of_table
 
 SCHEMAS = {
     "hospitals": HOSPITALS.schema,
@@ -19,10 +19,6 @@ SCHEMAS = {
     "quality_csv": "file_name string, line_no bigint, release_date string, line_text string",
 }
 
-_FEW_FILES = 2
-_FEW_ROW_GROUPS = 64 * 2**20
-_BYTES_PER_TASK = 256 * 2**10
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -37,23 +33,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return _read_for_parsing(spark, data_dir, f"{feed.name}_feed", "row_id")
-
-
-def read_csv_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return _read_for_parsing(spark, data_dir, f"{feed.name}_csv", "line_no")
-
+    return read_table(spark, data_dir, f"{feed.name}_feed")
 
-def _read_for_parsing(spark: SparkSession, data_dir: str, name: str, spread_by: str) -> DataFrame:
-    """Raw text, spread over all cores if its files would be read by only one or two tasks.
 
-    A Parquet row group cannot be split, and parsing a row costs several times as much as shuffling
-    it. Anything larger, or in more files, is read in parallel as it is and never shuffled here.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) > _FEW_FILES:
-        return rows
-    size = Files(spark).size_of(table_path(data_dir, name))
-    tasks = min(cores, size // _BYTES_PER_TASK)
-    return rows.repartition(tasks, spread_by) if tasks > 2 and size < _FEW_ROW_GROUPS else rows
+def read_csv_lines(spark: SparkSession, data_dir: str, feed: Feed) -> TextFiles:
+    return files_of_table(read_table(spark, data_dir, f"{feed.name}_csv"), feed.dated)

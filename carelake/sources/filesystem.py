@@ -1,12 +1,16 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# What writers leave beside their files: markers of completion, checksums and unfinished work.
+_NOT_DATA = re.compile(r"_SUCCESS|_temporary|_(started|committed)_.*|\..*\.crc|.*\._COPYING_")
+
 
 class Files:
     """Small-file access through the session's own Hadoop configuration and credentials."""
@@ -26,10 +30,26 @@ class Files:
             return []
         return [status.getPath().getName() for status in system.listStatus(path)]
 
-    def size_of(self, location: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
+    def files_at(self, location: str) -> list[str]:
+        """The full paths of a file, of the files under a folder, or of a pattern's matches."""
         system, path = self._locate(location)
-        return system.getContentSummary(path).getLength()
+
+        def data_among(statuses) -> Iterator[str]:
+            for status in statuses:
+                if not _NOT_DATA.fullmatch(status.getPath().getName()):
+                    yield from files_of(status)
+
+        def files_of(status) -> Iterator[str]:
+            if status.isDirectory():
+                yield from data_among(system.listStatus(status.getPath()))
+            else:
+                yield status.getPath().toString()
+
+        if system.exists(path):
+            return list(files_of(system.getFileStatus(path)))
+        if matches := system.globStatus(path):
+            return list(data_among(matches))
+        raise FileNotFoundError(f"nothing is at {location}")
 
     def absolute(self, location: str) -> str:
         """The location with its scheme and full path."""

@@ -1,73 +1,67 @@
-"""Text files as numbered lines: `file_name`, `line_no` from 1, and `line_text`."""
+"""Delivered text files as numbered lines, from the files themselves or from a table of lines."""
 
-from collections import Counter, defaultdict
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelake.operators.keyed import first_per_key
 from carelake.operators.skew import Lookup
 from carelake.schema import QUALITY_FEED, WEEKLY_FEED, Feed
-from carelake.sources.scratch import checkpoint
+from carelake.sources.filesystem import Files
+from carelake.sources.scratch import materialize
+
+_LISTING = pa.schema(
+    {
+        "path": pa.string(),
+        "file_name": pa.string(),
+        "file_no": pa.int32(),
+        "given_date": pa.string(),
+        "hidden": pa.bool_(),
+    }
+)
 
 
 class AmbiguousFiles(ValueError):
-    """A name orders a file and identifies it in the quarantine, so it must stand for just one."""
+    """A file was given with two different release dates."""
+
+
+class TextFiles(NamedTuple):
+    """Lines and what is known of their files, joined by the key `file`."""
 
+    # A row for each line: `file`, `line_no` and `line_text`.
+    lines: DataFrame
+    # A row for each file: `file`, `file_name`, `path` (null in a table), `file_no` (which orders
+    # files of one name), its first line as `header_no` and `header`, the release date as typed in
+    # `given_date`, and whether it is `hidden`, so that it could not be read.
+    files: DataFrame
 
-def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """The lines of files, folders or patterns. A file without a byte has one empty line.
 
-    A large file is read in splits, and its lines are numbered by adding up their line counts. The
-    checkpoint fixes the splits, which a second scan on a resized cluster might cut elsewhere.
+def read_lines(spark: SparkSession, paths: Iterable[str]) -> TextFiles:
+    """The lines of files, folders or patterns. A file without a byte has an empty header.
+
+    A file is identified by its path, so one that is named twice is read once, and files in
+    different folders may share a name. Spark reads no file whose name starts with `_` or `.`; such
+    a file is still listed, as hidden.
     """
-    text = _read_text(spark, paths)
-    names = _file_names(text)
-    _require_distinct(names, "files loaded together need different names")
-    lines = checkpoint(
-        text.selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS line_id",
-            "value AS line_text",
-        )
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    splits = Lookup(
-        lines.groupBy("file_name", "split_start")
-        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-        .withColumn("shift", lines_so_far - F.col("last_id")),
-        "file_name",
-        "split_start",
-    )
-    blank = _local_rows(spark, file_name=names).join(splits.rows, "file_name", "left_anti")
-    return (
-        splits.attach_to(lines)
-        .selectExpr("file_name", "line_id + shift AS line_no", "line_text")
-        .union(blank.selectExpr("file_name", "1L", "''"))
-    )
+    files_at = Files(spark).files_at
+    return _read(spark, dict.fromkeys(file for path in paths for file in files_at(str(path))))
 
 
-def read_dated_lines(spark: SparkSession, release_dates: Mapping[str, str]) -> DataFrame:
-    """As `read_lines`, with the `release_date` that each path is mapped to, as text."""
-    paths_of = defaultdict(list)
-    for path, release_date in release_dates.items():
-        paths_of[str(release_date)].append(path)
-    names, dates = [], []
-    for release_date, paths in paths_of.items():
-        released = _file_names(_read_text(spark, paths))
-        names += released
-        dates += [release_date] * len(released)
-    _require_distinct(names, "each file needs a name of its own and a single release date")
-    stamps = _local_rows(spark, file_name=names, release_date=dates)
-    return read_lines(spark, release_dates).join(stamps, "file_name")
+def read_dated_lines(spark: SparkSession, release_dates: Mapping[str, str]) -> TextFiles:
+    """As `read_lines`, with the release date that each path is mapped to."""
+    files_at = Files(spark).files_at
+    dated = ((file, day) for path, day in release_dates.items() for file in files_at(str(path)))
+    return _read(spark, one_date_each(dated))
 
 
 def read_feed_lines(
     spark: SparkSession, weekly: Sequence[str], quality: Mapping[str, str] | None
-) -> dict[Feed, DataFrame]:
+) -> dict[Feed, TextFiles]:
     """The lines of each feed that has files: weekly paths, and quality paths with their dates."""
     lines = {}
     if weekly:
@@ -77,20 +71,81 @@ def read_feed_lines(
     return lines
 
 
-def _read_text(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    return spark.read.text([str(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
+def one_date_each(dated_paths: Iterable[tuple[str, object]]) -> dict[str, str]:
+    release_dates: dict[str, str] = {}
+    for path, day in dated_paths:
+        if release_dates.setdefault(path, str(day)) != str(day):
+            raise AmbiguousFiles(f"{path} has two release dates: {release_dates[path]} and {day}")
+    return release_dates
 
 
-def _file_names(text: DataFrame) -> list[str]:
-    return [unquote(url.rpartition("/")[2]) for url in text.inputFiles()]
+def files_of_table(lines: DataFrame, dated: bool) -> TextFiles:
+    """The files in a table of `file_name`, `line_no`, `line_text` and, if dated, `release_date`.
 
+    A file's header is its line with the lowest number. How high such a number can be is found from
+    the numbers alone, which spares sorting the text of all other lines.
+    """
+    lowest = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    candidates = lines.where(F.col("line_no") <= lowest.select(F.max("line_no")).scalar())
+    files = first_per_key(candidates, ["file_name"], "line_no").selectExpr(
+        "file_name AS file",
+        "file_name",
+        "string(NULL) AS path",
+        "0 AS file_no",
+        "line_no AS header_no",
+        "line_text AS header",
+        f"{'release_date' if dated else 'string(NULL)'} AS given_date",
+        "false AS hidden",
+    )
+    return TextFiles(lines.selectExpr("file_name AS file", "line_no", "line_text"), files)
 
-def _require_distinct(names: list[str], rule: str) -> None:
-    repeated = sorted(name for name, count in Counter(names).items() if count > 1)
-    if repeated:
-        raise AmbiguousFiles(f"{rule}: {', '.join(repeated)}")
+
+def _read(spark: SparkSession, given_dates: Mapping[str, str | None]) -> TextFiles:
+    """A large file is read in splits, and its lines are numbered by adding up their line counts.
+
+    The Parquet copy fixes the splits, which a second scan on a resized cluster might cut elsewhere.
+    The pass that counts a split's lines also takes the header.
+    """
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in given_dates]
+    text = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
+    lines = materialize(
+        text.selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS line_id",
+            "value AS line_text",
+        )
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start"))
+    header = F.expr("min_by(line_text, line_id) FILTER (WHERE split_start = 0) AS header")
+    splits = Lookup(
+        lines.groupBy("file", "split_start")
+        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"), header)
+        .withColumn("shift", lines_so_far - F.col("last_id")),
+        "file",
+        "split_start",
+    )
+    headers = splits.rows.where("split_start = 0").selectExpr(
+        "file", "header", "url_decode(replace(file, '+', '%2B')) AS path"
+    )
+    files = (
+        spark.createDataFrame(_listing(given_dates, text))
+        .join(headers, "path", "left")
+        .withColumns({"file": F.coalesce("file", "path"), "header_no": F.lit(1).cast("long")})
+        .fillna({"header": ""})
+    )
+    numbered = splits.attach_to(lines).selectExpr("file", "line_id + shift AS line_no", "line_text")
+    return TextFiles(numbered, files)
+
+
+def _listing(given_dates: Mapping[str, str | None], text: DataFrame) -> pa.Table:
+    readable = {unquote(_name_of(url)) for url in text.inputFiles()}
+    rows = (
+        (path, _name_of(path), number, given_dates[path], _name_of(path) not in readable)
+        for number, path in enumerate(sorted(given_dates))
+    )
+    return pa.Table.from_pylist([dict(zip(_LISTING.names, row)) for row in rows], _LISTING)
 
 
-def _local_rows(spark: SparkSession, **columns: list[str]) -> DataFrame:
-    texts = {name: pa.array(values, pa.string()) for name, values in columns.items()}
-    return spark.createDataFrame(pa.table(texts))
+def _name_of(path: str) -> str:
+    return path.rpartition("/")[2]

@@ -1,9 +1,18 @@
-"""The store: hospitals, their weekly facts and quality snapshots, and a quarantine per feed."""
+"""The store: hospitals, their facts and snapshots, and each feed's quarantine and load history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType
-
-from carelake.schema import FEEDS, HOSPITALS, LOGISTICS, QUALITY, Feed, Layout, struct_of
+from pyspark.sql.types import DateType, LongType, StringType
+
+from carelake.schema import (
+    FEEDS,
+    HOSPITALS,
+    LOGISTICS,
+    QUALITY,
+    Feed,
+    Layout,
+    hash_bucket,
+    struct_of,
+)
 from carelake.sources.data_folder import table_path
 from carelake.sources.scratch import new_folder
 from carelake.sources.table import Table
@@ -13,20 +22,37 @@ def quarantine_layout(feed: Feed) -> Layout:
     """What a load set aside, with every field as delivered so that it can be mended and resent.
 
     `delivery` is a file name or a load id, and `place` a line number or a row id. `detail` is the
-    text of a malformed line, or what is wrong with a refused file.
+    text of a malformed line, or what is wrong with a refused file. A file may be sent again under
+    the same name and `path` with other content, so only a whole row identifies itself.
     """
     origin = {
         "delivery": StringType(),
+        "path": StringType(),
         "place": LongType(),
         "reject_reason": StringType(),
         "detail": StringType(),
     }
     schema = struct_of({**origin, **feed.raw_types})
-    return Layout(f"{feed.name}_quarantine", schema, key=("delivery", "place", "reject_reason"))
+    key = tuple(schema.names)
+    return Layout(f"{feed.name}_quarantine", schema, key, bucket=hash_bucket("delivery"))
+
+
+def history_layout(feed: Feed) -> Layout:
+    """What became of each batch of a feed. `digest` is a hash of its rows' places and outcomes."""
+    counts = ("rows_read", "rows_rejected", "rows_skipped", "rows_inserted", "files_refused")
+    columns = {
+        "load_no": LongType(),
+        "loaded_on": DateType(),
+        **dict.fromkeys(("first_delivery", "last_delivery"), StringType()),
+        **dict.fromkeys((*counts, "digest"), LongType()),
+    }
+    key = ("digest", "rows_read")
+    return Layout(f"{feed.name}_loads", struct_of(columns), key, bucket=hash_bucket("digest"))
 
 
-# The tables that loads write, hospitals first.
+# The tables that delivered rows go to, hospitals first.
 LOADED_LAYOUTS = (HOSPITALS, LOGISTICS, QUALITY, *map(quarantine_layout, FEEDS))
+STORE_LAYOUTS = (*LOADED_LAYOUTS, *map(history_layout, FEEDS))
 
 
 class Store:
@@ -55,6 +81,9 @@ class Store:
     def quarantine(self, feed: Feed) -> Table:
         return self.table(quarantine_layout(feed))
 
+    def history(self, feed: Feed) -> Table:
+        return self.table(history_layout(feed))
+
     def snapshot(self) -> dict[str, DataFrame]:
         """The three tables as they are now, by name, unaffected by later loads.
 
@@ -70,7 +99,7 @@ def create_tables(spark: SparkSession, root: str, reset: bool = False) -> Store:
     A reset empties the facts first, so that none is ever readable without its hospital.
     """
     store = Store(spark, root)
-    tables = [store.create(layout) for layout in LOADED_LAYOUTS]
+    tables = [store.create(layout) for layout in STORE_LAYOUTS]
     if reset:
         for table in reversed(tables):
             table.clear()

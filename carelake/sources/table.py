@@ -19,26 +19,25 @@ from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.functions.dates import on_dates
+from carelake.operators.slicing import dates_of
 from carelake.schema import Layout
 from carelake.sources.filesystem import Files, VersionFiles
 
 _OWN_FOLDER = "write="
-# A date, or a table without partitions, that is spread over more folders than this is compacted by
-# the write that gets it there. So a stream can run for years without slowing its readers down.
-_MOST_FOLDERS = 32
 
 
 class Folder(NamedTuple):
     """Parquet files of a table."""
 
     path: str
-    # The one date that the folder holds, if it is a partition.
-    day: str | None = None
-    # If it is not, the dates for which a later folder stands in.
+    # The one date or bucket that the folder holds, if it is a partition.
+    part: str | None = None
+    # If it is not, the dates or buckets for which a later folder stands in.
     replaced: Sequence[str] = ()
 
 
@@ -83,10 +82,20 @@ class Table:
 
     def read_dates(self, dates: Iterable[date], version: Version | None = None) -> DataFrame:
         """The rows of some dates only. The partitions of other dates are not even listed."""
-        version, days = version or self.version(), set(map(str, dates))
-        folders = [folder for folder in version.folders if not folder.day or folder.day in days]
-        rows = self._read_folders(self._schema_of(version), folders)
-        return rows.where(on_dates(self.layout.date_column, days))
+        return self._read_parts(dates, version or self.version())
+
+    def read_buckets(self, buckets: Iterable[object]) -> DataFrame:
+        """The rows of some buckets only."""
+        return self._read_parts(buckets, self.version())
+
+    def dates(self) -> set[date]:
+        """The dates that have rows. Partitions tell theirs without being read."""
+        version = self.version()
+        schema = self._schema_of(version)
+        days = {date.fromisoformat(folder.part) for folder in version.folders if folder.part}
+        if mixed := [folder for folder in version.folders if not folder.part]:
+            days |= dates_of(self._read_folders(schema, mixed), self.layout.date_column)
+        return days
 
     def clear(self) -> None:
         """Make the table empty, creating it if need be."""
@@ -99,13 +108,11 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows and return their number. No rows make no new version."""
-        base = self.version()
-        written = self._write(rows)
-        added = self._read_folders(self.layout.schema, written).count()
-        if added:
-            days = [folder.day for folder in written] if self.layout.partitioned else None
-            self._commit(base, [*base.folders, *written], days)
-            self.compact(_MOST_FOLDERS)
+        base, written = self.version(), Observation()
+        folders = self._write(rows, written)
+        if added := written.get["rows"]:
+            days = [folder.part for folder in folders] if self.layout.partitioned else None
+            self._commit(base, [*base.folders, *folders], days)
         return added
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
@@ -118,20 +125,19 @@ class Table:
     ) -> None:
         """Make the rows the whole content of those dates, and leave the others untouched."""
         base, days = self.version(), set(map(str, dates))
-        kept = [
-            folder if folder.day else Folder(folder.path, None, sorted(days.union(folder.replaced)))
-            for folder in base.folders
-            if folder.day not in days
-        ]
-        self._commit(base, kept + self._write(rows), sorted(days), progress)
-        self.compact(_MOST_FOLDERS)
-
-    def compact(self, most_folders: int = 1) -> None:
-        """Rewrite the dates that are spread over more folders than that, and only those."""
+        self._commit(base, _without(base.folders, days) + self._write(rows), sorted(days), progress)
+
+    def replace_buckets(self, rows: DataFrame, buckets: Iterable[object]) -> None:
+        """In one step, empty those buckets and add the rows, whichever bucket they belong to."""
+        base = self.version()
+        self._commit(base, _without(base.folders, set(map(str, buckets))) + self._write(rows))
+
+    def compact(self) -> None:
+        """Rewrite the partitions that are spread over several folders, and only those."""
         base = self.version()
-        pieces = Counter(folder.day for folder in base.folders)
-        whole = [folder for folder in base.folders if pieces[folder.day] <= most_folders]
-        scattered = [folder for folder in base.folders if pieces[folder.day] > most_folders]
+        pieces = Counter(folder.part for folder in base.folders)
+        whole = [folder for folder in base.folders if pieces[folder.part] == 1]
+        scattered = [folder for folder in base.folders if pieces[folder.part] > 1]
         if scattered:
             rewritten = self._write(self._read_folders(self._schema_of(base), scattered))
             self._commit(base, whole + rewritten, [], base.progress)
@@ -153,19 +159,23 @@ class Table:
         found = (folder.path for write in writes for folder in self._folders_of(write))
         return sorted(f"{self.path}/{path}" for path in found if path not in in_force)
 
-    def _write(self, rows: DataFrame) -> list[Folder]:
-        """Write new folders. Rebalancing joins small dates into few files and splits big ones."""
-        write = f"{_OWN_FOLDER}{uuid4()}"
-        by_date = [self.layout.date_column] if self.layout.partitioned else []
-        balanced = self._conform(rows).hint("rebalance", *by_date)
-        balanced.write.partitionBy(*by_date).parquet(f"{self.path}/{write}")
+    def _write(self, rows: DataFrame, counter: Observation | None = None) -> list[Folder]:
+        """Write new folders. Rebalancing joins small parts into few files and splits big ones."""
+        write, rows = f"{_OWN_FOLDER}{uuid4()}", self._conform(rows)
+        by_part = [self.layout.date_column] if self.layout.partitioned else []
+        if self.layout.bucket:
+            rows, by_part = rows.withColumn("bucket", F.expr(self.layout.bucket)), ["bucket"]
+        rows = rows.hint("rebalance", *by_part)
+        if counter:
+            rows = rows.observe(counter, F.count("*").alias("rows"))
+        rows.write.partitionBy(*by_part).parquet(f"{self.path}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[Folder]:
-        if not self.layout.partitioned:
+        if not (self.layout.partitioned or self.layout.bucket):
             return [Folder(write)]
         names = sorted(name for name in self._files.names_in(f"{self.path}/{write}") if "=" in name)
-        return [Folder(f"{write}/{name}", day=name.partition("=")[2]) for name in names]
+        return [Folder(f"{write}/{name}", part=name.partition("=")[2]) for name in names]
 
     def _commit(
         self,
@@ -191,22 +201,40 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}; create it first")
         return StructType.fromJson(version.schema)
 
+    def _read_parts(self, parts: Iterable[object], version: Version) -> DataFrame:
+        parts = set(map(str, parts))
+        folders = [folder for folder in version.folders if not folder.part or folder.part in parts]
+        return self._read_folders(self._schema_of(version), folders).where(self._is_in(parts))
+
     def _read_folders(self, schema: StructType, folders: Sequence[Folder]) -> DataFrame:
         """One scan for all folders that can be read in the same way."""
         alike = defaultdict(list)
         for folder in folders:
             own = folder.path.startswith(_OWN_FOLDER)
             location = f"{self.path}/{folder.path}" if own else folder.path
-            alike[own, tuple(folder.replaced)].append(location)
+            alike[own and self.layout.partitioned, tuple(folder.replaced)].append(location)
         scans = []
-        for (own, replaced), locations in alike.items():
-            options = {"basePath": self.path} if own else {}
+        for (date_in_path, replaced), locations in alike.items():
+            options = {"basePath": self.path} if date_in_path else {}
             rows = self.spark.read.schema(schema).options(**options).parquet(*locations)
             if replaced:
-                rows = rows.where(~on_dates(self.layout.date_column, replaced))
+                rows = rows.where(~self._is_in(replaced))
             scans.append(rows.select(schema.fieldNames()))
         return reduce(DataFrame.union, scans) if scans else empty_rows(self.spark, schema)
 
+    def _is_in(self, parts: Iterable[str]) -> Column:
+        if self.layout.bucket:
+            return F.expr(f"string({self.layout.bucket})").isin(sorted(parts))
+        return on_dates(self.layout.date_column, parts)
+
+
+def _without(folders: Sequence[Folder], parts: set[str]) -> list[Folder]:
+    return [
+        folder if folder.part else Folder(folder.path, None, sorted(parts.union(folder.replaced)))
+        for folder in folders
+        if folder.part not in parts
+    ]
+
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that Catalyst knows to be empty."""

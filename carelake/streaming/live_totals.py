@@ -29,6 +29,7 @@ BED_UTILIZATION = Layout(
     ),
     key=("week",),
     date_column="week",
+    partitioned=True,
 )
 
 TRAILING_USAGE = Layout(
@@ -43,6 +44,7 @@ TRAILING_USAGE = Layout(
     ),
     key=("window_end", "state"),
     date_column="window_end",
+    partitioned=True,
 )
 
 

@@ -2,30 +2,28 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from carelake.session import session_builder
 from carelake.sources.store import Store, create_tables
+from tests.odd_tables import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
 
-SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "4g",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    # Thousands of tiny jobs spend their time planning and compiling, which these cut down.
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-}
+
+def folder_named_by(variable: str) -> Path:
+    """Tests that need the folder are skipped if the environment does not name it."""
+    if variable not in os.environ:
+        pytest.skip(f"{variable} is not set")
+    return Path(os.environ[variable])
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config(map=SETTINGS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
@@ -38,7 +36,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return folder_named_by("TEST_DATA_DIR")
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +49,12 @@ def store(spark, tmp_path) -> Store:
     return create_tables(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Runs a ready-made query on a data folder that holds just the rows given for each table."""
+    return lambda query, **tables: query(spark, write_tables(tmp_path, tables))
+
+
 @pytest.fixture
 def configure(spark):
     """Sets SQL options for one test."""

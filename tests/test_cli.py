@@ -82,6 +82,8 @@ def test_mistakes_end_with_a_message_and_a_failure_code(carelake, tmp_path, qual
     assert "2-quality.csv (bad_release_date" in failure("load-quality", "2022-02-30", quality_file)
     assert "2-quality.csv (missing_column" in failure("load-weekly", quality_file)
     assert "nowhere.csv" in failure("load-weekly", tmp_path / "nowhere.csv")
+    twice = ["--quality", "2022-01-01", quality_file, "--quality", "2022-07-01", quality_file]
+    assert "two release dates" in failure("run", tmp_path / "reports", *twice)
     assert "no weekly records" in failure("dashboard", tmp_path / "reports")
     assert "2022-10-07" in failure("dashboard", tmp_path / "reports", "--week", "2022-10-07")
 
@@ -90,6 +92,7 @@ def test_watch_loads_what_has_landed(spark, store, carelake, tmp_path):
     build.weekly_feed(spark, [weekly_row()]).write.parquet(str(tmp_path / "landing" / "first"))
     assert carelake("watch", "weekly", tmp_path / "landing", tmp_path / "progress")[0] == 0
     assert store.logistics.read().count() == 1
+    assert "rows_read=1, rows_rejected=0, rows_skipped=0, rows_inserted=1" in carelake("loads")[1]
 
 
 def test_query_writes_its_whole_result(spark, data_dir, tmp_path):

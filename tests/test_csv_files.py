@@ -50,7 +50,7 @@ def test_malformed_lines_are_set_aside_with_their_numbers(spark, tmp_path):
     )
     scan.set_aside(str(tmp_path / "unread"))
     assert_same_rows(
-        spark.read.parquet(str(tmp_path / "unread")),
+        spark.read.parquet(str(tmp_path / "unread")).drop("path"),
         [("a.csv", number, "malformed_line", lines[number - 2]) for number in (3, 5, 6, 7)],
     )
     assert rows_of(scan.audit()) == [("a.csv", "", "", 7, 4, "ok")]
@@ -68,9 +68,10 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, configure, tmp_pat
     for name, size in sizes.items():
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, size + 1)))
 
+    lines, files = read_lines(spark, [tmp_path])
     assert_same_rows(
-        read_lines(spark, [tmp_path]).select("file_name", "line_no", "line_text"),
-        [(name, n, str(n)) for name, size in sizes.items() for n in range(1, size + 1)],
+        lines.join(files, "file").select("file_name", "header", "line_no", "line_text"),
+        [(name, "1", n, str(n)) for name, size in sizes.items() for n in range(1, size + 1)],
     )
 
 
@@ -89,7 +90,7 @@ def test_each_refused_file_is_reported_with_its_reason(spark, tmp_path):
     scan = csv_files.scan(read_dated_lines(spark, files), QUALITY_FEED, TODAY)
 
     assert rows_of(scan.values(), "file_name", "release_date") == [("good.csv", date(2022, 1, 5))]
-    assert sorted(rows_of(scan.refused_files())) == [
+    assert sorted(rows_of(scan.refused_files().drop("path"))) == [
         ("early.csv", 1, "future_release_date", "2023-07-01"),
         ("impossible.csv", 1, "bad_release_date", "2023-04-31"),
         ("lacking.csv", 1, "missing_column", "Facility ID|Facility Name"),
@@ -98,14 +99,32 @@ def test_each_refused_file_is_reported_with_its_reason(spark, tmp_path):
 
 
 def test_files_of_one_name_are_not_mixed_up(spark, tmp_path):
-    paths = [write_csv(tmp_path / folder / "a.csv", WEEKLY_FEED, []) for folder in "xy"]
-    with pytest.raises(AmbiguousFiles, match="a.csv"):
-        read_lines(spark, paths)
+    columns = list(WEEKLY_FEED.headers)
+    write_csv(tmp_path / "x" / "a.csv", WEEKLY_FEED, [weekly_row(city="X")], columns)
+    write_csv(tmp_path / "y" / "a.csv", WEEKLY_FEED, [weekly_row(city="Y")], columns[::-1])
+    assert sorted(rows_of(scan_weekly(spark, tmp_path).values(), "city")) == [("X",), ("Y",)]
+
+
+def test_every_file_but_a_marker_is_read_or_refused(spark, tmp_path):
+    readable = ["a[1].csv", "_old/b{2}.csv", "week=3/c*.csv"]
+    for name in [*readable, "_late.csv", ".late.csv", "_SUCCESS", "_temporary/0/d.csv"]:
+        write_csv(tmp_path / name, WEEKLY_FEED, [weekly_row()])
+
+    for given in (tmp_path, tmp_path / "*"):
+        assert dict(rows_of(scan_weekly(spark, given).audit(), "file_name", "status")) == {
+            **dict.fromkeys(["a[1].csv", "b{2}.csv", "c*.csv"], "ok"),
+            **dict.fromkeys(["_late.csv", ".late.csv"], "hidden_name"),
+        }
+    assert scan_weekly(spark, tmp_path / "a[1].csv").values().count() == 1
+
+
+def test_empty_folder_holds_no_file(spark, tmp_path):
+    assert rows_of(scan_weekly(spark, tmp_path).audit()) == []
 
 
 def test_file_that_is_named_twice_is_read_once(spark, tmp_path):
     path = write_csv(tmp_path / "a.csv", WEEKLY_FEED, [weekly_row()])
-    assert sorted(rows_of(read_lines(spark, [path, tmp_path]), "line_no")) == [(1,), (2,)]
+    assert sorted(rows_of(read_lines(spark, [path, tmp_path]).lines, "line_no")) == [(1,), (2,)]
 
 
 def test_file_cannot_have_two_release_dates(spark, tmp_path):

@@ -22,7 +22,7 @@ from carelake.schema import (
     WEEKLY_FEED,
 )
 from carelake.sources.scratch import shared_folder
-from carelake.sources.store import LOADED_LAYOUTS, create_tables, quarantine_layout
+from carelake.sources.store import LOADED_LAYOUTS, STORE_LAYOUTS, create_tables, quarantine_layout
 from tests.building import friday, landed, quality_row, weekly_row, write_csv
 from tests.comparing import rows_of
 
@@ -37,6 +37,10 @@ def everything_in(store) -> list[list[tuple]]:
     return [stored(store.table(layout)) for layout in LOADED_LAYOUTS]
 
 
+def versions_of(store) -> list:
+    return [store.table(layout).version() for layout in STORE_LAYOUTS]
+
+
 def test_sequence_of_weekly_and_quality_files(store, tmp_path):
     def weekly(name: str, *rows: dict) -> LoadCounts:
         return load_weekly_files(store, [write_csv(tmp_path / name, WEEKLY_FEED, rows)], TODAY)
@@ -73,14 +77,14 @@ def test_whatever_is_not_loaded_is_quarantined_once(store, tmp_path):
         write_csv(tmp_path / "a.csv", WEEKLY_FEED, lines),
         write_csv(tmp_path / "b.csv", WEEKLY_FEED, [weekly_row()], list(WEEKLY_FEED.headers)[1:]),
     ]
-    refused = {"b.csv": "missing_column: hospital_pk"}
+    refused = {f"file:{files[1]}": "missing_column: hospital_pk"}
     assert load_weekly_files(store, files, TODAY) == LoadCounts("weekly", 3, 2, 0, 1, refused)
     after_first = everything_in(store)
-    versions = [store.table(layout).version() for layout in LOADED_LAYOUTS]
+    versions = versions_of(store)
     assert load_weekly_files(store, files, TODAY) == LoadCounts("weekly", 3, 2, 1, 0, refused)
 
     assert everything_in(store) == after_first
-    assert [store.table(layout).version() for layout in LOADED_LAYOUTS] == versions
+    assert versions_of(store) == versions
     columns = ("delivery", "place", "reject_reason", "detail", HOSPITAL, "city")
     assert stored(store.quarantine(WEEKLY_FEED), *columns) == [
         ("a.csv", 3, "malformed_line", '010002,"cut', None, None),
@@ -91,11 +95,76 @@ def test_whatever_is_not_loaded_is_quarantined_once(store, tmp_path):
 
 def test_release_dated_in_the_future_writes_no_hospital_and_no_snapshot(store, tmp_path):
     files = {write_csv(tmp_path / "a.csv", QUALITY_FEED, [quality_row()]): "2023-07-01"}
-    refused = {"a.csv": "future_release_date: 2023-07-01"}
+    refused = {f"file:{tmp_path}/a.csv": "future_release_date: 2023-07-01"}
     assert load_quality_files(store, files, TODAY) == LoadCounts("quality", 0, 0, 0, 0, refused)
     assert stored(store.hospitals) == stored(store.quality) == []
 
 
+def test_files_of_one_name_each_keep_their_rejects(store, tmp_path):
+    def send(folder: str, bad_key: str) -> None:
+        file = write_csv(tmp_path / folder / "weekly.csv", WEEKLY_FEED, [weekly_row(pk=bad_key)])
+        assert load_weekly_files(store, [file], TODAY).rows_rejected == 1
+
+    sent = [("w1", "111"), ("w2", "111"), ("w2", "222")]
+    for delivery in [*sent, sent[0]]:
+        send(*delivery)
+
+    expected = [(f"file:{tmp_path}/{folder}/weekly.csv", 2, key) for folder, key in sent]
+    assert stored(store.quarantine(WEEKLY_FEED), "path", "place", HOSPITAL) == expected
+
+
+def test_releases_of_one_name_load_together_in_the_order_of_their_paths(store, tmp_path):
+    files = {
+        write_csv(tmp_path / name / "q.csv", QUALITY_FEED, [quality_row(facility_name=name)]): day
+        for name, day in [("q2", "2021-07-01"), ("q1", "2022-01-01")]
+    }
+    assert load_quality_files(store, files, TODAY) == LoadCounts("quality", 2, 0, 0, 2)
+    assert stored(store.hospitals, "hospital_name") == [("q2",)]
+
+
+def test_file_that_cannot_be_read_for_its_name_is_refused_aloud(spark, store, tmp_path):
+    files = [write_csv(tmp_path / n, WEEKLY_FEED, [weekly_row()]) for n in ("a.csv", "_late.csv")]
+    scratch = set(Path(shared_folder(spark)).iterdir())
+
+    counts = load_weekly_files(store, files, TODAY)
+
+    assert counts.rows_inserted == 1 and "_late.csv (hidden_name" in str(counts)
+    assert stored(store.quarantine(WEEKLY_FEED), "delivery") == [("_late.csv",)]
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
+
+
+def test_quality_load_writes_only_the_hospitals_that_it_must(spark, store):
+    def release(*rows: dict) -> set[str]:
+        load(store, [Batch.of_landed_rows(QUALITY_FEED, landed(spark, QUALITY_FEED, rows))], TODAY)
+        return set(store.hospitals.read().inputFiles())
+
+    rows = [quality_row(facility_id=f"{n:06d}") for n in range(200)]
+    files, versions = release(*rows), versions_of(store)
+    assert release(*rows) == files and versions_of(store) == versions
+
+    renamed = release(*rows, rows[0] | {"facility_name": "Omega"})
+    assert len(files) == 16 and len(files - renamed) == len(renamed - files) == 1
+    assert renamed < release(*rows[1:], quality_row(facility_id="NEWONE"))
+    assert store.hospitals.read().count() == 201
+
+
+def test_quarantine_of_other_deliveries_is_not_read(spark, store):
+    def reject(*load_ids: int) -> None:
+        rows = landed(spark, WEEKLY_FEED, [weekly_row(pk="short", load_id=n) for n in load_ids])
+        load(store, [Batch.of_landed_rows(WEEKLY_FEED, rows)], TODAY)
+
+    table = store.quarantine(WEEKLY_FEED)
+    reject(*range(100))
+    own = table.read().where("delivery = '0'").selectExpr("input_file_name()").first()[0]
+    # The other files are spoiled on purpose, so that reading any of them would fail.
+    for url in set(table.read().inputFiles()) - {own}:
+        Path(url.removeprefix("file://")).write_bytes(b"spoiled")
+    version = table.version()
+
+    reject(0)
+    assert table.version() == version
+
+
 def backlog(seed: int) -> list[tuple]:
     """Rows of both feeds in order of arrival, over few keys so that most of them conflict."""
     dice, rows = random.Random(seed), []

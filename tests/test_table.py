@@ -103,9 +103,9 @@ def test_second_writer_fails_instead_of_undoing_the_first(spark, store, monkeypa
     slow = Store(spark, store.root).logistics
     write = slow._write
 
-    def overtaken(rows):
+    def overtaken(*arguments):
         store.logistics.append(records(spark, ("a", 0, 1)))
-        return write(rows)
+        return write(*arguments)
 
     monkeypatch.setattr(slow, "_write", overtaken)
     with pytest.raises(FileExistsError):
@@ -126,11 +126,20 @@ def test_copy_of_a_store_stands_alone(spark, store, tmp_path):
     assert all("/copy/" in path for path in copy.inputFiles())
 
 
-def test_table_compacts_itself_and_keeps_its_progress(spark, store, monkeypatch):
-    monkeypatch.setattr("carelake.sources.table._MOST_FOLDERS", 2)
-    table = store.create(replace(LOGISTICS, name="small", partitioned=False))
-    for step in range(3):
-        table.replace_dates(records(spark, ("a", step % 2, step)), [friday(step % 2)], step)
+def test_replacing_buckets_adds_rows_to_the_others(spark, store, tmp_path):
+    records(spark, ("a", 0, 1), ("b", 0, 1)).write.parquet(str(tmp_path / "given"))
+    table = store.create(replace(LOGISTICS, name="by_key", partitioned=False, bucket=HOSPITAL))
+    table.start_from(str(tmp_path / "given"))
+
+    table.replace_buckets(records(spark, ("a", 0, 2), ("b", 0, 2), ("c", 0, 2)), ["a"])
+    table.replace_buckets(records(spark), ["c"])
+
+    assert content(table.read()) == [("a", 0, 2), ("b", 0, 1), ("b", 0, 2)]
+    assert content(table.read_buckets(["b"])) == [("b", 0, 1), ("b", 0, 2)]
+
 
-    assert content(table.read()) == [("a", 0, 2), ("a", 1, 1)]
-    assert (len(table.version().folders), table.version().progress) == (1, 2)
+def test_dates_are_those_of_partitions_and_of_given_files(spark, store, tmp_path):
+    records(spark, ("a", 0, 1), ("a", 1, 1)).write.parquet(str(tmp_path / "given"))
+    store.logistics.start_from(str(tmp_path / "given"))
+    store.logistics.replace_dates(records(spark, ("a", 2, 1)), [friday(1), friday(2)])
+    assert store.logistics.dates() == {friday(0), friday(2)}
