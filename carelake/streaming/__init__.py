@@ -1,6 +1,6 @@
 """Structured Streaming jobs over landing folders.
 
-No job has a watermark, because a row of any age counts. Totals and spells, which stay small, live
-in Spark's state store. Memory of every key seen, which grows with all history, lives in
-week-partitioned tables of which a batch reads only the weeks that it touches.
+No job has a watermark, because a row of any age counts. Totals, which stay small, live in Spark's
+state store. Memory of every key seen, which grows with all history, lives in partitioned tables of
+which a batch reads only the parts that it touches.
 """

@@ -1,15 +1,15 @@
 """Watching the feeds for trouble: rejected rows, hospitals gone silent, and sudden changes."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
-from carelake.functions.dates import on_dates
+from carelake.functions.dates import week_before
 from carelake.functions.measures import as_double
 from carelake.ingest.cleaning import screen
 from carelake.operators.keyed import unseen
@@ -25,7 +25,7 @@ from carelake.schema import (
     Layout,
     struct_of,
 )
-from carelake.sources.scratch import checkpoint
+from carelake.sources.scratch import materialize, staging
 from carelake.sources.store import Store
 from carelake.streaming.running import Run, watch
 
@@ -54,6 +54,12 @@ SILENCES = Layout(
         }
     ),
     key=(HOSPITAL, "last_heard"),
+    bucket="nvl(string(resumed_on), 'open')",
+)
+
+# Rejected rows are heard from no hospital; their row, with a null key, only moves the clock.
+LAST_HEARD = Layout(
+    "last_heard", struct_of({HOSPITAL: StringType(), "last_heard": DateType()}), key=(HOSPITAL,)
 )
 
 COVID_READINGS = LOGISTICS.narrowed("covid_readings", COVID_BEDS)
@@ -104,35 +110,30 @@ def start_silence_alerts(
 ) -> StreamingQuery:
     """Alert when a hospital has sent no usable row for more than `days`, until it does again.
 
-    The clock is the latest day of receipt, so an alert opens without any row of that hospital. The
-    state is each hospital's spells of unbroken delivery, as session windows, and an alert is the
-    gap after a spell. Rejected rows form spells without a hospital: they only move the clock.
+    The clock is the latest day of receipt, so an alert opens without any row of that hospital.
+    Batches must come in order of receipt: a day before a hospital was last heard is ignored.
+
+    The state is one day for each hospital. A batch renews the open alerts and appends those that it
+    closes, which are never touched again. The state is saved last, so a batch can be replayed.
     """
-    table = store.create(SILENCES)
-    midnight = F.timestamp_seconds(F.unix_date("received_on").cast("long") * _SECONDS_PER_DAY)
-    spells = (
-        _screened(store, WEEKLY_FEED, landing, today)
-        .select(
-            F.when(F.isnull("reject_reason"), F.col(HOSPITAL)).alias(HOSPITAL),
-            "received_on",
-            midnight.alias("midnight"),
-        )
-        .groupBy(HOSPITAL, F.session_window("midnight", f"{days * _SECONDS_PER_DAY + 1} seconds"))
-        .agg(F.min("received_on").alias("first_heard"), F.max("received_on").alias("last_heard"))
+    alerts, state = store.create(SILENCES), store.create(LAST_HEARD)
+    next_day = F.lead("last_heard").over(Window.partitionBy(HOSPITAL).orderBy("last_heard"))
+
+    def advance(heard: DataFrame) -> None:
+        with staging(store.spark):
+            new_days = _days_since_last_heard(state.read(), heard)
+            gaps = materialize(new_days.withColumn("resumed_on", next_day))
+            silent_until = F.coalesce("resumed_on", gaps.select(F.max("last_heard")).scalar())
+            silences = gaps.withColumn("silent_days", F.datediff(silent_until, "last_heard"))
+            silences = silences.where(F.col("silent_days") > days)
+            closed_before = alerts.read_buckets(dates_of(silences, "resumed_on"))
+            alerts.replace_buckets(unseen(silences, closed_before, SILENCES.key), ["open"])
+            state.replace(gaps.where(F.isnull("resumed_on")))
+
+    heard = _screened(store, WEEKLY_FEED, landing, today).selectExpr(
+        f"IF(reject_reason IS NULL, {HOSPITAL}, NULL) AS {HOSPITAL}", "received_on AS last_heard"
     )
-
-    def publish(spells: DataFrame) -> None:
-        spells = checkpoint(spells)
-        clock = spells.select(F.max("last_heard")).scalar()
-        next_spell = F.lead("first_heard").over(Window.partitionBy(HOSPITAL).orderBy("first_heard"))
-        table.replace(
-            spells.where(F.isnotnull(HOSPITAL))
-            .withColumn("resumed_on", next_spell)
-            .withColumn("silent_days", F.datediff(F.coalesce("resumed_on", clock), "last_heard"))
-            .where(F.col("silent_days") > days)
-        )
-
-    return run.start(spells, publish, "complete")
+    return run.start(heard, advance)
 
 
 def start_covid_change_alerts(
@@ -151,25 +152,38 @@ def start_covid_change_alerts(
         if not weeks:
             return
         readings.append(unseen(rows.dropDuplicates(key), readings.read_dates(weeks), key))
-        affected = on_dates(WEEK, weeks) | on_dates(f"date_sub({WEEK}, 7)", weeks)
-        changes = _large_changes(readings.read(), affected, least_change)
-        alerts.append(unseen(changes, alerts.read().where(affected), key))
+        affected = weeks | {week + timedelta(weeks=1) for week in weeks}
+        before = readings.read_dates(map(week_before, affected))
+        changes = _large_changes(readings.read_dates(affected), before, least_change)
+        alerts.append(unseen(changes, alerts.read_dates(affected), key))
 
     records = watch(store.spark, landing, COVID_READINGS.schema).where(F.isnotnull(COVID_BEDS))
     return run.start(records, alert_on_batch)
 
 
-def _large_changes(readings: DataFrame, in_weeks: Column, least_change: int) -> DataFrame:
+def _days_since_last_heard(state: DataFrame, heard: DataFrame) -> DataFrame:
+    """The distinct days on which each hospital was heard, from the one in the state on."""
+    in_state = F.max(F.when(F.col("saved"), F.col("last_heard"))).over(Window.partitionBy(HOSPITAL))
+    return (
+        state.withColumn("saved", F.lit(True))
+        .union(heard.withColumn("saved", F.lit(False)))
+        .groupBy(HOSPITAL, "last_heard")
+        .agg(F.bool_or("saved").alias("saved"))
+        .withColumn("in_state", in_state)
+        .where("in_state IS NULL OR last_heard >= in_state")
+        .select(HOSPITAL, "last_heard")
+    )
+
+
+def _large_changes(readings: DataFrame, weeks_before: DataFrame, least_change: int) -> DataFrame:
     baselines = (
-        readings.where(F.col(COVID_BEDS) != 0)
+        weeks_before.where(F.col(COVID_BEDS) != 0)
         .withColumn(WEEK, F.date_add(WEEK, 7))
         .withColumnRenamed(COVID_BEDS, "baseline")
-        .where(in_weeks)
     )
     change = F.col(COVID_BEDS) - F.col("baseline")
     return (
-        readings.where(in_weeks)
-        .join(baselines, [HOSPITAL, WEEK])
+        readings.join(baselines, [HOSPITAL, WEEK])
         .where(F.abs(change) >= least_change)
         .select(
             HOSPITAL,

@@ -55,6 +55,8 @@ def test_loader_bears_a_crash_and_a_delivery_that_comes_twice(spark, store, deli
     assert_same_rows(store.logistics.read().select(ADULT_BEDS), [(1,), (3,)])
     assert_same_rows(store.hospitals.read().select(HOSPITAL), [("010001",)])
     assert_same_rows(store.quarantine(WEEKLY_FEED).read().select("place", HOSPITAL), [(2, "short")])
+    history = store.history(WEEKLY_FEED).read().select("load_no", "rows_read", "rows_inserted")
+    assert_same_rows(history, [(1, 2, 1), (2, 6, 1)])
 
 
 def test_loader_keeps_running_when_given_an_interval(spark, store, tmp_path):
@@ -133,6 +135,23 @@ def test_silence_alert_opens_with_the_clock_and_closes_with_the_next_row(spark,
     assert_same_rows(alerts_after(21, "000001", crash=True), [("000001", friday(), friday(3), 21)])
 
 
+def test_closed_alerts_are_written_once_and_the_state_is_a_row_per_hospital(spark, store, deliver):
+    start = partial(alerts.start_silence_alerts, store, today=TODAY)
+    table = store.table(alerts.SILENCES)
+
+    def hear(*weeks: int) -> None:
+        deliver(start, build.weekly_feed(spark, [weekly_row(received_on=friday(n)) for n in weeks]))
+
+    hear(0, 0, 3, 4)
+    first_files = set(table.read().inputFiles())
+    hear(-9, 1, 8)
+
+    assert first_files < set(table.read().inputFiles())
+    closed = [(friday(0), friday(3), 21), (friday(4), friday(8), 28)]
+    assert_same_rows(table.read().drop(HOSPITAL), closed)
+    assert_same_rows(store.table(alerts.LAST_HEARD).read(), [("010001", friday(8))])
+
+
 def test_change_is_appended_once_whichever_week_comes_first(spark, store, deliver):
     start = partial(alerts.start_covid_change_alerts, store)
 
