@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.operators.skew import Lookup
 from carelake.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -52,9 +53,10 @@ def aggregate_with_median(
     numbered = number_rows(rows, [*group, value, tie_break], "_place")
     ends = F.min("_place") + F.max("_place")
     groups = numbered.groupBy(*group).agg(*aggregates, ends.alias("_ends"))
+    middles = F.explode(F.expr("sequence(_ends DIV 2, (_ends + 1) DIV 2)"))
     return (
-        groups.withColumn("_place", F.explode(F.expr("array(_ends DIV 2, (_ends + 1) DIV 2)")))
-        .join(numbered.select("_place", value), "_place")
+        Lookup(groups.withColumn("_place", middles), "_place")
+        .attach_to(numbered.select("_place", value))
         .groupBy(groups.drop("_ends").columns)
         .agg(F.avg(value).alias(f"median_{value}"))
     )

@@ -4,11 +4,19 @@ An edit can spoil only one of several disjoint pieces of a text, so of any `edit
 stands unchanged, and close to its old place, in every text within `edits` of it. Each text is
 filed under its rarest such pieces, which keeps words that many texts share from bringing them all
 together, and only texts that contain one of those pieces are compared with it, whole.
+
+Where many texts differ in only a few letters, even the rarest pieces are common. Such a text is
+filed under *remnants* instead: what is left of a window around those letters once any `edits` of
+them are struck out. An edit anywhere changes a window at a fixed place by at most one letter out
+and one in, so texts within `edits` of each other always share a remnant.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.keyed import unseen
 from carelake.operators.skew import MANY_TO_MANY, Lookup, salted_join, shuffle_tasks
 from carelake.sources.scratch import checkpoint
 
@@ -16,6 +24,9 @@ from carelake.sources.scratch import checkpoint
 _FINENESS = (1, 2, 4)
 # Up to this many texts of one block and size, the coarsest cut will do without counting anything.
 _FEW_TEXTS = 16
+# Remnants cost a hundred rows or so, and are tried only where pieces bring more texts than that.
+_MUCH_COMPANY = 100
+_REMNANT_LETTERS = 7
 
 
 def close_pairs(texts: DataFrame, edits: int) -> DataFrame:
@@ -24,27 +35,54 @@ def close_pairs(texts: DataFrame, edits: int) -> DataFrame:
     Takes distinct, non-null (`block`, `text`) rows and returns each pair once, as `block`, `text`,
     `other` and `distance`. An edit inserts, deletes or replaces one code point.
     """
-    filed = checkpoint(_filed_pieces(texts, edits + 1))
-    cuts = filed.select("block", "size", "start", "width").distinct()
-    found = _pieces_at(cuts, texts.withColumnRenamed("text", "other"), edits)
     return (
-        salted_join(filed.select("block", "piece", "text"), found, ["block", "piece"], MANY_TO_MANY)
-        .where("longer_by > 0 OR text < other")
-        .select("block", "text", "other", F.levenshtein("text", "other", edits).alias("distance"))
+        candidate_pairs(texts, edits)
+        .withColumn("distance", F.levenshtein("text", "other", edits))
         .where("distance > 0")
         .distinct()
     )
 
 
+def candidate_pairs(texts: DataFrame, edits: int) -> DataFrame:
+    """The (`block`, `text`, `other`) to compare: all close pairs, perhaps repeated, and some more.
+
+    Comparing a repeat again costs less than shuffling all candidates to find it.
+    """
+    others = (
+        texts.withColumnRenamed("text", "other")
+        .withColumn("longer_by", F.explode(F.lit(list(range(edits + 1)))))
+        .withColumn("size", F.expr("bigint(length(other) - longer_by)"))
+    )
+    pieces = checkpoint(_filed_pieces(texts, edits + 1))
+    in_crowds = pieces.where(F.col("company") > _MUCH_COMPANY)
+    if in_crowds.isEmpty():
+        return _sharing(pieces, _pieces_at(pieces, others, edits), edits)
+    remnants = checkpoint(_filed_remnants(in_crowds, edits))
+    pieces = unseen(pieces, remnants.select("block", "text").distinct(), ["block", "text"])
+    by_pieces = _sharing(pieces, _pieces_at(pieces, others, edits), edits)
+    return by_pieces.union(_sharing(remnants, _remnants_at(remnants, others, edits), edits))
+
+
+def _sharing(filed: DataFrame, found: DataFrame, edits: int) -> DataFrame:
+    """Each text with the longer, or else later, texts that hold what it is filed under."""
+    longer_by = F.length("other") - F.length("text")
+    return (
+        salted_join(filed.select("block", "piece", "text"), found, ["block", "piece"], MANY_TO_MANY)
+        .where(longer_by.between(1, edits) | ((longer_by == 0) & F.expr("text < other")))
+        .select("block", "text", "other")
+    )
+
+
 def _filed_pieces(texts: DataFrame, count: int) -> DataFrame:
-    """The `count` disjoint pieces under which each text is filed."""
+    """The `count` disjoint pieces under which each text is filed, and the `company` they bring."""
     sized = texts.withColumn("size", F.length("text").cast("long"))
     crowds = sized.groupBy("block", "size").count().where(F.col("count") > _FEW_TEXTS)
     crowds = Lookup(crowds, "block", "size")
     sized = crowds.attach_to(sized, "left")
-    columns = ["block", "text", "size", "start", "width", "piece"]
-    coarse = _pieces(sized.where(F.isnull("count")), [count]).select(columns)
-    if crowds.rows.isEmpty():
+    columns = ["block", "text", "size", "start", "width", "piece", "company"]
+    apart = sized.where(F.isnull("count")).withColumn("company", F.lit(0))
+    coarse = _pieces(apart, [count]).select(columns)
+    if not crowds.count:
         return coarse
     return coarse.union(_rarest_pieces(sized.where(F.isnotnull("count")), count).select(columns))
 
@@ -73,28 +111,68 @@ def _rarest_pieces(texts: DataFrame, count: int) -> DataFrame:
         .groupBy("block", "text", "size", "parts")
         .agg(F.slice(F.sort_array(F.collect_list(by_rarity)), 1, count).alias("rarest"))
         .groupBy("block", "text", "size")
-        .agg(F.min_by("rarest", F.struct(company, "parts")).alias("rarest"))
-        .select("block", "text", "size", F.inline("rarest"))
+        .agg(F.min(F.struct(company.alias("company"), "parts", "rarest")).alias("best"))
+        .select("block", "text", "size", "best.company", F.inline("best.rarest"))
     )
 
 
-def _pieces_at(cuts: DataFrame, others: DataFrame, edits: int) -> DataFrame:
+def _pieces_at(filed: DataFrame, others: DataFrame, edits: int) -> DataFrame:
     """What each text holds wherever a piece of an equally long or shorter text could have moved.
 
     Moving a piece by `shift` takes that many edits before it, and making up the rest of the
     difference in length takes as many after it.
     """
     slack = f"({edits} - longer_by) DIV 2"
-    others = others.withColumn("longer_by", F.explode(F.lit(list(range(edits + 1)))))
-    others = others.withColumn("size", F.expr("bigint(length(other) - longer_by)"))
+    cuts = filed.select("block", "size", "start", "width").distinct()
     return (
         salted_join(others, cuts, ["block", "size"], MANY_TO_MANY)
         .withColumn("shift", F.explode(F.expr(f"sequence(-({slack}), longer_by + {slack})")))
         .where("start + shift >= 0 AND start + shift + width <= size + longer_by")
-        .select("block", "other", "longer_by", _piece("other", "start + shift").alias("piece"))
+        .select("block", "other", _piece("other", "start + shift").alias("piece"))
     )
 
 
 def _piece(text: str, offset: str) -> Column:
     """A piece with its cut, hashed. A collision costs one needless comparison and no more."""
     return F.expr(f"xxhash64(block, size, start, width, substr({text}, {offset} + 1, width))")
+
+
+def _filed_remnants(pieces: DataFrame, edits: int) -> DataFrame:
+    """The remnants of the window at each text's first piece, if they bring it less company."""
+    start = F.expr("min(start) DIV 2 * 2 AS start")
+    windows = pieces.groupBy("block", "text", "size", "company").agg(start)
+    remnants = checkpoint(_with_remnants(windows, "text", edits))
+    shared = remnants.groupBy("piece").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    no_better = (
+        Lookup(shared, "piece")
+        .attach_to(remnants)
+        .groupBy("block", "text", "company")
+        .agg(F.sum("others").alias("others"))
+        .where("others >= company")
+    )
+    return unseen(remnants, no_better, ["block", "text"])
+
+
+def _remnants_at(filed: DataFrame, others: DataFrame, edits: int) -> DataFrame:
+    """Each text's remnants at the windows of the equally long or shorter texts."""
+    starts = filed.select("block", "size", "start").distinct()
+    windows = salted_join(others, starts, ["block", "size"], MANY_TO_MANY)
+    windows = windows.select("block", "other", "start").distinct()
+    return _with_remnants(windows, "other", edits).drop("start")
+
+
+def _with_remnants(windows: DataFrame, text: str, edits: int) -> DataFrame:
+    """A row for each distinct remnant, hashed as `piece`. Spaces fill a window past the end."""
+    width = _REMNANT_LETTERS + edits
+    choices = [[0, *struck, width + 1] for struck in combinations(range(1, width + 1), edits)]
+    listed = ", ".join(f"array{tuple(choice)}" for choice in choices)
+    left = " || ".join(
+        f"substr(letters, cut[{n}] + 1, cut[{n + 1}] - cut[{n}] - 1)" for n in range(edits + 1)
+    )
+    remnants = F.expr(f"transform(array({listed}), cut -> xxhash64(block, start, {left}))")
+    return (
+        windows.repartition(shuffle_tasks(windows), "block", text)
+        .withColumn("letters", F.expr(f"rpad(substr({text}, start + 1, {width}), {width})"))
+        .withColumn("piece", F.explode(F.array_distinct(remnants)))
+        .drop("letters")
+    )

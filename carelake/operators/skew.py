@@ -21,7 +21,7 @@ _SALTS_PER_TASK = 4
 
 
 class Lookup:
-    """A derived table with one row per key, computed once and measured before it is joined."""
+    """A derived table with few rows per key, computed once and measured before it is joined."""
 
     def __init__(self, rows: DataFrame, *key: str):
         self.key = list(key)

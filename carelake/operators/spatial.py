@@ -2,7 +2,8 @@
 
 Sites are sorted into cubic cells, and a crowded cell is cut into finer ones until none is crowded.
 A search walks down those levels by equi-joins, discards cells by the boxes around their sites, and
-measures real distances only within the small cells that remain.
+measures real distances only within the small cells that remain. A third of all searches may start
+in one cell, so cells and sites are sent to the searches, or joined to them with salt.
 
 Rows carry their place in a `site` struct of `longitude` and `latitude`.
 """
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from carelake.functions import geo
 from carelake.operators.components import with_component
 from carelake.operators.ranking import top_per_group
-from carelake.operators.skew import shuffle_tasks
-from carelake.sources.scratch import checkpoint, materialize
+from carelake.operators.skew import Lookup, shuffle_tasks
+from carelake.sources.scratch import checkpoint
 
 CELL_CAPACITY = 64
 
@@ -41,6 +42,14 @@ def nearest(
     Sources have a unique `source` key and targets a unique `target` key; equal distances go by the
     lesser. Returns `source`, `row_no`, `distance_km` and the target's columns.
     """
+    candidates = nearest_candidates(sources, targets, k, radius_km, capacity)
+    return top_per_group(candidates, ["source"], ["distance_km", "target"], k)
+
+
+def nearest_candidates(
+    sources: DataFrame, targets: DataFrame, k: int, radius_km: float, capacity: int
+) -> DataFrame:
+    """The few measured pairs within the radius that include each source's `k` nearest."""
     enough = k + 1
     reach = geo.chord_km(radius_km) + _MARGIN_KM
     contenders = top_per_group(targets, ["site"], ["target"], enough).drop("row_no")
@@ -57,16 +66,16 @@ def nearest(
     sure_within = F.when(F.col("size") >= enough, geo.greatest_distance("source_box", "box"))
     shrunk = F.least("reach", F.min(sure_within).over(Window.partitionBy("source")) + _MARGIN_KM)
     for depth, grid in enumerate(_ever_finer_grids(contenders, side, capacity)):
-        search = _step_down(search, grid.cells) if depth else search.join(grid.cells, "cell")
+        search = _step_down(search, grid.cells.rows) if depth else grid.cells.attach_to(search)
         search = search.withColumn("reach", shrunk)
         search = search.where(geo.least_distance("source_box", "box") <= F.col("reach"))
-    candidates = (
-        search.join(grid.sites, "cell")
+    return (
+        Lookup(grid.sites.select("cell", *targets.columns), "cell")
+        .attach_to(search.select("source", "source_site", "cell"))
         .withColumn("distance_km", geo.distance_km("source_site", "site"))
         .where((F.col("source") != F.col("target")) & (F.col("distance_km") <= radius_km))
         .select("source", "distance_km", *targets.drop("site").columns)
     )
-    return top_per_group(candidates, ["source"], ["distance_km", "target"], k)
 
 
 def with_cluster(rows: DataFrame, radius_km: float, capacity: int = CELL_CAPACITY) -> DataFrame:
@@ -92,9 +101,10 @@ def _linked_cells(sites: DataFrame, side: float, radius_km: float, capacity: int
     edges = []
     for depth, grid in enumerate(_ever_finer_grids(sites, side, capacity)):
         if depth == 0:
-            undecided = _neighbouring_cells(grid.cells)
+            undecided = _neighbouring_cells(grid.cells.rows)
         else:
-            undecided = _step_down(_step_down(undecided, grid.cells), grid.cells, "other_")
+            undecided = _step_down(undecided, grid.cells.rows)
+            undecided = _step_down(undecided, grid.cells.rows, "other_")
         near = checkpoint(
             undecided.where(geo.least_distance("box", "other_box") <= reach + _MARGIN_KM)
         )
@@ -115,7 +125,7 @@ def _linked_cells(sites: DataFrame, side: float, radius_km: float, capacity: int
 @dataclass(frozen=True)
 class _Grid:
     # The occupied cells of this depth: `parent`, `cell`, `size` and `box`.
-    cells: DataFrame
+    cells: Lookup
     # All rows, each with its point in space and the finest `cell` that it is in so far.
     sites: DataFrame
 
@@ -127,19 +137,18 @@ def _ever_finer_grids(rows: DataFrame, side: float, capacity: int) -> Iterator[_
     settled = []
     for next_depth in count(1):
         rest = checkpoint(rest)
-        cells = materialize(
-            rest.groupBy("parent", "cell").agg(
-                F.count("*").alias("size"), geo.bounding_box().alias("box")
-            )
-        )
+        extents = F.count("*").alias("size"), geo.bounding_box().alias("box")
+        cells = Lookup(rest.groupBy("parent", "cell").agg(*extents), "cell")
         yield _Grid(cells, reduce(DataFrame.unionByName, settled, rest).drop("parent"))
-        crowded = cells.where(F.col("size") > capacity).select("cell")
+        crowded = cells.rows.where(F.col("size") > capacity).selectExpr("cell", "true AS crowded")
         side /= _CUTS_PER_AXIS
         if side < _MARGIN_KM or crowded.isEmpty():
             return
-        settled.append(rest.join(crowded, "cell", "left_anti"))
+        marked = Lookup(crowded, "cell").attach_to(rest, "left")
+        settled.append(marked.where("crowded IS NULL").drop("crowded"))
         rest = (
-            rest.join(crowded, "cell", "left_semi")
+            marked.where("crowded")
+            .drop("crowded")
             .withColumn("parent", F.col("cell"))
             .withColumn("cell", _cell(next_depth, side))
         )
@@ -156,7 +165,7 @@ def _step_down(rows: DataFrame, finer: DataFrame, prefix: str = "") -> DataFrame
     columns = [prefix + name for name in ("cell", "size", "box")]
     parts = finer.selectExpr(f"parent AS {columns[0]}", "struct(cell, size, box) AS part")
     moved = {name: F.coalesce(f"part.{name.removeprefix(prefix)}", name) for name in columns}
-    return rows.join(parts, columns[0], "left").withColumns(moved).drop("part")
+    return Lookup(parts, columns[0]).attach_to(rows, "left").withColumns(moved).drop("part")
 
 
 def _neighbouring_cells(cells: DataFrame) -> DataFrame:

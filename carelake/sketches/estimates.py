@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carelake.functions import parsing
 from carelake.functions.measures import has_adult_usage, ratio
 from carelake.operators.ranking import number_rows
+from carelake.operators.skew import Lookup, shuffle_tasks
 from carelake.schema import ADULT_BEDS, ADULT_USED, HOSPITAL, WEEK
 
 FLOOD_COLUMNS = (HOSPITAL, "hospital_name", "city", "state")
@@ -85,8 +86,8 @@ def frequent_values(
 def load_overlap(weekly_rows: DataFrame, log_size: int = 12) -> DataFrame:
     """For every two loads, the fact keys in both over the keys in either, from theta sketches.
 
-    The result has a row per pair of loads. Only sketches are paired, never rows: each load is
-    numbered and joined to the numbers before its own.
+    The result has a row per pair of loads. Only sketches are paired, never rows. The pairs are
+    first spread over all tasks as two numbers each, and only there meet their sketches.
     """
     key = F.xxhash64(HOSPITAL, WEEK)
     sketches = (
@@ -95,16 +96,24 @@ def load_overlap(weekly_rows: DataFrame, log_size: int = 12) -> DataFrame:
         .groupBy("load_id")
         .agg(F.theta_union_agg("keys", log_size).alias("keys"))
     )
-    loads = number_rows(sketches, ["load_id"])
-    earlier = loads.selectExpr("row_no", "load_id AS load_id_a", "keys AS keys_a")
-    later = loads.where("row_no > 1").selectExpr(
-        "explode(sequence(1, row_no - 1)) AS row_no", "load_id AS load_id_b", "keys AS keys_b"
+    loads = Lookup(number_rows(sketches, ["load_id"]), "row_no")
+    tasks = shuffle_tasks(weekly_rows)
+    pairs = (
+        loads.rows.selectExpr("row_no AS later")
+        .where("later > 1")
+        .repartition(tasks, "later")
+        .selectExpr("later", "explode(sequence(1, later - 1)) AS row_no")
+        .repartition(tasks, "later", "row_no")
+    )
+    with_earlier = loads.attach_to(pairs).selectExpr(
+        "later AS row_no", "load_id AS load_id_a", "keys AS keys_a"
     )
     # Counting the shared keys within the union's own sample gives both counts the same error.
     shared = F.theta_intersection(F.theta_intersection("keys_a", "keys_b"), "either")
     overlap = ratio(F.theta_sketch_estimate(shared), F.theta_sketch_estimate("either"))
     return (
-        earlier.join(later, "row_no")
+        loads.attach_to(with_earlier)
+        .withColumnsRenamed({"load_id": "load_id_b", "keys": "keys_b"})
         .withColumn("either", F.theta_union("keys_a", "keys_b", log_size))
         .select("load_id_a", "load_id_b", overlap.alias("approx_overlap"))
     )

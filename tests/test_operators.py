@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+import string
 from collections import defaultdict
 from itertools import combinations
 
@@ -15,7 +16,7 @@ from carelake.operators import spatial
 from carelake.operators.asof import asof_join
 from carelake.operators.components import with_component
 from carelake.operators.ranking import aggregate_with_median, number_rows
-from carelake.operators.similarity import close_pairs
+from carelake.operators.similarity import candidate_pairs, close_pairs
 from carelake.operators.skew import salted_join
 from carelake.operators.slicing import ascending_slices
 from tests import building as build
@@ -150,6 +151,22 @@ def test_close_pairs_are_exactly_those_within_the_edit_distance(spark, dice, edi
     )
 
 
+def test_crowd_of_names_that_differ_in_one_word_gives_few_candidates(spark, dice, monkeypatch):
+    words = ["".join(dice.choices(string.ascii_uppercase, k=7)) for _ in range(3000)]
+    names = {f"ST{word}GENERALHOSPITAL" for word in words}
+    names |= {f"SNT{word[1:]}GENERALHOSPITALS" for word in words[:200]}
+    texts = frame(spark, [("zip", name) for name in names], "block string, text string")
+    others = texts.selectExpr("block", "text AS other")
+    all_pairs = texts.join(others, "block").where("(length(text), text) < (length(other), other)")
+
+    found, compared = rows_of(close_pairs(texts, 3)), candidate_pairs(texts, 3).count()
+
+    distance = F.levenshtein("text", "other", 3)
+    assert_same_rows(found, all_pairs.withColumn("distance", distance).where("distance > 0"))
+    monkeypatch.setattr("carelake.operators.similarity._MUCH_COMPANY", 10**9)
+    assert len(found) > 200 and compared < candidate_pairs(texts, 3).count() / 10
+
+
 def km_between(a: tuple, b: tuple) -> float:
     east, north = (math.radians(q - p) for p, q in zip(a, b))
     across = math.cos(math.radians(a[1])) * math.cos(math.radians(b[1])) * math.sin(east / 2) ** 2
@@ -192,6 +209,21 @@ def test_nearest_targets_are_exact(spark, places, capacity):
     assert_same_rows(spatial.nearest(sources, targets, 3, 20, capacity), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**24])
+def test_searches_from_one_spot_are_spread_over_the_tasks(
+    spark, places, configure, many_partitions, monkeypatch, broadcast_bytes
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("carelake.operators.skew.BROADCAST_BYTES", broadcast_bytes)
+    sources = sites_of(spark, places + [(0.0, 0.0)] * 40_000).withColumnRenamed("id", "source")
+    targets = sites_of(spark, places).withColumnRenamed("id", "target")
+
+    measured = spatial.nearest_candidates(sources, targets, 3, 0.1, capacity=1000)
+
+    per_task = [rows for _, rows in rows_of(measured.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) > 160_000 and max(per_task) < sum(per_task) / 3
+
+
 @pytest.mark.parametrize("capacity", [2, spatial.CELL_CAPACITY])
 def test_clusters_are_exact(spark, places, capacity):
     pairs = combinations(range(len(places)), 2)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake import definitions
+from carelake.functions.parsing import MISSING_TOKENS
 from carelake.schema import ADULT_BEDS, ADULT_USED, HOSPITAL, LOGISTICS, WEEK
 from carelake.sketches import estimates, queries, sampling
 from carelake.sources.data_folder import read_tables
@@ -83,6 +84,41 @@ def test_overlap_of_every_two_loads_is_close(spark):
     ]
 
 
+def test_pairs_of_many_loads_are_spread_over_the_tasks(spark):
+    overlaps = estimates.load_overlap(keyed(spark, 0, 3000).selectExpr("*", "id % 300 AS load_id"))
+    per_task = overlaps.groupBy(F.spark_partition_id()).agg(F.count("approx_overlap"))
+    pairs = [count for _, count in rows_of(per_task)]
+    assert sum(pairs) == math.comb(300, 2) and max(pairs) < sum(pairs) / 3
+
+
+def test_overlaps_of_the_feeds_loads(spark, data_dir):
+    listed = f"""
+        SELECT load_id, list(hospital_pk || collection_week)
+        FROM ({definitions.sql_of("weekly_outcomes")}) WHERE reject_reason IS NULL GROUP BY ALL"""
+    keys = {load_id: set(found) for load_id, found in run_sql(data_dir, listed).fetchall()}
+
+    assert sorted(rows_of(queries.approx_load_overlap(spark, data_dir))) == [
+        (a, b, pytest.approx(len(keys[a] & keys[b]) / len(keys[a] | keys[b]), abs=0.05))
+        for a, b in combinations(sorted(keys), 2)
+    ]
+
+
+def test_frequent_values_of_the_feed(spark, data_dir):
+    feed = run_sql(data_dir, "FROM weekly_feed").df()
+    exact = Counter(
+        (column, value)
+        for column in estimates.FLOOD_COLUMNS
+        for value in feed[column].dropna()
+        if value not in MISSING_TOKENS
+    )
+    found = {row[:2]: row[2] for row in rows_of(queries.approx_frequent_values(spark, data_dir))}
+
+    frequent = {value for value, rows in exact.items() if rows >= 0.01 * len(feed)}
+    assert frequent and frequent <= found.keys()
+    for value, estimate in found.items():
+        assert abs(estimate - exact[value]) <= 0.005 * len(feed) <= exact[value]
+
+
 def test_sample_is_weighted_evenly_spread_and_repeatable(spark, data_dir):
     logistics, hospitals = read_tables(spark, data_dir, "logistics", "hospitals")
     sample = queries.audit_sample(spark, data_dir)
