@@ -113,9 +113,10 @@ def lost_reports(spark: SparkSession, data_dir: str, today: date = TODAY) -> Dat
 
 
 def delivery_delays(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """How long weekly reports take to arrive, by state and month."""
+    """How long the weekly reports that are not yet stored take to arrive, by state and month."""
     weekly_rows = cleaned_feed(spark, data_dir, WEEKLY_FEED, today)
-    return reconciling.delivery_delays(weekly_rows, read_table(spark, data_dir, "hospitals"))
+    stored = read_tables(spark, data_dir, "logistics", "hospitals")
+    return reconciling.delivery_delays(weekly_rows, *stored)
 
 
 def feed_disagreements(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -135,6 +136,6 @@ def _scan(spark: SparkSession, data_dir: str, feed: Feed, today: date) -> csv_fi
 
 
 def _usable_lines(spark: SparkSession, data_dir: str, feed: Feed, today: date) -> DataFrame:
-    scan = _scan(spark, data_dir, feed, today)
+    scan = _scan(spark, data_dir, feed, today).parsed_once()
     scan.set_aside(new_folder(spark, "unread"))
     return scan.values()

@@ -12,8 +12,9 @@ from carelake.ingest.merging import latest_descriptions, new_rows
 from carelake.operators.keyed import unseen
 from carelake.operators.projection import row_per_case
 from carelake.operators.skew import salted_join
+from carelake.operators.slicing import on_dates_of
 from carelake.schema import COVID_BEDS, DESCRIPTION, HOSPITAL, LOGISTICS, MEASURES, WEEK, Layout
-from carelake.sources.scratch import checkpoint
+from carelake.sources.scratch import materialize
 
 
 def row_counts(screened: DataFrame, stored: DataFrame, layout: Layout) -> DataFrame:
@@ -25,11 +26,15 @@ def row_counts(screened: DataFrame, stored: DataFrame, layout: Layout) -> DataFr
     is_accepted = F.isnull("reject_reason")
     key = [F.when(is_accepted, F.col(name)).alias(name) for name in layout.key]
     comes_first = F.col("first_id") == F.min("first_id").over(Window.partitionBy(*layout.key))
+    sent = materialize(
+        screened.groupBy("load_id", *key).agg(
+            F.count("*").alias("rows"), F.min("row_id").alias("first_id")
+        )
+    )
+    stored = on_dates_of(stored, sent, layout.date_column)
     stored_keys = stored.select(*layout.key, F.lit(True).alias("stored"))
     return (
-        screened.groupBy("load_id", *key)
-        .agg(F.count("*").alias("rows"), F.min("row_id").alias("first_id"))
-        .withColumn("claims_key", F.isnotnull(HOSPITAL) & comes_first)
+        sent.withColumn("claims_key", F.isnotnull(HOSPITAL) & comes_first)
         .join(stored_keys, list(layout.key), "left")
         .groupBy("load_id")
         .agg(
@@ -71,7 +76,8 @@ def measure_profile(weekly_feed: DataFrame) -> DataFrame:
 def ignored_corrections(weekly_rows: DataFrame, logistics: DataFrame) -> DataFrame:
     """Every cleaned figure that differs from the one that first-write-wins keeps for its key."""
     key = list(LOGISTICS.key)
-    offered = checkpoint(weekly_rows.select("row_id", *LOGISTICS.columns))
+    offered = materialize(weekly_rows.select("row_id", *LOGISTICS.columns))
+    logistics = on_dates_of(logistics, offered, WEEK)
     kept = logistics.unionByName(new_rows(offered, logistics, LOGISTICS).drop("row_id"))
     compared = salted_join(
         offered.select("row_id", *key, F.struct(*MEASURES).alias("offered")),
@@ -89,7 +95,7 @@ def lost_reports(screened_weekly: DataFrame, logistics: DataFrame, today: date)
     These are the reports worth asking for again. Rows without a usable key or week name none.
     """
     reason = F.col("reject_reason")
-    return (
+    never_accepted = materialize(
         screened_weekly.where(~reason.eqNullSafe("bad_key") & (F.col(WEEK) <= today))
         .groupBy(HOSPITAL, WEEK)
         .agg(
@@ -100,15 +106,21 @@ def lost_reports(screened_weekly: DataFrame, logistics: DataFrame, today: date)
         )
         .where("all_rejected")
         .drop("all_rejected")
-        .transform(unseen, logistics, LOGISTICS.key)
     )
+    return unseen(never_accepted, on_dates_of(logistics, never_accepted, WEEK), LOGISTICS.key)
 
 
-def delivery_delays(weekly_rows: DataFrame, hospitals: DataFrame, due_days: int = 7) -> DataFrame:
-    """By state and month, how many days after its week a report's first usable row arrived."""
+def delivery_delays(
+    weekly_rows: DataFrame, logistics: DataFrame, hospitals: DataFrame, due_days: int = 7
+) -> DataFrame:
+    """By state and month, how many days after its week a report's first usable row arrived.
+
+    A row for a report that is already stored is a resend, not an arrival, and does not count.
+    """
+    delay = F.datediff(F.min("received_on"), WEEK).alias("delay")
+    arrivals = materialize(weekly_rows.groupBy(HOSPITAL, WEEK).agg(delay))
     return (
-        weekly_rows.groupBy(HOSPITAL, WEEK)
-        .agg(F.datediff(F.min("received_on"), WEEK).alias("delay"))
+        unseen(arrivals, on_dates_of(logistics, arrivals, WEEK), LOGISTICS.key)
         .join(hospitals.select(HOSPITAL, "state"), HOSPITAL, "left")
         .groupBy("state", F.trunc(WEEK, "month").alias("month_start"))
         .agg(

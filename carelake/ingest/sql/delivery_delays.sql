@@ -1,7 +1,7 @@
--- Days from a week to the first accepted row for it, by state and month.
+-- Days from a week to the first accepted row of a report that is not stored, by state and month.
 WITH reports AS (
     SELECT hospital_pk, collection_week, min(received_on - collection_week) AS days
-    FROM ({{weekly_outcomes}})
+    FROM ({{weekly_outcomes}}) ANTI JOIN logistics USING (hospital_pk, collection_week)
     WHERE reject_reason IS NULL
     GROUP BY ALL
 )
