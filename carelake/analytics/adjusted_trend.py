@@ -5,6 +5,9 @@ products have the reported sums for every hospital and every week. Given the wee
 hospital's factor is its own sum over the factors of the weeks it reported in. So the only
 parameters are the week factors, one per date, and Newton's method finds them in a handful of
 passes over the data, even where weeks hang together by a thin chain of hospitals.
+
+A tiny hospital may be the only tie between two groups of huge ones. Its misfit would vanish in the
+rounding of a week's total, so misfits are kept by pair of weeks all through the solution.
 """
 
 from collections.abc import Iterator
@@ -14,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.measures import total
+from carelake.functions.measures import as_double, total
 from carelake.schema import ADULT_USED, HOSPITAL, WEEK
 from carelake.sources.scratch import checkpoint
 
@@ -37,35 +40,26 @@ def adjusted_bed_trend(logistics: DataFrame) -> DataFrame:
     adjusted = weeks["reported_beds"].to_numpy()
     if len(weeks):
         days = weeks["week"].cast(pa.int32()).to_numpy()
-        adjusted = _fit(checkpoint(_reporting_patterns(records)), days, adjusted)
+        adjusted = _fit(checkpoint(_series(records)), days, adjusted)
     return logistics.sparkSession.createDataFrame(weeks.append_column("adjusted_beds", [adjusted]))
 
 
-def _reporting_patterns(records: DataFrame) -> DataFrame:
-    """Hospitals that reported in the same weeks act as one in the fit, so they are added up."""
-    return (
-        records.groupBy(HOSPITAL)
-        .agg(
-            F.sort_array(F.collect_list(F.unix_date(WEEK))).alias("days"),
-            F.sum(ADULT_USED).alias("beds"),
-        )
-        .groupBy("days")
-        .agg(total("beds").alias("beds"))
-    )
+def _series(records: DataFrame) -> DataFrame:
+    """Each hospital's reports, as arrays of `days` and `beds`."""
+    report = F.struct(F.unix_date(WEEK).alias("days"), as_double(ADULT_USED).alias("beds"))
+    reports = records.groupBy(HOSPITAL).agg(F.collect_list(report).alias("reports"))
+    return reports.select("reports.days", "reports.beds")
 
 
-def _fit(patterns: DataFrame, days: np.ndarray, reported: np.ndarray) -> np.ndarray:
-    """The adjusted beds of each week. The first of each set of connected weeks keeps factor 1."""
+def _fit(series: DataFrame, days: np.ndarray, reported: np.ndarray) -> np.ndarray:
+    """The adjusted beds of each week."""
     factors = np.ones(len(days))
     for _ in range(_MOST_PASSES):
-        fitted, starting, coupling = _pass_over(patterns, days, factors)
-        first_week = _first_connected(coupling > 0)
-        free = first_week != np.arange(len(days))
-        curvature = np.diag(coupling.sum(axis=1)) - coupling
-        step = np.zeros(len(days))
-        step[free] = np.linalg.solve(curvature[np.ix_(free, free)], (reported - fitted)[free])
+        starting, coupling, misfit = _pass_over(series, days, factors)
+        step = _newton_step(coupling.copy(), misfit)
         spread = np.abs(step[:, None] - step)[coupling > 0].max(initial=0)
-        if spread < _FINAL_STEP or np.allclose(fitted, reported, rtol=1e-14, atol=0):
+        if spread < _FINAL_STEP:
+            first_week = _first_connected(coupling > 0)
             connected_hospitals = np.bincount(first_week, starting)[first_week]
             return np.maximum(factors * connected_hospitals, reported)
         factors *= np.exp(step if spread < _SAFE_STEP else step * np.log1p(spread) / spread)
@@ -73,33 +67,56 @@ def _fit(patterns: DataFrame, days: np.ndarray, reported: np.ndarray) -> np.ndar
 
 
 def _pass_over(
-    patterns: DataFrame, days: np.ndarray, factors: np.ndarray
+    series: DataFrame, days: np.ndarray, factors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sum three things over all hospitals, for the given week factors.
 
-    They are each week's fitted beds, the factors of the hospitals that first reported in it, and
-    how strongly every two different weeks are tied by the hospitals that they share.
+    They are the factors of the hospitals that first reported in each week, how strongly every two
+    weeks are tied by the hospitals that they share, and how many fitted beds those hospitals should
+    move from the second week to the first. Only pairs of weeks that are tied leave a task.
     """
     size = len(days)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size + 2, size))
+        sums = np.zeros((1 + 2 * size, size))
         for batch in batches:
-            beds, reports = batch["beds"].to_numpy(), batch["days"]
-            week = np.searchsorted(days, reports.flatten().to_numpy())
-            exposure = np.zeros((len(batch), size))
-            exposure[reports.value_parent_indices().to_numpy(), week] = factors[week]
-            own_weeks = exposure.sum(axis=1)
+            week = np.searchsorted(days, batch["days"].flatten().to_numpy())
+            beds = np.zeros((len(batch), size))
+            beds[batch["days"].value_parent_indices().to_numpy(), week] = batch["beds"].flatten()
+            exposure = (beds > 0) * factors
+            own_beds, own_weeks = beds.sum(axis=1), exposure.sum(axis=1)
             shares = exposure / own_weeks[:, None]
-            sums[0] += beds @ shares
-            sums[1] += np.bincount((exposure > 0).argmax(axis=1), beds / own_weeks, size)
-            sums[2:] += shares.T @ (shares * beds[:, None])
-        yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.ravel()})
-
-    parts = patterns.mapInArrow(partial_sums, "entry long, value double")
-    entries = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")
-    sums = entries["value"].to_numpy().reshape(size + 2, size)
-    return sums[0], sums[1], sums[2:] * (1 - np.eye(size))
+            sums[0] += np.bincount((beds > 0).argmax(axis=1), own_beds / own_weeks, size)
+            sums[1:] += np.hstack([shares * own_beds[:, None], beds]).T @ shares
+        entries = np.flatnonzero(sums)
+        yield pa.record_batch({"entry": entries, "value": sums.flat[entries]})
+
+    parts = series.mapInArrow(partial_sums, "entry long, value double")
+    entries = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+    sums = np.zeros((1 + 2 * size, size))
+    sums.flat[entries["entry"].to_numpy()] = entries["value"].to_numpy()
+    coupling, claimed = np.split(sums[1:], 2)
+    return sums[0], coupling, claimed - claimed.T
+
+
+def _newton_step(coupling: np.ndarray, misfit: np.ndarray) -> np.ndarray:
+    """The changes, in logarithms, that cancel the misfits to first order.
+
+    The weeks are eliminated from the last, each passing its ties and misfits on to the pairs of
+    its earlier neighbours. That needs no subtraction of large sums. A week with no earlier
+    neighbour is the first of its connected set, and stays as it is.
+    """
+    step, weights = np.zeros(len(coupling)), np.zeros_like(coupling)
+    for week in reversed(range(len(step))):
+        ties, own = coupling[week, :week], misfit[week, :week]
+        if ties.any():
+            step[week] = own.sum() / ties.sum()
+            shares = weights[week, :week] = ties / ties.sum()
+            coupling[:week, :week] += np.outer(ties, shares)
+            misfit[:week, :week] += np.outer(shares, own) - np.outer(own, shares)
+    for week in range(len(step)):
+        step[week] += weights[week] @ step
+    return step
 
 
 def _first_connected(tied: np.ndarray) -> np.ndarray:

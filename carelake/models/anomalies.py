@@ -9,18 +9,19 @@ record is judged twice:
   once its overall size is set aside.
 
 Each set of deviations becomes a Mahalanobis distance under their covariance in the whole table:
-measures that usually move together count little when they do, and much when they part.
+measures that usually move together count little when they do, and much when they part. A record
+is measured under the covariance of just the measures that it has, so a gap is no anomaly.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.analytics.enriching import with_hospital
 from carelake.functions.dates import days_back
-from carelake.models.fitting import weighted_sum
 from carelake.operators.skew import with_group_totals
 from carelake.schema import HOSPITAL, MEASURES, WEEK
 from carelake.sources.scratch import checkpoint
@@ -39,31 +40,32 @@ def unusual_report_scores(logistics: DataFrame, hospitals: DataFrame, weeks: int
     """Every record with a `past_score`, a `peer_score` and their root mean square, `score`.
 
     A typical record scores about 1 or less. `past_score` is null without a record in the `weeks`
-    before, and `main_measure` names the measure that is furthest out of line.
+    before, and `peer_score` with fewer than two measures. `main_measure` names the measure that is
+    furthest out of line.
     """
     rows = checkpoint(_deviations(logistics, hospitals, weeks))
-    past, peer = (_covariance(rows, names) for names in (_PAST, _PEER))
+    past = _pairwise_means(rows, _PAST, "{} * {}")
+    # Differences between measures do not depend on which others the record's size was taken from.
+    centring = np.eye(len(MEASURES)) - 1 / len(MEASURES)
+    peer = centring @ _pairwise_means(rows, _PEER, "-pow({} - {}, 2) / 2") @ centring
+    past_spread, peer_spread = (np.sqrt(m.diagonal().clip(0) + _NOISE**2) for m in (past, peer))
     standard_scores = (
         F.expr(
-            f"struct(abs(nvl({_PAST[at]} / {past[at, at] ** 0.5}D,"
-            f" {_PEER[at]} / {peer[at, at] ** 0.5}D)) AS size, '{measure}' AS measure)"
+            f"struct(abs(nvl({_PAST[at]} / {past_spread[at]}D,"
+            f" {_PEER[at]} / {peer_spread[at]}D)) AS size, '{measure}' AS measure)"
         )
         for at, measure in enumerate(MEASURES)
     )
     both = F.sqrt((F.col("past_score") ** 2 + F.col("peer_score") ** 2) / 2)
-    return rows.withColumns(
-        {
-            "past_score": _mahalanobis(_PAST, past),
-            "peer_score": _mahalanobis(_PEER, peer),
-            "furthest": F.greatest(*standard_scores),
-        }
-    ).select(
+    rows = _with_distance(rows, "past_score", _PAST, past, centred=False)
+    rows = _with_distance(rows, "peer_score", _PEER, peer, centred=True)
+    return rows.withColumn("furthest", F.greatest(*standard_scores)).select(
         HOSPITAL,
         WEEK,
         "state",
         "past_score",
         "peer_score",
-        F.coalesce(both, "peer_score", F.lit(0.0)).alias("score"),
+        F.coalesce(both, "peer_score", "past_score", F.lit(0.0)).alias("score"),
         F.expr("IF(furthest.size > 0, furthest.measure, NULL)").alias("main_measure"),
     )
 
@@ -71,7 +73,7 @@ def unusual_report_scores(logistics: DataFrame, hospitals: DataFrame, weeks: int
 def _deviations(logistics: DataFrame, hospitals: DataFrame, weeks: int) -> DataFrame:
     """Each record's deviations from its past and from its peers; null where a measure is."""
     before = days_back(7 * weeks, 1)
-    levels = (f"log1p(abs(double({m}))) AS {level}" for m, level in zip(MEASURES, _LEVELS))
+    levels = (f"sign({m}) * log1p(abs(double({m}))) AS {to}" for m, to in zip(MEASURES, _LEVELS))
     series = logistics.selectExpr(HOSPITAL, WEEK, *levels).withColumns(
         {move: F.col(level) - F.avg(level).over(before) for move, level in zip(_MOVES, _LEVELS)}
     )
@@ -95,21 +97,50 @@ def _deviations(logistics: DataFrame, hospitals: DataFrame, weeks: int) -> DataF
     )
 
 
-def _covariance(rows: DataFrame, names: Sequence[str]) -> np.ndarray:
-    """Second moments about 0, with a missing deviation counted as none."""
+def _pairwise_means(rows: DataFrame, names: Sequence[str], term: str) -> np.ndarray:
+    """For every two columns, the mean of a symmetric term over the rows that have both."""
     upper = np.triu_indices(len(names))
-    products = (f"nvl(avg(nvl({names[i]} * {names[j]}, 0D)), 0D)" for i, j in zip(*upper))
-    moments = np.zeros((len(names), len(names)))
-    moments[upper] = moments.T[upper] = rows.selectExpr(*products).first()
-    return moments + _NOISE**2 * np.eye(len(names))
-
-
-def _mahalanobis(names: Sequence[str], covariance: np.ndarray) -> Column:
-    """The distance per known deviation; null if none is known."""
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    known = [f"nvl({name}, 0D)" for name in names]
-    squares = sum(weighted_sum(known, row[: at + 1]) ** 2 for at, row in enumerate(whitening))
-    return F.sqrt(F.try_divide(squares, _count_of(names)))
+    terms = (f"nvl(avg({term.format(names[i], names[j])}), 0D)" for i, j in zip(*upper))
+    means = np.zeros((len(names), len(names)))
+    means[upper] = means.T[upper] = rows.selectExpr(*terms).first()
+    return means
+
+
+def _with_distance(
+    rows: DataFrame, result: str, names: Sequence[str], covariance: np.ndarray, centred: bool
+) -> DataFrame:
+    """Add the Mahalanobis distance per degree of freedom; null where there is none.
+
+    The weights for each pattern of known deviations are a broadcast table of at most 255 rows.
+    """
+    places = np.arange(len(names))
+    upper = np.triu_indices(len(names))
+    patterns = [pattern for pattern in range(2 ** len(names)) if pattern.bit_count() > centred]
+    forms = (_precision(covariance, pattern >> places & 1 == 1, centred) for pattern in patterns)
+    weights = [(form + np.triu(form, 1))[upper] for form in forms]
+    table = rows.sparkSession.createDataFrame(pa.table({"pattern": patterns, "weights": weights}))
+    pattern = " + ".join(f"nvl2({name}, {2**at}L, 0L)" for at, name in enumerate(names))
+    terms = [f"weights[{n}] * {names[i]} * {names[j]}" for n, (i, j) in enumerate(zip(*upper))]
+    distance = F.when(F.isnotnull("weights"), F.sqrt(F.greatest(_sum_of(terms), F.lit(0.0))))
+    return (
+        rows.withColumn("pattern", F.expr(pattern))
+        .join(F.broadcast(table), "pattern", "left")
+        .withColumn(result, distance)
+        .drop("pattern", "weights")
+    )
+
+
+def _precision(covariance: np.ndarray, known: np.ndarray, centred: bool) -> np.ndarray:
+    """The inverse covariance of the known deviations, over their degrees of freedom.
+
+    Centred deviations add up to zero, and so have one fewer. Means over different rows can imply a
+    slightly negative variance, which is taken for none.
+    """
+    centring = np.eye(known.sum()) - centred / known.sum()
+    variances, axes = np.linalg.eigh(centring @ covariance[np.ix_(known, known)] @ centring)
+    precision = np.zeros_like(covariance)
+    precision[np.ix_(known, known)] = axes / (variances.clip(0) + _NOISE**2) @ axes.T
+    return precision / (known.sum() - centred)
 
 
 def _sum_of(names: Sequence[str]) -> Column:

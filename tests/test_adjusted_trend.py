@@ -40,6 +40,24 @@ def test_weeks_joined_by_a_thin_chain_of_very_unequal_hospitals(spark):
     assert list(adjusted) == pytest.approx(factors * sizes.sum(), rel=1e-6)
 
 
+@pytest.mark.parametrize("first, second", [("1", "2"), ("0.000001", "0.000002")])
+def test_first_week_may_be_a_trillion_times_lighter_than_the_others(spark, first, second):
+    figures = [("a", 0, first), ("a", 1, second), ("b", 1, 10**12 - 1), ("b", 2, 5e11), ("c", 2, 3)]
+    factors = np.array([0.5, 1, 5e11 / (10**12 - 1)])
+    hospitals = float(second) + (10**12 - 1) + 3 / factors[2]
+
+    adjusted = trend(spark, figures).orderBy("week").toPandas().adjusted_beds
+    assert list(adjusted) == pytest.approx(factors * hospitals, rel=1e-9)
+
+
+def test_tiny_hospital_may_be_the_only_tie_between_huge_ones(spark):
+    huge = [("a", 0, 7e11), ("a", 1, 3e11), ("c", 2, 9e11), ("c", 3, 1e11)]
+    tiny = [("b", 1, "0.000001"), ("b", 2, "0.000003")]
+
+    adjusted = trend(spark, huge + tiny).orderBy("week").toPandas().adjusted_beds
+    assert list(adjusted) == pytest.approx([14e11, 6e11, 18e11, 2e11], rel=1e-9)
+
+
 def test_agrees_with_alternating_scaling(spark, data_dir):
     records = f"SELECT *, {ADULT_USED}::DOUBLE AS used FROM logistics WHERE used > 0"
     table = run_sql(data_dir, records).df().pivot(index=HOSPITAL, columns=WEEK, values="used")

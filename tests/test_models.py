@@ -11,7 +11,15 @@ from carelake import definitions
 from carelake.concurrency import run_together
 from carelake.defaults import TRAINING_END
 from carelake.models import anomalies, imputation, next_week, profiles, queries
-from carelake.schema import COVID_BEDS, HOSPITAL, ICU_BEDS, MEASURE_TYPE, RATING, WEEK
+from carelake.schema import (
+    COVID_BEDS,
+    HOSPITAL,
+    ICU_BEDS,
+    MEASURE_TYPE,
+    PEDIATRIC_USED,
+    RATING,
+    WEEK,
+)
 from carelake.sources.data_folder import read_tables
 from tests.building import friday, row
 from tests.comparing import assert_same_rows, run_sql
@@ -224,6 +232,23 @@ def test_slipped_decimal_point_scores_among_the_most_unusual(tables):
     assert slipped.score > scores.quantile(0.995) and slipped.main_measure == ICU_BEDS
 
 
+def test_missing_measure_is_no_anomaly(tables):
+    complete = tables[0].dropna()
+    blanked = F.pmod(F.xxhash64(HOSPITAL, WEEK), 20) == 0
+    gaps = complete.withColumn(PEDIATRIC_USED, F.when(~blanked, F.col(PEDIATRIC_USED)))
+    before, after = (
+        anomalies.unusual_report_scores(records, tables[1]).where(blanked).toPandas()
+        for records in (complete, gaps)
+    )
+    for score in ("past_score", "peer_score"):
+        assert after[score].median() == pytest.approx(before[score].median(), rel=0.1)
+
+
+def test_negative_figure_is_unusual(tables):
+    changed, chosen = with_one_figure_changed(tables[0], ICU_BEDS, -1)
+    assert anomalies.unusual_report_scores(changed, tables[1]).where(chosen).first().score > 5
+
+
 def test_peer_groups_are_tight_and_stable(spark, large):
     hospitals = queries.cluster_hospitals(spark, large).toPandas()
     traits = hospitals[["adult_usage", "icu_share", "covid_share"]].assign(
