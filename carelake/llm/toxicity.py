@@ -7,7 +7,6 @@ nearly all weights at exactly zero, and only the others are kept and broadcast.
 """
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,7 +36,8 @@ class FtrlSettings:
     """A coordinate's rate is `alpha` over `beta` plus the root of its squared gradients so far.
 
     A skip-gram is a pair of words with 1 to `longest_skip` words between them. A feature gets a
-    coordinate only if `min_documents` texts of the sample hold it.
+    coordinate only if `min_documents` texts of the sample hold it. Each step hides a random
+    `dropout` share of the features, so that insults which come together each learn to count alone.
     """
 
     longest_ngram: int = 2
@@ -45,9 +45,11 @@ class FtrlSettings:
     min_documents: int = 3
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 10.0
+    l1: float = 20.0
     l2: float = 0.0
+    dropout: float = 0.3
     epochs: int = 16
+    seed: int = 0
     sample: SampleBound = SampleBound(rows_per_class=8000, text_bytes=64 * 2**20)
 
 
@@ -135,10 +137,12 @@ def _fit(sample: Sample, settings: FtrlSettings) -> Parameters:
     chunks = [sample.texts[run] for run in runs_within(sizes, CHUNK_BYTES)]
     features = _frequent_features(chunks, settings)
     examples = [row for texts in chunks for row in _coordinates(features, texts, settings)]
-    optimiser = Ftrl(len(features) + 1, settings)
+    intercept, random = len(features), np.random.default_rng(settings.seed)
+    optimiser = Ftrl(intercept + 1, settings)
     for _ in range(settings.epochs):
-        for example in zip(examples, sample.labels, sample.weights):
-            optimiser.learn(*example)
+        for present, label, importance in zip(examples, sample.labels, sample.weights):
+            shown = present[random.random(len(present)) >= settings.dropout]
+            optimiser.learn(np.append(shown, intercept), label, importance)
     weights = optimiser.weights()
     used = np.flatnonzero(weights[:-1])
     return {"features": features[used], "weights": weights[used], "intercept": weights[-1]}
@@ -161,13 +165,10 @@ def _frequent_features(chunks: list[pa.Array], settings: FtrlSettings) -> np.nda
     return np.concatenate(frequent)
 
 
-def _coordinates(
-    known: np.ndarray, texts: pa.Array, settings: FtrlSettings
-) -> Iterator[np.ndarray]:
-    """Each text's known features by number, and one more coordinate for the intercept."""
+def _coordinates(known: np.ndarray, texts: pa.Array, settings: FtrlSettings) -> list[np.ndarray]:
+    """Each text's known features, by number."""
     text, feature = _present(known, texts, settings)
-    for own in np.split(feature, np.searchsorted(text, np.arange(1, len(texts)))):
-        yield np.append(own, len(known)).astype(np.int32)
+    return np.split(feature.astype(np.int32), np.searchsorted(text, np.arange(1, len(texts))))
 
 
 def _present(
