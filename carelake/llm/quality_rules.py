@@ -28,7 +28,7 @@ from carelake.llm.columns import ColumnOrName, map_texts, struct_array, with_fie
 
 SYMBOLS = b"#*$%&|<>"
 
-# Bytes of text, and the lowest and highest ratio of compressed to raw size for prose of that length.
+# Bytes of text, and the lowest and highest ratio of compressed to raw size for prose that long.
 # The frame's few bytes of overhead put the ratio of very short texts above 1.
 PROSE_BANDS = (
     (32, 0.00, 10.0),
