@@ -47,6 +47,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """As `new_folder`, but within a `staging` block it lasts only as long as the block."""
+    return f"{_staging_folder.get() or shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -59,10 +64,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result has a true size in the plan. Spark broadcasts it in a join only
     if that size is under its threshold, and otherwise shuffles it and splits skewed partitions.
     """
-    spark = rows.sparkSession
-    folder = f"{_staging_folder.get() or shared_folder(spark)}/rows-{uuid4().hex}"
+    folder = working_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measured(rows: DataFrame) -> Measured:
