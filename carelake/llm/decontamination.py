@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carelake.llm.columns import row_key, unused_name
 from carelake.llm.positional_index import PositionalIndex, terms_of
 from carelake.operators.skew import Lookup
-from carelake.sources.scratch import new_folder
+from carelake.sources.scratch import working_folder
 
 
 def find_contamination(
@@ -21,7 +21,7 @@ def find_contamination(
 
     To test several benchmarks, build a `PositionalIndex` once and call `contamination` for each.
     """
-    folder = new_folder(documents.sparkSession, "index")
+    folder = working_folder(documents.sparkSession, "index")
     index = PositionalIndex.build(documents, folder, id=id, text=text)
     return contamination(index, benchmark, window, slop).withColumnRenamed("id", id)
 

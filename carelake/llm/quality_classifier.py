@@ -6,6 +6,7 @@ probabilities. Case and punctuation are kept, since they say much about quality.
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from carelake.llm.training import Parameters, Sample, SampleBound, fit_on_sample
 # The probability from which a document counts as good.
 GOOD_QUALITY = 0.7
 
+# In a small sample each document, however long, is drawn many times.
+_CACHED_EXAMPLES = 512
+
 
 @dataclass(frozen=True)
 class SubwordSettings:
@@ -172,6 +176,11 @@ def _descend(sample: Sample, settings: SubwordSettings) -> Parameters:
     The rates fall to zero in a straight line. A step on the embeddings is scaled by the spread of
     the document's features, so that short and long documents move their average equally far.
     """
+
+    @lru_cache(maxsize=_CACHED_EXAMPLES)
+    def features_of(example: int) -> tuple[np.ndarray, np.ndarray]:
+        return _Features(sample.texts.slice(example, 1), settings).shares()
+
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
     shape = (settings.dimensions, settings.classes)
@@ -181,7 +190,7 @@ def _descend(sample: Sample, settings: SubwordSettings) -> Parameters:
     draws = random.choice(examples, settings.steps, p=sample.weights / examples) if examples else []
     for step, example in enumerate(draws):
         remaining = 1 - step / settings.steps
-        buckets, shares = _Features(sample.texts.slice(example, 1), settings).shares()
+        buckets, shares = features_of(example)
         vectors = embeddings.take(buckets, axis=0)
         average = shares @ vectors
         error = _softmax(average @ output + bias)

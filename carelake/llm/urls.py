@@ -29,9 +29,9 @@ def canonical_url(url: ColumnOrName) -> Column:
     segments of the path. It sorts the other parameters and gives percent escapes one form.
     """
     host = F.regexp_replace(host_of(url), r"(?s)^.*@|\.?(:(80|443)?)?\z", "")
-    segments = F.aggregate(
-        F.split(_plain_escapes(path_of(url)), "/"), F.array().cast("array<string>"), _follow
-    )
+    written = F.filter(F.split(_plain_escapes(path_of(url)), "/"), lambda s: ~s.isin("", "."))
+    resolved = F.aggregate(written, F.array().cast("array<string>"), _follow)
+    segments = F.when(F.array_contains(written, ".."), resolved).otherwise(written)
     parameters = F.filter(
         F.split(_plain_escapes(_part(url, 3)), "&"), lambda p: (p != "") & ~p.rlike(_TRACKING)
     )
@@ -45,11 +45,8 @@ def _part(url: ColumnOrName, group: int) -> Column:
 
 
 def _follow(folders: Column, segment: Column) -> Column:
-    return (
-        F.when(segment.isin("", "."), folders)
-        .when(segment == "..", F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(0))))
-        .otherwise(F.array_append(folders, segment))
-    )
+    parent = F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(0)))
+    return F.when(segment == "..", parent).otherwise(F.array_append(folders, segment))
 
 
 def _plain_escapes(text: Column) -> Column:
