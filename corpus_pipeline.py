@@ -4,8 +4,12 @@ A stage takes a session, the documents that the stage before it kept, and the da
 filters return whole rows, so every column passes through unchanged, whatever its name. They judge
 each row by its own text, even if its id is null or repeated, and take a null text for an empty one.
 No documents in give no documents out.
+
+    python corpus_pipeline.py DATA_FOLDER OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,8 @@ from carelake.llm.quality_classifier import GOOD_QUALITY
 from carelake.llm.quality_rules import quality_signals
 from carelake.llm.queries import byte_pair_encoding, quality_model, read_table
 from carelake.llm.simhash import drop_near_duplicates
-from carelake.sources.scratch import materialize
+from carelake.session import session_builder
+from carelake.sources.scratch import materialize, new_folder, staging
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +60,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each through Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and read back the tokens from `output`.
+
+    That is a new folder, by default in the session's shared folder. Between stages the documents
+    are written there as Parquet too, so a lost executor repeats only its own tasks; those copies
+    are removed at the end.
+    """
+    output = output or new_folder(spark, "tokens")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with staging(spark):
+        for stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, de-duplicate and tokenize a folder's documents.")
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    args = parser.parse_args()
+    written = run(session_builder().getOrCreate(), args.data_dir, args.output)
+    documents, tokens = written.selectExpr("count(*)", "zeroifnull(sum(n_tokens))").first()
+    print(f"{documents} documents, {tokens} tokens")
+
+
+if __name__ == "__main__":
+    main()
