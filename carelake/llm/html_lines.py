@@ -22,6 +22,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"?|'[^']*'?|\S*))?""")
+# Far beyond Unicode, and possibly too long for Python to read as a number.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -118,7 +120,7 @@ class _Reader:
     def add_text(self, text: str) -> None:
         element = self._open[-1]
         if text and not element.hidden:
-            text = html.unescape(text)
+            text = html.unescape(_HUGE_REFERENCE.sub("\ufffd", text))
             self._pending.append(text)
             if self._only_links and not element.in_link:
                 self._only_links = not any(map(str.isalnum, text))

@@ -33,6 +33,7 @@ def unmarked_page(site: str, *paragraphs: str) -> str:
         ("<p>a\n <b>b</b>c &amp;&#x20;&lt;p&gt;&nbsp;d<p>e<br>f", ["a bc & <p> d", "e", "f"]),
         ("1 < 2 <a title='x > y' href=z>and</a> 3<!-- <p>no -->4<?pi?>", ["1 < 2 and 34"]),
         ('<title>t</title><SCRIPT>s = "</p>"</script ><style>p {}</style>a<script>cut', ["a"]),
+        ("&#xD800; &am &#" + "9" * 5000 + ";", ["\ufffd &am \ufffd"]),
         ("<nav>n</nav><aside>s</aside><form>f</form>text<footer>f</footer>", ["text"]),
         ("<div class='top-ad'><div>x</div>y</div><div class=shadow>text</div>", ["text"]),
         ("<p class=cookieNotice>x<p>text<ul><li id=ad>x<li>item</ul>", ["text", "item"]),
@@ -42,6 +43,7 @@ def unmarked_page(site: str, *paragraphs: str) -> str:
         ("<body class=ads><div class=has-sidebar><form><h1>H</h1>text<nav>x", ["H", "text"]),
         ("<div><a>Home</a> | <a>About</a></div><p>See <a>this</a></p></div></b>", ["See this"]),
     ],
+    ids=lambda value: str(value)[:30],
 )
 def test_lines_that_the_markup_leaves(page, lines):
     outline = outline_of(page)
