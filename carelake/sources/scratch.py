@@ -4,6 +4,8 @@ What is kept there outlives any executor. A lazy result may go on reading from i
 that made it has returned, so the folder needs an expiry rule.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -37,6 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="carelake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -78,8 +78,6 @@ COVID_CHANGES = Layout(
     partitioned=True,
 )
 
-_SECONDS_PER_DAY = 86400
-
 
 def start_reject_monitor(
     store: Store, landings: Mapping[Feed, str], run: Run, today: date | None = None
