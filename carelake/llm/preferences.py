@@ -47,13 +47,12 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+    conversations: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = 1024,
     id: str = "conv_id",
 ) -> DataFrame:
-    """Pair two tables of turns (id, `turn`, `role`, `text`) by their id.
+    """Pair up rows of an id, a `side` of "chosen" or "rejected", a `turn`, a `role` and a `text`.
 
     The `n_shared_turns` with which both conversations begin, equal in number, role and text, are
     rendered once as the `prompt`. The rest are the `chosen` and `rejected` completions, each with a
@@ -65,17 +64,15 @@ def format_preferences(
 
     Equal conversations have empty completions. If one is missing, the other is all completion. A
     null role or text is empty, a null turn number comes first, and a null id is an id like any
-    other. Repeated rows count once, and turns with one number are ordered by role and text.
+    other. Repeated rows count once, and turns with one number are ordered by role and text. Rows
+    of neither side are ignored.
     """
     part = F.expr(f"greatest(turn, 0) DIV {turns_per_part:d}").alias("part")
     turn = F.struct("turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
     # Inside a struct, a null id equals itself in joins.
     pair = F.struct(F.col(id).alias("id")).alias("pair")
-    chosen, rejected = (
-        rows.select(pair, part, F.lit(side).alias("side"), turn.alias("turn"))
-        for side, rows in zip(_SIDES, (chosen, rejected))
-    )
-    turns = chosen.union(rejected)
+    sided = conversations.where(F.col("side").isin(*_SIDES))
+    turns = sided.select(pair, part, "side", turn.alias("turn"))
     agreeing = F.array_append(F.zip_with(*_SIDES, lambda a, b: a.eqNullSafe(b)), False)
     in_common = F.array_position(agreeing, False).cast("int") - 1
     shared = F.when(F.col("part") > F.col("forks_in"), 0).otherwise(in_common)

@@ -14,8 +14,9 @@ from tests.llm.corpus import VERY_LONG_TEXT, with_clashing_columns
 PLAIN = ChatTemplate(before_role="", after_role=": ", end_of_turn="$", trained_roles=("bot",))
 
 
-def turns(spark, rows):
-    return frame(spark, rows, "conv_id long, turn long, role string, text string")
+def turns(spark, **rows_of_side):
+    rows = [(side, *row) for side, rows in rows_of_side.items() for row in rows]
+    return frame(spark, rows, "side string, conv_id long, turn long, role string, text string")
 
 
 def masked(row, side: str) -> list[str]:
@@ -27,7 +28,7 @@ def test_worked_example(spark):
     chosen = [(1, 3, "assistant", "4 😀"), (1, 4, "user", "Thanks"), (1, 5, "assistant", "Bye")]
     rejected = [(1, 3, "assistant", "5"), (1, 4, "user", "Thanks")]
 
-    pairs = format_preferences(turns(spark, chosen + opening), turns(spark, opening + rejected))
+    pairs = format_preferences(turns(spark, chosen=chosen + opening, rejected=opening + rejected))
 
     (pair,) = pairs.collect()
     assert (pair.part, pair.n_shared_turns) == (0, 3)
@@ -55,8 +56,8 @@ def test_random_pairs_come_out_the_same_whole_or_in_parts(spark, turns_per_part)
 
     pairs = {conv_id: (conversation(), conversation()) for conv_id in [None, *range(150)]}
     tables = ([(n, *turn) for n, pair in pairs.items() for turn in pair[side]] for side in (0, 1))
-    chosen, rejected = (turns(spark, rows) for rows in tables)
-    rows = format_preferences(chosen, rejected, PLAIN, turns_per_part).sort("part").collect()
+    given = turns(spark, **dict(zip(("chosen", "rejected"), tables)))
+    rows = format_preferences(given, PLAIN, turns_per_part).sort("part").collect()
 
     for conv_id, pair in pairs.items():
         parts = [row for row in rows if row.conv_id == conv_id]
@@ -72,9 +73,9 @@ def test_random_pairs_come_out_the_same_whole_or_in_parts(spark, turns_per_part)
 def test_odd_rows(spark):
     both = [(1, 0, "me", "same"), (2, 0, "me", VERY_LONG_TEXT), (2, None, None, None)]
     chosen = [*both, *both, (2, 1, "bot", "b"), (2, 1, "bot", "a"), (3, 0, "bot", "")]
-    given = with_clashing_columns(turns(spark, chosen), "prompt", "chosen", "pair", "part", "side")
+    given = turns(spark, chosen=chosen, rejected=[*both, (4, 0, "me", "x")], tie=[(5, 0, "", "")])
 
-    pairs = format_preferences(given, turns(spark, [*both, (4, 0, "me", "x")]), PLAIN)
+    pairs = format_preferences(with_clashing_columns(given, "chosen", "pair", "part"), PLAIN)
 
     assert_same_rows(
         pairs.select("conv_id", "prompt", "chosen", "chosen_mask", "rejected"),
@@ -85,10 +86,9 @@ def test_odd_rows(spark):
             (4, "", "", [], "me: x$\n"),
         ],
     )
-    assert rows_of(format_preferences(turns(spark, []), turns(spark, []))) == []
+    assert rows_of(format_preferences(turns(spark))) == []
 
 
 def test_plan_runs_no_python(spark, capsys):
-    given = turns(spark, [(1, 0, "user", "Hi")])
-    format_preferences(given, given).explain()
+    format_preferences(turns(spark, chosen=[(1, 0, "user", "Hi")])).explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
