@@ -123,7 +123,7 @@ def start_silence_alerts(
             gaps = materialize(new_days.withColumn("resumed_on", next_day))
             silent_until = F.coalesce("resumed_on", gaps.select(F.max("last_heard")).scalar())
             silences = gaps.withColumn("silent_days", F.datediff(silent_until, "last_heard"))
-            silences = silences.where(F.col("silent_days") > days)
+            silences = silences.where(F.isnotnull(HOSPITAL) & (F.col("silent_days") > days))
             closed_before = alerts.read_buckets(dates_of(silences, "resumed_on"))
             alerts.replace_buckets(unseen(silences, closed_before, SILENCES.key), ["open"])
             state.replace(gaps.where(F.isnull("resumed_on")))
