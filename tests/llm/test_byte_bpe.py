@@ -83,6 +83,7 @@ def test_unknown_ids_decode_to_null(spark, encoding, library_encoding):
 
 
 def test_bytes_that_are_not_text_become_replacement_characters(spark, encoding):
+    # The stray byte is made up for this test.
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
     (tokens,) = broken.select(encoding.encode("text", round_trip=True)).first()
     assert tokens.decoded == "a�b".encode()

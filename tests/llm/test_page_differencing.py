@@ -1,4 +1,4 @@
-"""Reading HTML into lines, aligning them, and the text that remains."""
+"""Reading HTML into lines, aligning them, and the text that remains. All pages are made up."""
 
 import html
 import re

@@ -10,6 +10,8 @@ from tests.llm.test_decontamination import contamination_by_sql
 from tests.llm.test_quality_rules import measures_by_hand
 from tests.llm.test_simhash import groups_by_hand
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 CLASHES = ("score", "predicted", "kept", "n_words", "component_id", "contaminated", "ids")
 
 

@@ -67,6 +67,7 @@ def test_prose_of_any_length_is_kept(spark):
 
 
 def test_each_kind_of_fault_has_its_reason(spark):
+    # The encoded data and the table are made up for this test.
     noise = base64.encodebytes(random.Random(0).randbytes(9000)).decode()
     table = " ".join(f"row{n} 00000000000000000000000000000000" for n in range(400))
     faults = {

@@ -89,7 +89,7 @@ def test_longest_fitting_rule_goes_before_the_list(spark):
 
 
 def test_odd_rows(spark):
-    long = "http://a.example/" + "x/" * 500_000
+    long = "http://a.example/" + "segment/" * 100_000
     listed = urls(spark, [None, "", "no host", long, long])
     rows = [(url, ALLOW) for url in (None, "", "no host", long + "y")] + [(long, BLOCK)] * 2
     clashes = ("host", "path", "canonical_url", "listed", "rule", "verdict", "block", "words")
