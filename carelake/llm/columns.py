@@ -17,6 +17,9 @@ ColumnOrName = Column | str
 
 # Working arrays are some tens of times the size of their text, so a batch is taken in such parts.
 CHUNK_BYTES = 2**20
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -38,6 +41,17 @@ def row_key(id: str, text: str) -> Column:
     return F.struct(F.isnull(id).alias("no_id"), F.col(id).alias("id"), text_hash)
 
 
+def prefer_small_batches() -> None:
+    """Limit the session's Arrow batches to `BATCH_BYTES`, unless it has chosen a limit itself.
+
+    Every running task holds its batch outside the JVM's heap, and once more in Python. Spark's
+    default would let batches of documents grow to 64 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column that `compute` makes from chunks of whole texts, one value for each text."""
 
@@ -45,7 +59,9 @@ def map_texts(text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], retur
         for texts in batches:
             for run in runs_within(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
                 yield compute(texts[run])
+        pa.default_memory_pool().release_unused()
 
+    prefer_small_batches()
     return F.arrow_udf(over_chunks, returns)(whole_text(text))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.llm.arrays import Words, factorize, offsets_of, owners, ranges, runs_within
-from carelake.llm.columns import ColumnOrName, ascii_lower, share, whole_text
+from carelake.llm.columns import ColumnOrName, ascii_lower, prefer_small_batches, share, whole_text
 from carelake.operators.skew import shuffle_tasks
 from carelake.sources.scratch import materialize_measured
 
@@ -53,14 +53,16 @@ class PositionalIndex:
         cls,
         documents: DataFrame,
         path: str,
-        segment_bytes: int = 4 * 2**20,
+        segment_bytes: int = 5 * 2**20,
         id: str = "doc_id",
         text: str = "text",
     ) -> "PositionalIndex":
         """Index every word of every row into a new folder that all executors can reach.
 
-        Each row is a document of its own, even if its id is null or repeated.
+        Each row is a document of its own, even if its id is null or repeated. A segment holds at
+        most one Arrow batch, and at most `segment_bytes` of text unless it is a single document.
         """
+        prefer_small_batches()
         texts = documents.select(F.col(id).alias("id"), whole_text(text).alias("text"))
         schema = _with_id(_COLUMNS, texts)
         rows = texts.mapInArrow(lambda batches: _segments(batches, segment_bytes), schema)
