@@ -31,7 +31,8 @@ class Lookup:
         """Join it to the rows: by broadcast if it is small, and salted if it is not."""
         if self.size <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.rows), self.key, how)
-        return salted_join(rows, self.rows, self.key, how=how)
+        # Without the hint, Spark might still broadcast it by the compressed size of its files.
+        return salted_join(rows, self.rows.hint("merge"), self.key, how=how)
 
 
 def with_group_totals(rows: DataFrame, group: str, *aggregates: Column) -> DataFrame:
