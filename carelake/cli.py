@@ -11,14 +11,15 @@ from pyspark.sql import Row, SparkSession
 
 from carelake.catalogue import QUERIES
 from carelake.ingest.checks import audit_tables
-from carelake.plans import application, dashboard, exports, loading, summaries
+from carelake.plans import application, dashboard, exports, loading, summaries, withdrawing
+from carelake.plans.resubmitting import resubmit
 from carelake.schema import FEEDS
 from carelake.session import session_builder
 from carelake.sources import csv_files
 from carelake.sources.lines import AmbiguousFiles, one_date_each, read_feed_lines
 from carelake.sources.scratch import staging
-from carelake.sources.store import STORE_LAYOUTS, Store, create_tables
-from carelake.streaming.loaders import start_loader
+from carelake.sources.store import Store, create_tables
+from carelake.streaming.loaders import start_file_loader, start_loader
 from carelake.streaming.running import Run
 
 SUCCESS, FAILURE = 0, 1
@@ -30,12 +31,15 @@ _MISTAKES = (
     FileNotFoundError,
     application.BrokenStore,
     dashboard.WeekNotLoaded,
+    withdrawing.NoLedger,
 )
 
 
 def set_up(spark: SparkSession, args: Namespace) -> int:
     """Create the tables that the store lacks."""
-    create_tables(spark, args.store, args.reset)
+    store = create_tables(spark, args.store, args.reset)
+    if args.ledger:
+        withdrawing.open_ledger(store)
     return SUCCESS
 
 
@@ -80,6 +84,29 @@ def list_loads(spark: SparkSession, args: Namespace) -> int:
     return SUCCESS
 
 
+def list_files(spark: SparkSession, args: Namespace) -> int:
+    """List what every delivered CSV file did, refused ones included."""
+    entries = Store(spark, args.store).journal.read().drop("digest")
+    for entry in entries.sort("file_name", "path").toLocalIterator():
+        print(_described(entry))
+    return SUCCESS
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> int:
+    """Take the deliveries of some days back out of a store that has a ledger."""
+    withdrawing.withdraw(Store(spark, args.store), args.days)
+    return SUCCESS
+
+
+def resubmit_rejected(spark: SparkSession, args: Namespace) -> int:
+    """Mend the quarantined rows, judge them again, and load those that now pass."""
+    with staging(spark):
+        outcomes = resubmit(Store(spark, args.store), _today(args))
+        for feed, outcome, rows in sorted(outcomes.groupBy("feed", "outcome").count().collect()):
+            print(f"{feed}: {rows} {outcome}")
+    return SUCCESS
+
+
 def publish_dashboard(spark: SparkSession, args: Namespace) -> int:
     """Publish the seven reports of a week and show their first rows."""
     week = dashboard.publish_dashboard(Store(spark, args.store), args.output, args.week)
@@ -116,7 +143,7 @@ def export(spark: SparkSession, args: Namespace) -> int:
 
 def compact(spark: SparkSession, args: Namespace) -> int:
     """Merge what many small loads have scattered, and list the folders no longer in use."""
-    for table in map(Store(spark, args.store).table, STORE_LAYOUTS):
+    for table in Store(spark, args.store).tables():
         table.compact()
         for folder in table.unused_folders():
             print(folder)
@@ -132,6 +159,14 @@ def watch(spark: SparkSession, args: Namespace) -> int:
     return SUCCESS
 
 
+def watch_files(spark: SparkSession, args: Namespace) -> int:
+    """Load CSV files as they land in weekly/ and quality/release_date=DATE/ under a folder."""
+    store, run = Store(spark, args.store), Run(args.progress, args.every)
+    loading.log.setLevel(logging.INFO)
+    start_file_loader(store, args.landing, run, args.today).awaitTermination()
+    return SUCCESS
+
+
 def run_query(spark: SparkSession, args: Namespace) -> int:
     """Run a ready-made query on a data folder."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -162,6 +197,7 @@ def build_parser() -> ArgumentParser:
 
     options = command("create-tables", set_up, store)
     options.add_argument("--reset", action="store_true", help="empty the tables that exist")
+    options.add_argument("--ledger", action="store_true", help="let later loads be withdrawn")
 
     command("check-files", check_files, files, today)
 
@@ -176,6 +212,13 @@ def build_parser() -> ArgumentParser:
 
     command("loads", list_loads, store)
 
+    command("journal", list_files, store)
+
+    options = command("withdraw", withdraw, store)
+    options.add_argument("days", nargs="+", type=date.fromisoformat, help="days of receipt")
+
+    command("resubmit", resubmit_rejected, store, today)
+
     options = command("dashboard", publish_dashboard, store, reports)
     options.add_argument("--week", type=date.fromisoformat, help="by default the newest")
 
@@ -190,11 +233,12 @@ def build_parser() -> ArgumentParser:
 
     command("compact", compact, store)
 
-    options = command("watch", watch, store, today)
-    options.add_argument("feed", choices=[feed.name for feed in FEEDS])
-    options.add_argument("landing", help="the folder in which deliveries appear")
-    options.add_argument("progress", help="the folder in which the stream saves its progress")
-    options.add_argument("--every", help="such as '10 minutes'; by default, stop when caught up")
+    one_feed = command("watch", watch, store, today)
+    one_feed.add_argument("feed", choices=[feed.name for feed in FEEDS])
+    for stream in (one_feed, command("watch-files", watch_files, store, today)):
+        stream.add_argument("landing", help="the folder in which deliveries appear")
+        stream.add_argument("progress", help="the folder in which the stream saves its progress")
+        stream.add_argument("--every", help="such as '10 minutes'; by default, stop when caught up")
 
     options = command("query", run_query)
     options.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))

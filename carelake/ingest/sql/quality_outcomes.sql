@@ -2,7 +2,7 @@
 SELECT *,
     CASE
         WHEN facility_id IS NULL OR length(facility_id) > 6 THEN 'bad_key'
-        WHEN release_date > DATE '2023-06-30' THEN 'future_date'
+        WHEN release_date > {{today}} THEN 'future_date'
         WHEN length(state) > 2 OR length(zip_code) > 5 THEN 'too_wide'
     END AS reject_reason
 FROM ({{quality_fields}})

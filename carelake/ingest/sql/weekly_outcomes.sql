@@ -6,7 +6,7 @@ SELECT *,
         WHEN total_icu_beds_7_day_avg IS NULL OR icu_beds_used_7_day_avg IS NULL THEN 'icu_missing'
         WHEN total_icu_beds_7_day_avg < icu_beds_used_7_day_avg THEN 'icu_over_capacity'
         WHEN collection_week IS NULL THEN 'bad_date'
-        WHEN collection_week > DATE '2023-06-30' THEN 'future_date'
+        WHEN collection_week > {{today}} THEN 'future_date'
         WHEN length(zip) > 5 THEN 'too_wide'
     END AS reject_reason
 FROM ({{weekly_typed}})

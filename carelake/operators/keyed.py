@@ -27,6 +27,12 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(stored.select(*key), list(key), "left_anti").select(rows.columns)
 
 
+def unlike(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """As `unseen`, for columns that may be null: here null equals null."""
+    values = F.struct(*columns).alias("_values")
+    return unseen(rows.select("*", values), stored.select(values), ["_values"]).drop("_values")
+
+
 def upsert(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], only_incoming: bool = False
 ) -> DataFrame:

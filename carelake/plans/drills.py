@@ -4,12 +4,14 @@ A drill proves on a team's own cluster and file system that restarts need no man
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NoReturn
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql.streaming import StreamingQuery
 
 from carelake.plans.loading import Batch, LoadCounts, load
 from carelake.schema import Layout
@@ -43,6 +45,21 @@ def load_with_stops(
     return load(store, batches, today)
 
 
+def stream_with_stops(
+    store: Store, start: Callable[[Store], StreamingQuery], stops: Sequence[Stop]
+) -> None:
+    """Run a loading stream once for each stop, cut off there, and then until it has caught up."""
+    for stop in stops:
+        try:
+            start(StoppingStore(store, stop)).awaitTermination()
+        except StreamingQueryException as failure:
+            # The JVM passes on only the text of what a batch raised.
+            if LoadStopped.__name__ not in str(failure):
+                raise
+            log.info("stopped at the write of %s; starting again", stop.table.name)
+    start(store).awaitTermination()
+
+
 class StoppingStore(Store):
     """A view of a store in which the write to one table never finishes."""
 

@@ -1,13 +1,14 @@
 """Loading either feed, or both at once, into a store.
 
 A load screens its rows once, quarantines the faulty ones, writes the hospitals, only then appends
-the facts, and last records its counts. Every step adds just what the store lacks, so a load that
-stopped anywhere is finished by running it again, and a load that is repeated changes nothing. Each
-step reads only the stored partitions that the delivered rows belong to.
+the facts, and last records its counts, in all and for each file. Every step adds just what the
+store lacks, so a load that stopped anywhere is finished by running it again, and a load that is
+repeated changes nothing. Each step reads only the stored partitions that the delivered rows belong
+to.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -19,8 +20,19 @@ from pyspark.sql import functions as F
 from carelake.concurrency import run_together
 from carelake.ingest import merging
 from carelake.ingest.cleaning import accepted, rejected, screen
-from carelake.operators.keyed import unseen
-from carelake.schema import FEEDS, HOSPITAL, HOSPITALS, QUALITY_FEED, WEEKLY_FEED, Feed
+from carelake.operators.keyed import first_per_key, unlike, unseen
+from carelake.plans import journal
+from carelake.schema import (
+    ARRIVAL,
+    ARRIVAL_TYPE,
+    FEEDS,
+    HOSPITAL,
+    HOSPITALS,
+    QUALITY_FEED,
+    RECEIVED,
+    WEEKLY_FEED,
+    Feed,
+)
 from carelake.sources import csv_files
 from carelake.sources.lines import TextFiles, read_feed_lines
 from carelake.sources.scratch import materialize, staging
@@ -28,12 +40,10 @@ from carelake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-ARRIVAL = "arrival"
-
 
 @dataclass(frozen=True)
 class Batch:
-    """Raw rows of one feed, each with its `delivery`, its `place` in it and its `arrival`.
+    """Raw rows of one feed, each with its `delivery`, `place` in it, `arrival` and day of receipt.
 
     A row with a `detail` stands for a malformed line, and that is its text.
     """
@@ -41,25 +51,31 @@ class Batch:
     feed: Feed
     rows: DataFrame
     refused_files: DataFrame | None = None
+    # If the rows come from CSV files: the `file_name`, `path` and `status` of each.
+    files: DataFrame | None = None
 
     @classmethod
     def of_landed_rows(cls, feed: Feed, rows: DataFrame) -> "Batch":
         """Rows that arrive in ascending `row_id`."""
         origin = ("string(load_id) AS delivery", "row_id AS place", f"row_id AS {ARRIVAL}")
         absent = ("string(NULL) AS path", "string(NULL) AS detail")
-        return cls(feed, rows.selectExpr(*origin, *absent, *feed.raw_types))
+        return cls(feed, rows.selectExpr(*origin, RECEIVED, *absent, *feed.raw_types))
 
     @classmethod
     def of_csv_lines(cls, feed: Feed, lines: TextFiles, today: date) -> "Batch":
-        """Files that arrive in ascending name; of one name the weekly ones first, and by path."""
+        """Files that arrive in ascending name; of one name the weekly ones first, and by path.
+
+        They count as received today.
+        """
         scan = csv_files.scan(lines, feed, today)
         origin = {"file_name": "delivery", "line_no": "place"}
         arrival = F.expr(f"struct(file_name, {FEEDS.index(feed)} AS feed, file_no, line_no)")
-        return cls(
-            feed,
-            scan.records.withColumn(ARRIVAL, arrival).drop("file_no").withColumnsRenamed(origin),
-            scan.refused_files().withColumnsRenamed(origin),
+        records = scan.records.withColumn(ARRIVAL, arrival).drop("file_no")
+        rows, refused = (
+            part.withColumnsRenamed(origin).withColumn(RECEIVED, F.lit(today))
+            for part in (records, scan.refused_files())
         )
+        return cls(feed, rows, refused, scan.files.select("file_name", "path", "status"))
 
     def screened(self, today: date) -> DataFrame:
         """Everything delivered, with a `reject_reason` on whatever must not be loaded."""
@@ -130,13 +146,17 @@ def load(store: Store, batches: Sequence[Batch], today: date) -> list[LoadCounts
     with staging(store.spark):
 
         def screen_once(batch: Batch) -> _Staged:
-            return _Staged.of(batch.feed, materialize(batch.screened(today)))
+            return _Staged.of(batch.feed, materialize(batch.screened(today)), batch.files)
 
         staged = run_together(store.spark, *(partial(screen_once, batch) for batch in batches))
-        counts = _write(store, staged, today)
-    for outcome in counts:
-        log.log(logging.WARNING if outcome.refused_files else logging.INFO, "%s", outcome)
-    return counts
+        return _write(store, staged, today)
+
+
+def load_screened(store: Store, rows: Mapping[Feed, DataFrame], today: date) -> list[LoadCounts]:
+    """As `load`, for the rows of batches that are screened and materialized already."""
+    with staging(store.spark):
+        staged = run_together(store.spark, *(partial(_Staged.of, *part) for part in rows.items()))
+        return _write(store, staged, today)
 
 
 def quarantine(store: Store, feed: Feed, screened: DataFrame) -> None:
@@ -147,11 +167,11 @@ def quarantine(store: Store, feed: Feed, screened: DataFrame) -> None:
     """
     table = store.quarantine(feed)
     origin = [name for name in table.layout.columns if name not in feed.raw_types]
-    rows = rejected(screened).select(*origin, "raw.*")
+    rows = _with_storable_arrival(rejected(screened).select(*origin, "raw.*"))
     reach = (f"collect_set({table.layout.bucket})", "min(delivery)", "max(delivery)")
     buckets, first, last = rows.selectExpr(*reach).first()
     stored = table.read_buckets(buckets).where(F.col("delivery").between(first, last))
-    table.append(rows.subtract(stored))
+    table.append(unlike(first_per_key(rows, table.layout.key, RECEIVED), stored, table.layout.key))
 
 
 @dataclass(frozen=True)
@@ -160,17 +180,19 @@ class _Staged:
 
     feed: Feed
     screened: DataFrame
+    files: DataFrame | None
     rows_accepted: int
     rows_rejected: int
     refused_files: dict[str, str]
     dates: list[date]
+    days_received: list[date]
     hospital_buckets: list[int]
     first_delivery: str | None
     last_delivery: str | None
     digest: int | None
 
     @classmethod
-    def of(cls, feed: Feed, screened: DataFrame) -> "_Staged":
+    def of(cls, feed: Feed, screened: DataFrame, files: DataFrame | None = None) -> "_Staged":
         """Only a one-row summary is collected."""
         is_accepted, is_refusal = "reject_reason IS NULL", f"reject_reason IN {csv_files.REFUSALS}"
         complaint = "struct(nvl(path, delivery), concat_ws(': ', reject_reason, detail))"
@@ -180,12 +202,13 @@ class _Staged:
             f"count_if(NOT {is_refusal}) AS rows_rejected",
             f"map_from_entries(collect_set(IF({is_refusal}, {complaint}, NULL))) AS refused_files",
             f"collect_set(IF({is_accepted}, {day}, NULL)) AS dates",
+            f"collect_set({RECEIVED}) AS days_received",
             f"collect_set(IF({is_accepted}, {HOSPITALS.bucket}, NULL)) AS hospital_buckets",
             "min(delivery) AS first_delivery",
             "max(delivery) AS last_delivery",
             f"bit_xor(xxhash64(delivery, path, place, reject_reason, {HOSPITAL}, {day})) AS digest",
         )
-        return cls(feed, screened, **summary.first().asDict())
+        return cls(feed, screened, files, **summary.first().asDict())
 
     def counts(self, inserted: int) -> LoadCounts:
         return LoadCounts(
@@ -199,36 +222,79 @@ class _Staged:
 
 
 def _write(store: Store, staged: Sequence[_Staged], today: date) -> list[LoadCounts]:
-    """Write the hospitals and the quarantines, and once they are all done, the facts."""
+    """Note what has come and what it will do; then write hospitals, facts and counts in turn."""
+    spark, usable = store.spark, [batch for batch in staged if batch.rows_accepted]
     faulty = [batch for batch in staged if batch.rows_rejected or batch.refused_files]
-    run_together(
-        store.spark,
-        partial(_write_hospitals, store, [batch for batch in staged if batch.rows_accepted]),
+    hospitals = store.hospitals.read_buckets(n for batch in usable for n in batch.hospital_buckets)
+    write_hospitals, attempt, *_ = run_together(
+        spark,
+        partial(_prepare_hospitals, store, hospitals, usable),
+        partial(_announce_files, store, hospitals, staged),
         *(partial(quarantine, store, batch.feed, batch.screened) for batch in faulty),
+        *(partial(_extend_ledger, store, batch) for batch in usable if store.has_ledger()),
     )
-
-    def finish(batch: _Staged) -> LoadCounts:
-        counts = batch.counts(_append_facts(store, batch))
-        _record(store, batch, counts, today)
-        return counts
-
-    return run_together(store.spark, *(partial(finish, batch) for batch in staged))
+    write_hospitals()
+    inserted = run_together(spark, *(partial(_append_facts, store, batch) for batch in staged))
+    counts = [batch.counts(rows) for batch, rows in zip(staged, inserted)]
+    run_together(
+        spark,
+        *([partial(journal.confirm, store, attempt)] if attempt else []),
+        *(partial(_record, store, *outcome, today) for outcome in zip(staged, counts)),
+    )
+    for outcome in counts:
+        log.log(logging.WARNING if outcome.refused_files else logging.INFO, "%s", outcome)
+    return counts
 
 
-def _write_hospitals(store: Store, staged: Sequence[_Staged]) -> None:
-    """New hospitals are appended, and only the buckets in which one has changed are rewritten."""
+def _prepare_hospitals(
+    store: Store, stored: DataFrame, staged: Sequence[_Staged]
+) -> Callable[[], object]:
+    """The write that appends new hospitals, and rewrites only the buckets in which one changed."""
     table, cleaned = store.hospitals, {batch.feed: accepted(batch.screened) for batch in staged}
     weekly, quality = cleaned.get(WEEKLY_FEED), cleaned.get(QUALITY_FEED)
-    stored = table.read_buckets(bucket for batch in staged for bucket in batch.hospital_buckets)
     if quality is not None:
         changes = materialize(merging.hospital_changes(stored, quality, weekly, ARRIVAL))
         updated = f"collect_set(IF(action = 'updated', {HOSPITALS.bucket}, NULL))"
         changed, stale = changes.selectExpr("count(*)", updated).first()
         if changed:
             others = unseen(table.read_buckets(stale), changes, HOSPITALS.key)
-            table.replace_buckets(others.union(changes.drop("action")), stale)
+            return partial(table.replace_buckets, others.union(changes.drop("action")), stale)
     elif weekly is not None:
-        table.append(merging.new_rows(weekly, stored, HOSPITALS, ARRIVAL))
+        return partial(table.append, merging.new_rows(weekly, stored, HOSPITALS, ARRIVAL))
+    return lambda: None
+
+
+def _announce_files(
+    store: Store, hospitals: DataFrame, staged: Sequence[_Staged]
+) -> journal.Attempt | None:
+    deliveries = [
+        journal.Delivery(b.feed, b.files, b.screened, store.table(b.feed.facts).read_dates(b.dates))
+        for b in staged
+        if b.files is not None
+    ]
+    if not deliveries:
+        return None
+    return journal.announce(store, journal.file_effects(deliveries, hospitals))
+
+
+def _extend_ledger(store: Store, batch: _Staged) -> None:
+    """A row that is loaded again keeps its first place.
+
+    Loads are numbered by the histories, which grow only as a load ends. So both feeds of a load get
+    the same number, even if it has to be run twice.
+    """
+    table = store.ledger(batch.feed)
+    load_no = sum(store.history(feed).version().number for feed in FEEDS)
+    rows = _with_storable_arrival(accepted(batch.screened))
+    added = unlike(rows, table.read_dates(batch.days_received), table.layout.key)
+    table.append(added.withColumn("load_no", F.lit(load_no).cast("long")))
+
+
+def _with_storable_arrival(rows: DataFrame) -> DataFrame:
+    """Landed rows are sorted by their bare id, which is faster, but stored like lines of files."""
+    is_id = dict(rows.dtypes)[ARRIVAL] == "bigint"
+    arrival = f"struct(string(NULL), 0, 0, {ARRIVAL})" if is_id else ARRIVAL
+    return rows.withColumn(ARRIVAL, F.expr(arrival).cast(ARRIVAL_TYPE))
 
 
 def _append_facts(store: Store, batch: _Staged) -> int:

@@ -4,6 +4,7 @@ Each works on a new store in the shared scratch folder that starts as the data f
 and returns a view of what it wrote. The data folder itself never changes.
 """
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial, reduce
 
@@ -11,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.concurrency import run_together
-from carelake.defaults import TODAY
+from carelake.defaults import RESUBMISSION_DAY, TODAY, WITHDRAWN_DAYS
 from carelake.ingest.cleaning import accepted, rejected, screen_weekly
 from carelake.ingest.feeds import for_both_feeds
 from carelake.ingest.queries import clean_quality, clean_weekly
+from carelake.operators.skew import Lookup
 from carelake.operators.slicing import ascending_slices
 from carelake.plans import application, dashboard, exports, loading, summaries, upkeep, views
 from carelake.plans.drills import Stop, load_with_stops
 from carelake.plans.loading import Batch
+from carelake.plans.resubmitting import resubmit
+from carelake.plans.withdrawing import open_ledger, withdraw
 from carelake.schema import (
     FEEDS,
     HOSPITAL,
@@ -100,6 +104,39 @@ def replay_loads(spark: SparkSession, data_dir: str, today: date = TODAY) -> Dat
     return views.hospitals_with_fact_counts(**store.snapshot())
 
 
+def withdraw_deliveries(
+    spark: SparkSession, data_dir: str, today: date = TODAY, days: Iterable[date] = WITHDRAWN_DAYS
+) -> DataFrame:
+    """Load both feeds, then withdraw some days of receipt; what that did to every hospital."""
+    store = scratch_store(spark, data_dir, HOSPITALS, LOGISTICS, QUALITY)
+    open_ledger(store)
+    loading.load(store, [_landed_batch(spark, data_dir, feed) for feed in FEEDS], today)
+    hospitals = store.hospitals.read()
+    loaded = {table: table.version() for table in (store.logistics, store.quality)}
+    withdraw(store, days)
+    losses = []
+    for table, version in loaded.items():
+        dates = table.dates_changed(version.number, table.version().number)
+        before, after = table.read_dates(dates, version), table.read_dates(dates)
+        losses.append(views.fact_losses(before, after, table.layout))
+    return views.hospitals_after_withdrawal(
+        hospitals, store.hospitals.read(), DataFrame.union(*losses), store.logistics.read()
+    )
+
+
+def resubmit_quarantine(
+    spark: SparkSession, data_dir: str, today: date = TODAY, later: date = RESUBMISSION_DAY
+) -> DataFrame:
+    """Load both feeds, then mend and resubmit the rejected rows; what became of each of them."""
+    store = scratch_store(spark, data_dir, HOSPITALS, LOGISTICS, QUALITY)
+    loading.load(store, [_landed_batch(spark, data_dir, feed) for feed in FEEDS], today)
+    outcomes = resubmit(store, later).drop("delivery", "path").withColumnRenamed("place", "row_id")
+    names = Lookup(store.hospitals.read().select(HOSPITAL, "hospital_name"), HOSPITAL)
+    # Rejected rows have no hospital, and in a join their null keys would all meet in one task.
+    named = names.attach_to(outcomes.where("reject_reason IS NULL"), "left")
+    return rejected(outcomes).unionByName(named, allowMissingColumns=True)
+
+
 def resume_weekly_load(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Stop a weekly load before and during its fact write, then finish it; each week's growth."""
     store = scratch_store(spark, data_dir, HOSPITALS, LOGISTICS)

@@ -42,6 +42,39 @@ def hospitals_with_latest_snapshot(hospitals: DataFrame, quality: DataFrame) ->
     return hospitals.join(snapshots, HOSPITAL, "left").fillna({"num_snapshots": 0})
 
 
+def fact_losses(before: DataFrame, after: DataFrame, layout: Layout) -> DataFrame:
+    """The hospital of every earlier fact that is `gone`, or else has another value now."""
+    old = before.select(*layout.key, F.struct(*layout.columns).alias("old"))
+    new = after.select(*layout.key, F.struct(*layout.columns).alias("new"))
+    lost = old.join(new, list(layout.key), "left").where("old IS DISTINCT FROM new")
+    return lost.selectExpr(HOSPITAL, "new IS NULL AS gone")
+
+
+def hospitals_after_withdrawal(
+    before: DataFrame, after: DataFrame, losses: DataFrame, logistics: DataFrame
+) -> DataFrame:
+    """Every earlier hospital as it is now, with its `fact_losses` and its remaining COVID beds."""
+    attributes = [name for name in before.columns if name != HOSPITAL]
+    lost = losses.groupBy(HOSPITAL).agg(
+        F.count_if("gone").alias("removed"), F.count_if(~F.col("gone")).alias("replaced")
+    )
+    covid = logistics.groupBy(HOSPITAL).agg(total(COVID_BEDS).alias("covid_beds"))
+    return (
+        before.select(HOSPITAL, F.struct(*attributes).alias("old"))
+        .join(after.select(HOSPITAL, F.struct(*attributes).alias("new")), HOSPITAL, "left")
+        .join(lost, HOSPITAL, "left")
+        .join(covid, HOSPITAL, "left")
+        .selectExpr(
+            HOSPITAL,
+            "new.*",
+            "IF(new IS NULL, 'removed', IF(new <=> old, 'unchanged', 'changed')) AS action",
+            "zeroifnull(removed) AS facts_removed",
+            "zeroifnull(replaced) AS facts_replaced",
+            "covid_beds",
+        )
+    )
+
+
 def weekly_growth(
     logistics: DataFrame, earlier_logistics: DataFrame, earlier_hospitals: DataFrame
 ) -> DataFrame:

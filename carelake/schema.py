@@ -22,6 +22,8 @@ RATING = "hospital_overall_rating"
 OWNERSHIP = "hospital_ownership"
 EMERGENCY = "emergency_services"
 POINT = "geocoded_hospital_address"
+RECEIVED = "received_on"
+ARRIVAL = "arrival"
 
 # The eight weekly measures under their published names. Each is a seven-day average.
 ADULT_BEDS = "all_adult_hospital_beds_7_day_avg"
@@ -59,6 +61,17 @@ def struct_of(columns: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+# Sorts the rows of one load. A landed row has no file, and its row id for a line number.
+ARRIVAL_TYPE = struct_of(
+    {
+        "file_name": StringType(),
+        "feed": IntegerType(),
+        "file_no": IntegerType(),
+        "line_no": LongType(),
+    }
+)
+
+
 def hash_bucket(column: str) -> str:
     return f"pmod(hash({column}), 16)"
 
@@ -148,7 +161,7 @@ class Feed:
     @property
     def landed_schema(self) -> StructType:
         """Rows as they land: ascending `row_id` is the order of arrival across both feeds."""
-        arrival = {"row_id": LongType(), "load_id": LongType(), "received_on": DateType()}
+        arrival = {"row_id": LongType(), "load_id": LongType(), RECEIVED: DateType()}
         return struct_of({**arrival, **self.raw_types})
 
 

@@ -51,6 +51,19 @@ class Files:
             return list(data_among(matches))
         raise FileNotFoundError(f"nothing is at {location}")
 
+    def unreadable_in(self, folder: str) -> Iterator[str]:
+        """The files under a folder that Spark's readers pass over: empty and hidden ones."""
+        system, path = self._locate(folder)
+        for status in system.listStatus(path):
+            location = status.getPath().toString()
+            name = location.rpartition("/")[2]
+            if _NOT_DATA.fullmatch(name):
+                continue
+            if status.isDirectory():
+                yield from self.unreadable_in(location)
+            elif name.startswith(("_", ".")) or not status.getLen():
+                yield location
+
     def absolute(self, location: str) -> str:
         """The location with its scheme and full path."""
         system, path = self._locate(location)

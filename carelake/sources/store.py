@@ -1,13 +1,19 @@
-"""The store: hospitals, their facts and snapshots, and each feed's quarantine and load history."""
+"""The store: hospitals, their facts and snapshots, and the records of how they were loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StringType
 
 from carelake.schema import (
+    ARRIVAL,
+    ARRIVAL_TYPE,
+    DESCRIPTION,
     FEEDS,
+    GEOGRAPHY,
     HOSPITALS,
     LOGISTICS,
     QUALITY,
+    RECEIVED,
+    WEEKLY_FEED,
     Feed,
     Layout,
     hash_bucket,
@@ -23,7 +29,8 @@ def quarantine_layout(feed: Feed) -> Layout:
 
     `delivery` is a file name or a load id, and `place` a line number or a row id. `detail` is the
     text of a malformed line, or what is wrong with a refused file. A file may be sent again under
-    the same name and `path` with other content, so only a whole row identifies itself.
+    the same name and `path` with other content, so it takes all of these and the fields to identify
+    a row. The day of receipt and the `arrival` are those of its first coming.
     """
     origin = {
         "delivery": StringType(),
@@ -32,8 +39,8 @@ def quarantine_layout(feed: Feed) -> Layout:
         "reject_reason": StringType(),
         "detail": StringType(),
     }
-    schema = struct_of({**origin, **feed.raw_types})
-    key = tuple(schema.names)
+    schema = struct_of({**origin, **feed.raw_types, RECEIVED: DateType(), ARRIVAL: ARRIVAL_TYPE})
+    key = (*origin, *feed.raw_types)
     return Layout(f"{feed.name}_quarantine", schema, key, bucket=hash_bucket("delivery"))
 
 
@@ -50,9 +57,39 @@ def history_layout(feed: Feed) -> Layout:
     return Layout(f"{feed.name}_loads", struct_of(columns), key, bucket=hash_bucket("digest"))
 
 
+def ledger_layout(feed: Feed) -> Layout:
+    """Every accepted row of a feed, cleaned, whether or not it changed a table."""
+    attributes = (*DESCRIPTION, *GEOGRAPHY) if feed is WEEKLY_FEED else DESCRIPTION
+    cleaned = [*feed.facts.schema, *(HOSPITALS.schema[name] for name in attributes)]
+    row = {RECEIVED: DateType(), ARRIVAL: ARRIVAL_TYPE} | {c.name: c.dataType for c in cleaned}
+    schema = struct_of({**row, "load_no": LongType()})
+    return Layout(f"{feed.name}_ledger", schema, tuple(row), RECEIVED, partitioned=True)
+
+
+def opening_layout(layout: Layout) -> Layout:
+    """What a table held when the ledger was opened: whole hospitals, but only the keys of facts."""
+    attributes = (*DESCRIPTION, *GEOGRAPHY) if layout is HOSPITALS else ()
+    return layout.narrowed(f"opening_{layout.name}", *attributes)
+
+
+_FILE_ENTRY = {
+    **dict.fromkeys(("feed", "file_name", "path", "status"), StringType()),
+    **dict.fromkeys(("rows_read", "rows_malformed", "rows_rejected"), LongType()),
+    **dict.fromkeys(("rows_skipped", "rows_inserted"), LongType()),
+    **dict.fromkeys(("hospitals_inserted", "hospitals_updated", "digest"), LongType()),
+}
+_ATTEMPT = dict.fromkeys(("attempt", "hospitals_version", "facts_version"), LongType())
+
+# What each delivered file did. `digest` is a hash of its content and of its rows' outcomes.
+JOURNAL = Layout("journal", struct_of(_FILE_ENTRY), ("feed", "file_name", "path", "digest"))
+# What the files of unfinished loads were about to do, and to which versions of the tables.
+INTENTS = Layout("journal_intents", struct_of(_FILE_ENTRY | _ATTEMPT), (*JOURNAL.key, "attempt"))
+
 # The tables that delivered rows go to, hospitals first.
 LOADED_LAYOUTS = (HOSPITALS, LOGISTICS, QUALITY, *map(quarantine_layout, FEEDS))
-STORE_LAYOUTS = (*LOADED_LAYOUTS, *map(history_layout, FEEDS))
+STORE_LAYOUTS = (*LOADED_LAYOUTS, *map(history_layout, FEEDS), JOURNAL, INTENTS)
+# Only a store from which deliveries can be withdrawn has these.
+LEDGER_LAYOUTS = (*map(opening_layout, (HOSPITALS, LOGISTICS, QUALITY)), *map(ledger_layout, FEEDS))
 
 
 class Store:
@@ -65,6 +102,7 @@ class Store:
         self.hospitals = self.table(HOSPITALS)
         self.logistics = self.table(LOGISTICS)
         self.quality = self.table(QUALITY)
+        self.journal = self.table(JOURNAL)
 
     def table(self, layout: Layout) -> Table:
         if layout.name not in self._tables:
@@ -84,13 +122,28 @@ class Store:
     def history(self, feed: Feed) -> Table:
         return self.table(history_layout(feed))
 
+    def ledger(self, feed: Feed) -> Table:
+        return self.table(ledger_layout(feed))
+
+    def has_ledger(self) -> bool:
+        return all(self.ledger(feed).exists() for feed in FEEDS)
+
+    def tables(self) -> list[Table]:
+        """All tables that loads keep, hospitals first."""
+        layouts = STORE_LAYOUTS + LEDGER_LAYOUTS if self.has_ledger() else STORE_LAYOUTS
+        return [self.table(layout) for layout in layouts]
+
     def snapshot(self) -> dict[str, DataFrame]:
         """The three tables as they are now, by name, unaffected by later loads.
 
-        Loads write hospitals first, so opening them last gives every fact its hospital.
+        A hospital is written before its facts and withdrawn after them. So every fact has its
+        hospital if the hospitals stood still while the facts' versions were taken.
         """
-        tables = (self.logistics, self.quality, self.hospitals)
-        return {table.layout.name: table.read() for table in tables}
+        tables = (self.hospitals, self.logistics, self.quality)
+        while True:
+            versions = [table.version() for table in tables]
+            if self.hospitals.version() == versions[0]:
+                return {t.layout.name: t.read(version) for t, version in zip(tables, versions)}
 
 
 def create_tables(spark: SparkSession, root: str, reset: bool = False) -> Store:
@@ -99,9 +152,10 @@ def create_tables(spark: SparkSession, root: str, reset: bool = False) -> Store:
     A reset empties the facts first, so that none is ever readable without its hospital.
     """
     store = Store(spark, root)
-    tables = [store.create(layout) for layout in STORE_LAYOUTS]
+    for layout in STORE_LAYOUTS:
+        store.create(layout)
     if reset:
-        for table in reversed(tables):
+        for table in reversed(store.tables()):
             table.clear()
     return store
 

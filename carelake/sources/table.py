@@ -236,6 +236,11 @@ def _without(folders: Sequence[Folder], parts: set[str]) -> list[Folder]:
     ]
 
 
+def buckets_of(rows: DataFrame, layout: Layout) -> list[object]:
+    """The buckets of a layout that the rows belong to."""
+    return rows.selectExpr(f"collect_set({layout.bucket})").first()[0]
+
+
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that Catalyst knows to be empty."""
     nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)

@@ -3,11 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.plans.loading import Batch, load
 from carelake.schema import Feed
+from carelake.sources.filesystem import Files
+from carelake.sources.scratch import staging
 from carelake.sources.store import Store
+from carelake.streaming.landing import read_landed, watch_paths, with_decoded_names
 from carelake.streaming.running import Run, watch
 
 
@@ -24,3 +28,38 @@ def start_loader(
         load(store, [Batch.of_landed_rows(feed, rows)], today or date.today())
 
     return run.start(watch(store.spark, landing, feed.landed_schema), load_batch)
+
+
+def start_file_loader(
+    store: Store, landing: str, run: Run, today: date | None = None, encoded_names: bool = False
+) -> StreamingQuery:
+    """Load the CSV files of both feeds as they land, exactly as a load by hand would.
+
+    The stream carries only paths; each batch reads its files in splits, in the order of their
+    names, and enters them in the store's journal. Move a file in once it is complete. Spark's
+    source passes over empty and hidden files, so the next batch looks for those and refuses them.
+    With `encoded_names`, the names of the files are percent-decoded.
+    """
+    spark = store.spark
+
+    def load_batch(landed: DataFrame) -> None:
+        day = today or date.today()
+        paths = {file.path for file in landed.collect()} | _passed_over(store, landing)
+        with staging(spark):
+            batches = [
+                Batch.of_csv_lines(feed, with_decoded_names(text) if encoded_names else text, day)
+                for feed, text in read_landed(spark, landing, sorted(paths)).items()
+            ]
+            if batches:
+                load(store, batches, day)
+
+    return run.start(watch_paths(spark, landing), load_batch)
+
+
+def _passed_over(store: Store, landing: str) -> set[str]:
+    """The empty and hidden files that have not been refused yet."""
+    paths = set(Files(store.spark).unreadable_in(landing))
+    if paths:
+        refused = store.journal.read().where(F.col("path").isin(paths)).select("path")
+        paths -= {file.path for file in refused.collect()}
+    return paths

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carelake.analytics.enriching import with_hospital
 from carelake.defaults import TODAY
 from carelake.operators.slicing import ascending_slices
+from carelake.plans.drills import Stop, stream_with_stops
 from carelake.plans.views import hospitals_with_latest_snapshot
 from carelake.schema import (
     FEEDS,
@@ -25,11 +26,13 @@ from carelake.schema import (
     WEEKLY_FEED,
     Feed,
 )
-from carelake.sources.data_folder import read_feed, read_table
+from carelake.sources.data_folder import read_csv_lines, read_feed, read_table
+from carelake.sources.filesystem import Files
 from carelake.sources.scratch import new_folder
-from carelake.sources.store import scratch_store
+from carelake.sources.store import JOURNAL, scratch_store
 from carelake.streaming import alerts, live_totals
-from carelake.streaming.loaders import start_loader
+from carelake.streaming.landing import write_out
+from carelake.streaming.loaders import start_file_loader, start_loader
 from carelake.streaming.running import Run, replay
 
 DELIVERIES = 3
@@ -51,6 +54,24 @@ def stream_quality_releases(spark: SparkSession, data_dir: str, today: date = TO
     return hospitals_with_latest_snapshot(store.hospitals.read(), store.quality.read())
 
 
+def stream_load_journal(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Load the CSV files of both feeds as they land; the journal of what each file did.
+
+    The first batch is cut off after it has written the tables and before it writes the journal.
+    """
+    store = scratch_store(spark, data_dir, HOSPITALS, LOGISTICS, QUALITY)
+    landing, run = new_folder(spark, "landing"), Run(new_folder(spark, "progress"))
+    start = partial(start_file_loader, landing=landing, run=run, today=today, encoded_names=True)
+    lines = {feed: read_csv_lines(spark, data_dir, feed) for feed in FEEDS}
+    waiting, files = write_out(lines, f"{landing}-pending"), Files(spark)
+    cuts = sorted({len(waiting) * turn // DELIVERIES for turn in range(DELIVERIES + 1)})
+    for first, end in zip(cuts, cuts[1:]):
+        for file in waiting[first:end]:
+            files.move(file.location, f"{landing}/{file.destination}")
+        stream_with_stops(store, start, [Stop(JOURNAL)] if first == 0 else [])
+    return store.journal.read().drop("path", "digest")
+
+
 def stream_bed_utilization(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each week's record count and bed totals, kept live from the raw weekly feed."""
     store = scratch_store(spark, data_dir)

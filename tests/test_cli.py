@@ -95,6 +95,19 @@ def test_watch_loads_what_has_landed(spark, store, carelake, tmp_path):
     assert "rows_read=1, rows_rejected=0, rows_skipped=0, rows_inserted=1" in carelake("loads")[1]
 
 
+def test_landed_file_is_journalled_resubmitted_and_withdrawn(store, carelake, tmp_path):
+    assert "no ledger" in carelake("withdraw", "2023-01-02")[1]
+    carelake("create-tables", "--ledger")
+    write_csv(tmp_path / "landing" / "weekly" / "a.csv", WEEKLY_FEED, [weekly_row(pk=" 010001")])
+
+    carelake("watch-files", tmp_path / "landing", tmp_path / "progress", "--today", "2023-01-02")
+
+    assert "rows_read=1, rows_malformed=0, rows_rejected=1" in carelake("journal")[1]
+    assert carelake("resubmit") == (0, "weekly: 1 inserted\n")
+    assert carelake("weeks") == (0, "2022-10-07\n")
+    assert carelake("withdraw", "2023-01-02") == carelake("weeks") == (0, "")
+
+
 def test_query_writes_its_whole_result(spark, data_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "audit_stored_tables", data_dir, "--output", output]) == 0
