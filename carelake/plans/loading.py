@@ -63,27 +63,28 @@ class Batch:
 
     @classmethod
     def of_csv_lines(cls, feed: Feed, lines: TextFiles, today: date) -> "Batch":
-        """Files that arrive in ascending name; of one name the weekly ones first, and by path.
-
-        They count as received today.
-        """
+        """Files that arrive in ascending name; of one name the weekly ones first, and by path."""
         scan = csv_files.scan(lines, feed, today)
         origin = {"file_name": "delivery", "line_no": "place"}
         arrival = F.expr(f"struct(file_name, {FEEDS.index(feed)} AS feed, file_no, line_no)")
-        records = scan.records.withColumn(ARRIVAL, arrival).drop("file_no")
-        rows, refused = (
-            part.withColumnsRenamed(origin).withColumn(RECEIVED, F.lit(today))
-            for part in (records, scan.refused_files())
+        records = scan.records.withColumns({ARRIVAL: arrival, RECEIVED: F.expr("date(NULL)")})
+        return cls(
+            feed,
+            records.drop("file_no").withColumnsRenamed(origin),
+            scan.refused_files().withColumnsRenamed(origin),
+            scan.files.select("file_name", "path", "status"),
         )
-        return cls(feed, rows, refused, scan.files.select("file_name", "path", "status"))
 
     def screened(self, today: date) -> DataFrame:
-        """Everything delivered, with a `reject_reason` on whatever must not be loaded."""
+        """Everything delivered, with a `reject_reason` on whatever must not be loaded.
+
+        What has no day of receipt, as the lines of files have none, counts as received today.
+        """
         reason = F.expr(f"IF(detail IS NULL, reject_reason, '{csv_files.MALFORMED_LINE}')")
         screened = screen(self.rows, self.feed, today).withColumn("reject_reason", reason)
-        if self.refused_files is None:
-            return screened
-        return screened.unionByName(self.refused_files, allowMissingColumns=True)
+        if self.refused_files is not None:
+            screened = screened.unionByName(self.refused_files, allowMissingColumns=True)
+        return screened.withColumn(RECEIVED, F.coalesce(RECEIVED, F.lit(today)))
 
 
 @dataclass(frozen=True)

@@ -51,7 +51,7 @@ def resubmit(store: Store, today: date) -> DataFrame:
 
 
 def _judged(store: Store, feed: Feed, today: date) -> DataFrame:
-    """The rejected rows screened afresh, each with an `entry_id` and its `entry` as it is stored."""
+    """The rejected rows screened afresh, each with an `entry_id` and its stored `entry`."""
     entries = store.quarantine(feed).read().where("detail IS NULL")
     rows = entries.selectExpr("*", "struct(*) AS entry").drop("reject_reason")
     screened = screen(mend(rows, feed), feed, today).drop("raw")

@@ -110,7 +110,7 @@ def _hospital_corrections(store: Store, days: set[date]) -> DataFrame:
 
 
 def _drop_rejected(store: Store, feed: Feed, days: set[date]) -> None:
-    table, is_withdrawn = store.quarantine(feed), on_dates(RECEIVED, days)
+    table, is_withdrawn = store.quarantine(feed), on_dates(RECEIVED, days).eqNullSafe(True)
     if stale := buckets_of(table.read().where(is_withdrawn), table.layout):
         table.replace_buckets(table.read_buckets(stale).where(~is_withdrawn), stale)
 
