@@ -1,8 +1,10 @@
 """Reading HTML into lines, aligning them, and the text that remains. All pages are made up."""
 
 import html
+import random
 import re
 from functools import cache
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given, settings
@@ -98,6 +100,53 @@ def test_neighbours_are_of_the_same_host_and_no_copies(spark):
     assert found[4].neighbour_url is None and found[4].text.startswith("Welcome to S\n")
 
 
+@pytest.mark.parametrize("partitions", [1, 7, 32])
+def test_every_one_of_many_copies_loses_its_template(spark, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
+    articles = [(n, f"a.example/x?utm_id={n}", [prose(1)]) for n in range(200)]
+    articles += [(n, f"b.example/a/{n}", [prose(2), f"Visit {n}"]) for n in range(200, 400)]
+    articles += [(400, "c.example/x", [prose(3)])] * 50
+    articles += [(401, f"{site}.example/other", [prose(4)]) for site in "abc"]
+    rows = [
+        (n, f"http://{address}", f"<title>{lines[0][:30]}</title>{unmarked_page('S', *lines)}")
+        for n, address, lines in articles
+    ]
+    assert_same_rows(
+        extract_main_text(pages(spark, rows)).select("page_id", "text", "n_shared_lines"),
+        [(n, "\n".join(lines), 3) for n, _, lines in articles],
+    )
+
+
+@pytest.mark.parametrize("partitions", [1, 23])
+def test_neighbour_is_the_nearest_non_copy_where_copies_drift(spark, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
+    dice, article, versions = random.Random(0), [f"line {n}" for n in range(9)], []
+    for n in range(600):
+        if dice.random() < 0.08:
+            article[dice.randrange(9)] = f"edit {n}"
+        lines = [line for line in article if dice.random() < 0.95]
+        versions.append((f"http://{n // 250}.example/{n:03}", lines[:1] if n % 97 == 0 else lines))
+
+    def neighbour(n: int) -> str | None:
+        url, lines = versions[n]
+        others = [
+            other
+            for other, held in versions[n - n % 250 :][:250]
+            if 2 * sum(len(line) for line in lines if line in held) <= sum(map(len, lines))
+        ]
+        sides = [at for at in others if at < url][-1:] + [at for at in others if at > url][:1]
+        return max(sides, key=lambda other: len(commonprefix([url, other])), default=None)
+
+    rows = [
+        (n, url, "<title>T</title>" + "".join(f"<div>{line}</div>" for line in lines))
+        for n, (url, lines) in enumerate(versions)
+    ]
+    assert_same_rows(
+        extract_main_text(pages(spark, rows)).select("page_id", "neighbour_url"),
+        [(n, neighbour(n)) for n in range(600)],
+    )
+
+
 def test_shared_paragraph_of_a_declared_article_stays_and_a_shared_box_goes(spark):
     def page(n: int) -> str:
         return f"<article><p>Own {n}<p>A quotation<div>Tell a friend</div></article><nav>{n}</nav>"
