@@ -33,15 +33,18 @@ SYMBOLS = b"#*$%&|<>"
 PROSE_BANDS = (
     (32, 0.00, 10.0),
     (64, 0.35, 1.30),
-    (256, 0.32, 1.05),
-    (512, 0.29, 0.90),
-    (1024, 0.26, 0.80),
-    (2048, 0.23, 0.73),
+    (256, 0.32, 0.89),
+    (512, 0.29, 0.79),
+    (1024, 0.26, 0.73),
+    (2048, 0.23, 0.71),
     (4096, 0.21, 0.70),
     (16384, 0.18, 0.65),
     (65536, 0.15, 0.60),
     (1048576, 0.10, 0.55),
 )
+# Bytes of text, and what is added to the highest ratio for prose in a larger alphabet. A few
+# sentences of Chinese or Czech shrink no more than random ASCII does.
+NON_ASCII_ALLOWANCE = ((64, 0.0), (256, 0.16), (512, 0.11), (1024, 0.07), (2048, 0.02), (4096, 0.0))
 
 _SIGNALS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -61,12 +64,20 @@ class QualityRules:
     chunk_bytes: int = 2048
     max_odd_chunk_share: float = 0.3
     compression_level: int = 3
-
-    def limits(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and the highest ratio allowed for texts of these sizes."""
+    non_ascii_allowance: tuple[tuple[int, float], ...] = NON_ASCII_ALLOWANCE
+    # The allowance grows with a text's share of non-ASCII bytes, and is whole from this share on.
+    full_allowance_share: float = 0.05
+
+    def limits(
+        self, sizes: np.ndarray, non_ascii: np.ndarray | int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest ratio allowed for texts of these sizes and non-ASCII bytes."""
         lengths, lowest, highest = np.transpose(self.bands)
         scale = np.log(np.maximum(sizes, 1)), np.log(lengths)
-        return np.interp(*scale, lowest), np.interp(*scale, highest)
+        steps, additions = np.transpose(self.non_ascii_allowance)
+        weight = np.minimum(non_ascii / np.maximum(sizes, 1) / self.full_allowance_share, 1)
+        allowance = weight * np.interp(scale[0], np.log(steps), additions)
+        return np.interp(*scale, lowest), np.interp(*scale, highest) + allowance
 
 
 def apply_quality_rules(
@@ -97,7 +108,7 @@ def _signals(texts: pa.Array, rules: QualityRules) -> pa.Array:
     sizes, words = np.diff(offsets), Words.split(texts)
     repeated = _repeated_words(words, rules.repeat_window)
     ratio = _compression_ratios(data, offsets[:-1], sizes, rules)
-    lowest, highest = rules.limits(sizes)
+    lowest, highest = rules.limits(sizes, count_within(data > 127, offsets))
     odd_chunk_share = _bytes_in_odd_chunks(data, offsets, rules) / np.maximum(sizes, 1)
     faults = {
         "too_short": words.counts < rules.min_words,
@@ -153,7 +164,7 @@ def _bytes_in_odd_chunks(data: np.ndarray, offsets: np.ndarray, rules: QualityRu
     starts = offsets[text] + rules.chunk_bytes * ranges(np.zeros_like(chunks), chunks)
     sizes = np.minimum(offsets[text + 1] - starts, rules.chunk_bytes)
     ratio = _compression_ratios(data, starts, sizes, rules)
-    lowest, highest = rules.limits(sizes)
+    lowest, highest = rules.limits(sizes, count_within(data > 127, np.append(starts, offsets[-1])))
     return np.bincount(text, sizes * ((ratio < lowest) | (ratio > highest)), len(chunks))
 
 

@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -81,6 +82,31 @@ def test_each_kind_of_fault_has_its_reason(spark):
     assert reasons(spark, faults) == list(faults.values())
 
 
+@pytest.mark.parametrize("size", [256, 384, 512, 800, 1000, 1500, 2048])
+def test_short_noise_is_rejected_and_prose_of_its_length_is_kept(spark, size):
+    # The noise is made up for this test.
+    dice, plain = random.Random(size), string.ascii_letters + string.digits
+    noise = [
+        " ".join("".join(dice.choices(alphabet, k=dice.randint(3, 10))) for _ in range(size))
+        for alphabet in (plain, plain + string.punctuation)
+    ]
+    noise.append(" ".join(base64.b64encode(dice.randbytes(15)).decode() for _ in range(size)))
+    texts = [text[:size] for text in (*noise, prose(size, size))]
+    assert reasons(spark, texts) == ["incompressible"] * 3 + [None]
+
+
+def test_short_prose_in_a_large_alphabet_is_no_noise(spark):
+    # The notice is made up for this test.
+    notice = (
+        "图书馆 将于 下周 开始 维修， 期间 阅览室 暂停 开放。 读者 可以 通过 网络 预约 借书， "
+        "并 在 东门 服务台 领取。 工程 预计 持续 两个月， 完成 后 会 增加 座位 和 照明 设备， "
+        "感谢 各位 居民 的 理解 与 支持。"
+    )
+    assert reasons(spark, [notice]) == [None]
+    strict = QualityRules(non_ascii_allowance=((1, 0.0),))
+    assert reasons(spark, [notice], strict) == ["incompressible"]
+
+
 def test_values_at_a_limit_pass(spark):
     twice = "a b c d e {} a b c d e".format
     assert reasons(spark, [twice(prose(1, 40)), twice(prose(1, 39))]) == [None, "repeated_words"]
