resume_weekly_load: screen the feed once for all restarts

Symptom: Each of the three runs parsed and staged the whole feed again, then scanned the staged rows four times before it reached the facts.
Evidence: On 1,552,689 feed rows the query read 32,467,738 rows, and its three costliest stages were the same screening pass.
Fix: A batch is staged once and summed up in that pass; the runs of a drill share it, with its rejects and first hospital rows, and each still compares with the store afresh.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2339 -> 1495 s, shuffle 4.34 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 3.69 GB, longest task 46 -> 49 s, peak JVM execution memory of a task 353 -> 353 MB; at 6 GB of input CPU 10847 -> 5600 s, shuffle 29.59 -> 27.13 GB, spill 0.00 -> 0.00 GB, read 36.82 -> 22.73 GB, longest task 84 -> 73 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2319 -> 1398 s, shuffle 4.31 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 3.64 GB, longest task 51 -> 45 s, peak JVM execution memory of a task 353 -> 353 MB.

@@ -13,8 +13,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.streaming import StreamingQuery
 
-from carelake.plans.loading import Batch, LoadCounts, load
+from carelake.plans.loading import Batch, LoadCounts, load, stage
 from carelake.schema import Layout
+from carelake.sources.scratch import staging
 from carelake.sources.store import Store
 from carelake.sources.table import Table
 
@@ -36,13 +37,19 @@ class LoadStopped(RuntimeError):
 def load_with_stops(
     store: Store, batches: Sequence[Batch], today: date, stops: Sequence[Stop]
 ) -> list[LoadCounts]:
-    """Run the same load once for each stop, cut off there, and then once to its end."""
-    for stop in stops:
-        try:
-            load(StoppingStore(store, stop), batches, today)
-        except LoadStopped as stopped:
-            log.info("%s; starting again", stopped)
-    return load(store, batches, today)
+    """Run the same load once for each stop, cut off there, and then once to its end.
+
+    Screening does not depend on the store, so the runs share it. What is still to be written, each
+    run finds out from the store alone.
+    """
+    with staging(store.spark):
+        staged = [stage(batch, today).for_reruns() for batch in batches]
+        for stop in stops:
+            try:
+                load(StoppingStore(store, stop), staged, today)
+            except LoadStopped as stopped:
+                log.info("%s; starting again", stopped)
+        return load(store, staged, today)
 
 
 def stream_with_stops(

@@ -9,12 +9,12 @@ to.
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.concurrency import run_together
@@ -36,7 +36,7 @@ from carelake.schema import (
 from carelake.sources import csv_files
 from carelake.sources.lines import TextFiles, read_feed_lines
 from carelake.sources.scratch import materialize, staging
-from carelake.sources.store import Store
+from carelake.sources.store import Store, quarantine_layout
 
 log = logging.getLogger(__name__)
 
@@ -136,51 +136,66 @@ def file_batches(
     return [Batch.of_csv_lines(feed, text, today) for feed, text in lines.items()]
 
 
-def load(store: Store, batches: Sequence[Batch], today: date) -> list[LoadCounts]:
+def load(store: Store, batches: Sequence["Batch | Staged"], today: date) -> list[LoadCounts]:
     """Apply the batches as if row by row in order of arrival, and count what became of the rows.
 
     The first row of a fact key wins, and a stored row wins over all. A weekly row adds an unknown
-    hospital and never updates one; a quality row adds one or overwrites its description.
+    hospital and never updates one; a quality row adds one or overwrites its description. A batch
+    that went through `stage` is not screened again.
     """
     if not batches or len({batch.feed for batch in batches}) < len(batches):
         raise ValueError("a load takes one batch for each feed that it loads")
     with staging(store.spark):
 
-        def screen_once(batch: Batch) -> _Staged:
-            return _Staged.of(batch.feed, materialize(batch.screened(today)), batch.files)
+        def screen_once(batch: Batch | Staged) -> Staged:
+            return batch if isinstance(batch, Staged) else stage(batch, today)
 
         staged = run_together(store.spark, *(partial(screen_once, batch) for batch in batches))
         return _write(store, staged, today)
 
 
+def stage(batch: Batch, today: date) -> "Staged":
+    """Screen a batch into scratch space, and sum it up in the same pass. No store is involved."""
+    summary = Observation()
+    screened = materialize(batch.screened(today).observe(summary, *_summary(batch.feed)))
+    return Staged.of(batch.feed, screened, summary.get, batch.files)
+
+
 def load_screened(store: Store, rows: Mapping[Feed, DataFrame], today: date) -> list[LoadCounts]:
     """As `load`, for the rows of batches that are screened and materialized already."""
+
+    def summed_up(feed: Feed, screened: DataFrame) -> Staged:
+        return Staged.of(feed, screened, screened.select(_summary(feed)).first().asDict())
+
     with staging(store.spark):
-        staged = run_together(store.spark, *(partial(_Staged.of, *part) for part in rows.items()))
+        staged = run_together(store.spark, *(partial(summed_up, *part) for part in rows.items()))
         return _write(store, staged, today)
 
 
-def quarantine(store: Store, feed: Feed, screened: DataFrame) -> None:
+def quarantine(store: Store, feed: Feed, screened: DataFrame, reach: Row | None = None) -> None:
     """Add to the feed's quarantine whatever was rejected and is not there yet.
 
     Only the buckets of these deliveries are listed, and within them Parquet's statistics skip the
-    files of earlier and later ones.
+    files of earlier and later ones. Finding them takes a pass over the rows, unless a staged
+    batch's `reach` is given.
     """
     table = store.quarantine(feed)
     origin = [name for name in table.layout.columns if name not in feed.raw_types]
     rows = _with_storable_arrival(rejected(screened).select(*origin, "raw.*"))
-    reach = (f"collect_set({table.layout.bucket})", "min(delivery)", "max(delivery)")
-    buckets, first, last = rows.selectExpr(*reach).first()
+    buckets, first, last = reach or rows.selectExpr(_reach(feed)).first()[0]
     stored = table.read_buckets(buckets).where(F.col("delivery").between(first, last))
     table.append(unlike(first_per_key(rows, table.layout.key, RECEIVED), stored, table.layout.key))
 
 
 @dataclass(frozen=True)
-class _Staged:
+class Staged:
     """A batch that has been screened once for all the writes that follow."""
 
     feed: Feed
     screened: DataFrame
+    rejects: DataFrame
+    # The accepted rows, or at least those of them that can add or change a hospital.
+    hospital_rows: DataFrame
     files: DataFrame | None
     rows_accepted: int
     rows_rejected: int
@@ -188,28 +203,28 @@ class _Staged:
     dates: list[date]
     days_received: list[date]
     hospital_buckets: list[int]
+    reach: Row
     first_delivery: str | None
     last_delivery: str | None
     digest: int | None
 
     @classmethod
-    def of(cls, feed: Feed, screened: DataFrame, files: DataFrame | None = None) -> "_Staged":
-        """Only a one-row summary is collected."""
-        is_accepted, is_refusal = "reject_reason IS NULL", f"reject_reason IN {csv_files.REFUSALS}"
-        complaint = "struct(nvl(path, delivery), concat_ws(': ', reject_reason, detail))"
-        day = feed.facts.date_column
-        summary = screened.selectExpr(
-            f"count_if({is_accepted}) AS rows_accepted",
-            f"count_if(NOT {is_refusal}) AS rows_rejected",
-            f"map_from_entries(collect_set(IF({is_refusal}, {complaint}, NULL))) AS refused_files",
-            f"collect_set(IF({is_accepted}, {day}, NULL)) AS dates",
-            f"collect_set({RECEIVED}) AS days_received",
-            f"collect_set(IF({is_accepted}, {HOSPITALS.bucket}, NULL)) AS hospital_buckets",
-            "min(delivery) AS first_delivery",
-            "max(delivery) AS last_delivery",
-            f"bit_xor(xxhash64(delivery, path, place, reject_reason, {HOSPITAL}, {day})) AS digest",
-        )
-        return cls(feed, screened, files, **summary.first().asDict())
+    def of(
+        cls, feed: Feed, screened: DataFrame, summary: dict, files: DataFrame | None = None
+    ) -> "Staged":
+        return cls(feed, screened, rejected(screened), accepted(screened), files, **summary)
+
+    def for_reruns(self) -> "Staged":
+        """The same batch, with the few rows that the quarantine and the hospitals need set apart.
+
+        That saves each further load two passes over all rows. It does not pay for a single load.
+        """
+        rejects = materialize(self.rejects) if self.rows_rejected else self.rejects
+        if self.feed is not WEEKLY_FEED:
+            return replace(self, rejects=rejects)
+        mentions = self.hospital_rows.select(ARRIVAL, *HOSPITALS.columns)
+        firsts = materialize(first_per_key(mentions, HOSPITALS.key, ARRIVAL))
+        return replace(self, rejects=rejects, hospital_rows=firsts)
 
     def counts(self, inserted: int) -> LoadCounts:
         return LoadCounts(
@@ -222,7 +237,34 @@ class _Staged:
         )
 
 
-def _write(store: Store, staged: Sequence[_Staged], today: date) -> list[LoadCounts]:
+def _summary(feed: Feed) -> list[Column]:
+    """The aggregates of screened rows that a load needs, named as the fields of `Staged`."""
+    is_accepted, is_refusal = "reject_reason IS NULL", f"reject_reason IN {csv_files.REFUSALS}"
+    complaint = "struct(nvl(path, delivery), concat_ws(': ', reject_reason, detail))"
+    day = feed.facts.date_column
+    aggregates = (
+        f"count_if({is_accepted}) AS rows_accepted",
+        f"count_if(NOT {is_refusal}) AS rows_rejected",
+        f"map_from_entries(collect_set(IF({is_refusal}, {complaint}, NULL))) AS refused_files",
+        f"collect_set(IF({is_accepted}, {day}, NULL)) AS dates",
+        f"collect_set({RECEIVED}) AS days_received",
+        f"collect_set(IF({is_accepted}, {HOSPITALS.bucket}, NULL)) AS hospital_buckets",
+        f"{_reach(feed)} AS reach",
+        "min(delivery) AS first_delivery",
+        "max(delivery) AS last_delivery",
+        f"bit_xor(xxhash64(delivery, path, place, reject_reason, {HOSPITAL}, {day})) AS digest",
+    )
+    return list(map(F.expr, aggregates))
+
+
+def _reach(feed: Feed) -> str:
+    """SQL for the quarantine buckets of the rejected rows, and their first and last delivery."""
+    bucket = f"IF(reject_reason IS NULL, NULL, {quarantine_layout(feed).bucket})"
+    delivery = "IF(reject_reason IS NULL, NULL, delivery)"
+    return f"struct(collect_set({bucket}), min({delivery}), max({delivery}))"
+
+
+def _write(store: Store, staged: Sequence[Staged], today: date) -> list[LoadCounts]:
     """Note what has come and what it will do; then write hospitals, facts and counts in turn."""
     spark, usable = store.spark, [batch for batch in staged if batch.rows_accepted]
     faulty = [batch for batch in staged if batch.rows_rejected or batch.refused_files]
@@ -231,7 +273,7 @@ def _write(store: Store, staged: Sequence[_Staged], today: date) -> list[LoadCou
         spark,
         partial(_prepare_hospitals, store, hospitals, usable),
         partial(_announce_files, store, hospitals, staged),
-        *(partial(quarantine, store, batch.feed, batch.screened) for batch in faulty),
+        *(partial(quarantine, store, batch.feed, batch.rejects, batch.reach) for batch in faulty),
         *(partial(_extend_ledger, store, batch) for batch in usable if store.has_ledger()),
     )
     write_hospitals()
@@ -248,10 +290,10 @@ def _write(store: Store, staged: Sequence[_Staged], today: date) -> list[LoadCou
 
 
 def _prepare_hospitals(
-    store: Store, stored: DataFrame, staged: Sequence[_Staged]
+    store: Store, stored: DataFrame, staged: Sequence[Staged]
 ) -> Callable[[], object]:
     """The write that appends new hospitals, and rewrites only the buckets in which one changed."""
-    table, cleaned = store.hospitals, {batch.feed: accepted(batch.screened) for batch in staged}
+    table, cleaned = store.hospitals, {batch.feed: batch.hospital_rows for batch in staged}
     weekly, quality = cleaned.get(WEEKLY_FEED), cleaned.get(QUALITY_FEED)
     if quality is not None:
         changes = materialize(merging.hospital_changes(stored, quality, weekly, ARRIVAL))
@@ -266,7 +308,7 @@ def _prepare_hospitals(
 
 
 def _announce_files(
-    store: Store, hospitals: DataFrame, staged: Sequence[_Staged]
+    store: Store, hospitals: DataFrame, staged: Sequence[Staged]
 ) -> journal.Attempt | None:
     deliveries = [
         journal.Delivery(b.feed, b.files, b.screened, store.table(b.feed.facts).read_dates(b.dates))
@@ -278,7 +320,7 @@ def _announce_files(
     return journal.announce(store, journal.file_effects(deliveries, hospitals))
 
 
-def _extend_ledger(store: Store, batch: _Staged) -> None:
+def _extend_ledger(store: Store, batch: Staged) -> None:
     """A row that is loaded again keeps its first place.
 
     Loads are numbered by the histories, which grow only as a load ends. So both feeds of a load get
@@ -298,7 +340,7 @@ def _with_storable_arrival(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ARRIVAL, F.expr(arrival).cast(ARRIVAL_TYPE))
 
 
-def _append_facts(store: Store, batch: _Staged) -> int:
+def _append_facts(store: Store, batch: Staged) -> int:
     if not batch.rows_accepted:
         return 0
     table = store.table(batch.feed.facts)
@@ -306,7 +348,7 @@ def _append_facts(store: Store, batch: _Staged) -> int:
     return table.append(merging.new_rows(accepted(batch.screened), stored, table.layout, ARRIVAL))
 
 
-def _record(store: Store, batch: _Staged, counts: LoadCounts, today: date) -> None:
+def _record(store: Store, batch: Staged, counts: LoadCounts, today: date) -> None:
     """Add the batch to the feed's history, unless it is empty or was finished before.
 
     If a run died between its facts and this step, the run that finishes it counts them as skipped.

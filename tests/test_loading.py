@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.defaults import TODAY
-from carelake.plans.drills import LoadStopped, Stop, StoppingStore
+from carelake.plans.drills import LoadStopped, Stop, StoppingStore, load_with_stops
 from carelake.plans.loading import Batch, LoadCounts, load, load_quality_files, load_weekly_files
 from carelake.schema import (
     ADULT_BEDS,
@@ -25,6 +26,7 @@ from tests.building import landed, quality_row, weekly_row, write_csv
 from tests.stores import apply_one_by_one, backlog, batches_of, everything_in, stored, versions_of
 
 A, B = "010001", "01014F"
+FACT_STOPS = [Stop(LOGISTICS), Stop(LOGISTICS, midway=True)]
 
 
 def test_sequence_of_weekly_and_quality_files(store, tmp_path):
@@ -193,6 +195,32 @@ def test_stopped_load_ends_as_an_undisturbed_one(spark, store, tmp_path):
     assert list(Path(shared_folder(spark)).glob("staging-*")) == []
 
 
+def test_drill_reads_the_feed_once_for_all_its_runs(spark, store):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda row_id: reads.add(1) or row_id, "long").asNondeterministic()
+    rows = landed(spark, WEEKLY_FEED, [weekly_row(), weekly_row(), weekly_row(pk="short")])
+    batch = Batch.of_landed_rows(WEEKLY_FEED, rows.withColumn("row_id", counted("row_id")))
+
+    assert load_with_stops(store, [batch], TODAY, FACT_STOPS) == [LoadCounts("weekly", 3, 1, 1, 1)]
+    assert reads.value == 3
+    assert list(Path(shared_folder(spark)).glob("staging-*")) == []
+
+
+def test_drill_on_null_repeated_and_no_rows_ends_as_a_plain_load(spark, store, tmp_path):
+    # The faulty and repeated rows are made up for this test.
+    odd = [weekly_row(name=None), weekly_row(pk=None), weekly_row(week=None), weekly_row(), {}]
+    rows = [(WEEKLY_FEED, raw | {"row_id": number}) for number, raw in enumerate(odd)] * 2
+    plain = create_tables(spark, tmp_path / "plain")
+    expected = [LoadCounts("weekly", 10, 6, 3, 1), LoadCounts("quality", 0, 0, 0, 0)]
+
+    assert load(plain, batches_of(spark, rows), TODAY) == expected
+    assert load_with_stops(store, batches_of(spark, rows), TODAY, FACT_STOPS) == expected
+
+    assert everything_in(store) == everything_in(plain)
+    assert stored(store.hospitals, HOSPITAL, "hospital_name") == [(A, None)]
+    assert stored(store.quarantine(WEEKLY_FEED), "place") == [(1,), (2,), (4,)]
+
+
 def test_load_takes_one_batch_per_feed(spark, store):
     with pytest.raises(ValueError):
         load(store, batches_of(spark, []) * 2, TODAY)
