@@ -112,13 +112,8 @@ def withdraw_deliveries(
     open_ledger(store)
     loading.load(store, [_landed_batch(spark, data_dir, feed) for feed in FEEDS], today)
     hospitals = store.hospitals.read()
-    loaded = {table: table.version() for table in (store.logistics, store.quality)}
-    withdraw(store, days)
-    losses = []
-    for table, version in loaded.items():
-        dates = table.dates_changed(version.number, table.version().number)
-        before, after = table.read_dates(dates, version), table.read_dates(dates)
-        losses.append(views.fact_losses(before, after, table.layout))
+    changes = withdraw(store, days)
+    losses = [views.fact_losses(facts.before, facts.after, facts.layout) for facts in changes]
     return views.hospitals_after_withdrawal(
         hospitals, store.hospitals.read(), DataFrame.union(*losses), store.logistics.read()
     )

@@ -9,6 +9,7 @@ were made outside a load are lost. The journal and the load history stay as they
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,14 @@ class NoLedger(RuntimeError):
     """The store has not kept its deliveries."""
 
 
+class ChangedFacts(NamedTuple):
+    """The rows that a withdrawal took out of a fact table, and those that it put in their place."""
+
+    layout: Layout
+    before: DataFrame
+    after: DataFrame
+
+
 def open_ledger(store: Store) -> None:
     """From now on, let every load keep what a withdrawal needs. What is stored now stays for good.
 
@@ -54,22 +63,25 @@ def open_ledger(store: Store) -> None:
         store.ledger(feed).clear()
 
 
-def withdraw(store: Store, days: Iterable[date]) -> None:
+def withdraw(store: Store, days: Iterable[date]) -> list[ChangedFacts]:
     """Undo the rows of both feeds that were received on those days, rejected ones included.
 
     Rows that were skipped take over the freed keys, overwritten descriptions return, and hospitals
     that no other row mentions go, after their facts. Only weeks, releases and buckets with a change
     are rewritten. The rows leave the ledger last, so a withdrawal that stopped is finished by
     running it again, and one that is repeated changes nothing.
+
+    Returns the facts that this run changed. They are kept in scratch space, until the end of the
+    caller's `staging` block if there is one.
     """
     if not store.has_ledger():
         raise NoLedger(f"{store.root} has no ledger, so its deliveries cannot be withdrawn")
     days = set(days)
+    changes = run_together(store.spark, *(partial(_correct_facts, store, f, days) for f in FEEDS))
     with staging(store.spark):
         hospital_corrections, *_ = run_together(
             store.spark,
             partial(_hospital_corrections, store, days),
-            *(partial(_correct_facts, store, feed, days) for feed in FEEDS),
             *(partial(_drop_rejected, store, feed, days) for feed in FEEDS),
         )
         if stale := buckets_of(hospital_corrections, HOSPITALS):
@@ -79,14 +91,16 @@ def withdraw(store: Store, days: Iterable[date]) -> None:
     for ledger in map(store.ledger, FEEDS):
         if held := days & ledger.dates():
             ledger.replace_dates(empty_rows(store.spark, ledger.layout.schema), held)
+    return changes
 
 
-def _correct_facts(store: Store, feed: Feed, days: set[date]) -> None:
+def _correct_facts(store: Store, feed: Feed, days: set[date]) -> ChangedFacts:
     layout, table = feed.facts, store.table(feed.facts)
     withdrawn = store.ledger(feed).read_dates(days).select(*layout.key)
     dates = dates_of(withdrawn, layout.date_column)
     if not dates:
-        return
+        nothing = empty_rows(store.spark, layout.schema)
+        return ChangedFacts(layout, nothing, nothing)
     opening = store.table(opening_layout(layout)).read_dates(dates)
     in_doubt = unseen(withdrawn.distinct(), opening, layout.key)
     remaining = _remaining(store, feed, days).where(on_dates(layout.date_column, dates))
@@ -94,6 +108,7 @@ def _correct_facts(store: Store, feed: Feed, days: set[date]) -> None:
     corrections = _corrections(table.read_dates(dates), in_doubt, rightful, layout)
     if changed := dates_of(corrections, layout.date_column):
         table.replace_dates(_corrected(table.read_dates(changed), corrections, layout), changed)
+    return ChangedFacts(layout, corrections.select("old.*"), _replacements(corrections))
 
 
 def _hospital_corrections(store: Store, days: set[date]) -> DataFrame:
@@ -125,14 +140,17 @@ def _remaining(store: Store, feed: Feed, days: set[date]) -> DataFrame:
 def _corrections(
     stored: DataFrame, in_doubt: DataFrame, rightful: DataFrame, layout: Layout
 ) -> DataFrame:
-    """The keys in doubt whose stored row is wrong, each with its `new` row or null to remove it."""
+    """The keys in doubt whose `old` row is wrong, each with its `new` row or null to remove it."""
     key = list(layout.key)
     old = stored.select(*key, F.struct(*layout.columns).alias("old"))
     new = rightful.select(*key, F.struct(*layout.columns).alias("new"))
     compared = old.join(in_doubt, key, "left_semi").join(new, key, "left")
-    return materialize(compared.where("old IS DISTINCT FROM new").drop("old"))
+    return materialize(compared.where("old IS DISTINCT FROM new"))
+
+
+def _replacements(corrections: DataFrame) -> DataFrame:
+    return corrections.where("new IS NOT NULL").select("new.*")
 
 
 def _corrected(stored: DataFrame, corrections: DataFrame, layout: Layout) -> DataFrame:
-    replacements = corrections.where("new IS NOT NULL").select("new.*")
-    return unseen(stored, corrections, layout.key).union(replacements)
+    return unseen(stored, corrections, layout.key).union(_replacements(corrections))
