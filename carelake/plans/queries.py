@@ -128,7 +128,7 @@ def resubmit_quarantine(
     outcomes = resubmit(store, later).drop("delivery", "path").withColumnRenamed("place", "row_id")
     names = Lookup(store.hospitals.read().select(HOSPITAL, "hospital_name"), HOSPITAL)
     # Rejected rows have no hospital, and in a join their null keys would all meet in one task.
-    named = names.attach_to(outcomes.where("reject_reason IS NULL"), "left")
+    named = names.attach_to(outcomes.where("outcome != 'rejected'"), "left")
     return rejected(outcomes).unionByName(named, allowMissingColumns=True)
 
 

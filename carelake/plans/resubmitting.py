@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from carelake.concurrency import run_together
 from carelake.ingest.cleaning import accepted, rejected, screen
 from carelake.ingest.feeds import for_both_feeds
-from carelake.operators.keyed import first_per_key, unseen
+from carelake.operators.keyed import first_per_key
 from carelake.operators.slicing import dates_of
 from carelake.plans.loading import load_screened
 from carelake.schema import ARRIVAL, FEEDS, HOSPITAL, WEEKLY_FEED, Feed
 from carelake.sources.scratch import materialize
 from carelake.sources.store import Store
-from carelake.sources.table import buckets_of
+from carelake.sources.table import Version, buckets_of
 
 
 def mend(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -43,9 +43,10 @@ def resubmit(store: Store, today: date) -> DataFrame:
         return dict(zip(FEEDS, run_together(spark, *(partial(step, feed) for feed in FEEDS))))
 
     judged = for_each_feed(lambda feed: _judged(store, feed, today))
-    outcomes = for_each_feed(lambda feed: _outcomes(store, feed, judged[feed]))
+    before = {feed: store.table(feed.facts).version() for feed in FEEDS}
     passing = {feed: rows.where("reject_reason IS NULL") for feed, rows in judged.items()}
     load_screened(store, passing, today)
+    outcomes = for_each_feed(lambda feed: _outcomes(store, feed, judged[feed], before[feed]))
     for_each_feed(lambda feed: _release(store, feed, judged[feed]))
     return for_both_feeds(outcomes.get)
 
@@ -58,26 +59,29 @@ def _judged(store: Store, feed: Feed, today: date) -> DataFrame:
     return materialize(screened.withColumn("entry_id", F.monotonically_increasing_id()))
 
 
-def _outcomes(store: Store, feed: Feed, judged: DataFrame) -> DataFrame:
-    """What loading the rows does to the facts as they are now."""
-    key, day = feed.facts.key, feed.facts.date_column
+def _outcomes(store: Store, feed: Feed, judged: DataFrame, before: Version) -> DataFrame:
+    """What loading the rows did to the facts since the version `before`.
+
+    The load has compared them with the stored keys already, so only what it appended is read.
+    """
+    table, key, day = store.table(feed.facts), feed.facts.key, feed.facts.date_column
     passing = accepted(judged).select("entry_id", ARRIVAL, *key)
-    stored = store.table(feed.facts).read_dates(dates_of(passing, day))
-    added = unseen(first_per_key(passing, key, ARRIVAL), stored, key)
-    return judged.join(added.selectExpr("entry_id", "true AS adds"), "entry_id", "left").selectExpr(
-        "delivery",
-        "path",
-        "place",
-        "entry.reject_reason AS first_reason",
-        """CASE
-            WHEN reject_reason IS NOT NULL THEN 'rejected'
-            WHEN adds THEN 'inserted'
-            ELSE 'skipped'
-        END AS outcome""",
-        "reject_reason",
-        f"IF(reject_reason IS NULL, {HOSPITAL}, NULL) AS {HOSPITAL}",
-        f"IF(reject_reason IS NULL, {day}, NULL) AS key_date",
+    appended = table.read_dates(dates_of(passing, day), table.appended_since(before))
+    added = first_per_key(passing, key, ARRIVAL).join(appended, list(key), "left_semi")
+    origin = ("delivery", "path", "place", "entry.reject_reason AS first_reason")
+    loaded = (
+        accepted(judged)
+        .join(added.selectExpr("entry_id", "true AS adds"), "entry_id", "left")
+        .selectExpr(
+            *origin,
+            "IF(adds, 'inserted', 'skipped') AS outcome",
+            "string(NULL) AS reject_reason",
+            HOSPITAL,
+            f"{day} AS key_date",
+        )
     )
+    still_rejected = rejected(judged).selectExpr(*origin, "'rejected' AS outcome", "reject_reason")
+    return loaded.unionByName(still_rejected, allowMissingColumns=True)
 
 
 def _release(store: Store, feed: Feed, judged: DataFrame) -> None:

@@ -149,6 +149,15 @@ class Table:
             return None
         return {date.fromisoformat(day) for days in changes for day in days}
 
+    def appended_since(self, earlier: Version) -> Version:
+        """The newest version without the folders of an earlier one, for reading what was appended.
+
+        Partitions that were rewritten in between count as appended.
+        """
+        newest, known = self.version(), {folder.path for folder in earlier.folders}
+        added = [folder for folder in newest.folders if folder.path not in known]
+        return Version(newest.number, newest.schema, added)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, for the owner's retention job.
 
